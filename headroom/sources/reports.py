@@ -1,0 +1,28 @@
+"""Side outputs: what a job set aside, and what it has to report."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+log = logging.getLogger(__name__)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Create or overwrite a Parquet table and return it as read back."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def quarantine(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Keep rejected input in ``quarantine/<name>``, so that it can be looked at and resubmitted."""
+    _write_aside(rows, f"{output_dir}/quarantine/{name}")
+
+
+def report(rows: DataFrame, output_dir: str, name: str) -> None:
+    """Write findings to ``reports/<name>``. They are a table because there may be very many."""
+    _write_aside(rows, f"{output_dir}/reports/{name}")
+
+
+def _write_aside(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance").write.parquet(path, mode="overwrite")
+    log.info("Wrote %s", path)

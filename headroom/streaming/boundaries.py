@@ -1,0 +1,45 @@
+"""Placing redrawn districts as their GeoJSON arrives."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from headroom.operators.grid import Grid
+from headroom.operators.outlines import centroids
+from headroom.operators.spatial_join import locate
+from headroom.plans.boundaries import screen
+from headroom.plans.crosswalk import BaseLayers
+from headroom.sources.boundary_documents import FEATURE
+from headroom.sources.stored_table import StoredTable, key_range
+from headroom.sources.tables import stream_table
+from headroom.streaming.runner import catch_up
+from headroom.workspace import new_folder
+
+_PLACEMENTS = """update_id bigint, feature_no int, boro_cd bigint, effective_at timestamp_ntz,
+    school_dist bigint, coun_dist bigint, geoid string, batch_id bigint"""
+
+
+def stream_boundary_placement(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Append to ``placements`` the school district, council district and block of each new shape.
+
+    A document counts once however often it is delivered. What is unreadable or not accepted is
+    quarantined under ``batches/<number>``. Returns all placements so far.
+    """
+    output_dir = output_dir or new_folder(spark, "stream_boundary_placement")
+    table = StoredTable(spark, f"{output_dir}/placements", _PLACEMENTS, key_range("batch_id", 1))
+    layers = BaseLayers.read(spark, data_dir).outlines()
+    grid = Grid.fit(*layers)
+
+    def place(documents: DataFrame, batch_id: int) -> None:
+        valid = screen(documents, f"{output_dir}/batches/{batch_id}").where("verdict = 'ok'")
+        points = centroids(valid.select(*FEATURE, "boro_cd", "effective_at", "geom"))
+        tag = f"{batch_id}L AS batch_id"
+        placements = locate(points, *layers, grid=grid).selectExpr("*", tag)
+        table.replace(spark.range(1).selectExpr(tag), placements)
+
+    updates = stream_table(spark, data_dir, "boundary_updates", files_per_batch)
+    catch_up(updates.dropDuplicates(["update_id"]), place, output_dir)
+    return table.vacuum().read().drop("batch_id")

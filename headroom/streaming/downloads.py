@@ -1,0 +1,65 @@
+"""Landing downloads as they arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from headroom.operators.keyed import aggregate
+from headroom.sources.landing import AREAS_PER_PARTITION, FOLDER, LandingStore, folder_states, unpack
+from headroom.sources.stored_table import StoredTable, key_range
+from headroom.sources.tables import stream_table
+from headroom.streaming.runner import catch_up
+from headroom.workspace import materialize, new_folder
+
+_STATUS = """area_id bigint, source_name string, download_id bigint, fetched_at timestamp_ntz,
+    files bigint, total_bytes bigint, failures bigint, batch_id bigint"""
+
+
+def land_batch(batch: DataFrame, batch_id: int, store: LandingStore, status: StoredTable) -> None:
+    """Land the downloads that are newer than what their folders hold, and update the status.
+
+    The status is written last and names the batch. If the batch comes again, it is either done
+    again from the same status, to the same effect, or recognised and skipped.
+    """
+    news = materialize(folder_states(batch))
+    held = status.read_keys(news.select(*FOLDER)).selectExpr(*FOLDER, "struct(*) AS held")
+    is_newer = """download_id IS NOT NULL AND (held.download_id IS NULL
+        OR (fetched_at, download_id) > (held.fetched_at, held.download_id))"""
+    folders = materialize(
+        news.join(held, FOLDER, "left")
+        .where(f"NOT held.batch_id <=> {batch_id}")
+        .selectExpr("*", f"{is_newer} AS is_newer")
+    )
+    replaced = folders.where("is_newer")
+    store.replace(replaced.select(*FOLDER), unpack(batch, replaced))
+    landed = store.read_keys(replaced.select(*FOLDER))
+    sizes = aggregate(landed, FOLDER, "count(*) AS files", "sum(size_bytes) AS total_bytes")
+    updated = folders.join(sizes, FOLDER, "left").selectExpr(
+        *FOLDER,
+        *(f"IF(is_newer, {name}, held.{name}) AS {name}" for name in ("download_id", "fetched_at")),
+        *(f"coalesce(IF(is_newer, {n}, held.{n}), 0) AS {n}" for n in ("files", "total_bytes")),
+        "failures + coalesce(held.failures, 0) AS failures",
+        f"{batch_id} AS batch_id",
+    )
+    status.replace(folders.select(*FOLDER), updated)
+
+
+def stream_landing(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep every folder in ``landing`` at its newest successful download, and return their status.
+
+    An older release that arrives late never replaces a newer one.
+    """
+    output_dir = output_dir or new_folder(spark, "stream_landing")
+    store = LandingStore(spark, f"{output_dir}/landing")
+    by_areas = key_range("area_id", AREAS_PER_PARTITION)
+    status = StoredTable(spark, f"{output_dir}/folder_status", _STATUS, by_areas)
+    catch_up(
+        stream_table(spark, data_dir, "source_downloads", files_per_batch),
+        lambda batch, batch_id: land_batch(batch, batch_id, store, status),
+        output_dir,
+    )
+    store.vacuum()
+    return status.vacuum().read().drop("batch_id")
