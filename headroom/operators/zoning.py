@@ -5,7 +5,7 @@ zone's centre. Only a unit on which nothing hangs may leave, and it then hangs o
 new zone. The roots of these trees, and the units where two trees of a zone touch, never move.
 
 *Zones stay compact.* A unit's remoteness is its distance from a zone's centre, in radii of a circle
-with the zone's area. It joins a zone only within ``STRETCH``, or if it is less remote there.
+with the zone's area. It joins a zone only within ``stretch``, or if it is less remote there.
 
 *Every pass is an improvement.* A move must narrow the gap between its two zones even if all moves
 ahead of it are made too, so the sum of squared spare capacity falls and nothing swings back.
@@ -18,12 +18,12 @@ from headroom.operators.components import connected_components
 from headroom.operators.keyed import aggregate, last_per_key, lookup
 from headroom.workspace import materialize, stage
 
-STRETCH = 1.5
-
 _UNIT = ["node", "x", "y", "load", "fixed"]
 
 
-def even_out(units: DataFrame, links: DataFrame, capacities: DataFrame, passes: int) -> DataFrame:
+def even_out(
+    units: DataFrame, links: DataFrame, capacities: DataFrame, passes: int, stretch: float
+) -> DataFrame:
     """The new ``zone`` of each ``node`` after at most ``passes`` passes.
 
     ``units`` has a ``node``, its ``zone``, centre ``x``, ``y``, ``area`` and exact ``load``;
@@ -41,7 +41,7 @@ def even_out(units: DataFrame, links: DataFrame, capacities: DataFrame, passes:
     arcs = materialize(both_ways(links))
     state = stage(_grow_trees(units, arcs, zones))
     for _ in range(passes):
-        moves = materialize(_moves(state, arcs, zones))
+        moves = materialize(_moves(state, arcs, zones, stretch))
         if moves.isEmpty():
             break
         # A unit cannot hang on one that is leaving. The move into the roomiest zone always stands.
@@ -80,7 +80,7 @@ def _grow_trees(units: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFram
     return marked.select(*_UNIT, "zone", "parent")
 
 
-def _moves(state: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFrame:
+def _moves(state: DataFrame, arcs: DataFrame, zones: DataFrame, stretch: float) -> DataFrame:
     """The units that should join the zone ``target`` of their neighbour ``anchor``."""
     loads = aggregate(state, ["zone"], "sum(load) AS used")
     spare = zones.join(loads, "zone").selectExpr("zone", "struct(*, capacity - used AS spare) AS own")
@@ -90,7 +90,8 @@ def _moves(state: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFrame:
         leaves.join(arcs.toDF("node", "anchor"), "node")
         .join(placed.selectExpr("node AS anchor", "zone AS target", "own AS other"), "anchor")
         .selectExpr("*", "other.spare - own.spare AS gap", f"{_remoteness('other')} AS remoteness")
-        .where(f"load > 0 AND gap > load AND remoteness <= greatest({STRETCH}D, {_remoteness('own')})")
+        .where("load > 0 AND gap > load")
+        .where(f"remoteness <= greatest({float(stretch)!r}D, {_remoteness('own')})")
         .select("node", "load", "zone", "target", "anchor", "gap", "remoteness")
     )
 

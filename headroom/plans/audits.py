@@ -140,3 +140,12 @@ def readiness_sensitivity(
         """CASE WHEN bool_and(ready) THEN 'always' WHEN bool_or(ready) THEN 'sometimes'
             ELSE 'never' END AS verdict""",
     )
+
+
+JOBS = (
+    scorecard_drop_reasons,
+    join_key_audit,
+    metric_quantile_edges,
+    housing_ready_five_level,
+    readiness_sensitivity,
+)

@@ -135,3 +135,13 @@ def area_weighted_job_access(spark: SparkSession, data_dir: str) -> DataFrame:
         "min(jobs) AS min_jobs",
         "max(jobs) AS max_jobs",
     )
+
+
+JOBS = (
+    block_crosswalk,
+    nearest_school_district,
+    seats_within_reach,
+    block_readiness,
+    apportioned_school_capacity,
+    area_weighted_job_access,
+)

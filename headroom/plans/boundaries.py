@@ -206,3 +206,13 @@ def crosswalk_incremental_refresh(
     )
     refresh_crosswalk(stored, changes, crosswalk.BaseLayers.read(spark, data_dir))
     return stored.read()
+
+
+JOBS = (
+    geojson_scan,
+    boundary_validation,
+    boundary_repair,
+    boundary_merge,
+    boundary_history,
+    crosswalk_incremental_refresh,
+)

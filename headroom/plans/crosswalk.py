@@ -125,3 +125,6 @@ def district_crosswalk(
     path = f"{output_dir or new_folder(spark, 'district_crosswalk')}/crosswalk"
     publish_crosswalk(crosswalk_of_tables(spark, data_dir, excluded), path)
     return read_crosswalk(spark, path).selectExpr("CAST(id AS bigint) AS fid", *COLUMNS)
+
+
+JOBS = (district_crosswalk,)

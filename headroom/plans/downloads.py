@@ -185,3 +185,14 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(problem) AS rejected",
     )
     return verdicts.selectExpr("*", "bool_and(status = 'ok') OVER (PARTITION BY area_id) area_ready")
+
+
+JOBS = (
+    land_source_downloads,
+    source_refresh,
+    archive_expand,
+    shapefile_bundles,
+    shapefile_scan,
+    metric_csv_load,
+    source_validation,
+)

@@ -66,3 +66,6 @@ def district_lonlat_export(
         "centre[0] AS centroid_lon",
         "centre[1] AS centroid_lat",
     )
+
+
+JOBS = (block_geojson_export, report_csv_export, district_lonlat_export)

@@ -174,3 +174,6 @@ def housing_readiness_run(
     job = ReadinessRun(downloads, output_dir or new_folder(spark, "housing_readiness_run"), strict)
     job.run()
     return scorecard.read_scorecard(spark, job.scorecard.path)
+
+
+JOBS = (crosswalk_from_shapefiles, housing_readiness_run)

@@ -75,3 +75,6 @@ def housing_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         "z * neighbour_z AS local_moran",
         f"nvl2(neighbour_z, {quadrant}, NULL) AS quadrant",
     )
+
+
+JOBS = (housing_yearly_series, housing_hot_spots)

@@ -152,3 +152,6 @@ def overcrowding_risk(
     return rated.selectExpr(
         "org_id", f"crowded AS crowded_{year}", f"crowded_next AS crowded_{year + 1}", "risk"
     )
+
+
+JOBS = (district_typology, housing_completion_forecast, overcrowding_risk)

@@ -91,3 +91,6 @@ def council_housing_units(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(DISTINCT boro_cd) AS districts",
         "sum(units_15_24 * overlap / ground) AS units_15_24",
     )
+
+
+JOBS = (district_school_overlay, largest_overlap_crosswalk, layer_overlaps, council_housing_units)

@@ -126,3 +126,12 @@ def seat_transfer_plan(
         "sum(greatest(school_capacity, 0)) AS spare_seats",
         "sum(pupils) AS moved_pupils",
     )
+
+
+JOBS = (
+    ready_district_clusters,
+    transit_desert_regions,
+    hops_to_spare_seats,
+    job_access_gap_fill,
+    seat_transfer_plan,
+)

@@ -89,3 +89,6 @@ def scorecard_release_changes(
             WHEN old_ready = new_ready THEN 'same' WHEN new_ready = 'Yes' THEN 'became_ready'
             ELSE 'lost_ready' END AS change_kind""",
     )
+
+
+JOBS = (housing_release_diff, scorecard_release_changes)

@@ -15,7 +15,11 @@ _NODE = "CAST(geoid AS bigint) AS node"
 
 
 def school_rezoning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, passes: int = 6
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    passes: int = 6,
+    stretch: float = 1.5,
 ) -> DataFrame:
     """Move border blocks from crowded school districts to roomier neighbours.
 
@@ -44,10 +48,10 @@ def school_rezoning(
         )
     )
     units = blocks.join(zones.select("zone", "load"), "zone")
-    redrawn = even_out(units, links, zones.select("zone", "capacity"), passes).toDF("node", "new_zone")
+    redrawn = even_out(units, links, zones.select("zone", "capacity"), passes, stretch)
     plan = materialize(
         blocks.join(zones, "zone", "left")
-        .join(redrawn, "node", "left")
+        .join(redrawn.toDF("node", "new_zone"), "node", "left")
         .selectExpr(
             *("geoid", "zone AS old_school_dist", "coalesce(new_zone, zone) AS school_dist"),
             *("load", "school_capacity AS spare_seats_before"),
@@ -68,3 +72,6 @@ def school_rezoning(
         "double(load) AS pupils",
         *("spare_seats_before", "spare_seats_after"),
     )
+
+
+JOBS = (school_rezoning,)

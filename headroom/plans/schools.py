@@ -235,3 +235,14 @@ def enrollment_upsert(
     keyless = reports.where(f"NOT ({store.HAS_KEY})")
     run_together(spark, merge_years, lambda: quarantine(keyless, output_dir, "keyless_reports"))
     return store.read()
+
+
+JOBS = (
+    school_capacity_extract,
+    latest_report_capacity,
+    building_capacity,
+    capacity_trend,
+    approx_reporting_coverage,
+    enrollment_forecast,
+    enrollment_upsert,
+)

@@ -211,3 +211,6 @@ def district_scorecard(
     path = f"{output_dir}/scorecard"
     publish_scorecard(f"{output_dir}/crosswalk", tables._replace(capacity=extract), path, strict)
     return read_scorecard(spark, path)
+
+
+JOBS = (district_metrics, district_scorecard)

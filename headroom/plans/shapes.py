@@ -126,3 +126,13 @@ def tract_dissolve(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     output_dir = output_dir or new_folder(spark, "tract_dissolve")
     return write_table(measured, f"{output_dir}/census_tracts").drop("geom")
+
+
+JOBS = (
+    block_centroids,
+    district_interior_points,
+    shape_measure_audit,
+    simplify_boundaries,
+    district_adjacency,
+    tract_dissolve,
+)

@@ -69,3 +69,11 @@ def similar_districts(spark: SparkSession, data_dir: str, peers: int = 5) -> Dat
     """
     positions = metric_positions(district_metrics(spark, data_dir)).drop("districts")
     return nearest_peers(positions, peers).toDF("boro_cd", "place", "peer_boro_cd", "squared_distance")
+
+
+JOBS = (
+    borough_council_rollup,
+    underbuilt_ready_districts,
+    readiness_pareto_front,
+    similar_districts,
+)

@@ -128,3 +128,6 @@ def housing_growth_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far job access and spare seats explain the homes that districts have added."""
     districts = unambiguous(district_metrics(spark, data_dir))
     return regress(districts, "units_15_24", "job_access", "school_capacity")
+
+
+JOBS = (ready_versus_built, metric_correlations, housing_growth_regression)

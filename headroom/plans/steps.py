@@ -171,7 +171,7 @@ def enrollment_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_transit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transit rows for the travel time that the scorecard uses."""
     rows = transit.at_threshold(read_table(spark, data_dir, "transit_access"))
-    return rows.selectExpr("census_id", "threshold", transit.JOBS)
+    return rows.selectExpr("census_id", "threshold", transit.STATED_JOBS)
 
 
 def whole_job_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,3 +270,44 @@ def second_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scorecard row's time stamp, which is the same for a whole run."""
     return _scored(spark, data_dir, "data_process_dt")
+
+
+JOBS = (
+    inhabited_districts,
+    district_centroids,
+    school_placements,
+    layer_placements,
+    placements_on_polygons,
+    block_tracts,
+    block_census_ids,
+    crosswalk_columns,
+    crosswalk_feature_texts,
+    published_features,
+    published_properties,
+    published_columns,
+    district_geojson_export,
+    housing_csv_export,
+    published_extract,
+    housing_totals,
+    recent_reports,
+    enrollment_totals,
+    spare_seat_totals,
+    enrollment_statuses,
+    scored_transit_rows,
+    whole_job_counts,
+    crosswalk_with_housing,
+    crosswalk_with_seats,
+    crosswalk_with_jobs,
+    district_boroughs,
+    district_labels,
+    district_numbers,
+    job_access_edges,
+    metric_ranks,
+    metric_tertiles,
+    tertile_sums,
+    three_level_ratings,
+    five_level_ratings,
+    first_verdicts,
+    second_verdicts,
+    run_times,
+)

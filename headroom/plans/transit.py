@@ -8,7 +8,7 @@ from headroom.operators.keyed import aggregate, lookup
 from headroom.operators.ranking import with_standings
 from headroom.sources.tables import read_table
 
-JOBS = f"{metrics.stated('weighted_average_total_jobs')} AS jobs"
+STATED_JOBS = f"{metrics.stated('weighted_average_total_jobs')} AS jobs"
 JOB_ACCESS = f"{metrics.job_access('weighted_average_total_jobs')} AS job_access"
 
 CURVE_MINUTES = (15, 30, 45, 60)
@@ -22,7 +22,7 @@ def at_threshold(transit: DataFrame, minutes: int = rules.TRAVEL_MINUTES) -> Dat
 def tract_jobs(spark: SparkSession, data_dir: str, minutes: int = rules.TRAVEL_MINUTES) -> DataFrame:
     """One figure of ``jobs`` per measured ``census_id``: the greatest, where rows disagree."""
     rows = at_threshold(read_table(spark, data_dir, "transit_access"), minutes)
-    return aggregate(rows.selectExpr("census_id", JOBS).dropna(), ["census_id"], "max(jobs) AS jobs")
+    return aggregate(rows.selectExpr("census_id", STATED_JOBS).dropna(), ["census_id"], "max(jobs) AS jobs")
 
 
 def _timed_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, accuracy: int = 40
 
     An edge is one of the values, off in rank by at most ``1 / accuracy`` of their number.
     """
-    values = read_table(spark, data_dir, "transit_access").selectExpr("threshold", JOBS).dropna()
+    values = read_table(spark, data_dir, "transit_access").selectExpr("threshold", STATED_JOBS).dropna()
     shares = ", ".join(f"{pct / 100}D" for pct in range(1, 100))
     sketched = aggregate(
         values,
@@ -87,7 +87,7 @@ def transit_access_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     transit = read_table(spark, data_dir, "transit_access")
     steps = aggregate(
-        transit.selectExpr("census_id", "threshold", JOBS).dropna(),
+        transit.selectExpr("census_id", "threshold", STATED_JOBS).dropna(),
         ["census_id", "threshold"],
         "max(jobs) AS figure",
         "min(jobs) < max(jobs) AS conflict",
@@ -101,3 +101,6 @@ def transit_access_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         "count_if(fall) AS falls",
         "min(IF(figure >= 100000, threshold, NULL)) AS minutes_to_100k",
     )
+
+
+JOBS = (job_access_scores, approx_quantile_edges, approx_job_access_rating, transit_access_curves)

@@ -63,3 +63,6 @@ def stream_landing(
     )
     store.vacuum()
     return status.vacuum().read().drop("batch_id")
+
+
+JOBS = (stream_landing,)

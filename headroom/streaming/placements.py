@@ -43,3 +43,6 @@ def stream_boundary_placement(
     updates = stream_table(spark, data_dir, "boundary_updates", files_per_batch)
     catch_up(updates.dropDuplicates(["update_id"]), place, output_dir)
     return table.vacuum().read().drop("batch_id")
+
+
+JOBS = (stream_boundary_placement,)

@@ -161,3 +161,11 @@ def stream_housing_ready(
     deliveries = stream_table(spark, data_dir, "enrollment_reports", files_per_batch)
     catch_up(schools.capacity_by_district(deliveries), publish, output_dir, mode="complete")
     return table.vacuum().read()
+
+
+JOBS = (
+    stream_school_capacity,
+    stream_monthly_reports,
+    stream_overcrowding_changes,
+    stream_housing_ready,
+)
