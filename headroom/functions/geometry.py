@@ -1,7 +1,7 @@
 """Planar geometry over nested arrays.
 
 A *geom* is an array of polygons, a *polygon* an array of closed rings (the shell, then its holes),
-a *ring* or *line* an array of ``[x, y]`` vertices. Rings may run either way round. A geom that is
+a *ring* an array of ``[x, y]`` vertices. Rings may run either way round. A geom that is
 null, empty or without area is *blank*.
 
 Lambda variables start with an underscore, so that they cannot hide a caller's columns.
@@ -12,6 +12,11 @@ from typing import NamedTuple
 GEOM_TYPE = "array<array<array<array<double>>>>"
 
 
+def norm(dx: str, dy: str) -> str:
+    """The length of a step. Spark's ``hypot`` and ``pow`` are many times slower than this."""
+    return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
+
+
 class Edge(NamedTuple):
     """The expressions for the two ends of a straight edge."""
 
@@ -26,7 +31,7 @@ class Edge(NamedTuple):
         return cls(*(prefix + name for name in cls._fields))
 
     def length(self) -> str:
-        return f"sqrt(pow({self.x1} - {self.x0}, 2) + pow({self.y1} - {self.y0}, 2))"
+        return norm(f"{self.x1} - {self.x0}", f"{self.y1} - {self.y0}")
 
     def side(self, x: str, y: str) -> str:
         """Positive for a point left of the edge, negative for one right of it, else zero."""
@@ -62,6 +67,9 @@ class Edge(NamedTuple):
             ELSE try_divide(abs({self.side(x, y)}), {self.length()}) END"""
 
 
+_EACH_EDGE = Edge.of("_e.")
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate ``value`` once and use it in ``body`` under ``name``."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -72,30 +80,23 @@ def edge_between(start: str, end: str) -> Edge:
     return Edge(f"{start}[0]", f"{start}[1]", f"{end}[0]", f"{end}[1]")
 
 
-def _current_edge(line: str) -> Edge:
-    return edge_between(f"{line}[_i - 1]", f"{line}[_i]")
-
-
-def _fold_edges(line: str, start: str, step: str) -> str:
-    """Fold ``step``, an expression over ``_so_far`` and the current edge, along a line."""
-    fold = f"aggregate(sequence(1, size({line}) - 1), {start}, (_so_far, _i) -> {step})"
-    return f"IF(size({line}) > 1, {fold}, {start})"
-
-
 def _total(items: str, name: str, term: str, zero: str = "0D") -> str:
     return f"coalesce(aggregate({items}, {zero}, (_total, {name}) -> _total + {term}), {zero})"
 
 
-def segments(lines: str) -> str:
-    """The edges of an array of lines, each as a line of two vertices."""
-    return f"""flatten(transform({lines}, _line -> transform(
-        slice(_line, 2, size(_line)), (_end, _before) -> array(_line[_before], _end))))"""
+def edges_of(rings: str) -> str:
+    """The edges of an array of rings, as ``array<struct<x0, y0, x1, y1>>``."""
+    ends = zip(edge_between("_ring[_before]", "_end"), Edge._fields)
+    edge = f"struct({', '.join(f'{value} AS {name}' for value, name in ends)})"
+    along = f"transform(slice(_ring, 2, size(_ring)), (_end, _before) -> {edge})"
+    return f"flatten(transform({rings}, _ring -> {along}))"
 
 
 def signed_area(ring: str) -> str:
-    """The area inside a ring, negative if the ring runs clockwise."""
-    triangle = _current_edge(ring).side(f"{ring}[0][0]", f"{ring}[0][1]")
-    return f"({_fold_edges(ring, '0D', f'_so_far + {triangle}')} / 2)"
+    """The area inside a closed ring, negative if the ring runs clockwise."""
+    term = f"({ring}[_i][0] - {ring}[0][0]) * ({ring}[_i + 1][1] - {ring}[_i - 1][1])"
+    inner = f"sequence(1, size({ring}) - 2)"
+    return f"IF(size({ring}) > 3, {_total(inner, '_i', term)} / 2, 0D)"
 
 
 def polygon_area(polygon: str) -> str:
@@ -116,8 +117,7 @@ def has_area(geom: str) -> str:
 
 def perimeter(geom: str) -> str:
     """The length of all rings, holes included."""
-    ring_length = _fold_edges("_ring", "0D", f"_so_far + {_current_edge('_ring').length()}")
-    return _total(f"flatten({geom})", "_ring", ring_length)
+    return _total(edges_of(f"flatten({geom})"), "_e", _EACH_EDGE.length())
 
 
 def ring_count(geom: str) -> str:
@@ -131,11 +131,6 @@ def vertex_count(geom: str) -> str:
     return _total(geom, "_polygon", in_polygon, "0")
 
 
-def edge_count(lines: str) -> str:
-    """The number of edges in an array of lines."""
-    return _total(lines, "_line", "size(_line) - 1", "0")
-
-
 def bounds(vertices: str) -> str:
     """``struct(min_x, min_y, max_x, max_y)`` of an array of vertices."""
     box = """struct(array_min(_axes.x) AS min_x, array_min(_axes.y) AS min_y,
@@ -151,11 +146,6 @@ def width(vertices: str) -> str:
     return let("_box", bounds(vertices), side)
 
 
-def widest_part(geom: str) -> str:
-    """The greatest width among a geom's polygons."""
-    return f"array_max(transform({geom}, _part -> {width('get(_part, 0)')}))"
-
-
 def centroid(geom: str) -> str:
     """``struct(area, x, y)``: the area and its centre of mass, which is null for a blank geom.
 
@@ -186,24 +176,24 @@ def centroid(geom: str) -> str:
             IF(_m[0] > 0, {origin}[1] + _m[2] / (3 * _m[0]), NULL) AS y))"""
 
 
-def encloses(lines: str, x: str, y: str) -> str:
+def encloses(edges: str, x: str, y: str) -> str:
     """Whether the point lies inside an outline, and not on it.
 
-    ``lines`` needs only those edges of the outline that reach the point's height. Each edge east
-    of the point flips the answer; an edge through the point makes it null for good.
+    ``edges`` needs only those of the outline that reach the point's height. Each edge east of the
+    point flips the answer; an edge through the point makes it null for good. Most edges are ruled
+    out by comparisons alone, since Spark interprets the arithmetic in lambdas.
     """
-    edge = _current_edge("_line")
     step = f"""CASE
-        WHEN ({edge.y0} - {y}) * ({edge.y1} - {y}) > 0 THEN _so_far
-        WHEN {edge.touches(x, y)} THEN NULL
-        ELSE _so_far != {edge.passes_east_of(x, y)} END"""
-    along_line = _fold_edges("_line", "_inside", step)
-    return f"coalesce(aggregate({lines}, false, (_inside, _line) -> {along_line}), false)"
+        WHEN IF(_e.y0 < {y}, _e.y1 < {y}, _e.y1 > {y} AND _e.y0 > {y}) THEN _inside
+        WHEN _e.x0 < {x} AND _e.x1 < {x} THEN _inside
+        WHEN {_EACH_EDGE.touches(x, y)} THEN NULL
+        ELSE _inside != {_EACH_EDGE.passes_east_of(x, y)} END"""
+    return f"coalesce(aggregate({edges}, false, (_inside, _e) -> {step}), false)"
 
 
 def holds(geom: str, x: str, y: str) -> str:
     """Whether the point is in the geom's interior: not on an edge or vertex, not in a hole."""
-    return encloses(f"flatten({geom})", x, y)
+    return encloses(edges_of(f"flatten({geom})"), x, y)
 
 
 def oriented(geom: str) -> str:
@@ -224,10 +214,9 @@ def interior_point(polygon: str) -> str:
     The line passes between two vertex heights, so it meets no vertex. The one nearest to half
     height is used, unless the polygon is pinched to nothing there; then all are tried.
     """
-    edge = edge_between("_e[0]", "_e[1]")
     crossings = f"""sort_array(transform(
-        filter({segments(polygon)}, _e -> ({edge.y0} > _y) != ({edge.y1} > _y)),
-        _e -> {edge.x_at('_y')}))"""
+        filter({edges_of(polygon)}, _e -> (_e.y0 > _y) != (_e.y1 > _y)),
+        _e -> {_EACH_EDGE.x_at('_y')}))"""
     widest = """array_max(transform(_xs, (_x, _k) -> IF(
         _k % 2 = 1 AND _x - _xs[_k - 1] > 1e-7,
         struct(_x - _xs[_k - 1] AS width, (_x + _xs[_k - 1]) / 2 AS x, _y AS y), NULL)))"""

@@ -1,20 +1,21 @@
 """A square grid that turns "lies near" into an equality on which Spark can join."""
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headroom.functions import geometry
 from headroom.operators.keyed import other_columns
 from headroom.operators.outlines import BOX
 
 CELL = ("cell_x", "cell_y")
 
 # A cell is this many small features wide: comparing boxes is far cheaper than copying outlines.
-FEATURES_PER_CELL = 8
+FEATURES_PER_CELL = 4
 # No box is copied to more cells across than this. Wider ones go to a grid this much coarser.
 MAX_SPAN = 16
 
@@ -28,14 +29,27 @@ class Grid:
 
     @classmethod
     def fit(cls, *layers: DataFrame) -> "Grid":
-        """Size cells by the layers' smaller features, so that dense quarters are spread out."""
-        widths = [layer.selectExpr(f"{geometry.widest_part('geom')} AS side") for layer in layers]
-        small, widest = (
-            reduce(DataFrame.union, widths)
-            .selectExpr("percentile_approx(nullif(side, 0D), 0.25, 100)", "max(side)")
-            .first()
-        )
-        return cls(FEATURES_PER_CELL * (small or 1.0), widest or 0.0)
+        """Size cells by the layers' smaller features, so that dense quarters are spread out.
+
+        Sizes are taken from how far each shell's vertices lie from its first one, which needs no
+        grouping and so costs no more than reading the layers.
+        """
+        geoms = reduce(DataFrame.union, (layer.select("geom") for layer in layers))
+        away = "greatest(abs(vertex[0] - shell[0][0]), abs(vertex[1] - shell[0][1]))"
+        is_opposite = "part = 0 AND k = size(shell) div 2"
+        octaves = sorted(
+            geoms.selectExpr("posexplode(geom) AS (part, rings)")
+            .selectExpr("part", "get(rings, 0) AS shell")
+            .selectExpr("*", "posexplode(shell) AS (k, vertex)")
+            .selectExpr(f"{away} AS away", f"int({is_opposite}) AS features")
+            .where("away BETWEEN 1e-30 AND 1e30")
+            .groupBy(F.expr("ceil(log2(away))"))
+            .sum("features")
+            .collect()
+        ) or [(0, 0)]
+        counted = list(accumulate(features for _, features in octaves))
+        lower_quartile = octaves[bisect_left(counted, counted[-1] / 4)][0]
+        return cls(FEATURES_PER_CELL * 2.0**lower_quartile, 2 * 2.0 ** octaves[-1][0])
 
     @property
     def reach(self) -> float:
@@ -56,26 +70,23 @@ class Grid:
         size = f"{self.cell!r}D"
         return points.selectExpr("*", f"floor(x / {size}) AS cell_x", f"floor(y / {size}) AS cell_y")
 
-    def spread(self, boxes: DataFrame, placed: DataFrame) -> DataFrame:
-        """Copy each box to the cells in which it can meet the ``placed`` points.
+    def spread(self, boxes: DataFrame, placed: DataFrame, margin: float = 0.0) -> DataFrame:
+        """Copy each box to the cells where ``placed`` points can be within ``margin`` of it.
 
         A box far wider than a cell is copied only to cells that hold a point, so that one huge
         polygon neither floods the shuffle nor forces large cells on all the others.
         """
         size = f"{self.cell!r}D"
         if self.top_level == 0:
-            return cover(boxes, size)
+            return cover(boxes, size, margin)
         is_wide = f"greatest(max_x - min_x, max_y - min_y) > {self.reach!r}D"
         # Measured in cells, an occupied cell is a point and the comparison is exact.
         occupied = placed.select(*CELL).dropna().distinct()
-        corners = ("cell_x", "cell_y") * 2
         wide = Grid(1.0, self.widest / self.cell + 1).overlapping(
-            occupied.selectExpr(*(f"{cell} AS {side}" for cell, side in zip(corners, BOX))),
-            boxes.where(is_wide).selectExpr(
-                "struct(*) AS box", *(f"floor({side} / {size}) AS {side}" for side in BOX)
-            ),
+            occupied.select(*CELL, *CELL).toDF(*BOX),
+            boxes.where(is_wide).selectExpr("struct(*)", *_in_cells(size, margin)).toDF("box", *BOX),
         )
-        return cover(boxes.where(f"NOT ({is_wide})"), size).unionByName(
+        return cover(boxes.where(f"NOT ({is_wide})"), size, margin).unionByName(
             wide.selectExpr("b.box.*", "a.min_x AS cell_x", "a.min_y AS cell_y")
         )
 
@@ -86,13 +97,14 @@ class Grid:
         the lower left corner of the overlap, so it comes out once.
         """
         top = self.top_level
-        # A slot is a grid level and the side whose box is at home there; ties go to the left.
-        a = self._slots(left, f"transform(sequence(_own, {top}), k -> struct(k, k = _own AS home))")
-        b = self._slots(
-            right,
-            f"""concat(transform(sequence(_own, {top}), k -> struct(k, true AS home)),
-                       IF(_own > 0, array(struct(_own AS k, false AS home)), array()))""",
-        )
+        # A slot is a grid level and whether the left box is at home there, as it is in a tie.
+        left_slots = f"transform(sequence(_own, {top}), k -> struct(k, k = _own AS home))"
+        right_slots = f"""concat(transform(sequence(_own, {top}), k -> struct(k, true AS home)),
+            IF(_own > 0, array(struct(_own AS k, false AS home)), array()))"""
+        if top == 0:
+            # Stated alike on both sides, so that a layer joined to itself is shuffled once.
+            left_slots = right_slots = "array(struct(0, true))"
+        a, b = self._slots(left, left_slots), self._slots(right, right_slots)
         keys = ["_size", "_left_at_home", *CELL, *on]
         a = a.selectExpr(*keys, f"struct({', '.join(other_columns(left, *on))}) AS a")
         b = b.selectExpr(*keys, f"struct({', '.join(other_columns(right, *on))}) AS b")
@@ -118,12 +130,18 @@ class Grid:
         return cover(slotted, "_size")
 
 
-def cover(boxes: DataFrame, size: str) -> DataFrame:
-    """One row per box and cell of side ``size`` that it overlaps."""
-    for axis in "xy":
-        cells = f"sequence(floor(min_{axis} / {size}), floor(max_{axis} / {size}))"
-        boxes = boxes.selectExpr("*", f"explode({cells}) AS cell_{axis}")
-    return boxes
+def _in_cells(size: str, margin: float) -> list[str]:
+    """The cells in which the four sides of a box lie, once it has grown by ``margin``."""
+    grown = (f"({side} {sign} {float(margin)!r}D)" for side, sign in zip(BOX, "--++"))
+    return [f"floor({side} / {size})" for side in grown]
+
+
+def cover(boxes: DataFrame, size: str, margin: float = 0.0) -> DataFrame:
+    """One row per box and cell of side ``size`` that lies within ``margin`` of it."""
+    west, south, east, north = _in_cells(size, margin)
+    return boxes.selectExpr("*", f"explode(sequence({west}, {east})) AS cell_x").selectExpr(
+        "*", f"explode(sequence({south}, {north})) AS cell_y"
+    )
 
 
 def shuffled(outlines: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ import math
 
 from pyspark.sql import DataFrame
 
+from headroom.functions import geometry
 from headroom.operators.grid import CELL, Grid, shuffled
 from headroom.operators.keyed import aggregate, lookup, other_columns
-from headroom.operators.outlines import BOX, EDGE, bands, explode_edges
-from headroom.operators.spatial_join import box_distance, nearby_bands
+from headroom.operators.outlines import BOX, EDGE, band_edges, bands
+from headroom.operators.spatial_join import BOX_DISTANCE, nearby_bands
 from headroom.workspace import materialize
 
 # The first search looks this far, as a share of a grid cell.
@@ -31,7 +32,7 @@ def nearest_features(
 
     def closest(candidates: DataFrame) -> DataFrame:
         gaps = aggregate(
-            explode_edges(candidates), [key, *feature], f"min({EDGE.distance('x', 'y')}) AS gap"
+            band_edges(candidates), [key, *feature], f"min({EDGE.distance('x', 'y')}) AS gap"
         )
         ranked = gaps.selectExpr("*", f"min(gap) OVER (PARTITION BY {key}) AS distance")
         return ranked.where(f"gap <= distance + {slack}").drop("gap")
@@ -53,9 +54,9 @@ def _descend(points: DataFrame, key: str, layer: DataFrame, leaf: float, slack:
     """
     pieces = bands(layer).selectExpr(
         "*",
-        "lines[0][0] AS vertex",
-        f"floor(lines[0][0][0] / {leaf!r}D) AS cell_x",
-        f"floor(lines[0][0][1] / {leaf!r}D) AS cell_y",
+        "array(edges[0].x0, edges[0].y0) AS vertex",
+        f"floor(edges[0].x0 / {leaf!r}D) AS cell_x",
+        f"floor(edges[0].y0 / {leaf!r}D) AS cell_y",
     )
     summary = [f"{side[:3]}({side}) AS {side}" for side in BOX] + ["min(vertex) AS vertex"]
     leaves = materialize(aggregate(pieces, CELL, *summary))
@@ -69,14 +70,16 @@ def _descend(points: DataFrame, key: str, layer: DataFrame, leaf: float, slack:
             *BOX, "vertex", *(f"floor({axis} / {FAN_OUT**level}) AS {axis}" for axis in CELL)
         )
         regions = aggregate(scaled, CELL, *summary).selectExpr(
-            "struct(*) AS region", *(f"floor({axis} / {FAN_OUT}) AS {axis}" for axis in CELL)
+            *BOX,
+            "vertex",
+            "struct(cell_x, cell_y) AS region",
+            *(f"floor({axis} / {FAN_OUT}) AS {axis}" for axis in CELL),
         )
-        to_vertex = "hypot(region.vertex[0] - x, region.vertex[1] - y)"
+        to_vertex = geometry.norm("vertex[0] - x", "vertex[1] - y")
         points = (
             lookup(points.drop("bound"), regions, list(CELL))
-            .selectExpr("*", f"min({to_vertex}) OVER (PARTITION BY {key}) * (1 + 1e-12) AS bound")
-            .where(f"{box_distance('region')} <= bound + {slack}")
-            .select(key, "x", "y", "bound", "region.cell_x", "region.cell_y")
+            .selectExpr("*", f"min({to_vertex}) OVER (PARTITION BY {key}) + {slack} AS bound")
+            .where(f"{BOX_DISTANCE} <= bound")
+            .select(key, "x", "y", "bound", "region.*")
         )
-    boxed = pieces.selectExpr("*", f"struct({', '.join(BOX)}) AS band")
-    return points.join(shuffled(boxed), list(CELL)).where(f"{box_distance('band')} <= bound + {slack}")
+    return points.join(shuffled(pieces), list(CELL)).where(f"{BOX_DISTANCE} <= bound")

@@ -4,6 +4,7 @@ A *layer* is a DataFrame with a ``geom`` column. Its other columns are carried a
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.functions import geometry
 from headroom.operators.keyed import other_columns
@@ -11,9 +12,24 @@ from headroom.operators.keyed import other_columns
 BOX = ("min_x", "min_y", "max_x", "max_y")
 EDGE = geometry.Edge()
 
-BAND_EDGES = 128
+BAND_EDGES = 64
 CUTS_AT_ONCE = 24
 
+LEAST_TASK_BYTES = 128 << 10
+SCAN_TASK_BYTES = 4 << 20
+
+
+def fan_out(layer: DataFrame) -> DataFrame:
+    """Deal a small layer out to more tasks before its outlines are worked on.
+
+    Spark gives a task at least 4 MB of a file, which is seconds of geometry, so a city's layer
+    would keep one core busy and the rest idle. A layer with that much for every core is left alone.
+    """
+    size = int(layer._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = layer.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // LEAST_TASK_BYTES, cores)
+    return layer.repartition(tasks) if tasks > 1 and size < cores * SCAN_TASK_BYTES else layer
+
 
 def with_centroid(layer: DataFrame) -> DataFrame:
     """Add ``area`` and the centroid ``x``, ``y``, which is null for a blank geom.
@@ -21,7 +37,7 @@ def with_centroid(layer: DataFrame) -> DataFrame:
     The generator makes Spark evaluate the formula once; it would copy a projected formula into
     every filter and field that uses it.
     """
-    return layer.selectExpr("*", f"inline(array({geometry.centroid('geom')}))")
+    return fan_out(layer).selectExpr("*", f"inline(array({geometry.centroid('geom')}))")
 
 
 def centroids(layer: DataFrame) -> DataFrame:
@@ -29,66 +45,78 @@ def centroids(layer: DataFrame) -> DataFrame:
     return with_centroid(layer).drop("geom")
 
 
+def solids(layer: DataFrame, ground_on_left: bool = False) -> DataFrame:
+    """The features that are not blank, with their ``area``.
+
+    Rings stay as drawn, or are turned so that the ground is on the left of every edge.
+    """
+    measured = fan_out(layer).selectExpr("*", f"explode(array({geometry.area('geom')})) AS area")
+    solid = measured.where("area > 0")
+    return solid.withColumn("geom", F.expr(geometry.oriented("geom"))) if ground_on_left else solid
+
+
 def bands(layer: DataFrame) -> DataFrame:
-    """One row per level slice of a polygon: its box, and as ``lines`` the edges that reach it.
+    """One row per level slice of a polygon: its box, and the ``edges`` that reach it.
 
     A band answers for the heights from ``min_y`` up to, but not including, ``max_y``. Most
     polygons are a single band. A shore of many thousand vertices is cut, in two steps, into bands
     of about ``BAND_EDGES`` edges, so that joins neither copy nor walk the whole outline for each
     partner. Parts of one geom are separate, however far apart, and blank geoms have no bands.
     """
-    carried = other_columns(layer, "geom")
-    pieces = (
-        layer.where(geometry.has_area("geom"))
-        .selectExpr(*carried, "explode(geom) AS lines")
-        .selectExpr("*", f"inline(array({geometry.bounds('get(lines, 0)')}))")
-    )
+    return cut_into_bands(solids(layer)).drop("area")
+
+
+def cut_into_bands(solid: DataFrame) -> DataFrame:
+    """The ``bands`` of a layer that is known to have no blank geoms."""
+    carried = other_columns(solid, "geom")
+    parts = f"transform(geom, _part -> {geometry.edges_of('_part')})"
     cut = f"inline({_cut_band()})"
-    return pieces.selectExpr(*carried, cut).selectExpr(*carried, cut)
+    return (
+        solid.selectExpr(*carried, f"explode({parts}) AS edges")
+        .selectExpr("*", "array_min(edges.y0) AS min_y", "array_max(edges.y0) AS max_y")
+        .selectExpr(*carried, cut)
+        .selectExpr(*carried, cut)
+    )
 
 
 def _cut_band() -> str:
-    """The array of thinner bands that a band with too many edges falls into."""
-    levels = """transform(sequence(0, _cuts - 1), _k -> struct(
-        min_y + (max_y - min_y) * _k / _cuts AS low,
-        IF(_k + 1 = _cuts, max_y, min_y + (max_y - min_y) * (_k + 1) / _cuts) AS high))"""
-    reaching = """filter(_edges, _e ->
-        greatest(_e[0][1], _e[1][1]) >= _level.low AND least(_e[0][1], _e[1][1]) <= _level.high)"""
-    band = """struct(
-        _kept AS lines,
-        array_min(transform(_kept, _e -> least(_e[0][0], _e[1][0]))) AS min_x,
-        _level.low AS min_y,
-        array_max(transform(_kept, _e -> greatest(_e[0][0], _e[1][0]))) AS max_x,
-        _level.high AS max_y)"""
-    thinner = geometry.let(
-        "_edges",
-        geometry.segments("lines"),
-        f"transform({levels}, _level -> {geometry.let('_kept', reaching, band)})",
-    )
-    cuts = f"least(ceil({geometry.edge_count('lines')} / {BAND_EDGES}), {CUTS_AT_ONCE})"
-    whole = f"array(struct(lines, {', '.join(BOX)}))"
-    return geometry.let("_cuts", cuts, f"IF(_cuts > 1, {thinner}, {whole})")
+    """The array of bands that a band falls into: itself, or thinner ones if it has many edges."""
 
+    def band(edges: str, low: str, high: str) -> str:
+        return f"""struct({edges} AS edges,
+            least(array_min({edges}.x0), array_min({edges}.x1)) AS min_x, {low} AS min_y,
+            greatest(array_max({edges}.x0), array_max({edges}.x1)) AS max_x, {high} AS max_y)"""
 
-def explode_edges(rows: DataFrame, lines: str = "lines", edge: geometry.Edge = EDGE) -> DataFrame:
-    """Replace the column ``lines`` by one row per edge of some length, in the columns ``edge``."""
-    carried = other_columns(rows, lines)
-    ends = geometry.edge_between("get(_line, _at - 1)", "_vertex")
+    cuts = f"least(ceil(size(edges) / {BAND_EDGES}), {CUTS_AT_ONCE})"
+    height = f"IF(_k = {cuts}, max_y, min_y + (max_y - min_y) * _k / {cuts})"
+    heights = [f"transform(sequence({k}, {cuts} - 1 + {k}), _k -> {height})" for k in (0, 1)]
+    reaching = """filter(edges, _e ->
+        (_e.y0 >= _low OR _e.y1 >= _low) AND (_e.y0 <= _high OR _e.y1 <= _high))"""
+    thinner = geometry.let("_kept", reaching, band("_kept", "_low", "_high"))
+    return f"""IF(size(edges) > {BAND_EDGES},
+        zip_with({', '.join(heights)}, (_low, _high) -> {thinner}),
+        array({band('edges', 'min_y', 'max_y')}))"""
+
+
+def band_edges(rows: DataFrame, column: str = "edges", edge: geometry.Edge = EDGE) -> DataFrame:
+    """Replace a band's array of edges by one row for each, in the columns ``edge``."""
+    return rows.selectExpr(*other_columns(rows, column), f"inline({column}) AS ({', '.join(edge)})")
+
+
+def line_edges(rows: DataFrame) -> DataFrame:
+    """Replace the column ``line``, an array of vertices, by one row per edge of some length."""
+    ends = geometry.edge_between("get(line, _at - 1)", "_vertex")
     return (
-        rows.selectExpr(*carried, f"explode({lines}) AS _line")
-        .selectExpr("*", "posexplode(_line) AS (_at, _vertex)")
-        .selectExpr(*carried, *(f"{value} AS {name}" for value, name in zip(ends, edge)))
-        .where(f"{edge.x0} != {edge.x1} OR {edge.y0} != {edge.y1}")
+        rows.selectExpr("*", "posexplode(line) AS (_at, _vertex)")
+        .selectExpr(*other_columns(rows, "line"), *(f"{v} AS {n}" for v, n in zip(ends, EDGE)))
+        .where("x0 != x1 OR y0 != y1")
     )
 
 
 def edges(layer: DataFrame, ground_on_left: bool = False) -> DataFrame:
-    """The edges of all geoms that are not blank, as drawn or turned to have ground on the left."""
-    geom = geometry.oriented("geom") if ground_on_left else "geom"
-    solid = layer.where(geometry.has_area("geom"))
-    return explode_edges(
-        solid.selectExpr(*other_columns(layer, "geom"), f"flatten({geom}) AS lines")
-    )
+    """One row per edge of the layer's ``solids``."""
+    lines = [*other_columns(layer, "geom"), "explode(flatten(geom)) AS line"]
+    return line_edges(solids(layer, ground_on_left).selectExpr(*lines))
 
 
 def undirected(edge_rows: DataFrame) -> DataFrame:

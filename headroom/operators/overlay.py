@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headroom.functions import geometry
 from headroom.operators.grid import Grid
 from headroom.operators.keyed import aggregate, other_columns
-from headroom.operators.outlines import BOX, bands, explode_edges
+from headroom.operators.outlines import band_edges, cut_into_bands, solids
 
 # Common ground of up to this many square feet comes from drawing, not from real overlap.
 SLIVER_SQFT = 100.0
@@ -40,26 +40,24 @@ def self_overlay(
 
 
 def _measured_bands(layer: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
-    columns = ", ".join(other_columns(layer, "geom", *within))
-    feature = f"struct({columns}, {geometry.area('geom')} AS area) AS feature"
-    turned = layer.selectExpr(*within, feature, f"explode(array({geometry.oriented('geom')})) geom")
-    return bands(turned).select(*within, "feature", "lines", *BOX)
+    feature = f"struct({', '.join(other_columns(layer, 'geom', *within))}, area) AS feature"
+    return cut_into_bands(solids(layer, ground_on_left=True).selectExpr(*within, feature, "geom"))
 
 
 def _shared_area(band_pairs: DataFrame, within: tuple[str, ...], sliver: float) -> DataFrame:
     a, b = geometry.Edge.of("a_"), geometry.Edge.of("b_")
     pairs = band_pairs.selectExpr(
         *within,
-        *("a.feature AS a", "b.feature AS b", "a.lines AS a_lines", "b.lines AS b_lines"),
+        *("a.feature AS a", "b.feature AS b", "a.edges AS a_edges", "b.edges AS b_edges"),
         "greatest(a.min_y, b.min_y) AS low",
         "least(a.max_y, b.max_y) AS high",
     )
-    for lines, edge in (("a_lines", a), ("b_lines", b)):
+    for column, edge in (("a_edges", a), ("b_edges", b)):
         heights = {
             "low": F.expr(f"greatest(low, least({edge.y0}, {edge.y1}))"),
             "high": F.expr(f"least(high, greatest({edge.y0}, {edge.y1}))"),
         }
-        pairs = explode_edges(pairs, lines, edge).withColumns(heights).where("low < high")
+        pairs = band_edges(pairs, column, edge).withColumns(heights).where("low < high")
     gaps = pairs.selectExpr(
         *within,
         *("a", "b"),
@@ -70,6 +68,6 @@ def _shared_area(band_pairs: DataFrame, within: tuple[str, ...], sliver: float)
     mean_gap = """IF(below * above >= 0, abs(below + above),
         try_divide(below * below + above * above, abs(below - above))) / 2"""
     overlaps = aggregate(gaps, [*within, "a", "b"], f"sum(weight * {mean_gap}) AS overlap")
-    return overlaps.withColumn("overlap", F.expr("least(overlap, a.area, b.area)")).where(
-        f"overlap > {float(sliver)!r}D"
-    )
+    # Rounding takes the noise of the sum out, so that it cannot lift a sliver over the limit.
+    cleaned = F.expr("least(round(overlap, 7), a.area, b.area)")
+    return overlaps.withColumn("overlap", cleaned).where(f"overlap > {float(sliver)!r}D")

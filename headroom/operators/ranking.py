@@ -13,9 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate, lookup
+from headroom.workspace import materialize
 
 BUCKETS_PER_E_FOLD = 1024
 
+# The most rows of one group that an ordinary window is left to sort in one task.
+WINDOW_ROWS = 1_000_000
+
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _COMBINE = {
     "sum": "coalesce(_within, 0) + coalesce(_before, 0)",
@@ -33,16 +37,22 @@ def _copies(keys: Sequence[str]) -> list[str]:
 
 
 def running(
-    rows: DataFrame, by: Sequence[str], order: str, figure: str, how: str = "sum"
+    rows: DataFrame,
+    by: Sequence[str],
+    order: str,
+    figure: str,
+    how: str = "sum",
+    bucket: str | None = None,
 ) -> DataFrame:
     """Add the ``sum`` or ``max`` of ``figure`` over a group's rows of smaller ``order``.
 
     The result is in ``earlier``, and that over the whole group in ``total``. ``order`` is a
-    non-null number that occurs once per group.
+    non-null number that occurs once per group. ``bucket``, which must not fall as ``order`` grows,
+    replaces the logarithmic scale.
     """
     keys = [*by, "_bucket"]
-    bucket = f"signum({order}) * log1p(abs(CAST({order} AS double))) * {BUCKETS_PER_E_FOLD}"
-    bucketed = rows.selectExpr("*", f"floor({bucket}) AS _bucket")
+    scale = f"signum({order}) * log1p(abs(CAST({order} AS double))) * {BUCKETS_PER_E_FOLD}"
+    bucketed = rows.selectExpr("*", f"floor({bucket or scale}) AS _bucket")
     group = f"PARTITION BY {', '.join(by)}" if by else ""
     buckets = aggregate(bucketed, keys, f"{how}({figure}) AS _figure").selectExpr(
         *_copies(keys),
@@ -57,6 +67,29 @@ def running(
     )
 
 
+def with_neighbour_in_time(
+    rows: DataFrame,
+    by: Sequence[str],
+    time: str,
+    value: str = "true",
+    later: bool = False,
+    window_rows: int = WINDOW_ROWS,
+) -> DataFrame:
+    """Add ``neighbour``: the ``time`` and ``value`` of the group's row before, or ``later`` one.
+
+    It is null at the end of a group. ``time`` is a non-null local time that occurs once per group.
+    This is ``lag``, unless some group is too long for one task; then groups are split by the hour.
+    """
+    micros = f"(({time} - TIMESTAMP_NTZ '2000-01-01') div INTERVAL '0.000001' SECOND)"
+    order = f"(-{micros})" if later else micros
+    entry = f"struct({order} AS place, {time} AS time, {value} AS value)"
+    if rows.groupBy(*by).count().where(f"count > {int(window_rows)}").isEmpty():
+        window = f"PARTITION BY {', '.join(by)} ORDER BY {order}"
+        return rows.selectExpr("*", f"lag({entry}) OVER ({window}) AS neighbour")
+    spread = running(rows, by, order, entry, "max", bucket=f"{order} / 3.6e9")
+    return spread.selectExpr(*rows.columns, "earlier AS neighbour")
+
+
 def value_counts(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group, ``metric`` name and distinct non-null ``value``, with its standing."""
     pairs = ", ".join(f"struct('{name}' AS metric, {name} AS value)" for name in metrics)
@@ -75,6 +108,8 @@ def with_standings(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] =
     """
     keys = [*by, "metric", "value"]
     counts = value_counts(rows, metrics, by).selectExpr(*_copies(keys), "standing AS _standing")
+    if len(metrics) > 1:
+        counts = materialize(counts)
     for name in metrics:
         match = [f"{key} <=> _other_{key}" for key in by] + [f"{name} = _other_value"]
         own = counts.where(f"_other_metric = '{name}'")

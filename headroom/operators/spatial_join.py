@@ -12,16 +12,13 @@ from pyspark.sql import functions as F
 from headroom.functions import geometry
 from headroom.operators.grid import CELL, Grid, shuffled
 from headroom.operators.keyed import other_columns
-from headroom.operators.outlines import BOX, EDGE, bands, explode_edges
+from headroom.operators.outlines import BOX, EDGE, band_edges, bands
 
-_HELD = f"""(x > band.min_x AND x < band.max_x AND y >= band.min_y AND y < band.max_y
-    AND {geometry.encloses('lines', 'x', 'y')})"""
+_HELD = f"""(x > min_x AND x < max_x AND y >= min_y AND y < max_y
+    AND {geometry.encloses('edges', 'x', 'y')})"""
 
-
-def box_distance(box: str) -> str:
-    """How far the point is from the box in the struct ``box``; 0 inside it."""
-    return f"""sqrt(pow(greatest({box}.min_x - x, x - {box}.max_x, 0D), 2)
-        + pow(greatest({box}.min_y - y, y - {box}.max_y, 0D), 2))"""
+# How far a point is from a box; 0 inside it.
+BOX_DISTANCE = geometry.norm(*(f"greatest(min_{v} - {v}, {v} - max_{v}, 0D)" for v in "xy"))
 
 
 def locate(
@@ -36,34 +33,20 @@ def locate(
     """
     grid = grid or Grid.fit(*layers)
     placed = located = grid.place(points)
+    band_cell = ("band_x", "band_y")
     match = F.expr(f"cell_x = band_x AND cell_y = band_y AND {_HELD}")
     for layer in layers:
-        index = grid.spread(bands(layer), placed).selectExpr(
-            *other_columns(layer, "geom"),
-            "cell_x AS band_x",
-            "cell_y AS band_y",
-            f"struct({', '.join(BOX)}) AS band",
-            "lines",
-        )
-        located = located.join(shuffled(index), match, how)
-        located = located.drop("band_x", "band_y", "band", "lines")
+        index = grid.spread(bands(layer), placed).withColumnsRenamed(dict(zip(CELL, band_cell)))
+        located = located.join(shuffled(index), match, how).drop(*band_cell, *BOX, "edges")
     return located.drop(*CELL)
 
 
 def nearby_bands(points: DataFrame, layer: DataFrame, radius: float, grid: Grid) -> DataFrame:
-    """Pair each point with the bands whose box (``band``) lies within ``radius`` of it."""
+    """Pair each point with the bands whose box lies within ``radius`` of it."""
     grid = grid.padded(radius)
     placed = grid.place(points)
-    margin = f"{float(radius)!r}D"
-    grown = bands(layer).selectExpr(
-        *other_columns(layer, "geom"),
-        "lines",
-        f"struct({', '.join(BOX)}) AS band",
-        *(f"{side} {sign} {margin} AS {side}" for side, sign in zip(BOX, "--++")),
-    )
-    index = grid.spread(grown, placed).drop(*BOX)
-    pairs = placed.join(shuffled(index), list(CELL))
-    return pairs.where(f"{box_distance('band')} <= {margin}").drop(*CELL)
+    pairs = placed.join(shuffled(grid.spread(bands(layer), placed, radius)), list(CELL))
+    return pairs.where(f"{BOX_DISTANCE} <= {float(radius)!r}D").drop(*CELL)
 
 
 def within_reach(
@@ -74,8 +57,11 @@ def within_reach(
     A feature is within reach if it holds the point or has an edge at most ``radius`` from it.
     """
     pair = [*key, *other_columns(layer, "geom")]
+    limit = f"{float(radius)!r}D"
+    # A held point that is near to either side of the box is also near to an edge.
+    deep_inside = f"x - min_x > {limit} AND max_x - x > {limit} AND {_HELD}"
     candidates = nearby_bands(points, layer, radius, Grid.fit(layer)).selectExpr(
-        *pair, "x", "y", "lines", f"explode(array({_HELD})) AS held"
+        *pair, "x", "y", "edges", f"explode(array({deep_inside})) AS held"
     )
-    reached = f"held OR {EDGE.distance('x', 'y')} <= {float(radius)!r}D"
-    return explode_edges(candidates).where(reached).select(*pair).distinct()
+    reached = band_edges(candidates).where(f"held OR {EDGE.distance('x', 'y')} <= {limit}")
+    return reached.select(*pair).distinct()

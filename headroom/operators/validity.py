@@ -13,7 +13,7 @@ from headroom.functions import geometry
 from headroom.operators.dissolve import assemble
 from headroom.operators.grid import CELL, cover, shuffled
 from headroom.operators.keyed import aggregate
-from headroom.operators.outlines import EDGE, explode_edges, turned_unless, undirected
+from headroom.operators.outlines import EDGE, line_edges, turned_unless, undirected
 from headroom.workspace import materialize
 
 OTHER = geometry.Edge.of("other_")
@@ -52,9 +52,8 @@ def _drawn_edges(features: DataFrame, key: Sequence[str]) -> DataFrame:
         features.selectExpr(*key, f"{widest_ring} / {cells_across} AS pitch", "geom")
         .selectExpr(*key, "pitch", "posexplode(geom) AS (part, rings)")
         .selectExpr(*key, "pitch", "part", "posexplode(rings) AS (ring, line)")
-        .selectExpr(*key, "pitch", "part", "ring", "array(line) AS lines")
     )
-    return undirected(explode_edges(rings))
+    return undirected(line_edges(rings))
 
 
 def _boxed(edges: DataFrame) -> DataFrame:
@@ -96,9 +95,9 @@ def _split_where_they_meet(drawn: DataFrame, key: Sequence[str]) -> DataFrame:
     routes = drawn.join(stops, [*key, *EDGE], "left").selectExpr(
         *key,
         *("pitch", "part", "ring", "sense AS drawn_sense"),
-        f"array(concat(array(array(x0, y0)), {inner}, array(array(x1, y1)))) AS lines",
+        f"concat(array(array(x0, y0)), {inner}, array(array(x1, y1))) AS line",
     )
-    pieces = undirected(explode_edges(routes))
+    pieces = undirected(line_edges(routes))
     return pieces.withColumn("sense", F.expr("sense * drawn_sense")).drop("drawn_sense")
 
 

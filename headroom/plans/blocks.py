@@ -107,9 +107,13 @@ def apportioned_school_capacity(spark: SparkSession, data_dir: str) -> DataFrame
 
     Shares follow the area of the blocks that the two have in common, so no seat counts twice.
     """
-    layers = (coded_outlines(spark, data_dir, n) for n in ("community_districts", "school_districts"))
-    placed = locate(block_points(spark, data_dir), *layers, how="inner")
-    links = materialize(placed.select("geoid", "area", "boro_cd", "school_dist").distinct())
+    names = ("community_districts", "school_districts")
+    layers = [coded_outlines(spark, data_dir, name) for name in names]
+    grid, links = Grid.fit(*layers), block_points(spark, data_dir)
+    for layer in layers:
+        # Repeated features collapse after each layer, so that they never multiply each other.
+        links = locate(links, layer, how="inner", grid=grid).distinct()
+    links = materialize(links.drop("x", "y"))
     served = aggregate(links, ["school_dist"], "sum(area) AS served_area")
     rates = served.join(spare_seats(spark, data_dir), "school_dist")
     return aggregate(

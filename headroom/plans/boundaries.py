@@ -1,10 +1,14 @@
 """Redrawn community districts: checking them, and bringing layers and crosswalks up to date."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.functions import geometry
+from headroom.functions import geometry, metrics
 from headroom.functions.geometry import GEOM_TYPE
-from headroom.operators.keyed import aggregate, last_per_key
+from headroom.operators.keyed import aggregate, last_per_key, lookup
+from headroom.operators.overlay import overlay
+from headroom.operators.ranking import with_neighbour_in_time
 from headroom.operators.validity import repair, self_crossing
 from headroom.plans import crosswalk
 from headroom.sources.boundary_documents import FEATURE, scan_documents
@@ -149,39 +153,76 @@ def boundary_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return layer.read().selectExpr("boro_cd", "fid", "update_id", _AREA, _VERTICES)
 
 
-def boundary_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every version of each district, with the period it held for, to ``boundary_history``.
+def versions_of(districts: DataFrame, judged: DataFrame) -> DataFrame:
+    """Every feature that a code has had, with the period ``valid_from`` to ``valid_to``.
 
-    The layer as it stands is the first version. A withdrawal ends a version and starts none.
+    The features of ``districts`` make up the first version, which has no start. Of several changes
+    at one moment the last counts. A withdrawal ends a version and starts none.
     """
-    output_dir = output_dir or new_folder(spark, "boundary_history")
-    coded = read_table(spark, data_dir, "community_districts").where("boro_cd IS NOT NULL")
-    # A set of shapes: however often a feature is repeated, its geometry is gathered once.
-    first_versions = aggregate(
-        coded.selectExpr("boro_cd", "geom", _AREA),
-        ["boro_cd"],
-        "sum(area_sqft) AS area_sqft",
-        "flatten(sort_array(collect_set(IF(area_sqft > 0, geom, NULL)))) AS geom",
+    accepted = judged.where("accepted").select(*FEATURE, "boro_cd", "effective_at", "geom")
+    changes = materialize(last_per_key(accepted, ["boro_cd", "effective_at"], FEATURE))
+    first_change = aggregate(changes, ["boro_cd"], "min(effective_at) AS valid_to")
+    first = lookup(districts, first_change, "boro_cd", "left").selectExpr(
+        "boro_cd", "NULL AS valid_from", "valid_to", "NULL AS update_id", "fid", "geom"
     )
-    accepted = screen(_updates(spark, data_dir), output_dir).where("accepted")
-    changes = last_per_key(
-        accepted.selectExpr(*FEATURE, "boro_cd", "effective_at AS valid_from", "verdict", "geom"),
-        ["boro_cd", "valid_from"],
-        FEATURE,
+    followed = with_neighbour_in_time(changes, ["boro_cd"], "effective_at", later=True)
+    later = followed.where("geom IS NOT NULL").selectExpr(
+        "boro_cd", "effective_at", "neighbour.time", "update_id", "NULL", "geom"
     )
-    timeline = first_versions.unionByName(changes.selectExpr("*", _AREA), allowMissingColumns=True)
-    valid_to = "lead(valid_from) OVER (PARTITION BY boro_cd ORDER BY valid_from NULLS FIRST)"
-    versions = (
-        timeline.selectExpr("*", f"{valid_to} AS valid_to")
-        .where("NOT verdict <=> 'withdrawn'")
-        .select("boro_cd", "valid_from", "valid_to", "update_id", "area_sqft", "geom")
+    return first.union(later)
+
+
+def boundary_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each district with the period it held for, and list the versions.
+
+    The table ``boundary_history`` has a row with geometry for each feature of a version, so that
+    the rows valid at any moment are the layer of that moment.
+    """
+    output_dir = output_dir or new_folder(spark, "boundary_history")
+    coded = read_table(spark, data_dir, "community_districts").where("boro_cd IS NOT NULL")
+    versions = versions_of(coded, screen(_updates(spark, data_dir), output_dir))
+    history = write_table(versions.selectExpr("*", _AREA), f"{output_dir}/boundary_history")
+    version = ["boro_cd", "valid_from", "valid_to", "update_id"]
+    return aggregate(history, version, "sum(area_sqft) AS area_sqft")
+
+
+def crosswalk_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Rebuild the crosswalk from the boundaries that held at ``moment``.
+
+    ``update_id`` names the document that drew a district, and is null for an original shape.
+    """
+    judged = judge(scan_documents(_updates(spark, data_dir)).features)
+    versions = versions_of(read_table(spark, data_dir, "community_districts"), judged)
+    then = metrics.local_time(moment)
+    layer = versions.where(f"NOT coalesce(valid_from > {then} OR valid_to <= {then}, false)")
+    districts = materialize(layer.select("fid", "boro_cd", "update_id", "geom"))
+    placed = crosswalk.build_crosswalk(districts, crosswalk.BaseLayers.read(spark, data_dir))
+    return placed.select(*crosswalk.COLUMNS, "update_id")
+
+
+def boundary_ground_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose ground each redrawn district now covers, before the change is merged.
+
+    One row per redrawn code and feature of the stored layer under its last shape. A high ``share``
+    of another code's ground means that homes counted there will be counted here.
+    """
+    changes = last_changes(judge(scan_documents(_updates(spark, data_dir)).features))
+    redrawn = changes.where("verdict = 'ok'").select("boro_cd", "update_id", "geom")
+    stored = read_table(spark, data_dir, "community_districts").select("fid", "boro_cd", "geom")
+    return overlay(redrawn, stored).selectExpr(
+        *("a.boro_cd", "a.update_id", "b.fid AS old_fid", "b.boro_cd AS old_boro_cd"),
+        "overlap AS overlap_sqft",
+        "overlap / b.area AS share",
     )
-    return write_table(versions, f"{output_dir}/boundary_history").drop("geom")
 
 
 def refresh_crosswalk(stored: StoredTable, changes: DataFrame, layers: crosswalk.BaseLayers) -> None:
     """Place the districts in ``changes`` again and replace all stored rows of their codes."""
-    redrawn = changes.where("verdict = 'ok'").selectExpr("boro_cd fid", "boro_cd", "update_id", "geom")
+    redrawn = changes.where("verdict = 'ok'").selectExpr("*", "boro_cd AS fid")
     stored.replace(changes.select("boro_cd"), crosswalk.build_crosswalk(redrawn, layers))
     stored.vacuum()
 
@@ -214,5 +255,7 @@ JOBS = (
     boundary_repair,
     boundary_merge,
     boundary_history,
+    crosswalk_as_of,
+    boundary_ground_transfers,
     crosswalk_incremental_refresh,
 )

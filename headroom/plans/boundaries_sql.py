@@ -1,7 +1,7 @@
 """The boundary jobs in DuckDB SQL."""
 
 from headroom.plans.crosswalk_sql import crosswalk_of
-from headroom.plans.geometry_sql import edges, shapes
+from headroom.plans.geometry_sql import edges, overlaps, shapes
 
 
 def _number(name: str) -> str:
@@ -48,14 +48,22 @@ JUDGED = f"""{_FEATURES},
         FROM features),
     judged AS (SELECT *, verdict IN ('ok', 'withdrawn') AS accepted FROM verdicts)"""
 
-_MERGED = f"""{JUDGED},
+
+def _merged_until(moment: str) -> str:
+    """Common table expressions that end in ``merged``: the layer with the changes so far."""
+    return f"""{JUDGED},
     deciding AS (
-        FROM judged WHERE accepted QUALIFY row_number() OVER (
+        FROM judged WHERE accepted AND effective_at <= TIMESTAMP '{moment}'
+        QUALIFY row_number() OVER (
             PARTITION BY boro_cd ORDER BY effective_at DESC, update_id DESC, feature_no DESC) = 1),
+    redrawn AS (SELECT fid, boro_cd, update_id, geom FROM deciding WHERE verdict = 'ok'),
     merged AS MATERIALIZED (
-        SELECT fid, boro_cd, update_id, geom FROM deciding WHERE verdict = 'ok'
-        UNION ALL
-        SELECT fid, boro_cd, NULL, geom FROM community_districts ANTI JOIN deciding USING (boro_cd))"""
+        FROM redrawn UNION ALL
+        SELECT fid, boro_cd, NULL, geom FROM community_districts ANTI JOIN deciding USING (boro_cd))
+    """
+
+
+_MERGED = _merged_until("infinity")
 
 GEOJSON_SCAN = f"""
     WITH {_FEATURES}
@@ -93,3 +101,14 @@ BOUNDARY_HISTORY = f"""
 CROSSWALK_INCREMENTAL_REFRESH = f"""
     WITH {_MERGED}
     SELECT c.* EXCLUDE (fid), update_id FROM ({crosswalk_of('merged')}) c JOIN merged USING (fid)"""
+
+CROSSWALK_AS_OF = f"""
+    WITH {_merged_until('2024-07-01')}
+    SELECT c.* EXCLUDE (fid), update_id FROM ({crosswalk_of('merged')}) c JOIN merged USING (fid)"""
+
+BOUNDARY_GROUND_TRANSFERS = f"""
+    WITH {_MERGED}
+    SELECT n.boro_cd, update_id, b AS old_fid, o.boro_cd AS old_boro_cd, overlap AS overlap_sqft,
+        overlap / area_b AS share
+    FROM {overlaps('redrawn', 'community_districts')}
+    JOIN redrawn n ON n.fid = a JOIN community_districts o ON o.fid = b"""

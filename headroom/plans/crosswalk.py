@@ -66,7 +66,7 @@ def reattach(placements: DataFrame, districts: DataFrame) -> DataFrame:
 def build_crosswalk(
     districts: DataFrame, layers: BaseLayers, excluded: Iterable[int] = rules.EXCLUDED_DISTRICTS
 ) -> DataFrame:
-    """Add the crosswalk's columns to ``districts``, which has a unique ``fid``, a code and a geom.
+    """Add the crosswalk's columns to ``districts``, which has ``fid``, ``boro_cd`` and ``geom``.
 
     A layer without a match gives null. Overlapping features give one row per combination, and
     nothing is deduplicated: ``layer_overlaps`` and ``join_key_audit`` show where that happens.
@@ -102,8 +102,11 @@ def publish_crosswalk(crosswalk: DataFrame, path: str) -> None:
 
 def read_crosswalk_features(spark: SparkSession, path: str) -> DataFrame:
     """A published crosswalk as it was written: ``id``, the properties and ``geom``."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in PROPERTIES.values())
-    return read_features(spark, path, schema, "crosswalk")
+    kinds = dict(PROPERTIES.values())
+    # Some tools write whole numbers as 2.0, which the parser takes as a decimal but not a bigint.
+    schema = ", ".join(f"{name} {kinds[name]}" for name in kinds).replace("bigint", "decimal(19)")
+    features = read_features(spark, path, schema, "crosswalk")
+    return features.withColumns({name: F.col(name).cast(kinds[name]) for name in kinds})
 
 
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:

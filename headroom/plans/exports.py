@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.functions import geometry
 from headroom.functions.projection import LONG_ISLAND_FEET
-from headroom.operators.outlines import with_centroid
+from headroom.operators.keyed import aggregate, lookup
+from headroom.operators.outlines import solids, with_centroid
+from headroom.plans import scorecard
 from headroom.sources.csv_files import read_back_csv, write_csv
 from headroom.sources.geojson import read_features, write_geojson
 from headroom.sources.tables import SCHEMAS, read_table
@@ -68,4 +70,26 @@ def district_lonlat_export(
     )
 
 
-JOBS = (block_geojson_export, report_csv_export, district_lonlat_export)
+def scorecard_map_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the verdicts on the districts' outlines, as GeoJSON in degrees in ``scorecard_map``.
+
+    Every district with ground is drawn once. It is ready if any of its scorecard rows is, shows its
+    greatest figures, and has nulls if it is not on the scorecard. Returns the properties written.
+    """
+    verdicts = aggregate(
+        scorecard.verdicts(scorecard.district_metrics(spark, data_dir)),
+        ["boro_cd"],
+        *(f"max({metric}) AS {metric}" for metric in scorecard.METRICS),
+        "IF(bool_or(ready), 'Yes', 'No') AS housing_ready",
+    )
+    layer = read_table(spark, data_dir, "community_districts").select("fid", "boro_cd", "geom")
+    drawn = lookup(solids(layer, ground_on_left=True), verdicts, "boro_cd", "left")
+    path = f"{output_dir or new_folder(spark, 'scorecard_map_export')}/scorecard_map"
+    geom = f"{LONG_ISLAND_FEET.geom_lonlat('geom')} AS geom"
+    write_geojson(drawn.selectExpr("fid AS id", *verdicts.columns, geom), path)
+    return read_features(spark, path, verdicts.schema.toDDL()).select("id", *verdicts.columns)
+
+
+JOBS = (block_geojson_export, report_csv_export, district_lonlat_export, scorecard_map_export)

@@ -1,5 +1,8 @@
 """What the exports must read back as, in DuckDB SQL."""
 
+from headroom.plans.geometry_sql import shapes
+from headroom.plans.scorecard_sql import SCORED_DISTRICTS
+
 BLOCK_GEOJSON_EXPORT = """
     SELECT geoid, ct2020, boro_name, shape_area,
         CASE WHEN len(geom) = 1 THEN 'Polygon' WHEN len(geom) > 1 THEN 'MultiPolygon' END
@@ -12,3 +15,10 @@ BLOCK_GEOJSON_EXPORT = """
 REPORT_CSV_EXPORT = """
     SELECT * REPLACE (nullif(org_name, '') AS org_name, nullif(remarks, '') AS remarks)
     FROM enrollment_reports"""
+
+SCORECARD_MAP_EXPORT = f"""
+    SELECT fid::varchar AS id, boro_cd, max(units_15_24) AS units_15_24,
+        max(school_capacity) AS school_capacity, max(job_access) AS job_access,
+        max(housing_ready_district) AS housing_ready
+    FROM community_districts LEFT JOIN ({SCORED_DISTRICTS}) USING (boro_cd)
+    WHERE fid IN (SELECT id FROM {shapes('community_districts')}) GROUP BY fid, boro_cd"""

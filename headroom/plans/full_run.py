@@ -11,8 +11,14 @@ from headroom.errors import DataQualityError, MissingInputError
 from headroom.functions.numbers import whole_number
 from headroom.plans import crosswalk, schools, scorecard
 from headroom.plans.downloads import land_all, set_aside_bad_metrics
+from headroom.session import prepare
 from headroom.sources.files import Journal, Location
-from headroom.sources.landing import LAYER_SOURCES, METRIC_SOURCES, LandingStore
+from headroom.sources.landing import (
+    LAYER_SOURCES,
+    METRIC_SOURCES,
+    LandingStore,
+    read_download_folder,
+)
 from headroom.sources.metric_files import MetricScan, scan_metric_files
 from headroom.sources.reports import report
 from headroom.sources.shapefiles import ShapefileScan, scan_shapefiles
@@ -170,10 +176,21 @@ def housing_readiness_run(
     Started again with the same ``output_dir``, it resumes after the last finished stage, or starts
     over if downloads have come in since.
     """
-    downloads = read_table(spark, data_dir, "source_downloads")
-    job = ReadinessRun(downloads, output_dir or new_folder(spark, "housing_readiness_run"), strict)
+    return _run(read_table(spark, data_dir, "source_downloads"), output_dir, strict)
+
+
+def housing_readiness_of_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Do the same run on saved ZIPs and CSVs, laid out as ``<area_id>/<source_name>/<file>``."""
+    return _run(read_download_folder(prepare(spark), data_dir), output_dir, strict)
+
+
+def _run(downloads: DataFrame, output_dir: str | None, strict: bool) -> DataFrame:
+    spark = downloads.sparkSession
+    job = ReadinessRun(downloads, output_dir or new_folder(spark, "housing_readiness"), strict)
     job.run()
     return scorecard.read_scorecard(spark, job.scorecard.path)
 
 
-JOBS = (crosswalk_from_shapefiles, housing_readiness_run)
+JOBS = (crosswalk_from_shapefiles, housing_readiness_run, housing_readiness_of_files)

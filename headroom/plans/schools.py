@@ -7,6 +7,7 @@ aggregate, which Spark combines within each task before it shuffles.
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headroom import rules
 from headroom.functions import metrics, scores
@@ -163,12 +164,15 @@ def approx_reporting_coverage(spark: SparkSession, data_dir: str, precision: int
         f"hll_sketch_agg(org_id, {int(precision)}) AS schools",
         f"hll_sketch_agg(bldg_id, {int(precision)}) AS buildings",
     )
-    return aggregate(
+    merged = aggregate(
         years.selectExpr("*", "explode(array(year, NULL)) AS report_year"),
         ["geo_dist", "report_year"],
         "sum(deliveries) AS deliveries",
-        "hll_sketch_estimate(hll_union_agg(schools)) AS schools",
-        "hll_sketch_estimate(hll_union_agg(buildings)) AS buildings",
+        *(f"hll_union_agg({name}) AS {name}" for name in ("schools", "buildings")),
+    )
+    # Uniting a sketch with itself drops its running estimate, which depends on the order of rows.
+    return merged.withColumns(
+        {name: F.hll_sketch_estimate(F.hll_union(name, name)) for name in ("schools", "buildings")}
     )
 
 
@@ -207,7 +211,7 @@ class ReportStore(StoredTable):
     HAS_KEY = "org_id IS NOT NULL AND data_as_of IS NOT NULL"
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _STORED_REPORTS, "year(data_as_of)")
+        super().__init__(spark, path, _STORED_REPORTS, "year(data_as_of)", regroup=False)
 
     def merge(self, batch: DataFrame) -> None:
         """Insert new reports and apply corrections. Repeats and the order of batches are moot."""

@@ -8,7 +8,7 @@ from headroom.functions import codes, geometry, metrics
 from headroom.operators.adjacency import borders
 from headroom.operators.dissolve import dissolve
 from headroom.operators.keyed import aggregate
-from headroom.operators.outlines import with_centroid
+from headroom.operators.outlines import solids, with_centroid
 from headroom.operators.simplify import simplified
 from headroom.sources.reports import write_table
 from headroom.sources.tables import DISTRICT_CODES, read_table
@@ -111,10 +111,11 @@ def blocks_by_tract(spark: SparkSession, data_dir: str) -> DataFrame:
 def tract_dissolve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge census blocks into the layer ``census_tracts``, and measure each tract.
 
-    Job access is published per tract, so this is the layer on which it can be mapped.
+    Job access is published per tract, so this is the layer on which it can be mapped. Block numbers
+    have four digits, so no tract's outline comes from more than 10,000 blocks.
     """
     blocks = blocks_by_tract(spark, data_dir)
-    counts = aggregate(blocks.where(geometry.has_area("geom")), ["census_id"], "count(*) AS blocks")
+    counts = aggregate(solids(blocks), ["census_id"], "count(*) AS blocks")
     tracts = counts.join(dissolve(blocks, ["census_id"]).hint("merge"), "census_id", "left")
     measured = tracts.selectExpr(
         "census_id",

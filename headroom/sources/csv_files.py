@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.errors import MissingInputError
+from headroom.functions.numbers import as_type
 from headroom.sources.files import Location
 
 _DIALECT = {
@@ -36,12 +37,20 @@ def read_back_csv(
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: dict[str, str], description: str = "CSV input"
+    spark: SparkSession,
+    path: str,
+    columns: dict[str, str] | None = None,
+    description: str = "CSV input",
 ) -> DataFrame:
-    """Read ``columns``, a map from header to type, in whatever order the file has them."""
+    """Read ``columns``, a map from header to type, in whatever order the file has them.
+
+    Without ``columns`` all are read and their types inferred, which takes another pass.
+    """
     reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False)
-    text = reader.csv(Location(spark, path).require(description))
-    absent = [name for name in columns if name not in text.columns]
-    if absent:
+    table = reader.csv(Location(spark, path).require(description), inferSchema=not columns)
+    if not columns:
+        return table
+    if absent := [name for name in columns if name not in table.columns]:
         raise MissingInputError(f"The {description} at {path} lacks the columns {absent}")
-    return text.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()))
+    typed = (f"{as_type(f'`{name}`', kind)} AS `{name}`" for name, kind in columns.items())
+    return table.selectExpr(*typed)

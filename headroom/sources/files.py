@@ -64,9 +64,21 @@ class Location:
         if target.exists() or not self._fs.rename(draft._path, target._path):
             raise FileExistsError(f"Another writer got to {target.path} first")
 
-    def discard(self) -> None:
-        """Remove this folder. It must be one that the caller named and made in this run."""
-        self._fs.delete(self._path, True)
+
+class OwnFolder(Location):
+    """A folder under ``parent`` with a name made up on the spot, so that all in it is this run's.
+
+    It is the only kind of location that can be removed.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def discard(self, child: str | None = None) -> None:
+        """Remove one entry, and with the last one, or without ``child``, the folder itself."""
+        others = [name for name in self.names() if name != child]
+        self._fs.delete((self / child if child and others else self)._path, True)
 
 
 class Journal:
@@ -74,14 +86,19 @@ class Journal:
 
     def __init__(self, folder: Location):
         self._folder = folder
+        names = folder.names()
+        self._seen = (int(names[-1].removesuffix(".json")) - 1 if names else 0), {}
 
     def latest(self) -> tuple[int, dict]:
-        """The newest entry and its number; 0 and an empty entry at first."""
-        names = self._folder.names()
-        if not names:
-            return 0, {}
-        return int(names[-1].split(".")[0]), json.loads((self._folder / names[-1]).read_text())
+        """The newest entry's number and content; 0 and an empty entry at first."""
+        while (following := self._folder / _entry_name(self._seen[0] + 1)).exists():
+            self._seen = self._seen[0] + 1, json.loads(following.read_text())
+        return self._seen
 
     def append(self, after: int, entry: dict) -> None:
         """Add the entry that follows number ``after``; fail if there is one already."""
-        self._folder.add_file(f"{after + 1:012d}.json", json.dumps(entry))
+        self._folder.add_file(_entry_name(after + 1), json.dumps(entry))
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:012d}.json"

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headroom.functions.geometry import GEOM_TYPE
 from headroom.operators.keyed import other_columns
@@ -79,13 +80,12 @@ def read_features(
     # Coordinates differ in depth from type to type, so they are taken as text first.
     feature = f"""struct<id string, properties struct<{properties}>,
         geometry struct<type string, coordinates string>>"""
-    collections = spark.read.schema(f"features array<{feature}>").json(
-        Location(spark, path).require(description), multiLine=True, mode="FAILFAST"
-    )
+    texts = spark.read.text(Location(spark, path).require(description), wholetext=True)
+    collection = F.from_json("value", f"features array<{feature}>", {"mode": "FAILFAST"})
     polygons = """CASE geometry.type
         WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
         WHEN 'MultiPolygon' THEN geometry.coordinates END"""
-    return collections.selectExpr("inline(features)").selectExpr(
+    return texts.select(F.inline(collection["features"])).selectExpr(
         "id",
         "properties.*",
         "geometry.type AS geometry_type",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate
 from headroom.sources.archives import expand_payloads
-from headroom.sources.stored_table import Chooser, StoredTable, key_range
+from headroom.sources.stored_table import StoredTable, key_range
 
 LAYER_SOURCES = ("census_blocks", "community_districts", "council_districts", "school_districts")
 METRIC_SOURCES = ("housing_units", "school_capacity", "transit_access")
@@ -22,6 +22,24 @@ _SCHEMA = """area_id bigint, source_name string, download_id bigint, member_no i
     landed_name string, size_bytes bigint, sha256 string, content binary"""
 
 
+def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A download log of the files that lie at ``<root>/<area_id>/<source_name>/<file>``.
+
+    It lets jobs run on ZIPs and CSVs that were saved as they came. A file's time of last change
+    stands for when it was fetched.
+    """
+    files = spark.read.format("binaryFile").load(f"{root}/*/{{{','.join(SOURCES)}}}")
+    return files.selectExpr(
+        "xxhash64(path, modificationTime, length) AS download_id",
+        "CAST(split_part(path, '/', -3) AS bigint) AS area_id",
+        "split_part(path, '/', -2) AS source_name",
+        "CAST(modificationTime AS timestamp_ntz) AS fetched_at",
+        "200 AS http_status",
+        "split_part(path, '/', -1) AS file_name",
+        "content AS payload",
+    )
+
+
 def folder_states(downloads: DataFrame) -> DataFrame:
     """Per folder: the newest successful download, null if none, and the number of ``failures``.
 
@@ -70,13 +88,12 @@ class LandingStore(StoredTable):
         unknown = sorted(set(sources) - set(SOURCES))
         if unknown:
             raise ValueError(f"Unknown sources {unknown}; expected some of {SOURCES}")
-        self.overwrite(current_files(downloads, sources), _of_sources(sources))
+        self.overwrite(current_files(downloads, sources), self._partitions_of(sources))
         self.vacuum()
 
     def files(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The stored files of ``sources``."""
-        return self.read(_of_sources(sources))
-
+        return self.read(self._partitions_of(sources))
 
-def _of_sources(sources: Sequence[str]) -> Chooser:
-    return lambda partition: partition.rpartition(".")[0] in sources
+    def _partitions_of(self, sources: Sequence[str]) -> set[str]:
+        return {name for name in self.folders() if name.rpartition(".")[0] in sources}

@@ -6,19 +6,19 @@ stops halfway leaves nothing half-written. Spark's own partition overwrite gives
 and it keeps the old rows of a partition that a change empties. There is one writer at a time.
 """
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headroom.operators.keyed import last_per_key
-from headroom.sources.files import Journal, Location
+from headroom.sources.files import Journal, Location, OwnFolder
 
 KEY_RANGES = 1000
 
-Chooser = Callable[[str], bool]
+# Names of partitions, or None for all of them.
+Partitions = Collection[str] | None
 
 
 def key_range(key: str, width: int) -> str:
@@ -29,24 +29,24 @@ def key_range(key: str, width: int) -> str:
     return f"pmod(coalesce({key}, 0) div {int(width)}, {KEY_RANGES})"
 
 
-def _every(partition: str) -> bool:
-    return True
-
-
 class StoredTable:
     """The table at ``path``, divided by the SQL expression ``partition``.
 
     The expression must yield a bounded number of non-null names that are safe in a path and, for
-    the keyed changes, depend on the key alone.
+    the keyed changes, depend on the key alone. Rows are shuffled by partition before they are
+    written, to keep files few; a table with a handful of partitions can turn ``regroup`` off.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "'all'"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition: str, regroup: bool = True
+    ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._root = Location(spark, path)
         self._partition = f"CAST({partition} AS string) AS part"
-        self._journal = Journal(self._root / "journal")
-        self._written: set[str] = set()
+        self._regroup = regroup
+        self._data = Location(spark, f"{path}/data")
+        self._journal = Journal(Location(spark, f"{path}/journal"))
+        self._written: dict[str, tuple[OwnFolder, str]] = {}
 
     def exists(self) -> bool:
         """Whether any change has been committed."""
@@ -55,44 +55,38 @@ class StoredTable:
     def folders(self) -> dict[str, str]:
         """The path of each partition that has rows."""
         _, entry = self._journal.latest()
-        return {name: f"{self._root.path}/{folder}" for name, folder in entry.items()}
+        return {name: f"{self._data.path}/{folder}" for name, folder in entry.items()}
 
-    def read(self, chosen: Chooser = _every) -> DataFrame:
-        """The rows of the ``chosen`` partitions as of the last committed change."""
-        paths = [path for name, path in self.folders().items() if chosen(name)]
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The rows of ``partitions`` as of the last committed change."""
+        folders = self.folders()
+        paths = [folders[name] for name in folders if partitions is None or name in partitions]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of ``keys``, read from their partitions only."""
-        return self._match(self.read(self._touched_by(keys)), keys, "left_semi")
+        return _match(self.read(self._touched_by(keys)), keys, "left_semi")
 
-    def overwrite(self, rows: DataFrame, chosen: Chooser = _every) -> None:
-        """Put ``rows`` in the place of the ``chosen`` partitions, also of those left empty."""
+    def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Put ``rows`` in the place of ``partitions``, also of those that they leave empty."""
         self.vacuum()
         number, entry = self._journal.latest()
-        change = f"data/{number + 1:06d}-{uuid.uuid4().hex[:12]}"
-        target = self._root / change
-        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        divided = rows.select(*typed, F.expr(self._partition)).hint("rebalance", "part")
-        divided.write.partitionBy("part").parquet(target.path)
-        fresh = {name.removeprefix("part="): f"{change}/{name}" for name in target.names()}
-        self._written.update(fresh.values())
-        strays = [name for name in fresh if not chosen(name)]
-        if strays:
+        kept = {} if partitions is None else {k: v for k, v in entry.items() if k not in partitions}
+        fresh = self._write(rows, OwnFolder(self.spark, self._data.path, f"{number + 1:06d}"))
+        if strays := sorted(fresh.keys() & kept.keys()):
             raise ValueError(f"Rows belong to partitions that are not being replaced: {strays}")
-        kept = {name: folder for name, folder in entry.items() if not chosen(name)}
         self._journal.append(number, kept | fresh)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete all rows that agree with one of ``keys``, and insert ``rows``, which have them."""
         touched = self._touched_by(keys)
-        others = self._match(self.read(touched), keys, "left_anti")
-        self.overwrite(others.unionByName(rows.select(*self.schema.names)), touched)
+        others = _match(self.read(touched), keys, "left_anti")
+        self.overwrite(others.union(rows.select(*self.schema.names)) if touched else rows, touched)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Merge ``rows`` in. Per key, the stored or new row that sorts last by ``order`` wins."""
         touched = self._touched_by(rows)
-        both = self.read(touched).unionByName(rows.select(*self.schema.names))
+        both = self.read(touched).union(rows.select(*self.schema.names))
         self.overwrite(last_per_key(both, key, order), touched)
 
     def vacuum(self) -> "StoredTable":
@@ -101,26 +95,34 @@ class StoredTable:
         Each change starts with this, so readers of a state have until the change after next. What
         other runs wrote is never removed; ``leftovers`` lists it for a retention job.
         """
-        if self._written:
-            current = set(self._journal.latest()[1].values())
-            for folder in self._written - current:
-                (self._root / folder).discard()
-            self._written &= current
+        for folder in self._written.keys() - self._journal.latest()[1].values():
+            change, name = self._written.pop(folder)
+            change.discard(name)
         return self
 
     def leftovers(self) -> list[str]:
         """The paths of partitions that were replaced or never committed."""
-        data = self._root / "data"
-        present = {f"{data.path}/{c}/{name}" for c in data.names() for name in (data / c).names()}
+        changes = [self._data / name for name in self._data.names()]
+        present = {f"{change.path}/{name}" for change in changes for name in change.names()}
         return sorted(present - set(self.folders().values()))
 
-    def _touched_by(self, rows: DataFrame) -> Chooser:
-        if not self.folders():
-            return _every
-        names = {row.part for row in rows.selectExpr(self._partition).distinct().collect()}
-        return names.__contains__
-
-    @staticmethod
-    def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
-        return stored.alias("stored").join(keys.alias("wanted"), F.expr(same), how)
+    def _write(self, rows: DataFrame, change: OwnFolder) -> dict[str, str]:
+        typed = (f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+        divided = rows.selectExpr(*typed, self._partition)
+        if self._regroup:
+            divided = divided.hint("rebalance", "part")
+        divided.write.partitionBy("part").parquet(change.path)
+        names = change.names()
+        self._written |= {f"{change.name}/{name}": (change, name) for name in names}
+        return {name.removeprefix("part="): f"{change.name}/{name}" for name in names}
+
+    def _touched_by(self, rows: DataFrame) -> set[str]:
+        """The existing partitions that ``rows`` fall into."""
+        existing = self.folders().keys()
+        found = rows.selectExpr(self._partition).distinct().collect() if existing else []
+        return existing & {row.part for row in found}
+
+
+def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
+    return stored.alias("stored").join(keys.alias("wanted"), F.expr(same), how)

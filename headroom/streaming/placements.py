@@ -10,7 +10,7 @@ from headroom.plans.crosswalk import BaseLayers
 from headroom.sources.boundary_documents import FEATURE
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import stream_table
-from headroom.streaming.runner import catch_up
+from headroom.streaming.runner import catch_up, first_deliveries
 from headroom.workspace import new_folder
 
 _PLACEMENTS = """update_id bigint, feature_no int, boro_cd bigint, effective_at timestamp_ntz,
@@ -41,7 +41,7 @@ def stream_boundary_placement(
         table.replace(spark.range(1).selectExpr(tag), placements)
 
     updates = stream_table(spark, data_dir, "boundary_updates", files_per_batch)
-    catch_up(updates.dropDuplicates(["update_id"]), place, output_dir)
+    catch_up(first_deliveries(updates, "update_id"), place, output_dir)
     return table.vacuum().read().drop("batch_id")
 
 

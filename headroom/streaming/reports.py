@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom import rules
 from headroom.operators.keyed import aggregate
+from headroom.operators.ranking import with_neighbour_in_time
 from headroom.plans import schools, scorecard
 from headroom.plans.crosswalk import crosswalk_of_tables
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table, stream_table
-from headroom.streaming.runner import catch_up
+from headroom.streaming.runner import catch_up, first_deliveries
 from headroom.workspace import materialize, new_folder
 
 # A delivery is late if it comes more than this many days after its figures held.
@@ -53,7 +54,7 @@ def stream_school_capacity(
     deliveries = stream_table(spark, data_dir, "enrollment_reports", files_per_batch)
     reports = schools.recent(deliveries, cutoff).select("report_id", "geo_dist", *schools.FIGURES)
     totals = aggregate(
-        reports.dropDuplicates(["report_id"]), ["geo_dist"], "count(*) AS reports", *schools.SUMS
+        first_deliveries(reports, "report_id"), ["geo_dist"], "count(*) AS reports", *schools.SUMS
     )
     catch_up(
         totals.selectExpr("*", schools.SPARE_SEATS),
@@ -99,12 +100,11 @@ def stream_monthly_reports(
 def crowding_events(readings: DataFrame) -> DataFrame:
     """The readings, one per school and date, at which a school became crowded or was relieved."""
     crowded = "org_enroll > org_target_cap"
-    before = f"lag(struct(data_as_of, {crowded} AS crowded))"
     return (
-        readings.selectExpr("*", f"{before} OVER (PARTITION BY org_id ORDER BY data_as_of) AS before")
-        .where(f"before.crowded != ({crowded})")
+        with_neighbour_in_time(readings, ["org_id"], "data_as_of", crowded)
+        .where(f"neighbour.value != ({crowded})")
         .selectExpr(
-            "*", "before.data_as_of AS previous_as_of", f"IF({crowded}, 'crowded', 'relieved') event"
+            "*", "neighbour.time AS previous_as_of", f"IF({crowded}, 'crowded', 'relieved') event"
         )
     )
 
@@ -147,7 +147,7 @@ def stream_housing_ready(
     rank, so each batch scores the running district totals anew and replaces the table whole.
     """
     output_dir = output_dir or new_folder(spark, "stream_housing_ready")
-    table = StoredTable(spark, f"{output_dir}/housing_ready", _READY)
+    table = StoredTable(spark, f"{output_dir}/housing_ready", _READY, "'all'", regroup=False)
     placed = crosswalk_of_tables(spark, data_dir)
     with_homes = scorecard.add_housing(placed, read_table(spark, data_dir, "housing_units"))
     with_jobs = scorecard.add_job_access(with_homes, read_table(spark, data_dir, "transit_access"))

@@ -1,15 +1,31 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from headroom.sources.files import Location
-from headroom.workspace import new_folder
+from headroom.sources.files import OwnFolder
+from headroom.workspace import shared_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each row the first time that its ``key`` comes, however long ago that was.
+
+    Spark's stateful step shuffles every row it is given. So copies are first dropped within each
+    Arrow batch, and a row that is sent a million times does not land on one task a million times.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def catch_up(stream: DataFrame, handler: BatchHandler, output_dir: str, mode: str = "append") -> None:
     """Pass all that has arrived since the last run to ``handler``, batch by batch, and stop.
 
@@ -22,7 +38,7 @@ def catch_up(stream: DataFrame, handler: BatchHandler, output_dir: str, mode: st
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        copy = Location(spark, new_folder(spark, "batch"))
+        copy = OwnFolder(spark, shared_folder(spark), "batch")
         batch.write.parquet(copy.path)
         handler(spark.read.schema(batch.schema).parquet(copy.path), batch_id)
         copy.discard()

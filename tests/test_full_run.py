@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from headroom.__main__ import main
 from headroom.errors import MissingInputError
 from headroom.plans import full_run, releases, scorecard
 from headroom.plans.crosswalk_sql import DISTRICT_CROSSWALK
@@ -79,6 +80,17 @@ def test_a_source_without_a_usable_file_fails_the_run(new_run, tmp_path, source)
     assert not (tmp_path / "scorecard").exists()
 
 
+def test_a_run_on_saved_files_from_the_command_line(spark, tmp_path):
+    for row in five_districts():
+        folder = tmp_path / "saved" / "36" / row["source_name"]
+        folder.mkdir(parents=True)
+        (folder / "New Town.csv").write_bytes(row["payload"])
+    options = ["--output-dir", f"{tmp_path}/out", "--result", f"{tmp_path}/result"]
+    main(["housing_readiness_of_files", f"{tmp_path}/saved", *options])
+    result = spark.read.parquet(f"{tmp_path}/result").select("boro_cd", "housing_ready_district")
+    assert_same_rows(result, [(row[0], row[-1]) for row in FIVE_SCORED])
+
+
 def _as_tables(log: list[dict]) -> dict[str, list]:
     """The input tables that the current downloads of a log amount to, read without Spark."""
     tables = defaultdict(list)

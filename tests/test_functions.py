@@ -62,10 +62,10 @@ def test_only_the_interior_holds_a_point(evaluate):
 
 
 def test_measures(evaluate):
-    measures = (geometry.perimeter, geometry.ring_count, geometry.vertex_count, geometry.widest_part)
+    measures = (geometry.perimeter, geometry.ring_count, geometry.vertex_count)
     expression = f"struct({', '.join(measure('geom') for measure in measures)})"
     found = evaluate(expression, f"geom {GEOM_TYPE}", [HOLED, ISLANDS, None])
-    assert found == [(48, 2, 10, 10), (24, 2, 10, 4), (0, 0, 0, None)]
+    assert found == [(48, 2, 10), (24, 2, 10), (0, 0, 0)]
 
 
 def test_orienting_puts_the_ground_on_the_left(evaluate):

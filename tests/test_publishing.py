@@ -9,9 +9,10 @@ import pytest
 
 from headroom.errors import DataQualityError, MissingInputError
 from headroom.plans import boundaries, crosswalk, exports, exports_sql, schools, scorecard, steps
+from headroom.sources.csv_files import read_csv
 from headroom.sources.geojson import write_geojson
 from headroom.sources.tables import read_table
-from tests.support import shapes, town
+from tests.support import payloads, shapes, town
 from tests.support.compare import assert_matches_sql, assert_same_rows, query, rows_of
 
 
@@ -108,13 +109,21 @@ def test_the_extract_is_read_by_header(spark, town_dir, tmp_path):
     schools.school_capacity_extract(spark, town_dir, tmp_path, cutoff=datetime(2024, 2, 1))
     published = {"Geo Dist": "1", "Org Enroll": "10", "Org Target Cap": "10"}
     assert _csv_records(tmp_path / "school_extract") == [published]
-    (tmp_path / "other.csv").write_bytes(b"Org Target Cap,Note,Geo Dist,Org Enroll\r\n9,x,1,4\r\n")
+    (tmp_path / "other.csv").write_bytes(b"Org Target Cap,Note,Geo Dist,Org Enroll\r\n9.0,x,1,4\r\n")
     assert rows_of(schools.read_extract(spark, f"{tmp_path}/other.csv")) == [(1, 4, 9, 5)]
+    assert rows_of(read_csv(spark, f"{tmp_path}/other.csv")) == [(9.0, "x", 1, 4)]
     (tmp_path / "wrong.csv").write_text("Geo Dist,Bldg Enroll\n1,2\n")
     with pytest.raises(MissingInputError, match="Org Enroll"):
         schools.read_extract(spark, f"{tmp_path}/wrong.csv")
 
 
+def test_a_crosswalk_from_another_tool_is_read(spark, tmp_path):
+    feature = payloads.feature(101, shapes.square(0, 0, 1), SchoolDist=2.0, CensusID=36061000700.0)
+    (tmp_path / "one.geojson").write_text(payloads.collection(feature, indent=2))
+    found = crosswalk.read_crosswalk(spark, f"{tmp_path}/one.geojson")
+    assert rows_of(found) == [("101", 101, 2, None, None, None, 36061000700)]
+
+
 def test_missing_and_unfinished_inputs_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="school extract"):
         schools.read_extract(spark, f"{tmp_path}/absent")

@@ -2,6 +2,7 @@
 
 import random
 from bisect import bisect_left, bisect_right
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from headroom.functions import scores
 from headroom.operators.clustering import with_clusters
 from headroom.operators.peers import nearest_peers
-from headroom.operators.ranking import quantile_edges, with_standings
+from headroom.operators.ranking import quantile_edges, with_neighbour_in_time, with_standings
 from headroom.operators.skyline import skyline
 from tests.support import plans
 from tests.support.compare import assert_same_rows
@@ -71,6 +72,19 @@ def test_quantile_edges_equal_those_of_numpy(spark, values):
     assert_same_rows(quantile_edges(table, ["v"], [5]).drop("metric", "q"), expected)
 
 
+@pytest.mark.parametrize("later", [False, True])
+@pytest.mark.parametrize("window_rows", [1000, 5])
+def test_neighbours_in_time(spark, later, window_rows):
+    seconds = [-1e9, -1e-6, 0, 1e-6, 59, 3600, 3601, 1e6, 8e8]
+    times = sorted((datetime(2000, 1, 1) + timedelta(seconds=s) for s in seconds), reverse=later)
+    rows = [(None, time, k) for k, time in enumerate(times)] + [(1, times[3], 7)]
+    table = spark.createDataFrame(rows, "team int, at timestamp_ntz, v int")
+    found = with_neighbour_in_time(table, ["team"], "at", "v", later, window_rows)
+    neighbours = [(None, None), *(row[1:] for row in rows[:-2]), (None, None)]
+    expected = [row + neighbour for row, neighbour in zip(rows, neighbours)]
+    assert_same_rows(found.select("team", "at", "v", "neighbour.time", "neighbour.value"), expected)
+
+
 def _cloud(kind: str, count: int = 300) -> list[tuple]:
     rng = random.Random(12)
     makers = {

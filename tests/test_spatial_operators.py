@@ -71,7 +71,7 @@ def test_points_without_coordinates_stay_unmatched(spark, layer):
 def test_a_long_outline_is_cut_into_small_bands(spark):
     wave = [(k % 2, k) for k in range(10_000)]
     shore = spark.createDataFrame([(1, [[ring(*wave, (50, 9_999), (50, 0))]])], LAYER)
-    sizes = [row[0] for row in bands(shore).selectExpr("size(lines)").collect()]
+    sizes = [row[0] for row in bands(shore).selectExpr("size(edges)").collect()]
     assert max(sizes) < 1.1 * BAND_EDGES and sum(sizes) < 11_000
 
 

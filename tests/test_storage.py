@@ -47,7 +47,7 @@ def test_a_failed_change_leaves_the_last_state(spark, table, open_table):
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing)
     with pytest.raises(ValueError, match="not being replaced"):
-        table.overwrite(spark.createDataFrame(FIRST[2:], SCHEMA), lambda name: name == "1")
+        table.overwrite(spark.createDataFrame(FIRST[2:], SCHEMA), {"1"})
     assert_same_rows(open_table().read(), FIRST)
 
 
