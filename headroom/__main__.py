@@ -29,7 +29,9 @@ def _option(parameter: inspect.Parameter) -> dict:
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
-    parser = argparse.ArgumentParser(prog="headroom", description="Housing readiness jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="headroom", description="Housing readiness jobs on Spark."
+    )
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
         command = commands.add_parser(

@@ -23,8 +23,8 @@ def quantile_bin(standing: str, bins: int) -> str:
 
     Whole-number arithmetic decides, so a value that lies on an edge is always in the lower bin.
     """
-    smaller, last = f"{standing}.smaller", f"({standing}.total - 1)"
-    return f"CAST(IF({smaller} = 0, 1, ({smaller} * {bins} - 1) div greatest({last}, 1) + 1) AS int)"
+    smaller, last = f"{standing}.smaller", f"greatest({standing}.total - 1, 1)"
+    return f"CAST(IF({smaller} = 0, 1, ({smaller} * {bins} - 1) div {last} + 1) AS int)"
 
 
 def tertile(standing: str) -> str:

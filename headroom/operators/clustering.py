@@ -26,7 +26,9 @@ def with_clusters(rows: DataFrame, axes: Sequence[str], extent: int, k: int) ->
     Clusters are numbered by their distance from the origin. ``rows`` is read once per pass.
     """
     side = round(HISTOGRAM_CELLS ** (1 / len(axes)))
-    cell = " + ".join(f"{axis} * {side} div {max(extent, 1)} * {side**n}" for n, axis in enumerate(axes))
+    cell = " + ".join(
+        f"{axis} * {side} div {max(extent, 1)} * {side**n}" for n, axis in enumerate(axes)
+    )
     _, sizes, means, _ = _summarise(rows, axes, cell, cell)
     if not len(sizes):
         return rows.selectExpr("*", "1 AS cluster")

@@ -19,7 +19,8 @@ def dissolve(layer: DataFrame, key: Sequence[str]) -> DataFrame:
     """
     sides = undirected(edges(layer.select(*key, "geom"), ground_on_left=True))
     balance = aggregate(sides, [*key, *EDGE], "min(sense) + max(sense) AS balance")
-    return assemble(balance.where("balance != 0").selectExpr(*key, *turned_unless("balance > 0")), key)
+    outline = balance.where("balance != 0").selectExpr(*key, *turned_unless("balance > 0"))
+    return assemble(outline, key)
 
 
 def assemble(outline: DataFrame, key: Sequence[str]) -> DataFrame:

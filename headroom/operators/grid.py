@@ -68,7 +68,9 @@ class Grid:
     def place(self, points: DataFrame) -> DataFrame:
         """Add the cell of each point ``x``, ``y``."""
         size = f"{self.cell!r}D"
-        return points.selectExpr("*", f"floor(x / {size}) AS cell_x", f"floor(y / {size}) AS cell_y")
+        return points.selectExpr(
+            "*", f"floor(x / {size}) AS cell_x", f"floor(y / {size}) AS cell_y"
+        )
 
     def spread(self, boxes: DataFrame, placed: DataFrame, margin: float = 0.0) -> DataFrame:
         """Copy each box to the cells where ``placed`` points can be within ``margin`` of it.
@@ -84,7 +86,9 @@ class Grid:
         occupied = placed.select(*CELL).dropna().distinct()
         wide = Grid(1.0, self.widest / self.cell + 1).overlapping(
             occupied.select(*CELL, *CELL).toDF(*BOX),
-            boxes.where(is_wide).selectExpr("struct(*)", *_in_cells(size, margin)).toDF("box", *BOX),
+            boxes.where(is_wide).selectExpr("struct(*)", *_in_cells(size, margin)).toDF(
+                "box", *BOX
+            ),
         )
         return cover(boxes.where(f"NOT ({is_wide})"), size, margin).unionByName(
             wide.selectExpr("b.box.*", "a.min_x AS cell_x", "a.min_y AS cell_y")

@@ -21,7 +21,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     start = sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source", "node AS via")
     waves = [materialize(start)]
     for hops in count(1):
-        offers = arcs.join(waves[-1], "node").selectExpr("neighbour AS node", "source", "node AS via")
+        offers = arcs.join(waves[-1], "node").selectExpr(
+            "neighbour AS node", "source", "node AS via"
+        )
         seen = reduce(DataFrame.union, waves[-2:]).select("node")
         best = aggregate(offers, ["node"], "min(struct(source, via)) AS best")
         fresh = best.join(seen, "node", "left_anti").selectExpr("node", f"{hops} AS hops", "best.*")

@@ -26,7 +26,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return winners.selectExpr(*(name if name in key else f"_last.{name}" for name in rows.columns))
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], count: int
+) -> DataFrame:
     """The first ``count`` rows of each key by ``order``, with their ``place`` from 1.
 
     Spark applies the limit within each task before it shuffles.

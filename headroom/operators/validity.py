@@ -26,7 +26,7 @@ _SNAP = 2.0**20
 
 
 def self_crossing(features: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``key`` of each feature in which two edges meet in one point that is an end of neither."""
+    """The ``key`` of each feature with two edges that meet in one point, an end of neither."""
     return _close_pairs(_drawn_edges(features, key), key).where(_CROSS).select(*key).distinct()
 
 
@@ -132,5 +132,7 @@ def _outline(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
         "max(IF(on_left != 0, ring, NULL)) <=> 0 AS on_left",
         "max(IF(on_right != 0, ring, NULL)) <=> 0 AS on_right",
     )
-    sides = aggregate(parts, [*key, *EDGE], "bool_or(on_left) on_left", "bool_or(on_right) on_right")
+    sides = aggregate(
+        parts, [*key, *EDGE], "bool_or(on_left) on_left", "bool_or(on_right) on_right"
+    )
     return sides.where("on_left != on_right").selectExpr(*key, *turned_unless("on_left"))

@@ -64,7 +64,9 @@ def _grow_trees(units: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFram
         "node", "zone", f"struct({_remoteness('own')} AS remoteness, node) AS rank"
     )
     inner = materialize(
-        arcs.join(ranked, "node").join(ranked.toDF("neighbour", "zone", "near"), ["neighbour", "zone"])
+        arcs.join(ranked, "node").join(
+            ranked.toDF("neighbour", "zone", "near"), ["neighbour", "zone"]
+        )
     )
     parents = aggregate(inner.where("near < rank"), ["node"], "min(near).node AS parent")
     hung = materialize(units.join(parents, "node", "left"))
@@ -76,14 +78,18 @@ def _grow_trees(units: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFram
         .selectExpr("node", "true AS seam")
         .distinct()
     )
-    marked = hung.join(seams, "node", "left").selectExpr("*", "parent IS NULL OR seam <=> true fixed")
+    marked = hung.join(seams, "node", "left").selectExpr(
+        "*", "parent IS NULL OR seam <=> true fixed"
+    )
     return marked.select(*_UNIT, "zone", "parent")
 
 
 def _moves(state: DataFrame, arcs: DataFrame, zones: DataFrame, stretch: float) -> DataFrame:
     """The units that should join the zone ``target`` of their neighbour ``anchor``."""
     loads = aggregate(state, ["zone"], "sum(load) AS used")
-    spare = zones.join(loads, "zone").selectExpr("zone", "struct(*, capacity - used AS spare) AS own")
+    spare = zones.join(loads, "zone").selectExpr(
+        "zone", "struct(*, capacity - used AS spare) AS own"
+    )
     placed = materialize(lookup(state, spare, "zone"))
     leaves = placed.where("NOT fixed").join(state.selectExpr("parent AS node"), "node", "left_anti")
     offers = (

@@ -63,9 +63,13 @@ def scorecard_drop_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that make the scorecard's three joins drop or multiply rows unnoticed."""
-    pairs = ", ".join(f"struct('{name}' join_name, {key} key_value)" for name, key in JOIN_KEYS.items())
+    pairs = ", ".join(
+        f"struct('{name}' join_name, {key} key_value)" for name, key in JOIN_KEYS.items()
+    )
     sides = [
-        crosswalk_of_tables(spark, data_dir).selectExpr(f"inline(array({pairs}))", "true AS placed"),
+        crosswalk_of_tables(spark, data_dir).selectExpr(
+            f"inline(array({pairs}))", "true AS placed"
+        ),
         *(
             keys.selectExpr(f"'{name}'", JOIN_KEYS[name], "false")
             for name, keys in _metric_keys(spark, data_dir).items()

@@ -18,7 +18,8 @@ def quantile_edges_of(values: str, group: str) -> str:
             coalesce(scaled = lag(scaled) OVER (PARTITION BY {group}, q ORDER BY edge_no), false)
                 AS repeated
         FROM (SELECT {group}, q, edge_no, n, (n - 1) * edge_no AS cut,
-                  v[cut // q + 1] * (q - cut % q) + coalesce(v[cut // q + 2], 0) * (cut % q) AS scaled
+                  v[cut // q + 1] * (q - cut % q) + coalesce(v[cut // q + 2], 0) * (cut % q)
+                      AS scaled
               FROM (SELECT {group}, list(value::bigint ORDER BY value) AS v, count(*) AS n
                     FROM ({values}) WHERE value IS NOT NULL GROUP BY ALL),
                   (SELECT q, unnest(range(q + 1)) AS edge_no FROM (VALUES (3), (5)) t(q)))"""
@@ -46,7 +47,8 @@ SCORECARD_DROP_REASONS = f"""
           WHERE boro_cd IS NOT NULL GROUP BY ALL) d
     LEFT JOIN (SELECT boro_cd, count(*) placed, count(school_dist) in_school, count(geoid) in_block
                FROM crosswalk GROUP BY ALL) USING (boro_cd)
-    LEFT JOIN (SELECT boro_cd, count(*) scored FROM ({DISTRICT_METRICS}) GROUP BY ALL) USING (boro_cd)
+    LEFT JOIN (SELECT boro_cd, count(*) scored FROM ({DISTRICT_METRICS}) GROUP BY ALL)
+        USING (boro_cd)
 """
 
 JOIN_KEY_AUDIT = f"""

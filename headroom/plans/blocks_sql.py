@@ -35,7 +35,8 @@ SEATS_WITHIN_REACH = f"""
     reached AS (
         SELECT point, school_dist FROM {_IN_SCHOOL}
         UNION SELECT point, school_dist
-        FROM {distances('blocks', 'school_districts', '2640')} JOIN school_districts ON fid = feature)
+        FROM {distances('blocks', 'school_districts', '2640')}
+        JOIN school_districts ON fid = feature)
     SELECT id AS geoid, count(school_dist) AS school_districts,
         sum(school_capacity)::bigint AS spare_seats,
         first(school_dist ORDER BY school_capacity DESC, school_dist)
@@ -51,20 +52,24 @@ BLOCK_READINESS = f"""
         {rating_of('job_access', 3)} AS job_access_rating,
         if(school_capacity > 1000 AND job_access_rating != 'Low', 'Yes', 'No') AS housing_ready
     FROM (SELECT geoid, school_dist, school_capacity, trunc(jobs)::int AS job_access
-          FROM (SELECT point AS geoid, min(school_dist) AS school_dist FROM {_IN_SCHOOL} GROUP BY ALL)
+          FROM (SELECT point AS geoid, min(school_dist) AS school_dist
+                FROM {_IN_SCHOOL} GROUP BY ALL)
           JOIN ({SCHOOL_CAPACITY_EXTRACT}) ON geo_dist = school_dist AND school_capacity IS NOT NULL
           JOIN {TRACT_JOBS} ON census_id = geoid[1:11]::bigint)"""
 
 APPORTIONED_SCHOOL_CAPACITY = f"""
     {_WITH_BLOCKS},
     links AS (
-        SELECT DISTINCT point, boro_cd, school_dist FROM {_IN_COMMUNITY} JOIN {_IN_SCHOOL} USING (point)
+        SELECT DISTINCT point, boro_cd, school_dist FROM {_IN_COMMUNITY} JOIN {_IN_SCHOOL}
+            USING (point)
         WHERE boro_cd IS NOT NULL)
-    SELECT boro_cd, count(DISTINCT point) AS blocks, count(DISTINCT school_dist) AS school_districts,
+    SELECT boro_cd, count(DISTINCT point) AS blocks,
+        count(DISTINCT school_dist) AS school_districts,
         sum(portion) AS spare_seats
     FROM (SELECT links.*, school_capacity * area / sum(area) OVER (PARTITION BY school_dist) portion
           FROM links JOIN blocks ON id = point
-          JOIN ({SCHOOL_CAPACITY_EXTRACT}) ON geo_dist = school_dist AND school_capacity IS NOT NULL)
+          JOIN ({SCHOOL_CAPACITY_EXTRACT}) ON geo_dist = school_dist
+              AND school_capacity IS NOT NULL)
     GROUP BY boro_cd"""
 
 AREA_WEIGHTED_JOB_ACCESS = f"""

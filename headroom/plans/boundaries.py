@@ -30,7 +30,7 @@ _STORED_CROSSWALK = """boro_cd bigint, school_dist bigint, coun_dist bigint, geo
 
 
 def judge(features: DataFrame) -> DataFrame:
-    """Add each feature's ``verdict``, its first fault if it has one, and whether it is ``accepted``.
+    """Add each feature's ``verdict``, which names its first fault, and whether it is ``accepted``.
 
     The direction of rings, repeated vertices and rings that only touch are not faults.
     """
@@ -71,7 +71,9 @@ def screen(updates: DataFrame, output_dir: str) -> DataFrame:
 
 def last_changes(judged: DataFrame) -> DataFrame:
     """The accepted feature that decides each code: the one that takes effect last."""
-    return materialize(last_per_key(judged.where("accepted"), ["boro_cd"], ["effective_at", *FEATURE]))
+    return materialize(
+        last_per_key(judged.where("accepted"), ["boro_cd"], ["effective_at", *FEATURE])
+    )
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +113,7 @@ def boundary_validation(
 def boundary_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mend the incoming features with open or crossing rings, into ``repaired_boundaries``.
 
-    One row per such feature, with its ``fault`` and the valid ``geom`` that covers what it enclosed.
+    One row per such feature, with its ``fault`` and the valid ``geom`` for what it enclosed.
     The publisher's ``stated_area`` is there to check the mended area against before it is used.
     """
     features = scan_documents(_updates(spark, data_dir)).features
@@ -220,7 +222,9 @@ def boundary_ground_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def refresh_crosswalk(stored: StoredTable, changes: DataFrame, layers: crosswalk.BaseLayers) -> None:
+def refresh_crosswalk(
+    stored: StoredTable, changes: DataFrame, layers: crosswalk.BaseLayers
+) -> None:
     """Place the districts in ``changes`` again and replace all stored rows of their codes."""
     redrawn = changes.where("verdict = 'ok'").selectExpr("*", "boro_cd AS fid")
     stored.replace(changes.select("boro_cd"), crosswalk.build_crosswalk(redrawn, layers))

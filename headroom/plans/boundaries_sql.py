@@ -27,7 +27,8 @@ _FEATURES = f"""features AS MATERIALIZED (
             END AS geom
     FROM (SELECT *, unnest(listed) AS feature, generate_subscripts(listed, 1) AS feature_no
           FROM (SELECT DISTINCT update_id, effective_at,
-                    CASE WHEN json_valid(geojson) THEN json_extract(geojson, '$.features[*]') END listed
+                    CASE WHEN json_valid(geojson)
+                        THEN json_extract(geojson, '$.features[*]') END listed
                 FROM boundary_updates)))"""
 
 # Common table expressions that end in ``judged``: the features with their verdicts.
@@ -42,7 +43,8 @@ JUDGED = f"""{_FEATURES},
             WHEN list_bool_or([r[1] != r[-1] FOR r IN flatten(geom)]) THEN 'open_ring'
             WHEN fid IN (SELECT id FROM sides e JOIN sides f USING (id)
                 WHERE {_side('e', 'f.x0', 'f.y0')} * {_side('e', 'f.x1', 'f.y1')} < 0
-                    AND {_side('f', 'e.x0', 'e.y0')} * {_side('f', 'e.x1', 'e.y1')} < 0) THEN 'crossing'
+                    AND {_side('f', 'e.x0', 'e.y0')} * {_side('f', 'e.x1', 'e.y1')} < 0)
+                        THEN 'crossing'
             WHEN fid NOT IN (SELECT id FROM {shapes('features')}) THEN 'zero_area'
             ELSE 'ok' END AS verdict
         FROM features),

@@ -47,7 +47,9 @@ class BaseLayers(NamedTuple):
         return [layer.select(key, "geom") for layer, key in zip(self, keys)]
 
 
-def inhabited(districts: DataFrame, excluded: Iterable[int] = rules.EXCLUDED_DISTRICTS) -> DataFrame:
+def inhabited(
+    districts: DataFrame, excluded: Iterable[int] = rules.EXCLUDED_DISTRICTS
+) -> DataFrame:
     """The districts that are not excluded. A district without a code stays."""
     return districts.where(f"NOT {codes.is_excluded('boro_cd', excluded)}")
 

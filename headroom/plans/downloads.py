@@ -184,7 +184,9 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "coalesce(sum(good), 0) AS accepted",
         "count(problem) AS rejected",
     )
-    return verdicts.selectExpr("*", "bool_and(status = 'ok') OVER (PARTITION BY area_id) area_ready")
+    return verdicts.selectExpr(
+        "*", "bool_and(status = 'ok') OVER (PARTITION BY area_id) area_ready"
+    )
 
 
 JOBS = (

@@ -37,9 +37,11 @@ def crosswalk_of_scan(scan: ShapefileScan) -> DataFrame:
     """
 
     def layer(name: str) -> DataFrame:
-        code = f"{whole_number('code')} AS {DISTRICT_CODES[name]}" if name in DISTRICT_CODES else None
+        code = "code AS geoid"
+        if name in DISTRICT_CODES:
+            code = f"{whole_number('code')} AS {DISTRICT_CODES[name]}"
         return scan.features.where(f"in_feet AND source_name = '{name}'").selectExpr(
-            "concat_ws('/', area_id, stem, record_no) AS fid", code or "code AS geoid", "geom"
+            "concat_ws('/', area_id, stem, record_no) AS fid", code, "geom"
         )
 
     base = crosswalk.BaseLayers(*map(layer, crosswalk.BaseLayers._fields))
@@ -49,7 +51,9 @@ def crosswalk_of_scan(scan: ShapefileScan) -> DataFrame:
 def metric_tables(scan: MetricScan) -> scorecard.MetricTables:
     """The housing, school capacity and transit tables, as the scorecard joins them."""
     capacity = scan.table("school_capacity").selectExpr("geo_dist", schools.SPARE_SEATS)
-    return scorecard.MetricTables(scan.table("housing_units"), capacity, scan.table("transit_access"))
+    return scorecard.MetricTables(
+        scan.table("housing_units"), capacity, scan.table("transit_access")
+    )
 
 
 def _publish_crosswalk(scan: ShapefileScan, output_dir: str) -> None:

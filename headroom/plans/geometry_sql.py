@@ -51,7 +51,8 @@ def holding(points: str, layer: str, key: str = "fid") -> str:
 
 def held_by(points: str, layer: str, code: str) -> str:
     """Each ``point`` with the ``fid`` and ``code`` of every district that holds it."""
-    return f"(SELECT point, fid, {code} FROM {holding(points, layer)} JOIN {layer} ON fid = feature)"
+    pairs = holding(points, layer)
+    return f"(SELECT point, fid, {code} FROM {pairs} JOIN {layer} ON fid = feature)"
 
 
 def distances(points: str, layer: str, limit: str = "'infinity'::double") -> str:
@@ -72,7 +73,8 @@ def adjoining(layer: str, code: str, key: str = "fid") -> str:
     """Codes ``a`` and ``b``, both ways round, with their ``shared_edges`` and ``shared_ft``."""
     return f"""(
         WITH sides AS (
-            SELECT DISTINCT {code} AS code, least([x0, y0], [x1, y1]) p, greatest([x0, y0], [x1, y1]) q
+            SELECT DISTINCT {code} AS code, least([x0, y0], [x1, y1]) p,
+                greatest([x0, y0], [x1, y1]) q
             FROM {signed_edges(layer, key)} JOIN {layer} ON id = {key} WHERE p != q)
         SELECT l.code AS a, r.code AS b, count(*) AS shared_edges,
             sum(sqrt((p[1] - q[1]) ^ 2 + (p[2] - q[2]) ^ 2)) AS shared_ft

@@ -37,8 +37,9 @@ def housing_yearly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     def entry(year: int) -> str:
         recent = range(year - 2, year + 1)
         mean = f"{metrics.units_added(recent)} / 3" if recent[0] >= first else "double(NULL)"
+        so_far = metrics.units_added(range(first, year + 1))
         return f"""struct({year} AS comp_year, comp{year} AS units,
-            {metrics.units_added(range(first, year + 1))} AS running_units, {mean} AS mean_3_years)"""
+            {so_far} AS running_units, {mean} AS mean_3_years)"""
 
     series = yearly_units(spark, data_dir).selectExpr(
         "commntydst", f"inline(array({', '.join(map(entry, rules.RECORDED_YEARS))}))"

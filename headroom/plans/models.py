@@ -139,7 +139,9 @@ def overcrowding_risk(
             VectorAssembler(inputCols=["load", "growth", "crowded"], outputCol="features"),
             LogisticRegression(family="binomial", regParam=1e-4, maxIter=30),
         ]
-        model = Pipeline(stages=stages).fit(examples.selectExpr("*", "double(crowded_next) AS label"))
+        model = Pipeline(stages=stages).fit(
+            examples.selectExpr("*", "double(crowded_next) AS label")
+        )
         model.write().overwrite().save(f"{output_dir}/model")
         risk = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
         rated = model.transform(cases).withColumn("risk", risk)

@@ -44,7 +44,9 @@ def largest_overlap_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     districts = inhabited(_features(spark, data_dir, "community_districts"))
     schools = _features(spark, data_dir, "school_districts")
-    pairs = materialize(_school_shares(districts, schools).withColumnRenamed("community_fid", "fid"))
+    pairs = materialize(
+        _school_shares(districts, schools).withColumnRenamed("community_fid", "fid")
+    )
     sizes = aggregate(pairs, ["fid"], "max(overlap_sqft) AS greatest", "count(*) AS candidates")
     chosen = aggregate(
         lookup(pairs, sizes, "fid").where(f"overlap_sqft >= greatest - {TIE_SQFT}D"),
@@ -67,7 +69,9 @@ def largest_overlap_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find features of one district layer that overlap, which makes the crosswalk multiply rows."""
     layers = (
-        read_table(spark, data_dir, name).selectExpr(f"'{name}' layer", "fid", f"{code} code", "geom")
+        read_table(spark, data_dir, name).selectExpr(
+            f"'{name}' layer", "fid", f"{code} code", "geom"
+        )
         for name, code in DISTRICT_CODES.items()
     )
     return self_overlay(reduce(DataFrame.union, layers), "fid", within=("layer",)).selectExpr(

@@ -51,7 +51,9 @@ def ready_district_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transit_desert_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the contiguous regions of blocks whose tracts are in the lowest third for job access."""
-    tracts = tract_jobs(spark, data_dir).selectExpr("census_id", f"{metrics.job_access('jobs')} jobs")
+    tracts = tract_jobs(spark, data_dir).selectExpr(
+        "census_id", f"{metrics.job_access('jobs')} jobs"
+    )
     low = with_standings(tracts, ["jobs"]).where(f"{scores.quantile_bin('jobs_standing', 3)} = 1")
     blocks = lookup(blocks_by_tract(spark, data_dir), low.select("census_id"), "census_id", "semi")
     blocks = materialize(

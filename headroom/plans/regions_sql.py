@@ -25,7 +25,8 @@ READY_DISTRICT_CLUSTERS = f"""
         count(*) OVER (PARTITION BY region) AS cluster_districts, cluster_seats
     FROM regions JOIN (
         SELECT region, sum(school_capacity)::bigint AS cluster_seats
-        FROM (SELECT DISTINCT region, school_dist, school_capacity FROM regions NATURAL JOIN members)
+        FROM (SELECT DISTINCT region, school_dist, school_capacity
+              FROM regions NATURAL JOIN members)
         GROUP BY region) USING (region)"""
 
 TRANSIT_DESERT_REGIONS = f"""

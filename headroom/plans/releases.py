@@ -30,7 +30,8 @@ def housing_release_diff(
 
     An area is compared only if both of its releases have an accepted record.
     """
-    downloads = read_table(spark, data_dir, "source_downloads").where("source_name = 'housing_units'")
+    log = read_table(spark, data_dir, "source_downloads")
+    downloads = log.where("source_name = 'housing_units'")
     old = folder_states(fetched_before(downloads, cutoff)).selectExpr("area_id", "download_id old")
     new = folder_states(downloads).selectExpr("area_id", "download_id AS new")
     releases = (

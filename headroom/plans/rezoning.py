@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.adjacency import borders
-from headroom.operators.keyed import aggregate, lookup
+from headroom.operators.keyed import aggregate
 from headroom.operators.zoning import even_out
 from headroom.plans.blocks import block_points, coded_outlines, home_school_districts
 from headroom.plans.schools import capacity_by_district
@@ -35,7 +35,9 @@ def school_rezoning(
     homes = home_school_districts(block_points(spark, data_dir), schools)
     blocks, links = run_together(
         spark,
-        lambda: materialize(homes.selectExpr("geoid", _NODE, "school_dist AS zone", "x", "y", "area")),
+        lambda: materialize(
+            homes.selectExpr("geoid", _NODE, "school_dist AS zone", "x", "y", "area")
+        ),
         lambda: materialize(borders(outlines, "node").select("a", "b")),
     )
     reported = capacity_by_district(read_table(spark, data_dir, "enrollment_reports")).dropna()
@@ -60,7 +62,12 @@ def school_rezoning(
     after = aggregate(plan, ["school_dist"], "count(*) AS blocks_after", "sum(load) AS pupils")
     districts = write_table(
         after.join(zones.withColumnRenamed("zone", "school_dist"), "school_dist").selectExpr(
-            *("school_dist", "blocks_before", "blocks_after", "school_capacity AS spare_seats_before"),
+            *(
+                "school_dist",
+                "blocks_before",
+                "blocks_after",
+                "school_capacity AS spare_seats_before",
+            ),
             "double(capacity - pupils) AS spare_seats_after",
         ),
         f"{output_dir or new_folder(spark, 'school_rezoning')}/rezoned_districts",

@@ -42,7 +42,8 @@ CAPACITY_TREND = f"""
         GROUP BY ALL)
     SELECT y.*, y.spare_seats - b.spare_seats AS seat_change,
         rank() OVER (PARTITION BY y.report_year ORDER BY y.spare_seats DESC) AS rank_in_year
-    FROM years y LEFT JOIN years b ON b.geo_dist = y.geo_dist AND b.report_year = y.report_year - 1"""
+    FROM years y LEFT JOIN years b ON b.geo_dist = y.geo_dist
+        AND b.report_year = y.report_year - 1"""
 
 ENROLLMENT_FORECAST = f"""
     WITH days AS (
@@ -58,7 +59,8 @@ ENROLLMENT_FORECAST = f"""
     FROM schools GROUP BY geo_dist"""
 
 ENROLLMENT_UPSERT = f"""
-    SELECT org_id, data_as_of, report_id, geo_dist, org_name, org_enroll, org_target_cap, received_at
+    SELECT org_id, data_as_of, report_id, geo_dist, org_name, org_enroll, org_target_cap,
+        received_at
     FROM enrollment_reports WHERE org_id IS NOT NULL AND data_as_of IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY org_id, data_as_of {_NEWEST_FIRST}) = 1"""
 

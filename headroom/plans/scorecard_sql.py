@@ -35,7 +35,8 @@ SCORED_DISTRICTS = f"""
         4 - {bin_of('school_capacity', 3)} AS tertile_school_capacity,
         4 - {bin_of('job_access', 3)} AS tertile_job_access,
         {rating_of('job_access', 3)} AS job_access_rating,
-        list_sum([tertile_units_15_24, tertile_school_capacity, tertile_job_access])::int tertile_sum,
+        list_sum([tertile_units_15_24, tertile_school_capacity, tertile_job_access])::int
+            AS tertile_sum,
         {ENROLLMENT_STATUS} AS school_enrollment_status,
         if(school_enrollment_status = 'Under enrolled' AND job_access_rating != 'Low', 'Yes', 'No')
             AS housing_ready_district,

@@ -84,7 +84,9 @@ def shape_measure_audit(spark: SparkSession, data_dir: str, tolerance: float = 0
     )
 
 
-def simplify_boundaries(spark: SparkSession, data_dir: str, tolerance_ft: float = 25.0) -> DataFrame:
+def simplify_boundaries(
+    spark: SparkSession, data_dir: str, tolerance_ft: float = 25.0
+) -> DataFrame:
     """Thin out the community districts' outlines for light maps, to within ``tolerance_ft``."""
     districts = read_table(spark, data_dir, "community_districts").where(geometry.has_area("geom"))
     return districts.withColumn("simple_geom", simplified("geom", tolerance_ft)).selectExpr(

@@ -22,7 +22,9 @@ def borough_council_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "boro_cd", "school_dist", "ready", *METRICS, grains
     )
     # Every row is entered under its community district and again under its school district.
-    entries = rows.selectExpr("*", "stack(2, true, boro_cd, false, school_dist) AS (community, code)")
+    entries = rows.selectExpr(
+        "*", "stack(2, true, boro_cd, false, school_dist) AS (community, code)"
+    )
     members = aggregate(
         entries,
         [*group, "community", "code"],
@@ -68,7 +70,9 @@ def similar_districts(spark: SparkSession, data_dir: str, peers: int = 5) -> Dat
     Positions stand in for values, so that no metric outweighs the others by its unit.
     """
     positions = metric_positions(district_metrics(spark, data_dir)).drop("districts")
-    return nearest_peers(positions, peers).toDF("boro_cd", "place", "peer_boro_cd", "squared_distance")
+    return nearest_peers(positions, peers).toDF(
+        "boro_cd", "place", "peer_boro_cd", "squared_distance"
+    )
 
 
 JOBS = (

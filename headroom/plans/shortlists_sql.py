@@ -3,7 +3,8 @@
 from headroom.plans.scorecard_sql import DISTRICT_METRICS, METRIC_POSITIONS, SCORED_DISTRICTS
 
 BOROUGH_COUNCIL_ROLLUP = f"""
-    SELECT ['council', 'boro', NULL, 'total'][grouping(boro, coun_dist) + 1] AS grain, boro, coun_dist,
+    SELECT ['council', 'boro', NULL, 'total'][grouping(boro, coun_dist) + 1] AS grain, boro,
+        coun_dist,
         count(*) AS scorecard_rows, count(DISTINCT boro_cd) AS districts,
         count(DISTINCT boro_cd) FILTER (housing_ready_district = 'Yes') AS ready_districts,
         list_sum([pair[2] FOR pair IN list(DISTINCT [boro_cd, most])])::bigint AS units_15_24,
@@ -36,7 +37,8 @@ READINESS_PARETO_FRONT = f"""
 SIMILAR_DISTRICTS = f"""
     WITH positions AS MATERIALIZED ({METRIC_POSITIONS})
     SELECT boro_cd,
-        (row_number() OVER (PARTITION BY boro_cd ORDER BY squared_distance, peer_boro_cd))::int place,
+        (row_number() OVER (PARTITION BY boro_cd ORDER BY squared_distance, peer_boro_cd))::int
+            AS place,
         peer_boro_cd, squared_distance
     FROM (SELECT d.boro_cd, p.boro_cd AS peer_boro_cd,
               ((d.units - p.units) ^ 2 + (d.seats - p.seats) ^ 2 + (d.jobs - p.jobs) ^ 2)::bigint

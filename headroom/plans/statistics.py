@@ -28,7 +28,9 @@ def compare_groups(rows: DataFrame) -> DataFrame:
     )
     medians = quantile_edges(rows, ["value"], bins=[2], by=["ready"]).where("edge_no = 1")
     tallies = aggregate(rows, ["value"], "count_if(ready) AS hits", "count_if(NOT ready) AS others")
-    wins = running(tallies, [], "value", "others").selectExpr("hits * (earlier + others / 2) AS wins")
+    wins = running(tallies, [], "value", "others").selectExpr(
+        "hits * (earlier + others / 2) AS wins"
+    )
     facts = moments.join(medians, "ready").unionByName(wins, allowMissingColumns=True)
     groups = {"ready": "FILTER (WHERE ready)", "other": "FILTER (WHERE NOT ready)"}
     summary = facts.selectExpr(

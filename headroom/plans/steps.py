@@ -122,7 +122,9 @@ def district_geojson_export(
     )
 
 
-def housing_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def housing_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish the housing table as CSV in ``housing_units``, and return it as read back."""
     path = f"{output_dir or new_folder(spark, 'housing_csv_export')}/housing_units"
     write_csv(read_table(spark, data_dir, "housing_units"), path)
@@ -165,7 +167,9 @@ def spare_seat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrollment_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each school district counts as over or under enrolled."""
     status = metrics.enrollment_status("school_capacity")
-    return spare_seat_totals(spark, data_dir).selectExpr("*", f"{status} AS school_enrollment_status")
+    return spare_seat_totals(spark, data_dir).selectExpr(
+        "*", f"{status} AS school_enrollment_status"
+    )
 
 
 def scored_transit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,13 +214,17 @@ def district_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable name of each community district."""
     label = codes.district_label("boro_cd")
-    return _districts(spark, data_dir).selectExpr("fid", "boro_cd", f"{label} interpretable_district")
+    return _districts(spark, data_dir).selectExpr(
+        "fid", "boro_cd", f"{label} interpretable_district"
+    )
 
 
 def district_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community district's number within its borough."""
     number = codes.district_number("boro_cd")
-    return _districts(spark, data_dir).selectExpr("fid", "boro_cd", f"{number} boro_district_number")
+    return _districts(spark, data_dir).selectExpr(
+        "fid", "boro_cd", f"{number} boro_district_number"
+    )
 
 
 # Scoring

@@ -60,7 +60,8 @@ HOUSING_CSV_EXPORT = "SELECT * FROM housing_units"
 PUBLISHED_EXTRACT = f"SELECT org_target_cap, geo_dist FROM ({SCHOOL_CAPACITY_EXTRACT})"
 
 RECENT_REPORTS = f"""
-    SELECT report_id, geo_dist, org_id, org_enroll, org_target_cap, data_as_of FROM ({AFTER_CUTOFF})"""
+    SELECT report_id, geo_dist, org_id, org_enroll, org_target_cap, data_as_of
+    FROM ({AFTER_CUTOFF})"""
 
 ENROLLMENT_TOTALS = f"SELECT geo_dist, org_enroll, org_target_cap FROM ({SCHOOL_CAPACITY_EXTRACT})"
 
@@ -73,7 +74,8 @@ SCORED_TRANSIT_ROWS = f"FROM {STATED_JOBS} WHERE threshold = 45"
 
 WHOLE_JOB_COUNTS = f"SELECT census_id, threshold, trunc(jobs)::int AS job_access FROM {STATED_JOBS}"
 
-CROSSWALK_WITH_HOUSING = f"FROM ({CROSSWALK_COLUMNS}) JOIN ({HOUSING_TOTALS}) ON commntydst = boro_cd"
+CROSSWALK_WITH_HOUSING = f"""
+    FROM ({CROSSWALK_COLUMNS}) JOIN ({HOUSING_TOTALS}) ON commntydst = boro_cd"""
 
 CROSSWALK_WITH_SEATS = f"""
     FROM ({CROSSWALK_COLUMNS}) JOIN ({SPARE_SEAT_TOTALS}) ON geo_dist = school_dist"""
@@ -93,7 +95,8 @@ JOB_ACCESS_EDGES = quantile_edges_of(
     "threshold",
 )
 
-METRIC_RANKS = f"SELECT {_METRICS}, rank_units_15_24, rank_school_capacity, rank_job_access {_SCORED}"
+METRIC_RANKS = f"""
+    SELECT {_METRICS}, rank_units_15_24, rank_school_capacity, rank_job_access {_SCORED}"""
 
 METRIC_TERTILES = f"""
     SELECT {_METRICS}, tertile_units_15_24, tertile_school_capacity, tertile_job_access {_SCORED}"""

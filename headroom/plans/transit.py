@@ -19,10 +19,13 @@ def at_threshold(transit: DataFrame, minutes: int = rules.TRAVEL_MINUTES) -> Dat
     return transit.where(f"threshold = {int(minutes)}")
 
 
-def tract_jobs(spark: SparkSession, data_dir: str, minutes: int = rules.TRAVEL_MINUTES) -> DataFrame:
+def tract_jobs(
+    spark: SparkSession, data_dir: str, minutes: int = rules.TRAVEL_MINUTES
+) -> DataFrame:
     """One figure of ``jobs`` per measured ``census_id``: the greatest, where rows disagree."""
     rows = at_threshold(read_table(spark, data_dir, "transit_access"), minutes)
-    return aggregate(rows.selectExpr("census_id", STATED_JOBS).dropna(), ["census_id"], "max(jobs) AS jobs")
+    measured = rows.selectExpr("census_id", STATED_JOBS).dropna()
+    return aggregate(measured, ["census_id"], "max(jobs) AS jobs")
 
 
 def _timed_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +51,8 @@ def approx_quantile_edges(spark: SparkSession, data_dir: str, accuracy: int = 40
 
     An edge is one of the values, off in rank by at most ``1 / accuracy`` of their number.
     """
-    values = read_table(spark, data_dir, "transit_access").selectExpr("threshold", STATED_JOBS).dropna()
+    transit = read_table(spark, data_dir, "transit_access")
+    values = transit.selectExpr("threshold", STATED_JOBS).dropna()
     shares = ", ".join(f"{pct / 100}D" for pct in range(1, 100))
     sketched = aggregate(
         values,

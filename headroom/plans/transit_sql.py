@@ -42,8 +42,10 @@ TRANSIT_ACCESS_CURVES = f"""
         SELECT census_id, threshold, max(jobs) AS figure, count(DISTINCT jobs) AS versions
         FROM {STATED_JOBS} WHERE census_id + threshold + jobs IS NOT NULL GROUP BY ALL)
     SELECT census_id, count(*) AS thresholds, count(*) FILTER (versions > 1) AS conflicts,
-        max(figure) FILTER (threshold = 15) AS jobs_15, max(figure) FILTER (threshold = 30) AS jobs_30,
-        max(figure) FILTER (threshold = 45) AS jobs_45, max(figure) FILTER (threshold = 60) AS jobs_60,
+        max(figure) FILTER (threshold = 15) AS jobs_15,
+            max(figure) FILTER (threshold = 30) AS jobs_30,
+        max(figure) FILTER (threshold = 45) AS jobs_45,
+            max(figure) FILTER (threshold = 60) AS jobs_60,
         count(*) FILTER (figure < earlier) AS falls,
         min(threshold) FILTER (figure >= 100000) AS minutes_to_100k
     FROM (SELECT *, lag(figure) OVER (PARTITION BY census_id ORDER BY threshold) earlier FROM steps)

@@ -33,7 +33,9 @@ def read_back_csv(
     Naming the line separator keeps the parser from rewriting line breaks inside quotes.
     """
     reader = spark.read.schema(schema).options(**_DIALECT, lineSep="\n", mode="FAILFAST")
-    return reader.csv(Location(spark, path).require(description), multiLine=True, enforceSchema=False)
+    return reader.csv(
+        Location(spark, path).require(description), multiLine=True, enforceSchema=False
+    )
 
 
 def read_csv(

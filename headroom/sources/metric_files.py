@@ -66,7 +66,9 @@ class MetricScan(NamedTuple):
 
 def scan_metric_files(files: DataFrame) -> MetricScan:
     """Read the ``.csv`` files of the metric sources among landed ``files``."""
-    tables = files.where(F.col("source_name").isin(*HEADERS) & F.col("landed_name").endswith(".csv"))
+    tables = files.where(
+        F.col("source_name").isin(*HEADERS) & F.col("landed_name").endswith(".csv")
+    )
     split = decode_rows(
         tables.selectExpr(*FILE, "source_name AS source", "content"),
         ["source", "content"],
@@ -77,12 +79,18 @@ def scan_metric_files(files: DataFrame) -> MetricScan:
         split.selectExpr("*", "transform(positions, k -> get(fields, k)) AS needed")
         .selectExpr("*", f"{_problem()} AS problem")
         .selectExpr(
-            *FILE, "record_no", "lacks", "needed", "problem", "nvl2(problem, fields, NULL) AS fields"
+            *FILE,
+            "record_no",
+            "lacks",
+            "needed",
+            "problem",
+            "nvl2(problem, fields, NULL) AS fields",
         )
     )
     rows = stage(judged)
     return MetricScan(
-        rows.where("record_no = 0").select(*FILE, "lacks"), rows.where("record_no > 0").drop("lacks")
+        rows.where("record_no = 0").select(*FILE, "lacks"),
+        rows.where("record_no > 0").drop("lacks"),
     )
 
 

@@ -63,4 +63,5 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is named as a pattern.
-    return reader.parquet(location.path if location.is_folder() else f"{data_dir}/{{{name}}}.parquet")
+    pattern = f"{data_dir}/{{{name}}}.parquet"
+    return reader.parquet(location.path if location.is_folder() else pattern)

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.keyed import aggregate
-from headroom.sources.landing import AREAS_PER_PARTITION, FOLDER, LandingStore, folder_states, unpack
+from headroom.sources.landing import (
+    AREAS_PER_PARTITION,
+    FOLDER,
+    LandingStore,
+    folder_states,
+    unpack,
+)
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import stream_table
 from headroom.streaming.runner import catch_up

@@ -26,7 +26,9 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
 
 
-def catch_up(stream: DataFrame, handler: BatchHandler, output_dir: str, mode: str = "append") -> None:
+def catch_up(
+    stream: DataFrame, handler: BatchHandler, output_dir: str, mode: str = "append"
+) -> None:
     """Pass all that has arrived since the last run to ``handler``, batch by batch, and stop.
 
     Progress and state are kept in ``checkpoint`` under ``output_dir``. The batch during which a

@@ -51,10 +51,13 @@ def five_districts() -> list[dict]:
         "council_districts": ("COUNDIST", [7, 7, 8, 8]),
         "census_blocks": ("GEOID", [f"0600100000{k}1000" for k in range(5)]),
     }
-    jobs = "".join(f"600100000{k},45,{j}\n" for k, j in enumerate([900.9, 200.5, 700, 500.99, 100.1]))
+    jobs = "".join(
+        f"600100000{k},45,{j}\n" for k, j in enumerate([900.9, 200.5, 700, 500.99, 100.1])
+    )
+    seats = b"1,0,1001\n2,1,1001\n3,0,5000\n4,300,0"
     metrics = {
         "housing_units": housing_csv({101: 700, 102: 100, 203: 400, 310: 400, 414: 50}),
-        "school_capacity": b"Geo Dist,Org Enroll,Org Target Cap\n1,0,1001\n2,1,1001\n3,0,5000\n4,300,0",
+        "school_capacity": b"Geo Dist,Org Enroll,Org Target Cap\n" + seats,
         "transit_access": f"Census ID,Threshold,Weighted_average_total_jobs\n{jobs}".encode(),
     }
     payloads = {
@@ -106,21 +109,29 @@ def features_of(bundle: dict) -> list[tuple] | None:
     whole = len(shp) >= 2 * struct.unpack(">i", shp[24:28])[0] and len(dbf) >= start + count * width
     if not whole or count != len(offsets):
         return None
-    fields = [(dbf[k : k + 11].strip(b"\0").decode().lower(), dbf[k + 16]) for k in range(32, start - 1, 32)]
+    fields = [
+        (dbf[k : k + 11].strip(b"\0").decode().lower(), dbf[k + 16])
+        for k in range(32, start - 1, 32)
+    ]
     records, features = io.BytesIO(dbf[start:]), []
     for number, at in enumerate(offsets, start=1):
         flag = records.read(1)
         attributes = {name: records.read(size).decode().strip() or None for name, size in fields}
         parts, points = struct.unpack_from("<ii", shp, at + 36) if shp[at] else (0, 0)
         cuts = [struct.unpack_from("<i", shp, at + 44 + 4 * k)[0] for k in range(parts)] + [points]
-        xy = [list(struct.unpack_from("<dd", shp, at + 44 + 4 * parts + 16 * k)) for k in range(points)]
+        xy = [
+            list(struct.unpack_from("<dd", shp, at + 44 + 4 * parts + 16 * k))
+            for k in range(points)
+        ]
         if flag != b"*":
             features.append((number, attributes, [xy[a:b] for a, b in zip(cuts, cuts[1:])]))
     return features
 
 
 def geom_of(rings: list) -> list:
-    polygons = sorted(([r] for r in rings if shapes.signed_area(r) < 0), key=lambda p: shapes.area([p]))
+    polygons = sorted(
+        ([r] for r in rings if shapes.signed_area(r) < 0), key=lambda p: shapes.area([p])
+    )
     for hole in (r for r in rings if shapes.signed_area(r) > 0):
         next(p for p in polygons if any(shapes.holds([p[:1]], v) for v in hole)).append(hole)
     return polygons
@@ -134,7 +145,9 @@ def records_of(row: dict) -> list[list | None]:
             lines = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
             header, *records = [line for line in lines if line] or [[]]
             usable = set(needed) <= set(header)
-            files.append([_values(header, needed, record) for record in records] if usable else None)
+            files.append(
+                [_values(header, needed, record) for record in records] if usable else None
+            )
     return files
 
 

@@ -20,7 +20,7 @@ def zipped(members: dict | list, compression: int = zipfile.ZIP_DEFLATED) -> byt
 
 
 def shapefile(stem: str, field: str, records: list, deleted=(), prj: bytes | None = FEET) -> dict:
-    """The files of a shapefile. A record is a code and its rings as stored, or None for no shape."""
+    """The files of a shapefile. A record is a code and its rings as stored, or None."""
     shapes, index = b"", b""
     for number, (_, rings) in enumerate(records, start=1):
         content = struct.pack("<i", 0) if rings is None else _polygon(rings)

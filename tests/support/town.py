@@ -30,7 +30,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def layer(code: str, *features: tuple) -> list[dict]:
     """The rows of a district layer, from pairs of a code and a geom in feet."""
     return [
-        {"fid": fid, code: value, "geom": geom, "shape_area": area(geom), "shape_leng": perimeter(geom)}
+        {
+            "fid": fid,
+            code: value,
+            "geom": geom,
+            "shape_area": area(geom),
+            "shape_leng": perimeter(geom),
+        }
         for fid, (value, geom) in enumerate(features, start=1)
     ]
 
@@ -69,11 +75,13 @@ def report(report_id, district, school, pupils, seats, as_of="2024-01-10", days_
 
 def update(update_id: int, day: int, geojson: str | None) -> dict:
     moment = datetime(2024, 3, day)
-    return {"update_id": update_id, "effective_at": moment, "received_at": moment, "geojson": geojson}
+    return {
+        "update_id": update_id, "effective_at": moment, "received_at": moment, "geojson": geojson
+    }
 
 
 def _feet(geom: list | None) -> list | None:
-    """From blocks to feet, with the origin inside the town so that some coordinates are negative."""
+    """From blocks to feet, shifted so that some coordinates are negative."""
     return geom and moved(geom, -3 * BLOCK_FT, -BLOCK_FT, BLOCK_FT)
 
 
@@ -133,7 +141,9 @@ TABLES = {
     ),
     "census_blocks": [
         *(
-            block(1 + x // 2 + 4 * (y // 2), 10 * x + y, _feet(square(x, y, 1)), boro_name=" Ünter ")
+            block(
+                1 + x // 2 + 4 * (y // 2), 10 * x + y, _feet(square(x, y, 1)), boro_name=" Ünter "
+            )
             for x in range(8)
             for y in range(4)
         ),

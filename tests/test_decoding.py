@@ -52,17 +52,24 @@ def test_a_faulty_bundle_gives_only_its_problem(ending, damage, problem):
 def test_bundles_and_features(spark, tables, tmp_path):
     outer, lake, island, pond = (box(k, k, 100 - k, 100 - k) for k in (0, 10, 20, 30))
     records = [("007", [pond, outer[::-1], lake, island[::-1]]), (8, CELL), (None, None)]
-    members = {"old/v1.2.dbf": b"superseded"} | shapefile("new/v1.2", "counDIST", records, deleted=[2])
-    members |= {"v1.2.shp.xml": b"<x/>", "v1.2.cpg": b"UTF-8", "b.SHP": b"", "b.dbf": b"1", "shp": b""}
+    members = {"old/v1.2.dbf": b"superseded"}
+    members |= shapefile("new/v1.2", "counDIST", records, deleted=[2])
+    members |= {
+        "v1.2.shp.xml": b"<x/>", "v1.2.cpg": b"UTF-8", "b.SHP": b"", "b.dbf": b"1", "shp": b""
+    }
     folder = tables(source_downloads=[download(1, "council_districts", zipped(members))])
     bundles = downloads.shapefile_bundles(spark, folder)
     assert_same_rows(
         bundles.select("stem", "shp_bytes", "dbf_bytes", "xml_bytes", "complete"),
         [("v1.2", len(members["new/v1.2.shp"]), 205, 4, True), ("b", None, 1, None, False)],
     )
-    features = downloads.shapefile_scan(spark, folder, tmp_path).drop("area_id", "source_name", "stem")
+    features = downloads.shapefile_scan(spark, folder, tmp_path).drop(
+        "area_id", "source_name", "stem"
+    )
     assert_same_rows(features, [(1, "007", 1.5, 2, 2, 20, 5600.0), (3, None, 4.5, 0, 0, 0, 0.0)])
-    stored = spark.read.parquet(f"{tmp_path}/layers/source_name=council_districts").where("code = '007'")
+    stored = spark.read.parquet(f"{tmp_path}/layers/source_name=council_districts").where(
+        "code = '007'"
+    )
     assert stored.first().geom == [[outer[::-1], lake], [island[::-1], pond]]
     assert "Foot_US" in stored.first().prj
     problems = spark.read.parquet(f"{tmp_path}/reports/unusable_shapefiles")
@@ -71,7 +78,7 @@ def test_bundles_and_features(spark, tables, tmp_path):
 
 def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path):
     schools = (
-        '﻿"Org Target Cap",Note,Geo Dist,Org Enroll\r\n\r\n'
+        '\ufeff"Org Target Cap",Note,Geo Dist,Org Enroll\r\n\r\n'
         '30,"two\nlines, ""quoted""",1,12.0\r\n'
         '"1,234",,2,5\r\n'
         "7,,3\r\n"
@@ -82,7 +89,9 @@ def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path):
     transit = "Census ID,Threshold,Weighted_average_total_jobs\n1,45,2.75\n1,45,2.75\n2,45,withheld"
     log = [
         download(1, "school_capacity", schools.encode(), name="s.csv"),
-        download(2, "transit_access", zipped({"t.csv": transit, "t.CSV": transit, "empty.csv": ""})),
+        download(
+            2, "transit_access", zipped({"t.csv": transit, "t.CSV": transit, "empty.csv": ""})
+        ),
         download(3, "housing_units", b"commntydst,comp2015\n101,5", name="h.csv"),
     ]
     loaded = downloads.metric_csv_load(spark, tables(source_downloads=log), tmp_path)
@@ -102,7 +111,9 @@ def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path):
         ],
     )
     unusable = spark.read.parquet(f"{tmp_path}/reports/unusable_metric_files")
-    assert_same_rows(unusable.selectExpr("landed_name", "size(lacks)"), [("h.csv", 9), ("empty.csv", 3)])
+    assert_same_rows(
+        unusable.selectExpr("landed_name", "size(lacks)"), [("h.csv", 9), ("empty.csv", 3)]
+    )
 
 
 def test_validation_names_the_first_thing_wrong(spark, tables):
@@ -116,7 +127,8 @@ def test_validation_names_the_first_thing_wrong(spark, tables):
         download(15, "school_capacity", None, area=2, status=404),
     ]
     verdicts = downloads.source_validation(spark, tables(source_downloads=log))
-    assert rows_of(verdicts.where("area_id = 1").select("status", "area_ready")) == [("ok", True)] * 7
+    complete_area = verdicts.where("area_id = 1").select("status", "area_ready")
+    assert rows_of(complete_area) == [("ok", True)] * 7
     assert_same_rows(
         verdicts.where("NOT area_ready").select("source_name", "download_id", "status", "accepted"),
         [
@@ -140,14 +152,18 @@ def test_all_shapefiles_equal_a_plain_reading(spark, tables_dir, current):
     bundles, features = [], []
     for folder, row in current.items():
         for stem, bundle in plain.bundles_of(row).items() if folder[1] in plain.KEYS else ():
-            sizes = [len(bundle[e]) if e in bundle else None for e in ("shp", "shx", "dbf", "prj", "xml")]
+            sizes = [
+                len(bundle[e]) if e in bundle else None for e in ("shp", "shx", "dbf", "prj", "xml")
+            ]
             bundles.append((*folder, stem, *sizes, None not in sizes[:3]))
             for number, fields, rings in plain.features_of(bundle) or []:
                 areas = [-shapes.signed_area(ring) for ring in rings]
                 shells = sum(area > 0 for area in areas)
                 stated = fields["shape_area"] and float(fields["shape_area"])
                 counts = shells, len(rings) - shells, sum(map(len, rings)), float(sum(areas))
-                features.append((*folder, stem, number, fields[plain.KEYS[folder[1]]], stated, *counts))
+                features.append(
+                    (*folder, stem, number, fields[plain.KEYS[folder[1]]], stated, *counts)
+                )
     assert_same_rows(downloads.shapefile_bundles(spark, tables_dir), bundles)
     assert_same_rows(downloads.shapefile_scan(spark, tables_dir), features)
 
@@ -175,7 +191,8 @@ def test_validation_counts_what_the_loaders_read(spark, tables_dir, current):
         if folder[1] in plain.KEYS:
             bundles = plain.bundles_of(row).values()
             files, fault = list(map(plain.features_of, bundles)), "unreadable"
-            status = "ok" if all(b"Foot_US" in b.get("prj", b"") for b in bundles) else "wrong_plane"
+            in_feet = all(b"Foot_US" in bundle.get("prj", b"") for bundle in bundles)
+            status = "ok" if in_feet else "wrong_plane"
         else:
             files, fault, status = plain.records_of(row), "wrong_header", "ok"
         records = [record for file in files for record in file or []]

@@ -127,19 +127,26 @@ def test_the_crosswalk_of_shapefiles(spark, tables_dir, tables, unpacked):
 
 def test_the_scorecard_of_downloads(spark, tables_dir, tables, unpacked):
     found = full_run.housing_readiness_run(spark, tables_dir)
-    assert_matches_sql(found.drop("id", "data_process_dt"), tables(**unpacked["new"]), SCORED_DISTRICTS)
+    assert_matches_sql(
+        found.drop("id", "data_process_dt"), tables(**unpacked["new"]), SCORED_DISTRICTS
+    )
 
 
 def test_changes_of_verdict_between_releases(spark, tables_dir, tables, unpacked):
-    sql = f"SELECT boro_cd, max(housing_ready_district), min(rank_job_access) FROM ({SCORED_DISTRICTS})"
+    sql = f"""SELECT boro_cd, max(housing_ready_district), min(rank_job_access)
+        FROM ({SCORED_DISTRICTS}) GROUP BY boro_cd"""
     old, new = (
-        {code: rest for code, *rest in rows_of(query(tables(**unpacked[release]), f"{sql} GROUP BY 1"))}
+        {
+            code: rest
+            for code, *rest in rows_of(query(tables(**unpacked[release]), sql))
+        }
         for release in ("old", "new")
     )
     kinds, expected = {("No", "Yes"): "became_ready", ("Yes", "No"): "lost_ready"}, []
     for code in old | new:
         ready, ranks = zip(old.get(code, [None] * 2), new.get(code, [None] * 2))
-        kind = "added" if code not in old else "removed" if code not in new else kinds.get(ready, "same")
+        kind = kinds.get(ready, "same")
+        kind = "added" if code not in old else "removed" if code not in new else kind
         expected.append((code, *ready, *ranks, kind))
     assert_same_rows(releases.scorecard_release_changes(spark, tables_dir), expected)
 
@@ -153,7 +160,12 @@ def test_changes_of_housing_figures_between_releases(spark, tables_dir, unpacked
             for year in (year for year in plain.YEARS if row[year] is not None):
                 values[row["area"], row["commntydst"], int(year[4:])][side].append(row[year])
     expected = [
-        (*key, before, after, "added" if before is None else "removed" if after is None else "revised")
+        (
+            *key,
+            before,
+            after,
+            "added" if before is None else "removed" if after is None else "revised",
+        )
         for key, sides in values.items()
         for before, after in [[max(side, default=None) for side in sides]]
         if before != after

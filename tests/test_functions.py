@@ -48,7 +48,9 @@ def test_centroids_follow_the_shape_and_ignore_how_it_is_drawn(evaluate):
 
 
 def test_blank_geoms_have_no_area_and_no_centroid(evaluate):
-    assert set(evaluate(geometry.centroid("geom"), f"geom {GEOM_TYPE}", BLANKS)) == {(0, None, None)}
+    assert set(evaluate(geometry.centroid("geom"), f"geom {GEOM_TYPE}", BLANKS)) == {
+        (0, None, None)
+    }
     assert not any(evaluate(geometry.has_area("geom"), f"geom {GEOM_TYPE}", BLANKS))
 
 
@@ -57,7 +59,9 @@ def test_only_the_interior_holds_a_point(evaluate):
     outside = [(HOLED, *p) for p in [(0, 5), (10, 10), (11, 5), (2, 2), (1, 2), (5, 0), (-1, 10)]]
     outside += [(ISLANDS, 9.8, 1.8), (HORSESHOE, 3, 2), (TRIANGLE, 3, 3), (TRIANGLE, 5, 5)]
     rows = [(geom, float(x), float(y)) for geom, x, y in inside + outside]
-    found = evaluate(geometry.holds("geom", "x", "y"), f"geom {GEOM_TYPE}, x double, y double", rows)
+    found = evaluate(
+        geometry.holds("geom", "x", "y"), f"geom {GEOM_TYPE}, x double, y double", rows
+    )
     assert found == [True] * len(inside) + [False] * len(outside)
 
 
@@ -79,7 +83,9 @@ def test_interior_points_lie_inside(evaluate):
     spiked = [[ring((0, 0), (4, 0), (4, 1), (2, 1), (2, 50), (2, 1), (0, 1))]]
     hourglass = [[ring((0, 0), (4, 0), (2, 2), (4, 4), (0, 4), (2, 2))]]
     geoms = [HORSESHOE, frame, spiked, hourglass]
-    geoms += [[[shapes.star(rng, 1e6, 0, 500, 30), shapes.star(rng, 1e6, 0, 200, 9)]] for _ in "123"]
+    geoms += [
+        [[shapes.star(rng, 1e6, 0, 500, 30), shapes.star(rng, 1e6, 0, 200, 9)]] for _ in "123"
+    ]
     points = evaluate(geometry.interior_point("geom[0]"), f"geom {GEOM_TYPE}", geoms)
     assert all(shapes.holds(geom, (point.x, point.y)) for geom, point in zip(geoms, points))
 

@@ -23,7 +23,9 @@ LINKS = "a bigint, b bigint"
 def test_components_of_chains_hubs_and_loops(spark, task_links):
     rng = random.Random(13)
     chain = rng.sample(range(1000, 2000), 120)
-    links = [*zip(chain, chain[1:]), *((5000, 4000 + k) for k in range(60)), (-7, -7), (8, 9), (9, 8)]
+    links = [
+        *zip(chain, chain[1:]), *((5000, 4000 + k) for k in range(60)), (-7, -7), (8, 9), (9, 8)
+    ]
     links += [(rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(50)]
     found = connected_components(spark.createDataFrame(links, LINKS), task_links)
     assert_same_rows(found, graphs.components(links).items())
@@ -85,7 +87,9 @@ def test_transport_plans_are_feasible_and_best(spark, groups, task_links):
 
 def test_seat_transfers(spark, tables_dir, tmp_path):
     seats = {row[0]: row[3] or 0 for row in rows_of(query(tables_dir, SCHOOL_CAPACITY_EXTRACT))}
-    pairs = graphs.adjoining(rows_of(query(tables_dir, "SELECT school_dist, geom FROM school_districts")))
+    pairs = graphs.adjoining(
+        rows_of(query(tables_dir, "SELECT school_dist, geom FROM school_districts"))
+    )
     ordered = (sorted(pair, key=lambda code: seats.get(code, 0)) for pair in pairs)
     links = {(s, r) for s, r in ordered if seats.get(s, 0) < 0 < seats.get(r, 0)}
     amounts, labels = {code: abs(n) for code, n in seats.items()}, graphs.components(links)
@@ -94,7 +98,9 @@ def test_seat_transfers(spark, tables_dir, tmp_path):
         own = [link for link in links if labels[link[0]] == group]
         sides = [set(side) for side in zip(*own)]
         totals = [sum(amounts[code] for code in side) for side in sides]
-        expected.append((group, *map(len, sides), *totals, graphs.max_transport(own, amounts, amounts)))
+        expected.append(
+            (group, *map(len, sides), *totals, graphs.max_transport(own, amounts, amounts))
+        )
     assert_same_rows(regions.seat_transfer_plan(spark, tables_dir, str(tmp_path)), expected)
     plan = spark.read.parquet(f"{tmp_path}/transfer_plan").select("sender", "receiver", "pupils")
     _assert_best_plan(rows_of(plan), links, amounts, amounts)
@@ -104,7 +110,8 @@ def test_unmeasured_tracts_are_filled(spark, tables_dir):
     blocks = rows_of(query(tables_dir, "SELECT geoid[1:11]::bigint, geom FROM census_blocks"))
     measured = dict(rows_of(query(tables_dir, TRACT_JOBS)))
     filled = graphs.harmonic(graphs.adjoining(blocks), measured)
-    figures = {t: ("filled", j) for t, j in filled.items()} | {t: ("measured", j) for t, j in measured.items()}
+    figures = {t: ("filled", j) for t, j in filled.items()}
+    figures |= {t: ("measured", j) for t, j in measured.items()}
     tracts = {tract for tract, geom in blocks if shapes.area(geom) > 0}
     expected = [(tract, *figures.get(tract, ("unknown", None))) for tract in tracts]
     assert_same_rows(regions.job_access_gap_fill(spark, tables_dir), expected)
@@ -123,7 +130,9 @@ def test_rezoning_evens_out_seats_and_keeps_districts_whole(spark, tables_dir):
     new = {row.geoid: row.new_school_dist for row in rows}
     assert len(old) == len(rows) and set(new.values()) == set(old.values())
     assert _pieces_per_district(links, new) <= _pieces_per_district(links, old)
-    borders_before, borders_after = (sum(z.get(a) != z.get(b) for a, b in links) for z in (old, new))
+    borders_before, borders_after = (
+        sum(z.get(a) != z.get(b) for a, b in links) for z in (old, new)
+    )
     assert borders_after <= 1.25 * borders_before
 
     taking_part = [row for row in rows if row.pupils is not None]
@@ -146,4 +155,6 @@ def test_rezoning_moves_a_straight_border_until_seats_are_even(spark, tables):
         enrollment_reports=[town.report(1, 1, 10, 300, 200), town.report(2, 2, 20, 100, 200)],
     )
     plan = rezoning.school_rezoning(spark, folder, stretch=2.0).orderBy("geoid")
-    assert rows_of(plan.select("new_school_dist", "spare_seats_after")) == [(1, 0), (1, 0), (2, 0), (2, 0)]
+    assert rows_of(plan.select("new_school_dist", "spare_seats_after")) == [
+        (1, 0), (1, 0), (2, 0), (2, 0)
+    ]

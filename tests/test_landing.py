@@ -18,7 +18,9 @@ from tests.support.payloads import zipped
 @pytest.mark.parametrize("held_bytes", [0, 1000])
 def test_members_keep_their_place_in_the_directory(held_bytes):
     inner = zipped({"old.txt": "old"})
-    payload = zipped([("a/", ""), ("a/É.txt", "1"), ("b/É.txt", "2"), ("b/É.txt", "3"), ("in.zip", inner)])
+    payload = zipped(
+        [("a/", ""), ("a/É.txt", "1"), ("b/É.txt", "2"), ("b/É.txt", "3"), ("in.zip", inner)]
+    )
     assert list(payload_files(payload, held_bytes)) == [
         (2, "a/É.txt", b"1"),
         (3, "b/É.txt", b"2"),
@@ -32,7 +34,9 @@ def test_members_keep_their_place_in_the_directory(held_bytes):
 def test_anything_but_a_fully_readable_zip_is_one_file(held_bytes):
     whole = zipped({"a": "first", "in.zip": zipped({"b": "x"}), "c": "last"}, zipfile.ZIP_STORED)
     cut_after_the_inner_archive = whole[: whole.index(b"last")]
-    for payload in [b"", b"a,b", whole[:40], cut_after_the_inner_archive, whole.replace(b"last", b"lost")]:
+    for payload in [
+        b"", b"a,b", whole[:40], cut_after_the_inner_archive, whole.replace(b"last", b"lost")
+    ]:
         assert list(payload_files(payload, held_bytes)) == [(0, None, payload)]
 
 
@@ -49,13 +53,19 @@ LOG = [
 
 
 def test_landing_replaces_folders_and_reports_the_missing(spark, tables, tmp_path):
-    first = downloads.land_source_downloads(spark, tables(source_downloads=LOG[:1] + LOG[5:6]), tmp_path)
-    assert sorted(row.landed_name for row in first.collect()) == ["a.csv", "a.csv", "extra.txt", "old.csv"]
+    first = downloads.land_source_downloads(
+        spark, tables(source_downloads=LOG[:1] + LOG[5:6]), tmp_path
+    )
+    assert sorted(row.landed_name for row in first.collect()) == [
+        "a.csv", "a.csv", "extra.txt", "old.csv"
+    ]
     for _ in "12":
         downloads.land_source_downloads(spark, tables(source_downloads=LOG), tmp_path)
         stored = LandingStore(spark, f"{tmp_path}/landing").files()
         assert rows_of(stored.select("landed_name", "content")) == [("2025.csv", b"newest")]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/never_fetched")) == [(1, "census_blocks", 1)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/never_fetched")) == [
+        (1, "census_blocks", 1)
+    ]
 
 
 def test_a_refresh_empties_its_source_and_leaves_the_others(spark, tables, tmp_path):

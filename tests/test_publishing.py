@@ -24,7 +24,9 @@ def _features(folder: Path) -> list[dict]:
 
 def _geom(feature: dict) -> list | None:
     geometry = feature["geometry"]
-    return geometry and [geometry["coordinates"], [geometry["coordinates"]]][geometry["type"] == "Polygon"]
+    if geometry is None:
+        return None
+    return [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
 
 
 def _csv_records(folder: Path) -> list[dict]:
@@ -42,10 +44,12 @@ def test_the_crosswalk_is_published_with_polygons_and_nulls(spark, town_dir, tmp
     rows = crosswalk.district_crosswalk(spark, town_dir, tmp_path, excluded=[101]).collect()
     features = _features(tmp_path / "crosswalk")
     assert_same_rows([(int(f["id"]), *f["properties"].values()) for f in features], rows)
-    assert {164000007, None} <= {row.boro_cd for row in rows} and all(r.boro_cd != 101 for r in rows)
+    assert {164000007, None} <= {row.boro_cd for row in rows}
+    assert all(row.boro_cd != 101 for row in rows)
     polygons = {str(row["fid"]): row["geom"] or None for row in town.TABLES["community_districts"]}
+    names = ["BoroCD", "SchoolDist", "CounDist", "GEOID", "CensusTract", "CensusID"]
     for feature in features:
-        assert " ".join(feature["properties"]) == "BoroCD SchoolDist CounDist GEOID CensusTract CensusID"
+        assert list(feature["properties"]) == names
         assert feature["type"] == "Feature" and _geom(feature) == polygons[feature["id"]]
 
 
@@ -57,7 +61,9 @@ def test_feature_texts_are_what_gets_published(spark, town_dir, tmp_path):
 
 
 def test_large_layers_are_spread_over_whole_collections(spark, town_dir, tmp_path):
-    blocks = read_table(spark, town_dir, "census_blocks").selectExpr("geoid AS id", "boro_name", "geom")
+    blocks = read_table(spark, town_dir, "census_blocks").selectExpr(
+        "geoid AS id", "boro_name", "geom"
+    )
     write_geojson(blocks, f"{tmp_path}/blocks", collection_bytes=1000)
     assert len(list((tmp_path / "blocks").glob("part-*"))) > 5
     assert_same_rows([(f["id"],) for f in _features(tmp_path / "blocks")], blocks.select("id"))
@@ -65,7 +71,9 @@ def test_large_layers_are_spread_over_whole_collections(spark, town_dir, tmp_pat
 
 @pytest.mark.parametrize("condition", ["false", "length(id) = 0"])
 def test_an_empty_layer_is_an_empty_collection(spark, town_dir, tmp_path, condition):
-    blocks = read_table(spark, town_dir, "census_blocks").selectExpr("geoid AS id", "boro_name", "geom")
+    blocks = read_table(spark, town_dir, "census_blocks").selectExpr(
+        "geoid AS id", "boro_name", "geom"
+    )
     write_geojson(blocks.where(condition), f"{tmp_path}/blocks")
     assert _features(tmp_path / "blocks") == []
 
@@ -79,12 +87,15 @@ def test_coordinates_survive_to_the_last_bit(spark, tables):
 
 def test_web_maps_get_degrees_and_turned_rings(spark, tables, tmp_path):
     shell, hole = shapes.box(983250, 0, 985250, 1000), shapes.box(984150, 400, 984350, 600)
-    layer = town.layer("boro_cd", (101, [[shell[::-1], hole]]), (None, [[shell, shell]]), (103, None))
+    layer = town.layer(
+        "boro_cd", (101, [[shell[::-1], hole]]), (None, [[shell, shell]]), (103, None)
+    )
     found = exports.district_lonlat_export(spark, tables(community_districts=layer), tmp_path)
     solid, *blank = found.orderBy("fid").collect()
     assert [row[2:] for row in blank] == [(None,) * 6] * 2
     assert (solid.centroid_lon, solid.min_lat) == pytest.approx((-74, 40 + 1 / 6))
-    assert solid.min_lon < -74 < solid.max_lon and solid.min_lat < solid.centroid_lat < solid.max_lat
+    assert solid.min_lon < -74 < solid.max_lon
+    assert solid.min_lat < solid.centroid_lat < solid.max_lat
     published = {f["id"]: _geom(f) for f in _features(tmp_path / "community_districts")}
     [[outer, inner]] = published.pop("1")
     assert shapes.signed_area(outer) > 0 > shapes.signed_area(inner)
@@ -94,9 +105,11 @@ def test_web_maps_get_degrees_and_turned_rings(spark, tables, tmp_path):
 def test_any_text_survives_csv(spark, tables, tmp_path):
     # Made-up remarks with everything that tends to break CSV.
     texts = ['a,"b"', "\\", '\\"', '""', '"', "a\rb", "a\r\nb", "\n", "\r", " ", " a\t", "", None]
-    texts += ["#1", "null", "﻿é𝔘", "end\r", '" ', "\0", "long\n" * 50_000]
+    texts += ["#1", "null", "\ufeffé𝔘", "end\r", '" ', "\0", "long\n" * 50_000]
     moment = "2024-03-10 02:30:00.000001"
-    reports = [town.report(k, 1, 1, 1, 1, moment, remarks=t, org_name=t) for k, t in enumerate(texts)]
+    reports = [
+        town.report(k, 1, 1, 1, 1, moment, remarks=t, org_name=t) for k, t in enumerate(texts)
+    ]
     folder = tables(enrollment_reports=reports + reports[:1])
     exports.report_csv_export(spark, folder, tmp_path)
     found = exports.report_csv_export(spark, folder, tmp_path)
@@ -109,7 +122,9 @@ def test_the_extract_is_read_by_header(spark, town_dir, tmp_path):
     schools.school_capacity_extract(spark, town_dir, tmp_path, cutoff=datetime(2024, 2, 1))
     published = {"Geo Dist": "1", "Org Enroll": "10", "Org Target Cap": "10"}
     assert _csv_records(tmp_path / "school_extract") == [published]
-    (tmp_path / "other.csv").write_bytes(b"Org Target Cap,Note,Geo Dist,Org Enroll\r\n9.0,x,1,4\r\n")
+    (tmp_path / "other.csv").write_bytes(
+        b"Org Target Cap,Note,Geo Dist,Org Enroll\r\n9.0,x,1,4\r\n"
+    )
     assert rows_of(schools.read_extract(spark, f"{tmp_path}/other.csv")) == [(1, 4, 9, 5)]
     assert rows_of(read_csv(spark, f"{tmp_path}/other.csv")) == [(9.0, "x", 1, 4)]
     (tmp_path / "wrong.csv").write_text("Geo Dist,Bldg Enroll\n1,2\n")
@@ -169,7 +184,9 @@ def test_a_strict_run_publishes_no_doubtful_scorecard(spark, town_dir, tmp_path)
     assert not (tmp_path / "scorecard").exists()
 
 
-def test_broken_boundaries_are_quarantined_and_a_second_merge_changes_nothing(spark, town_dir, tmp_path):
+def test_broken_boundaries_are_quarantined_and_a_second_merge_changes_nothing(
+    spark, town_dir, tmp_path
+):
     merged = rows_of(boundaries.boundary_merge(spark, town_dir, tmp_path))
     assert_same_rows(boundaries.boundary_merge(spark, town_dir, tmp_path), merged)
     documents = spark.read.parquet(f"{tmp_path}/quarantine/boundary_documents")

@@ -20,7 +20,9 @@ from tests.support.compare import assert_same_rows
 
 POINTS = "id bigint, a bigint, b bigint, c bigint"
 
-_VALUES = st.none() | st.integers(-3, 3) | st.integers(10**6, 10**6 + 50) | st.integers(-(2**63), 2**63 - 1)
+_VALUES = st.one_of(
+    st.none(), st.integers(-3, 3), st.integers(10**6, 10**6 + 50), st.integers(-(2**63), 2**63 - 1)
+)
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -34,7 +36,9 @@ def test_standings_equal_counting(spark, rows):
             expected.append((team, None, None, None, None))
         else:
             smaller = bisect_left(known, value)
-            expected.append((team, value, smaller, bisect_right(known, value) - smaller, len(known)))
+            expected.append(
+                (team, value, smaller, bisect_right(known, value) - smaller, len(known))
+            )
     found = with_standings(table, ["v"], by=["team"]).select("team", "v", "v_standing.*")
     assert_same_rows(found, expected)
 
@@ -90,7 +94,9 @@ def _cloud(kind: str, count: int = 300) -> list[tuple]:
     makers = {
         "scattered": lambda: [rng.randrange(10**4) for _ in "abc"],
         "tied": lambda: [rng.choice([0, 0, 0, 1, 7, 900]) for _ in "abc"],
-        "opposed": lambda: [a := rng.randrange(30), b := rng.randrange(30), 62 - a - b - rng.randrange(3)],
+        "opposed": lambda: [
+            a := rng.randrange(30), b := rng.randrange(30), 62 - a - b - rng.randrange(3)
+        ],
         "clumped": lambda: [rng.choice([0, 10**9]) + int(rng.expovariate(0.05)) for _ in "abc"],
     }
     return [(k, *makers[kind]()) for k in range(count)]
@@ -105,18 +111,24 @@ def test_skyline_equals_comparing_all_pairs(spark, kind):
     expected = [
         row
         for row in rows
-        if not any(r[1:] != row[1:] and r[1] <= row[1] and r[2] >= row[2] and r[3] >= row[3] for r in rows)
+        if not any(
+            r[1:] != row[1:] and r[1] <= row[1] and r[2] >= row[2] and r[3] >= row[3] for r in rows
+        )
     ]
     # Tiny batches leave nearly all of the work to the exact step.
     with plans.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_same_rows(skyline(spark.createDataFrame(rows, POINTS), ("-a", "b", "c")), expected)
 
 
-@pytest.mark.parametrize("kind, count", [*((kind, 300) for kind in CLOUDS), ("tied", 4), ("tied", 1)])
+@pytest.mark.parametrize(
+    "kind, count", [*((kind, 300) for kind in CLOUDS), ("tied", 4), ("tied", 1)]
+)
 def test_peers_equal_comparing_all_pairs(spark, kind, count):
     rows, expected = _cloud(kind, count), []
     for k, *spot in rows:
-        others = sorted((sum((p - q) ** 2 for p, q in zip(spot, r[1:])), r[0]) for r in rows if r[0] != k)
+        others = sorted(
+            (sum((p - q) ** 2 for p, q in zip(spot, r[1:])), r[0]) for r in rows if r[0] != k
+        )
         expected += [(k, place, peer, gap) for place, (gap, peer) in enumerate(others[:5], start=1)]
     assert_same_rows(nearest_peers(spark.createDataFrame(rows, POINTS), 5), expected)
 
@@ -131,7 +143,9 @@ def test_clusters_are_settled_and_do_not_depend_on_partitioning(spark):
 
 def test_fewer_spots_than_clusters(spark):
     table = spark.createDataFrame([(1, 0, 0, 0), (2, 0, 0, 0), (3, 2, 2, 2)], POINTS)
-    assert_same_rows(with_clusters(table, "abc", 3, 5).select("id", "cluster"), [(1, 1), (2, 1), (3, 2)])
+    assert_same_rows(
+        with_clusters(table, "abc", 3, 5).select("id", "cluster"), [(1, 1), (2, 1), (3, 2)]
+    )
 
 
 def assert_good_grouping(points: pd.DataFrame, groups: pd.Series) -> None:

@@ -41,7 +41,9 @@ def test_dissolving_random_patterns_of_cells(spark):
 
 def test_tracts_cover_what_their_blocks_cover(spark, tables_dir, tmp_path):
     blocks = defaultdict(list)
-    for tract, geom in rows_of(query(tables_dir, "SELECT geoid[1:11]::bigint, geom FROM census_blocks")):
+    for tract, geom in rows_of(
+        query(tables_dir, "SELECT geoid[1:11]::bigint, geom FROM census_blocks")
+    ):
         if shapes.area(geom) > 0:
             blocks[tract].append(geom)
     expected = []
@@ -110,7 +112,9 @@ def _douglas_peucker_count(line: list, tolerance: float) -> int:
     for points in stretches:
         chord = [[[points[0], points[-1]]]]
         gaps = [
-            shapes.distance(chord, p) if points[0] != points[-1] else shapes.perimeter([[[points[0], p]]])
+            shapes.distance(chord, p)
+            if points[0] != points[-1]
+            else shapes.perimeter([[[points[0], p]]])
             for p in points[1:-1]
         ]
         if gaps and max(gaps) > tolerance:

@@ -37,7 +37,9 @@ def spots(geoms) -> list:
     rng = random.Random(3)
     scattered = [(rng.uniform(-1000, 1000), rng.uniform(-1000, 1000)) for _ in range(120)]
     outline = shapes.edges(geoms[25])[::40]
-    on_edges = [a for a, _ in outline] + [((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in outline]
+    on_edges = [a for a, _ in outline] + [
+        ((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in outline
+    ]
     level_with_vertices = [(a[0] - 3, a[1]) for a, _ in outline]
     special = [(0, 0), (128, 128), (256, 10), (0.5, 1), (3e6 + 1, -3e6 + 1), (9e6, 8e6), (-5, 5)]
     return [(float(x), float(y)) for x, y in scattered + on_edges + level_with_vertices + special]
@@ -123,7 +125,9 @@ def test_overlay_equals_exact_clipping(spark):
     left += [[[star(rng, 2e6, -1e6, 500, 300), star(rng, 2e6, -1e6, 150, 5)]]]
     right = [[[star(rng, 2e6 + 170 * k, -1e6 + 90, 250, 6)]] for k in range(3)]
     right += [square(2e6, -1e6, 100) + square(0, 0, 10), square(1e6, -2e6, 3e6)]
-    areas = {(a, b): shapes.common_area(g, h) for a, g in enumerate(left) for b, h in enumerate(right)}
+    areas = {
+        (a, b): shapes.common_area(g, h) for a, g in enumerate(left) for b, h in enumerate(right)
+    }
     found = overlay(*(spark.createDataFrame(list(enumerate(s)), LAYER) for s in (left, right)))
     assert_same_rows(
         found.selectExpr("a.fid AS a", "b.fid AS b", "overlap"),
@@ -134,7 +138,9 @@ def test_overlay_equals_exact_clipping(spark):
 def test_touching_is_not_overlapping(spark):
     frame = [[box(0, 0, 300, 300), box(100, 100, 200, 200)]]
     reversed_frame = [[r[::-1] for r in frame[0]]]
-    others = [square(100, 100, 100), square(300, 0, 300), square(-50, -50, 50), square(-90, 290, 100)]
+    others = [
+        square(100, 100, 100), square(300, 0, 300), square(-50, -50, 50), square(-90, 290, 100)
+    ]
     layer = spark.createDataFrame(list(enumerate([frame, reversed_frame, *others, *BLANKS])), LAYER)
     found = self_overlay(layer, "fid").selectExpr("a.fid AS a", "b.fid AS b", "overlap")
     assert_same_rows(found, [(0, 1, 80000.0)])

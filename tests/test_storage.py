@@ -38,12 +38,16 @@ def test_a_change_rewrites_only_the_partitions_it_touches(spark, table):
 
 
 def test_an_upsert_keeps_the_later_row(spark, table):
-    table.upsert(spark.createDataFrame([(1, 0), (2, 5), (2, 4), (3, 0)], SCHEMA), ["key"], ["version"])
+    table.upsert(
+        spark.createDataFrame([(1, 0), (2, 5), (2, 4), (3, 0)], SCHEMA), ["key"], ["version"]
+    )
     assert_same_rows(table.read(), [(1, 1), (2, 5), (3, 0), *FIRST[2:]])
 
 
 def test_a_failed_change_leaves_the_last_state(spark, table, open_table):
-    failing = spark.range(40).selectExpr("id AS key", "IF(id < 39, 2, raise_error('lost')) AS version")
+    failing = spark.range(40).selectExpr(
+        "id AS key", "IF(id < 39, 2, raise_error('lost')) AS version"
+    )
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing)
     with pytest.raises(ValueError, match="not being replaced"):

@@ -24,7 +24,9 @@ class Arrivals:
 
     def deliver(self, rows: list[dict]) -> None:
         self.files += 1
-        town.write_rows(self.folder / f"{self.table}.parquet/{self.files}.parquet", self.table, rows)
+        town.write_rows(
+            self.folder / f"{self.table}.parquet/{self.files}.parquet", self.table, rows
+        )
 
 
 def stop_after_writing(monkeypatch, module, run) -> None:
@@ -37,7 +39,9 @@ def stop_after_writing(monkeypatch, module, run) -> None:
 
         runner.catch_up(stream, handle, *rest, **options)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="machine lost"):
+    with monkeypatch.context() as patch, pytest.raises(
+        StreamingQueryException, match="machine lost"
+    ):
         patch.setattr(module, "catch_up", dying)
         run()
 
@@ -99,7 +103,11 @@ def test_an_older_release_never_replaces_a_newer_one(spark, tmp_path, monkeypatc
     source.deliver(numbered(3, 9))
     assert_same_rows(
         run().drop("area_id", "fetched_at"),
-        [("housing_units", 5, 1, 6, 1), ("transit_access", 7, 0, 0, 0), ("census_blocks", None, 0, 0, 1)],
+        [
+            ("housing_units", 5, 1, 6, 1),
+            ("transit_access", 7, 0, 0, 0),
+            ("census_blocks", None, 0, 0, 1),
+        ],
     )
     stored = LandingStore(spark, f"{tmp_path}/out/landing").files()
     assert rows_of(stored.select("content")) == [(b"newest",)]
