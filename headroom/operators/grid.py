@@ -9,8 +9,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headroom.functions import geometry
 from headroom.operators.keyed import other_columns
-from headroom.operators.outlines import BOX
+from headroom.operators.outlines import BOX, bands
 
 CELL = ("cell_x", "cell_y")
 
@@ -19,6 +20,8 @@ FEATURES_PER_CELL = 4
 # No box is copied to more cells across than this. Wider ones go to a grid this much coarser.
 MAX_SPAN = 16
 
+_BOX_WIDTH = "greatest(max_x - min_x, max_y - min_y)"
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -31,8 +34,8 @@ class Grid:
     def fit(cls, *layers: DataFrame) -> "Grid":
         """Size cells by the layers' smaller features, so that dense quarters are spread out.
 
-        Sizes are taken from how far each shell's vertices lie from its first one, which needs no
-        grouping and so costs no more than reading the layers.
+        Sizes are taken from how far each shell's vertices lie from its first one and counted by
+        powers of two. That is at most 200 rows, and costs no more than reading the layers.
         """
         geoms = reduce(DataFrame.union, (layer.select("geom") for layer in layers))
         away = "greatest(abs(vertex[0] - shell[0][0]), abs(vertex[1] - shell[0][1]))"
@@ -72,26 +75,24 @@ class Grid:
             "*", f"floor(x / {size}) AS cell_x", f"floor(y / {size}) AS cell_y"
         )
 
-    def spread(self, boxes: DataFrame, placed: DataFrame, margin: float = 0.0) -> DataFrame:
-        """Copy each box to the cells where ``placed`` points can be within ``margin`` of it.
+    def index(self, layer: DataFrame, placed: DataFrame, margin: float = 0.0) -> DataFrame:
+        """A layer's bands, copied to the cells where ``placed`` points can be within ``margin``.
 
-        A box far wider than a cell is copied only to cells that hold a point, so that one huge
+        A band far wider than a cell is copied only to cells that hold a point, so that one huge
         polygon neither floods the shuffle nor forces large cells on all the others.
         """
         size = f"{self.cell!r}D"
         if self.top_level == 0:
-            return cover(boxes, size, margin)
-        is_wide = f"greatest(max_x - min_x, max_y - min_y) > {self.reach!r}D"
+            return cover(bands(layer), size, margin)
+        is_wide = f"{_BOX_WIDTH} > {self.reach!r}D"
+        has_wide_part = f"exists(geom, part -> {geometry.width('get(part, 0)')} > {self.reach!r}D)"
+        wide = bands(layer.where(has_wide_part)).where(is_wide)
         # Measured in cells, an occupied cell is a point and the comparison is exact.
-        occupied = placed.select(*CELL).dropna().distinct()
-        wide = Grid(1.0, self.widest / self.cell + 1).overlapping(
-            occupied.select(*CELL, *CELL).toDF(*BOX),
-            boxes.where(is_wide).selectExpr("struct(*)", *_in_cells(size, margin)).toDF(
-                "box", *BOX
-            ),
-        )
-        return cover(boxes.where(f"NOT ({is_wide})"), size, margin).unionByName(
-            wide.selectExpr("b.box.*", "a.min_x AS cell_x", "a.min_y AS cell_y")
+        occupied = placed.select(*CELL).dropna().distinct().select(*CELL, *CELL).toDF(*BOX)
+        spans = wide.selectExpr("struct(*)", *_in_cells(size, margin)).toDF("band", *BOX)
+        met = Grid(1.0, self.widest / self.cell + 1).overlapping(occupied, spans)
+        return cover(bands(layer).where(f"NOT ({is_wide})"), size, margin).unionByName(
+            met.selectExpr("b.band.*", "a.min_x AS cell_x", "a.min_y AS cell_y")
         )
 
     def overlapping(self, left: DataFrame, right: DataFrame, on: tuple[str, ...] = ()) -> DataFrame:
@@ -124,7 +125,7 @@ class Grid:
         )
 
     def _slots(self, boxes: DataFrame, slots: str) -> DataFrame:
-        excess = f"greatest(max_x - min_x, max_y - min_y) / {self.reach!r}D"
+        excess = f"{_BOX_WIDTH} / {self.reach!r}D"
         level = f"least(ceil(log({MAX_SPAN}, greatest({excess}, 1D))), {self.top_level})"
         slotted = (
             boxes.selectExpr("*", f"{level} AS _own")

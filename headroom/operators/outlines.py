@@ -8,28 +8,15 @@ from pyspark.sql import functions as F
 
 from headroom.functions import geometry
 from headroom.operators.keyed import other_columns
+from headroom.workspace import fan_out
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 EDGE = geometry.Edge()
 
+# A band with more edges than this is cut, into at most so many bands in one step.
 BAND_EDGES = 64
 CUTS_AT_ONCE = 24
 
-LEAST_TASK_BYTES = 128 << 10
-SCAN_TASK_BYTES = 4 << 20
-
-
-def fan_out(layer: DataFrame) -> DataFrame:
-    """Deal a small layer out to more tasks before its outlines are worked on.
-
-    Spark gives a task at least 4 MB of a file, which is seconds of geometry, so a city's layer
-    would keep one core busy and the rest idle. A layer with that much for every core is left alone.
-    """
-    size = int(layer._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = layer.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // LEAST_TASK_BYTES, cores)
-    return layer.repartition(tasks) if tasks > 1 and size < cores * SCAN_TASK_BYTES else layer
-
 
 def with_centroid(layer: DataFrame) -> DataFrame:
     """Add ``area`` and the centroid ``x``, ``y``, which is null for a blank geom.
@@ -89,12 +76,13 @@ def _cut_band() -> str:
 
     cuts = f"least(ceil(size(edges) / {BAND_EDGES}), {CUTS_AT_ONCE})"
     height = f"IF(_k = {cuts}, max_y, min_y + (max_y - min_y) * _k / {cuts})"
-    heights = [f"transform(sequence({k}, {cuts} - 1 + {k}), _k -> {height})" for k in (0, 1)]
+    lows = f"transform(sequence(0, {cuts} - 1), _k -> {height})"
+    highs = f"transform(sequence(1, {cuts}), _k -> {height})"
     reaching = """filter(edges, _e ->
         (_e.y0 >= _low OR _e.y1 >= _low) AND (_e.y0 <= _high OR _e.y1 <= _high))"""
     thinner = geometry.let("_kept", reaching, band("_kept", "_low", "_high"))
     return f"""IF(size(edges) > {BAND_EDGES},
-        zip_with({', '.join(heights)}, (_low, _high) -> {thinner}),
+        zip_with({lows}, {highs}, (_low, _high) -> {thinner}),
         array({band('edges', 'min_y', 'max_y')}))"""
 
 

@@ -9,7 +9,7 @@ extra pass is needed to choose them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate, lookup
@@ -21,19 +21,6 @@ BUCKETS_PER_E_FOLD = 1024
 WINDOW_ROWS = 1_000_000
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_COMBINE = {
-    "sum": "coalesce(_within, 0) + coalesce(_before, 0)",
-    "max": "greatest(_within, _before)",
-}
-
-
-def _same(keys: Sequence[str]) -> Column:
-    """Null-safe equality between ``keys`` and their copies named ``_other_<key>``."""
-    return F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys))
-
-
-def _copies(keys: Sequence[str]) -> list[str]:
-    return [f"{key} AS _other_{key}" for key in keys]
 
 
 def running(
@@ -52,18 +39,27 @@ def running(
     """
     keys = [*by, "_bucket"]
     scale = f"signum({order}) * log1p(abs(CAST({order} AS double))) * {BUCKETS_PER_E_FOLD}"
-    bucketed = rows.selectExpr("*", f"floor({bucket or scale}) AS _bucket")
+    bucketed = rows.selectExpr(
+        "*", f"floor({bucket or scale}) AS _bucket", f"{order} AS _order", f"{figure} AS _figure"
+    )
     group = f"PARTITION BY {', '.join(by)}" if by else ""
-    buckets = aggregate(bucketed, keys, f"{how}({figure}) AS _figure").selectExpr(
-        *_copies(keys),
-        f"{how}(_figure) OVER ({group} ORDER BY _bucket {_EARLIER}) AS _before",
-        f"{how}(_figure) OVER ({group}) AS total",
+    # Each bucket gets an opening row, which sorts first and brings in the buckets before it.
+    openings = aggregate(bucketed, keys, f"{how}(_figure) AS _subtotal").selectExpr(
+        *keys,
+        f"{how}(_subtotal) OVER ({group} ORDER BY _bucket {_EARLIER}) AS _figure",
+        f"{how}(_subtotal) OVER ({group}) AS _total",
     )
-    in_bucket = f"PARTITION BY {', '.join(keys)} ORDER BY {order} {_EARLIER}"
+    in_bucket = f"PARTITION BY {', '.join(keys)} ORDER BY _order NULLS FIRST {_EARLIER}"
+    earlier = f"{how}(_figure) OVER ({in_bucket})"
     return (
-        bucketed.selectExpr("*", f"{how}({figure}) OVER ({in_bucket}) AS _within")
-        .join(buckets, _same(keys))
-        .selectExpr(*rows.columns, f"{_COMBINE[how]} AS earlier", "total")
+        bucketed.unionByName(openings, allowMissingColumns=True)
+        .selectExpr(
+            "*",
+            f"coalesce({earlier}, {0 if how == 'sum' else 'NULL'}) AS earlier",
+            f"first(_total) OVER ({in_bucket}) AS total",
+        )
+        .where("_order IS NOT NULL")
+        .select(*rows.columns, "earlier", "total")
     )
 
 
@@ -106,13 +102,13 @@ def with_standings(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] =
     ``functions.scores`` turns a standing into a rank or a bin. ``rows`` is read twice, so
     materialize it first if it is costly.
     """
-    keys = [*by, "metric", "value"]
-    counts = value_counts(rows, metrics, by).selectExpr(*_copies(keys), "standing AS _standing")
+    counts = value_counts(rows, metrics, by)
+    counts = counts.toDF(*(f"_{name}" for name in counts.columns))
     if len(metrics) > 1:
         counts = materialize(counts)
     for name in metrics:
-        match = [f"{key} <=> _other_{key}" for key in by] + [f"{name} = _other_value"]
-        own = counts.where(f"_other_metric = '{name}'")
+        match = [f"{key} <=> _{key}" for key in by] + [f"{name} = _value"]
+        own = counts.where(f"_metric = '{name}'")
         rows = lookup(rows, own, F.expr(" AND ".join(match)), "left").selectExpr(
             *rows.columns, f"_standing AS {name}_standing"
         )

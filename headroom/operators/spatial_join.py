@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from headroom.functions import geometry
 from headroom.operators.grid import CELL, Grid, shuffled
 from headroom.operators.keyed import other_columns
-from headroom.operators.outlines import BOX, EDGE, band_edges, bands
+from headroom.operators.outlines import BOX, EDGE, band_edges
 
 _HELD = f"""(x > min_x AND x < max_x AND y >= min_y AND y < max_y
     AND {geometry.encloses('edges', 'x', 'y')})"""
@@ -36,7 +36,7 @@ def locate(
     band_cell = ("band_x", "band_y")
     match = F.expr(f"cell_x = band_x AND cell_y = band_y AND {_HELD}")
     for layer in layers:
-        index = grid.spread(bands(layer), placed).withColumnsRenamed(dict(zip(CELL, band_cell)))
+        index = grid.index(layer, placed).withColumnsRenamed(dict(zip(CELL, band_cell)))
         located = located.join(shuffled(index), match, how).drop(*band_cell, *BOX, "edges")
     return located.drop(*CELL)
 
@@ -45,7 +45,7 @@ def nearby_bands(points: DataFrame, layer: DataFrame, radius: float, grid: Grid)
     """Pair each point with the bands whose box lies within ``radius`` of it."""
     grid = grid.padded(radius)
     placed = grid.place(points)
-    pairs = placed.join(shuffled(grid.spread(bands(layer), placed, radius)), list(CELL))
+    pairs = placed.join(shuffled(grid.index(layer, placed, radius)), list(CELL))
     return pairs.where(f"{BOX_DISTANCE} <= {float(radius)!r}D").drop(*CELL)
 
 

@@ -19,7 +19,13 @@ from headroom.sources.landing import (
 )
 from headroom.sources.metric_files import MetricScan, scan_metric_files
 from headroom.sources.reports import quarantine, report, write_table
-from headroom.sources.shapefiles import BUNDLE, COMPONENTS, bundle_files, scan_shapefiles
+from headroom.sources.shapefiles import (
+    BUNDLE,
+    COMPONENTS,
+    bundle_files,
+    check_bundles,
+    scan_shapefiles,
+)
 from headroom.sources.tables import read_table
 from headroom.workspace import new_folder, run_together
 
@@ -155,17 +161,14 @@ def metric_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before a run, what is wrong with each of every area's seven inputs."""
     downloads = read_table(spark, data_dir, "source_downloads")
-    shapes, tables = run_together(
-        spark,
-        lambda: scan_shapefiles(current_files(downloads, LAYER_SOURCES)),
-        lambda: scan_metric_files(current_files(downloads, METRIC_SOURCES)),
-    )
+    bundles = check_bundles(current_files(downloads, LAYER_SOURCES))
+    tables = scan_metric_files(current_files(downloads, METRIC_SOURCES))
     states = folder_states(downloads)
     names = ", ".join(f"'{source}'" for source in SOURCES)
     evidence = [
         states.select("area_id").distinct().selectExpr("*", f"explode(array({names})) source_name"),
         states.select(*FOLDER, "download_id"),
-        shapes.bundles.selectExpr(
+        bundles.selectExpr(
             *FOLDER, "true AS found", "problem IS NOT NULL AS unreadable", "in_feet", "records good"
         ),
         tables.files.selectExpr(*FOLDER, "true AS found", "size(lacks) > 0 AS wrong_header"),

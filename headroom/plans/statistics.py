@@ -4,6 +4,7 @@ from fractions import Fraction
 from itertools import combinations, combinations_with_replacement
 from math import sqrt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.functions import scores
@@ -12,6 +13,16 @@ from headroom.operators.ranking import quantile_edges, running, with_standings
 from headroom.plans.scorecard import METRICS, district_metrics, unambiguous, verdicts
 from headroom.workspace import materialize
 
+_TERMS = pa.schema(
+    {
+        "term": pa.string(),
+        "coefficient": pa.float64(),
+        "std_error": pa.float64(),
+        "n": pa.int64(),
+        "r_squared": pa.float64(),
+    }
+)
+
 
 def compare_groups(rows: DataFrame) -> DataFrame:
     """One row that compares ``value`` between the ``ready`` rows and the others.
@@ -95,11 +106,9 @@ def regress(rows: DataFrame, outcome: str, first: str, second: str) -> DataFrame
     products = list(combinations_with_replacement(range(len(columns)), 2))
     totals = rows.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in products)).first()
     sums = {pair: Fraction(total or 0) for pair, total in zip(products, totals)}
-    terms = zip(("intercept", first, second), _solve(sums))
-    return rows.sparkSession.createDataFrame(
-        [(term, *figures) for term, figures in terms],
-        "term string, coefficient double, std_error double, n bigint, r_squared double",
-    )
+    terms = [(term, *fit) for term, fit in zip(("intercept", first, second), _solve(sums))]
+    table = pa.Table.from_pylist([dict(zip(_TERMS.names, term)) for term in terms], _TERMS)
+    return rows.sparkSession.createDataFrame(table)
 
 
 def _solve(sums: dict[tuple[int, int], Fraction]) -> list[tuple]:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom import rules
 from headroom.functions import metrics, scores
-from headroom.operators.keyed import aggregate, lookup
+from headroom.operators.keyed import aggregate
 from headroom.operators.ranking import with_standings
 from headroom.sources.tables import read_table
+from headroom.workspace import stage
 
 STATED_JOBS = f"{metrics.stated('weighted_average_total_jobs')} AS jobs"
 JOB_ACCESS = f"{metrics.job_access('weighted_average_total_jobs')} AS job_access"
@@ -79,7 +80,8 @@ def approx_job_access_rating(spark: SparkSession, data_dir: str, accuracy: int =
         f"percentile_approx(job_access, array({shares}), {int(accuracy)}) AS cuts",
     )
     bin_number = " + ".join(["1", *(f"int(job_access > cuts[{k}])" for k in inner_cuts)])
-    return lookup(access, cuts, "threshold").selectExpr(
+    # As a table the cuts have a known size, so Spark can broadcast them and shuffle nothing else.
+    return access.join(stage(cuts), "threshold").selectExpr(
         *access.columns, f"{scores.level(bin_number, rules.FIVE_LEVELS)} AS job_access_rating5"
     )
 

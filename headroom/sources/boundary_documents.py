@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from headroom.functions.geometry import GEOM_TYPE
-from headroom.workspace import materialize
+from headroom.workspace import fan_out, materialize
 
 FEATURE = ["update_id", "feature_no"]
 
@@ -40,7 +40,7 @@ def scan_documents(updates: DataFrame) -> DocumentScan:
     code = _number("BoroCD", "decimal(38, 18)")
     document = ["update_id", "effective_at", "received_at"]
     rows = materialize(
-        updates.dropDuplicates(["update_id"])
+        fan_out(updates.dropDuplicates(["update_id"]))
         .selectExpr("*", f"explode(array({wrapped})) AS parsed")
         .selectExpr(*document, "geojson", f"{features} AS features")
         .selectExpr(

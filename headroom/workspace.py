@@ -1,4 +1,4 @@
-"""The shared folder in which jobs keep intermediate results, so that they outlive any executor."""
+"""Running the steps of a job: where intermediate results are kept, and how work is spread."""
 
 import tempfile
 import uuid
@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The least that Spark gives one task of a scan, and the least that is worth a task of its own.
+SCAN_TASK_BYTES = 4 << 20
+LEAST_TASK_BYTES = 128 << 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``.
@@ -47,6 +51,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def fan_out(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to more tasks before costly work on each row.
+
+    One scan task's share of outlines or documents takes seconds to work through, so a city's layer
+    would keep one core busy and the rest idle. An input with a share for every core is left alone.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // LEAST_TASK_BYTES, cores)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SCAN_TASK_BYTES else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -50,3 +51,29 @@ def town_dir(spark, tmp_path_factory) -> str:
 def tables(spark, tmp_path_factory):
     """Writes the given tables, and all others empty, to a new folder and returns its path."""
     return lambda **rows: town.write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture(scope="session")
+def sweeps():
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield pool, {}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def side_by_side(request, sweeps):
+    """Runs a check for this test's ``name``, having started it for all selected names.
+
+    On small tables a job spends its time planning, on one thread, so several fit at once.
+    """
+    pool, started = sweeps
+
+    def run(check, data_dir: str) -> None:
+        for item in request.session.items:
+            if item.function is request.function:
+                key = request.function, data_dir, item.callspec.params["name"]
+                if key not in started:
+                    started[key] = pool.submit(check, key[2], data_dir)
+        started[request.function, data_dir, request.node.callspec.params["name"]].result()
+
+    return run

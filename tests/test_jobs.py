@@ -20,8 +20,11 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == (name == "ready_versus_built")
+def test_empty_tables_give_no_rows(spark, side_by_side, empty_dir, name):
+    def check(job: str, data_dir: str) -> None:
+        assert len(JOBS[job](spark, data_dir).collect()) == (job == "ready_versus_built")
+
+    side_by_side(check, empty_dir)
 
 
 def test_a_full_run_needs_its_sources(spark, empty_dir):

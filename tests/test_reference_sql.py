@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from functools import partial
 
 import pytest
 
@@ -20,16 +21,19 @@ def _reference_sql(job) -> str | None:
 STATED = {name: job for name, job in catalog.jobs().items() if _reference_sql(job)}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_awkward_town(spark, town_dir, name):
+def _compare(spark, name: str, data_dir: str) -> None:
     job = STATED[name]
-    assert_matches_sql(job(spark, town_dir), town_dir, _reference_sql(job))
+    assert_matches_sql(job(spark, data_dir), data_dir, _reference_sql(job))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_the_awkward_town(spark, side_by_side, town_dir, name):
+    side_by_side(partial(_compare, spark), town_dir)
 
 
 @pytest.mark.parametrize("name", [name for name, job in STATED.items() if job not in steps.JOBS])
-def test_on_generated_tables(spark, tables_dir, name):
-    job = STATED[name]
-    assert_matches_sql(job(spark, tables_dir), tables_dir, _reference_sql(job))
+def test_on_generated_tables(spark, side_by_side, tables_dir, name):
+    side_by_side(partial(_compare, spark), tables_dir)
 
 
 def test_published_scorecard(spark, tables_dir):
