@@ -1,10 +1,11 @@
 """Connected components of a graph given as links ``a``, ``b`` between bigint nodes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.keyed import aggregate, lookup
@@ -12,6 +13,8 @@ from headroom.workspace import materialize, stage
 
 # The most links that one task is given to solve: 16 MB of node ids.
 TASK_LINKS = 1_000_000
+# Most components are tiny, so they go to Python in packs of about this many rows.
+PACK_ROWS = 5_000
 
 
 def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
@@ -61,21 +64,33 @@ def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def solve_by_component(
     rows: DataFrame,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    in_task: Callable[[np.ndarray], Iterable[tuple]],
     with_joins: Callable[[DataFrame], DataFrame],
     schema: str,
     task_rows: int,
 ) -> DataFrame:
     """Solve a problem that falls apart by the column ``component``.
 
-    Components are counted first. Each one of at most ``task_rows`` rows is solved ``in_task``,
-    side by side with the others; all larger ones are solved together ``with_joins``.
+    Components are counted first. Each one of at most ``task_rows`` rows is solved ``in_task``, from
+    a sorted structured array; all larger ones are solved together ``with_joins``.
     """
     rows = materialize(rows)
     sizes = aggregate(rows, ["component"], "count(*) AS size")
-    large = materialize(sizes.where(f"size > {int(task_rows)}").select("component"))
-    if large.isEmpty():
-        return rows.groupBy("component").applyInPandas(in_task, schema)
-    small = rows.join(large, "component", "left_anti")
-    solved = small.groupBy("component").applyInPandas(in_task, schema)
-    return solved.unionByName(with_joins(rows.join(large, "component", "left_semi")))
+    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
+
+    def solve_pack(pack: pd.DataFrame) -> pd.DataFrame:
+        ordered = pack.sort_values(["component", *pack.columns.drop("component")])
+        records = np.asarray(ordered.to_records(index=False))
+        starts = np.flatnonzero(np.diff(records["component"])) + 1
+        return pd.DataFrame([row for part in np.split(records, starts) for row in in_task(part)])
+
+    def in_tasks(small: DataFrame) -> DataFrame:
+        pack = F.pmod(F.xxhash64("component"), F.lit(total // PACK_ROWS + 1))
+        return small.groupBy(pack).applyInPandas(solve_pack, schema)
+
+    if largest <= task_rows:
+        return in_tasks(rows)
+    large = stage(sizes.where(f"size > {int(task_rows)}"))
+    return in_tasks(rows.join(large, "component", "left_anti")).unionByName(
+        with_joins(rows.join(large, "component", "left_semi"))
+    )

@@ -5,8 +5,9 @@ neighbours``. It is symmetric and positive definite wherever a known value can b
 solved by conjugate gradients.
 """
 
+from collections.abc import Iterable
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from headroom.operators.adjacency import both_ways
@@ -34,11 +35,13 @@ def fill_gaps(links: DataFrame, known: DataFrame, task_links: int = TASK_LINKS)
     )
 
 
-def _solve_in_task(arcs: pd.DataFrame) -> pd.DataFrame:
-    known = arcs["known"].to_numpy(float)
+def _solve_in_task(arcs: np.ndarray) -> Iterable[tuple]:
+    known = arcs["known"]
     inner = np.isnan(known)
+    if inner.all():
+        return []
     nodes, row = np.unique(arcs["node"], return_inverse=True)
-    column = np.searchsorted(nodes, arcs["neighbour"].to_numpy()[inner])
+    column = np.searchsorted(nodes, arcs["neighbour"][inner])
     degree = np.bincount(row)
     value = np.zeros(len(nodes))
     residual = direction = np.bincount(row, np.nan_to_num(known))
@@ -50,8 +53,7 @@ def _solve_in_task(arcs: pd.DataFrame) -> pd.DataFrame:
         value, residual = value + step * direction, residual - step * pull
         size, previous = residual @ residual, size
         direction = residual + size / previous * direction
-    solved = pd.DataFrame({"node": nodes, "value": value})
-    return solved.head(0) if inner.all() else solved
+    return zip(nodes, value)
 
 
 def _solve_with_joins(arcs: DataFrame) -> DataFrame:

@@ -1,33 +1,31 @@
 """Breadth-first search from many sources at once."""
 
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.keyed import aggregate
-from headroom.workspace import materialize, stage
+from headroom.workspace import materialize, new_folder
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each ``node`` that can reach one of ``sources``: in how many ``hops``, and which.
+    """For each ``node`` that can reach one of ``sources``: which ``source``, in how many ``hops``.
 
-    ``source`` is the smallest of the nearest, and ``via`` the next node on the way there. Each
-    pass joins only the newest wave to the links, and runs until a wave is empty. Links go both
-    ways, so a wave can touch no earlier nodes than those of the last two.
+    Of equally near sources it is the smallest. Each pass joins only the newest wave to the links,
+    until a wave is empty. Links go both ways, so a wave can touch no earlier nodes than those of
+    the last two. The waves are written as the partitions of one table.
     """
-    arcs = materialize(both_ways(links))
-    start = sources.toDF("node").selectExpr("node", "0 AS hops", "node AS source", "node AS via")
-    waves = [materialize(start)]
-    for hops in count(1):
-        offers = arcs.join(waves[-1], "node").selectExpr(
-            "neighbour AS node", "source", "node AS via"
-        )
-        seen = reduce(DataFrame.union, waves[-2:]).select("node")
-        best = aggregate(offers, ["node"], "min(struct(source, via)) AS best")
-        fresh = best.join(seen, "node", "left_anti").selectExpr("node", f"{hops} AS hops", "best.*")
-        wave = stage(fresh)
+    spark = links.sparkSession
+    arcs, waves = materialize(both_ways(links)), new_folder(spark, "waves")
+    fresh, recent = sources.toDF("node").selectExpr("node", "node AS source"), []
+    reader = spark.read.schema(fresh.schema)
+    for hops in count():
+        recent = [*recent[-1:], f"{waves}/hops={hops}"]
+        fresh.write.parquet(recent[-1])
+        wave = reader.parquet(recent[-1])
         if wave.isEmpty():
-            return reduce(DataFrame.union, waves)
-        waves.append(wave)
+            return reader.parquet(waves)
+        offers = arcs.join(wave, "node").selectExpr("neighbour AS node", "source")
+        best = aggregate(offers, ["node"], "min(source) AS source")
+        fresh = best.join(reader.parquet(*recent), "node", "left_anti")

@@ -7,7 +7,7 @@ room. A plan without such a chain is the best there is.
 
 from collections import defaultdict, deque
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame
 
 from headroom.operators.components import solve_by_component
@@ -28,11 +28,9 @@ def best_plan(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     return solve_by_component(links, _plan_in_task, _plan_with_joins, schema, task_links)
 
 
-def _plan_in_task(links: pd.DataFrame) -> pd.DataFrame:
+def _plan_in_task(links: np.ndarray) -> list[tuple]:
     supply, room, choices = {}, {}, defaultdict(list)
-    for sender, receiver, offered, free in sorted(
-        zip(links["sender"], links["receiver"], links["supply"], links["room"])
-    ):
+    for sender, receiver, offered, free in links[["sender", "receiver", "supply", "room"]].tolist():
         supply[sender], room[receiver] = offered, free
         choices[sender].append(receiver)
     intake = {receiver: defaultdict(int) for receiver in room}
@@ -48,9 +46,8 @@ def _plan_in_task(links: pd.DataFrame) -> pd.DataFrame:
                 intake[r][s] -= amount
             left -= amount
             room[chain[-1]] -= amount
-    component = links["component"].iloc[0]
-    moves = [(component, s, r, n) for r, sent in intake.items() for s, n in sent.items() if n]
-    return pd.DataFrame(moves, columns=["component", "sender", "receiver", "amount"])
+    component = links["component"][0]
+    return [(component, s, r, n) for r, sent in intake.items() for s, n in sent.items() if n]
 
 
 def _shortest_chain(start: int, choices: dict, intake: dict, room: dict, dead_ends: set) -> list:

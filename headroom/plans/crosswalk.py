@@ -14,7 +14,7 @@ from headroom import rules
 from headroom.functions import codes
 from headroom.operators.outlines import centroids
 from headroom.operators.spatial_join import locate
-from headroom.sources.geojson import read_features, write_geojson
+from headroom.sources.geojson import read_properties, write_geojson
 from headroom.sources.tables import read_table
 from headroom.workspace import new_folder
 
@@ -102,19 +102,13 @@ def publish_crosswalk(crosswalk: DataFrame, path: str) -> None:
     write_geojson(as_features(crosswalk), path)
 
 
-def read_crosswalk_features(spark: SparkSession, path: str) -> DataFrame:
-    """A published crosswalk as it was written: ``id``, the properties and ``geom``."""
-    kinds = dict(PROPERTIES.values())
-    # Some tools write whole numbers as 2.0, which the parser takes as a decimal but not a bigint.
-    schema = ", ".join(f"{name} {kinds[name]}" for name in kinds).replace("bigint", "decimal(19)")
-    features = read_features(spark, path, schema, "crosswalk")
-    return features.withColumns({name: F.col(name).cast(kinds[name]) for name in kinds})
-
-
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
-    """The ``id`` and the six columns of a published crosswalk."""
-    columns = (f"{name} AS {column}" for column, (name, _) in PROPERTIES.items())
-    return read_crosswalk_features(spark, path).selectExpr("id", *columns)
+    """The ``id`` and the six columns of a published crosswalk; its geometry is not parsed."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in PROPERTIES.values())
+    # Some tools write whole numbers as 2.0, which the parser takes as a decimal but not a bigint.
+    features = read_properties(spark, path, schema.replace("bigint", "decimal(19)"), "crosswalk")
+    columns = (f"CAST({name} AS {kind}) AS {column}" for column, (name, kind) in PROPERTIES.items())
+    return features.selectExpr("id", *columns)
 
 
 def district_crosswalk(

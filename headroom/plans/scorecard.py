@@ -1,6 +1,6 @@
 """The scorecard: which community districts have the seats and the job access for more housing."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -91,15 +91,21 @@ def join_metrics(
 
 
 def score(
-    joined: DataFrame, margin: int = rules.SEAT_MARGIN, processed_at: datetime | None = None
+    joined: DataFrame,
+    margin: int = rules.SEAT_MARGIN,
+    second_flag_levels: Sequence[str] = rules.THREE_LEVELS,
+    processed_at: datetime | None = None,
 ) -> DataFrame:
     """Add ranks, tertiles, ratings and verdicts to joined metrics, over all rows together.
 
-    Both housing-ready flags go by the three-level rating, as the published scorecard always has;
-    ``housing_ready_five_level`` shows what the five-level rating would change.
+    The second housing-ready flag goes by the rating with ``second_flag_levels``, so by default it
+    equals the first. ``housing_ready_five_level`` shows what five levels would change.
     """
     units, seats, jobs = (f"{metric}_standing" for metric in METRICS)
-    ready = metrics.housing_ready("school_capacity", "job_access_rating", margin)
+    first_flag, second_flag = (
+        metrics.housing_ready("school_capacity", scores.rating(jobs, levels), margin)
+        for levels in (rules.THREE_LEVELS, second_flag_levels)
+    )
     moment = metrics.local_time(processed_at) if processed_at else "localtimestamp()"
     ranked = with_standings(materialize(joined), METRICS).selectExpr(
         *joined.columns,
@@ -114,21 +120,22 @@ def score(
         "*",
         " + ".join(f"coalesce(tertile_{metric}, 0)" for metric in METRICS) + " AS tertile_sum",
         f"{metrics.enrollment_status('school_capacity', margin)} AS school_enrollment_status",
-        f"{ready} AS housing_ready_district",
+        f"{first_flag} AS housing_ready_district",
         f"{scores.rating(jobs, rules.FIVE_LEVELS)} AS job_access_rating5",
-        f"{ready} AS housing_ready_district2",
+        f"{second_flag} AS housing_ready_district2",
         f"{moment} AS data_process_dt",
     ).drop(jobs)
 
 
-def check_strictly(districts: DataFrame, joined: DataFrame) -> None:
+def check_strictly(districts: DataFrame, access: DataFrame, joined: DataFrame) -> None:
     """Fail on a district in no block, on missing jobs, or on ties that collapse a quantile bin."""
     collapsed = quantile_edges(joined, METRICS, bins=(3, 5)).where(
         "repeated AND (q = 3 OR metric = 'job_access')"
     )
+    figures = access.selectExpr("census_id", "threshold", transit.JOB_ACCESS)
     faults = {
         "Districts in no census block": districts.where("geoid IS NULL").select("id", "boro_cd"),
-        "Tracts without jobs": joined.where("job_access IS NULL").select("boro_cd", "census_id"),
+        "Transit rows without jobs": figures.where("job_access IS NULL"),
         "Repeated quantile edges": collapsed.select("metric", "q", "edge"),
     }
     for fault, rows in faults.items():
@@ -145,7 +152,7 @@ def publish_scorecard(
     joined = join_metrics(districts, tables)
     if strict:
         joined = materialize(joined)
-        check_strictly(districts, joined)
+        check_strictly(districts, tables.access, joined)
     write_csv(score(joined), path)
 
 

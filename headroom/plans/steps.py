@@ -12,7 +12,10 @@ from headroom.operators.outlines import centroids
 from headroom.operators.spatial_join import locate
 from headroom.plans import crosswalk, schools, scorecard, transit
 from headroom.sources import geojson
-from headroom.sources.csv_files import read_back_csv, read_csv, write_csv
+from headroom.sources.boundary_documents import FEATURE, scan_documents
+from headroom.sources.csv_files import read_back_csv, write_csv
+from headroom.sources.landing import current_files
+from headroom.sources.metric_files import scan_metric_files
 from headroom.sources.tables import SCHEMAS, read_table
 from headroom.workspace import new_folder
 
@@ -27,12 +30,6 @@ def _capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     return schools.capacity_by_district(read_table(spark, data_dir, "enrollment_reports"))
 
 
-def _published_crosswalk(spark: SparkSession, data_dir: str) -> str:
-    path = new_folder(spark, "crosswalk")
-    crosswalk.publish_crosswalk(crosswalk.crosswalk_of_tables(spark, data_dir), path)
-    return path
-
-
 def _scored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return scorecard.score(scorecard.district_metrics(spark, data_dir)).select("boro_cd", *columns)
 
@@ -85,7 +82,7 @@ def crosswalk_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk.crosswalk_of_tables(spark, data_dir).select(*crosswalk.COLUMNS)
 
 
-# Handing tables over as files
+# Reading and writing files
 
 
 def crosswalk_feature_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,21 +91,22 @@ def crosswalk_feature_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return geojson.encode_features(crosswalk.as_features(rows))
 
 
-def published_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of a newly published crosswalk, flattened into a column per property."""
-    features = crosswalk.read_crosswalk_features(spark, _published_crosswalk(spark, data_dir))
-    return features.selectExpr("* EXCEPT (geom)", _VERTICES)
+def crosswalk_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crosswalk with its columns renamed to the properties that would be published."""
+    return crosswalk.as_features(crosswalk.crosswalk_of_tables(spark, data_dir)).drop("geom")
 
 
-def published_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of a newly published crosswalk without their geometry."""
-    features = crosswalk.read_crosswalk_features(spark, _published_crosswalk(spark, data_dir))
-    return features.drop("geometry_type", "geom")
+def incoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the boundary documents, with nested members flattened into columns."""
+    features = scan_documents(read_table(spark, data_dir, "boundary_updates")).features
+    return features.selectExpr(
+        *FEATURE, "feature_id", "boro_cd", "shape_leng", "shape_area", "geometry_type", _VERTICES
+    )
 
 
-def published_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A newly published crosswalk with its properties renamed to the scorecard's columns."""
-    return crosswalk.read_crosswalk(spark, _published_crosswalk(spark, data_dir))
+def incoming_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features of the boundary documents without anything about their geometry."""
+    return incoming_features(spark, data_dir).drop("geometry_type", "vertices")
 
 
 def district_geojson_export(
@@ -131,12 +129,10 @@ def housing_csv_export(
     return read_back_csv(spark, path, SCHEMAS["housing_units"])
 
 
-def published_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The districts and seats of a newly published school extract, picked by their headers."""
-    path = new_folder(spark, "school_extract")
-    schools.publish_extract(_capacity(spark, data_dir), path)
-    picked = read_csv(spark, path, {"Org Target Cap": "bigint", "Geo Dist": "bigint"})
-    return picked.toDF("org_target_cap", "geo_dist")
+def downloaded_housing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current housing CSVs, read by header into a typed table."""
+    files = current_files(read_table(spark, data_dir, "source_downloads"), ["housing_units"])
+    return scan_metric_files(files).table("housing_units")
 
 
 # Deriving the metrics
@@ -290,12 +286,12 @@ JOBS = (
     block_census_ids,
     crosswalk_columns,
     crosswalk_feature_texts,
-    published_features,
-    published_properties,
-    published_columns,
+    crosswalk_properties,
+    incoming_features,
+    incoming_properties,
     district_geojson_export,
     housing_csv_export,
-    published_extract,
+    downloaded_housing,
     housing_totals,
     recent_reports,
     enrollment_totals,

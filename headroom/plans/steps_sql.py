@@ -1,6 +1,7 @@
 """The single steps in DuckDB SQL."""
 
 from headroom.plans.audits_sql import quantile_edges_of
+from headroom.plans.boundaries_sql import GEOJSON_SCAN
 from headroom.plans.crosswalk_sql import (
     DISTRICT_CROSSWALK,
     IS_EXCLUDED,
@@ -41,15 +42,12 @@ BLOCK_CENSUS_IDS = "SELECT geoid, geoid[1:11]::bigint AS census_id FROM census_b
 
 CROSSWALK_COLUMNS = f"SELECT * EXCLUDE (fid) FROM ({DISTRICT_CROSSWALK})"
 
-PUBLISHED_COLUMNS = f"SELECT fid::varchar AS id, * EXCLUDE (fid) FROM ({DISTRICT_CROSSWALK})"
+CROSSWALK_PROPERTIES = f"""
+    FROM ({DISTRICT_CROSSWALK}) t(id, BoroCD, SchoolDist, CounDist, GEOID, CensusTract, CensusID)"""
 
-PUBLISHED_PROPERTIES = f"""
-    FROM ({PUBLISHED_COLUMNS}) t(id, BoroCD, SchoolDist, CounDist, GEOID, CensusTract, CensusID)"""
+INCOMING_FEATURES = f"SELECT * EXCLUDE (polygons, rings) FROM ({GEOJSON_SCAN})"
 
-PUBLISHED_FEATURES = f"""
-    SELECT p.*, CASE WHEN len(geom) = 1 THEN 'Polygon' WHEN len(geom) > 1 THEN 'MultiPolygon' END
-        AS geometry_type, {_VERTICES}
-    FROM ({PUBLISHED_PROPERTIES}) p JOIN community_districts ON fid = id::bigint"""
+INCOMING_PROPERTIES = f"SELECT * EXCLUDE (geometry_type, vertices) FROM ({INCOMING_FEATURES})"
 
 DISTRICT_GEOJSON_EXPORT = f"""
     SELECT fid::varchar AS id, boro_cd, {_VERTICES}, coalesce(area, 0) AS area_sqft
@@ -57,8 +55,6 @@ DISTRICT_GEOJSON_EXPORT = f"""
 
 HOUSING_CSV_EXPORT = "SELECT * FROM housing_units"
 
-PUBLISHED_EXTRACT = f"SELECT org_target_cap, geo_dist FROM ({SCHOOL_CAPACITY_EXTRACT})"
-
 RECENT_REPORTS = f"""
     SELECT report_id, geo_dist, org_id, org_enroll, org_target_cap, data_as_of
     FROM ({AFTER_CUTOFF})"""

@@ -69,25 +69,37 @@ def _collection(features: list[str]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([text])], ["value"])
 
 
-def read_features(
+def read_properties(
     spark: SparkSession, path: str, properties: str, description: str = "GeoJSON input"
 ) -> DataFrame:
-    """The ``id``, properties, ``geometry_type`` and ``geom`` of each published feature.
+    """The ``id`` and the properties, whose schema is given, of each published feature.
 
-    ``properties`` is their schema. A malformed file fails the read; for documents that come from
-    outside and may be broken, see ``boundary_documents``.
+    A malformed file fails the read; for documents that come from outside and may be broken, see
+    ``boundary_documents``.
     """
+    members = f"id string, properties struct<{properties}>"
+    return _read(spark, path, members, description).select("id", "properties.*")
+
+
+def read_features(
+    spark: SparkSession, path: str, properties: str, description: str = "GeoJSON input"
+) -> DataFrame:
+    """As ``read_properties``, and also each feature's ``geometry_type`` and ``geom``."""
     # Coordinates differ in depth from type to type, so they are taken as text first.
-    feature = f"""struct<id string, properties struct<{properties}>,
-        geometry struct<type string, coordinates string>>"""
-    texts = spark.read.text(Location(spark, path).require(description), wholetext=True)
-    collection = F.from_json("value", f"features array<{feature}>", {"mode": "FAILFAST"})
+    members = f"""id string, properties struct<{properties}>,
+        geometry struct<type string, coordinates string>"""
     polygons = """CASE geometry.type
         WHEN 'Polygon' THEN concat('[', geometry.coordinates, ']')
         WHEN 'MultiPolygon' THEN geometry.coordinates END"""
-    return texts.select(F.inline(collection["features"])).selectExpr(
+    return _read(spark, path, members, description).selectExpr(
         "id",
         "properties.*",
         "geometry.type AS geometry_type",
         f"from_json({polygons}, '{GEOM_TYPE}') AS geom",
     )
+
+
+def _read(spark: SparkSession, path: str, members: str, description: str) -> DataFrame:
+    texts = spark.read.text(Location(spark, path).require(description), wholetext=True)
+    collection = F.from_json("value", f"features array<struct<{members}>>", {"mode": "FAILFAST"})
+    return texts.select(F.inline(collection["features"]))

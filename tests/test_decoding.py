@@ -2,7 +2,7 @@
 
 import pytest
 
-from headroom.plans import downloads
+from headroom.plans import downloads, steps
 from headroom.sources.shapefiles import bundle_records, decode_shape
 from tests.support import downloads as plain
 from tests.support import shapes
@@ -185,6 +185,18 @@ def test_all_csv_files_equal_a_plain_reading(spark, tables_dir, current):
     assert_same_rows(downloads.metric_csv_load(spark, tables_dir), expected)
 
 
+def test_the_housing_table_keeps_each_year(spark, tables_dir, current):
+    expected = [
+        (*folder, row["download_id"], number, *values)
+        for folder, row in current.items()
+        if folder[1] == "housing_units"
+        for records in plain.records_of(row)
+        for number, values in enumerate(records or [], start=1)
+        if values
+    ]
+    assert_same_rows(steps.downloaded_housing(spark, tables_dir), expected)
+
+
 def test_validation_counts_what_the_loaders_read(spark, tables_dir, current):
     expected = []
     for folder, row in current.items():

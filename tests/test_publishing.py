@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from headroom import rules
 from headroom.errors import DataQualityError, MissingInputError
 from headroom.plans import boundaries, crosswalk, exports, exports_sql, schools, scorecard, steps
 from headroom.sources.csv_files import read_csv
@@ -156,6 +157,15 @@ def test_the_scorecard_has_its_columns_and_one_time(spark, town_dir, tmp_path):
     assert steps.run_times(spark, town_dir).select("data_process_dt").distinct().count() == 1
 
 
+def test_the_second_flag_can_go_by_five_levels(spark):
+    joined = spark.range(16).selectExpr("id units_15_24", "600 school_capacity", "id job_access")
+    scored = scorecard.score(joined, 500, rules.FIVE_LEVELS, processed_at=datetime(2025, 2, 23))
+    differing = scored.where("housing_ready_district != housing_ready_district2")
+    assert rows_of(differing.select("job_access", "data_process_dt")) == [
+        (6, datetime(2025, 2, 23))
+    ]
+
+
 @pytest.mark.parametrize(
     "geoid, figures, fault",
     [
@@ -171,11 +181,14 @@ def test_strict_checks(spark, geoid, figures, fault):
         """id string, boro_cd bigint, geoid string, census_id bigint, units_15_24 bigint,
         school_capacity bigint, job_access int""",
     )
+    access = rows.selectExpr(
+        "census_id", "5 AS threshold", "job_access weighted_average_total_jobs"
+    )
     if fault is None:
-        scorecard.check_strictly(rows, rows)
+        scorecard.check_strictly(rows, access, rows)
     else:
         with pytest.raises(DataQualityError, match=fault):
-            scorecard.check_strictly(rows, rows)
+            scorecard.check_strictly(rows, access, rows)
 
 
 def test_a_strict_run_publishes_no_doubtful_scorecard(spark, town_dir, tmp_path):
