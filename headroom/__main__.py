@@ -9,6 +9,7 @@ from datetime import date, datetime
 from types import UnionType
 
 from headroom import catalog
+from headroom.errors import DataQualityError, MissingInputError
 from headroom.session import start_session
 
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
@@ -51,7 +52,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("headroom").setLevel(logging.INFO)
-    result = job(start_session(options.pop("master")), **options)
+    try:
+        result = job(start_session(options.pop("master")), **options)
+    except (MissingInputError, DataQualityError) as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if destination:
         result.write.parquet(destination)
     else:

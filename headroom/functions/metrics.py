@@ -29,7 +29,7 @@ def job_access(jobs: str) -> str:
 def enrollment_status(
     spare_seats: str, margin: int = rules.SEAT_MARGIN, floor: int = rules.SEAT_FLOOR
 ) -> str:
-    """'Under enrolled' with more spare seats than the margin, 'Default' if it cannot be judged."""
+    """'Under enrolled' with more spare seats than the margin, 'Default' if they are unknown."""
     return f"""CASE WHEN {spare_seats} > {int(margin)} THEN 'Under enrolled'
         WHEN {spare_seats} >= {int(floor)} THEN 'Over enrolled' ELSE 'Default' END"""
 

@@ -74,13 +74,18 @@ def _solve_with_joins(arcs: DataFrame) -> DataFrame:
         )
         step = size / _total(pulled, "direction * pull")
         moved = pulled.selectExpr(
-            *("node", "degree", "direction"),
+            "node",
+            "degree",
+            "direction",
             f"value + {step!r}D * direction AS value",
             f"residual - {step!r}D * pull AS residual",
         )
         size, previous = _total(moved, "residual * residual"), size
         state = moved.selectExpr(
-            *("node", "degree", "value", "residual"),
+            "node",
+            "degree",
+            "value",
+            "residual",
             f"residual + {size / previous!r}D * direction AS direction",
         )
     return state.select("node", "value")

@@ -150,7 +150,7 @@ def cover(boxes: DataFrame, size: str, margin: float = 0.0) -> DataFrame:
 
 
 def shuffled(outlines: DataFrame) -> DataFrame:
-    """Keep exploded geometry out of broadcasts.
+    """Keep geometry out of broadcasts.
 
     Spark estimates its size from the compressed file it came from, which is too low by orders of
     magnitude. A merge join spills if it must, and adaptive execution splits its hot partitions.

@@ -48,7 +48,10 @@ def _shared_area(band_pairs: DataFrame, within: tuple[str, ...], sliver: float)
     a, b = geometry.Edge.of("a_"), geometry.Edge.of("b_")
     pairs = band_pairs.selectExpr(
         *within,
-        *("a.feature AS a", "b.feature AS b", "a.edges AS a_edges", "b.edges AS b_edges"),
+        "a.feature AS a",
+        "b.feature AS b",
+        "a.edges AS a_edges",
+        "b.edges AS b_edges",
         "greatest(a.min_y, b.min_y) AS low",
         "least(a.max_y, b.max_y) AS high",
     )
@@ -60,7 +63,8 @@ def _shared_area(band_pairs: DataFrame, within: tuple[str, ...], sliver: float)
         pairs = band_edges(pairs, column, edge).withColumns(heights).where("low < high")
     gaps = pairs.selectExpr(
         *within,
-        *("a", "b"),
+        "a",
+        "b",
         f"IF(({a.y1} > {a.y0}) = ({b.y1} > {b.y0}), -0.5D, 0.5D) * (high - low) AS weight",
         f"{a.x_at('low')} - {b.x_at('low')} AS below",
         f"{a.x_at('high')} - {b.x_at('high')} AS above",

@@ -10,6 +10,7 @@
 
 from pyspark.sql import DataFrame
 
+from headroom.operators.grid import shuffled
 from headroom.operators.keyed import aggregate, first_per_key, lookup
 from headroom.operators.ranking import running
 from headroom.workspace import materialize
@@ -31,9 +32,8 @@ def nearest_peers(points: DataFrame, k: int) -> DataFrame:
     candidates = _within_bound(materialize(_bounded(spots, k, count, extent)), spots)
     shortlists = first_per_key(candidates, _SPOT, _NEAREST_FIRST, k + 1).drop("place")
     others = lookup(points, shortlists, _SPOT).where("peer != id")
-    return first_per_key(others, ["id"], _NEAREST_FIRST, k).select(
-        "id", "place", "peer", "squared_distance"
-    )
+    nearest = first_per_key(others, ["id"], _NEAREST_FIRST, k)
+    return nearest.select("id", "place", "peer", "squared_distance")
 
 
 def _squared_distance(other: str) -> str:
@@ -76,8 +76,10 @@ def _within_bound(searchers: DataFrame, spots: DataFrame) -> DataFrame:
         searchers = searchers.selectExpr("*", f"explode({span}) AS cell_{axis}")
         targets = targets.selectExpr("*", f"shiftright(other.{axis}, level) AS cell_{axis}")
     return (
-        searchers.join(targets.hint("merge"), ["level", *(f"cell_{axis}" for axis in _SPOT)])
-        .selectExpr(*_SPOT, "bound", "other.ids", f"{_squared_distance('other')} squared_distance")
+        searchers.join(shuffled(targets), ["level", *(f"cell_{axis}" for axis in _SPOT)])
+        .selectExpr(
+            *_SPOT, "bound", "other.ids", f"{_squared_distance('other')} AS squared_distance"
+        )
         .where("squared_distance <= bound")
         .selectExpr(*_SPOT, "squared_distance", "explode(ids) AS peer")
     )

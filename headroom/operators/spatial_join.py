@@ -13,6 +13,7 @@ from headroom.functions import geometry
 from headroom.operators.grid import CELL, Grid, shuffled
 from headroom.operators.keyed import other_columns
 from headroom.operators.outlines import BOX, EDGE, band_edges
+from headroom.workspace import stage
 
 _HELD = f"""(x > min_x AND x < max_x AND y >= min_y AND y < max_y
     AND {geometry.encloses('edges', 'x', 'y')})"""
@@ -22,7 +23,11 @@ BOX_DISTANCE = geometry.norm(*(f"greatest(min_{v} - {v}, {v} - max_{v}, 0D)" for
 
 
 def locate(
-    points: DataFrame, *layers: DataFrame, how: str = "left", grid: Grid | None = None
+    points: DataFrame,
+    *layers: DataFrame,
+    how: str = "left",
+    grid: Grid | None = None,
+    few_points: bool = False,
 ) -> DataFrame:
     """Attach to each point the columns of the features that hold it, layer after layer.
 
@@ -30,8 +35,13 @@ def locate(
     join type: with ``left`` a point without a match, or without coordinates, gets nulls; ``inner``
     drops it; ``left_anti`` keeps only such points. All layers share one grid, so the points are
     shuffled once.
+
+    ``few_points`` suits points that touch a small part of the map, such as a batch of changes. The
+    result is the same, but polygons far from all of them are only read, not cut up and shuffled.
     """
     grid = grid or Grid.fit(*layers)
+    if few_points:
+        layers = _polygons_around(points, layers, grid.widest)
     placed = located = grid.place(points)
     band_cell = ("band_x", "band_y")
     match = F.expr(f"cell_x = band_x AND cell_y = band_y AND {_HELD}")
@@ -41,6 +51,24 @@ def locate(
     return located.drop(*CELL)
 
 
+def _polygons_around(points: DataFrame, layers: Sequence[DataFrame], widest: float) -> list:
+    """Each layer's polygons that start in a point's tile or the next, with tiles that wide."""
+    size = f"{widest!r}D"
+    for axis in "xy":
+        tile = f"floor({axis} / {size})"
+        points = points.selectExpr("*", f"explode(sequence({tile} - 1, {tile} + 1)) AS tile_{axis}")
+    # As a table the tiles have a known size, so Spark broadcasts them if they are indeed few.
+    tiles = stage(points.select("tile_x", "tile_y").distinct())
+    start = "get(get(geom[0], 0), 0)"
+    near = F.expr(f"floor({start}[0] / {size}) = tile_x AND floor({start}[1] / {size}) = tile_y")
+    return [
+        layer.withColumn("geom", F.explode("geom"))
+        .withColumn("geom", F.array("geom"))
+        .join(tiles, near, "left_semi")
+        for layer in layers
+    ]
+
+
 def nearby_bands(points: DataFrame, layer: DataFrame, radius: float, grid: Grid) -> DataFrame:
     """Pair each point with the bands whose box lies within ``radius`` of it."""
     grid = grid.padded(radius)

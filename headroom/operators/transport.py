@@ -103,7 +103,9 @@ def _disjoint_chains(plan: DataFrame) -> DataFrame:
         )
         .where("most > 0")
     )
-    reached = stage(left.selectExpr("sender AS node", "array(sender) AS chain", "gain", "0L free"))
+    reached = stage(
+        left.selectExpr("sender AS node", "array(sender) AS chain", "gain", "0L AS free")
+    )
     length = 1
     while True:
         arrived = reached.where("free > 0").selectExpr(

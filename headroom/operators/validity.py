@@ -76,6 +76,7 @@ def _split_where_they_meet(drawn: DataFrame, key: Sequence[str]) -> DataFrame:
     start, end = OTHER.side("x0", "y0"), OTHER.side("x1", "y1")
     along = f"try_divide({start}, {start} - {end})"
     x, y = (f"rint(({v}0 + ({v}1 - {v}0) * {along}) * {_SNAP}D) / {_SNAP}D" for v in "xy")
+    # A cut is an edge and a point on it: the crossing, or an end of the other edge.
     cuts = []
     for edge, partner in ((EDGE, OTHER), (OTHER, EDGE)):
         ends = (partner[:2], partner[2:])
@@ -94,7 +95,10 @@ def _split_where_they_meet(drawn: DataFrame, key: Sequence[str]) -> DataFrame:
     inner = "transform(coalesce(stops, array()), stop -> slice(stop, 2, 2))"
     routes = drawn.join(stops, [*key, *EDGE], "left").selectExpr(
         *key,
-        *("pitch", "part", "ring", "sense AS drawn_sense"),
+        "pitch",
+        "part",
+        "ring",
+        "sense AS drawn_sense",
         f"concat(array(array(x0, y0)), {inner}, array(array(x1, y1))) AS line",
     )
     pieces = undirected(line_edges(routes))
@@ -110,11 +114,15 @@ def _outline(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
     middles = (
         pieces.select(*key, "pitch", *EDGE)
         .distinct()
-        .selectExpr(*key, *EDGE, "(x0 + x1) / 2 x", "(y0 + y1) / 2 y", "floor(y / pitch) AS strip")
+        .selectExpr(
+            *key, *EDGE, "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y", "floor(y / pitch) AS strip"
+        )
     )
     strips = _boxed(pieces).selectExpr(
         *key,
-        *("part", "ring", "sense"),
+        "part",
+        "ring",
+        "sense",
         *(f"{own} AS {other}" for own, other in zip(EDGE, OTHER)),
         "explode(sequence(floor(min_y / pitch), floor(max_y / pitch))) AS strip",
     )
@@ -126,6 +134,7 @@ def _outline(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
         f"sum(IF({passed}, IF(other_y1 > other_y0, sense, -sense), 0)) AS seen",
         f"sum(IF({itself}, sense, 0)) AS runs",
     ).selectExpr("*", "IF(y1 > y0, seen + runs, seen) AS on_left", "on_left - runs AS on_right")
+    # A polygon has ground on a side if its shell, ring 0, is the only ring that winds round it.
     parts = aggregate(
         windings,
         [*key, *EDGE, "part"],
@@ -133,6 +142,6 @@ def _outline(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
         "max(IF(on_right != 0, ring, NULL)) <=> 0 AS on_right",
     )
     sides = aggregate(
-        parts, [*key, *EDGE], "bool_or(on_left) on_left", "bool_or(on_right) on_right"
+        parts, [*key, *EDGE], "bool_or(on_left) AS on_left", "bool_or(on_right) AS on_right"
     )
     return sides.where("on_left != on_right").selectExpr(*key, *turned_unless("on_left"))

@@ -63,11 +63,8 @@ def _grow_trees(units: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFram
     ranked = lookup(units, zones.selectExpr("zone", "struct(*) AS own"), "zone").selectExpr(
         "node", "zone", f"struct({_remoteness('own')} AS remoteness, node) AS rank"
     )
-    inner = materialize(
-        arcs.join(ranked, "node").join(
-            ranked.toDF("neighbour", "zone", "near"), ["neighbour", "zone"]
-        )
-    )
+    neighbours = ranked.toDF("neighbour", "zone", "near")
+    inner = materialize(arcs.join(ranked, "node").join(neighbours, ["neighbour", "zone"]))
     parents = aggregate(inner.where("near < rank"), ["node"], "min(near).node AS parent")
     hung = materialize(units.join(parents, "node", "left"))
     trees = connected_components(hung.selectExpr("node AS a", "coalesce(parent, node) AS b"))
@@ -79,7 +76,7 @@ def _grow_trees(units: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFram
         .distinct()
     )
     marked = hung.join(seams, "node", "left").selectExpr(
-        "*", "parent IS NULL OR seam <=> true fixed"
+        "*", "parent IS NULL OR seam <=> true AS fixed"
     )
     return marked.select(*_UNIT, "zone", "parent")
 

@@ -96,10 +96,12 @@ def metric_quantile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def housing_ready_five_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge the districts by the five-level job rating, and mark the verdicts that this changes."""
+    """Flag the districts by the five-level job rating, and mark the verdicts that this changes."""
     rating = scores.rating("job_access_standing", rules.FIVE_LEVELS)
     flags = scorecard.verdicts(scorecard.district_metrics(spark, data_dir)).selectExpr(
-        *("boro_cd", "school_capacity", "job_access"),
+        "boro_cd",
+        "school_capacity",
+        "job_access",
         f"{rating} AS job_access_rating5",
         "IF(ready, 'Yes', 'No') AS housing_ready_district",
         f"{metrics.housing_ready('school_capacity', rating)} AS housing_ready_five",

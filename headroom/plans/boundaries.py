@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.functions import geometry, metrics
 from headroom.functions.geometry import GEOM_TYPE
+from headroom.operators.grid import shuffled
 from headroom.operators.keyed import aggregate, last_per_key, lookup
 from headroom.operators.overlay import overlay
 from headroom.operators.ranking import with_neighbour_in_time
 from headroom.operators.validity import repair, self_crossing
 from headroom.plans import crosswalk
 from headroom.sources.boundary_documents import FEATURE, scan_documents
-from headroom.sources.reports import quarantine, write_table
+from headroom.sources.outputs import quarantine, write_table
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table
 from headroom.workspace import materialize, new_folder, run_together
@@ -29,7 +30,7 @@ _STORED_CROSSWALK = """boro_cd bigint, school_dist bigint, coun_dist bigint, geo
     census_tract string, census_id bigint, update_id bigint"""
 
 
-def judge(features: DataFrame) -> DataFrame:
+def assess(features: DataFrame) -> DataFrame:
     """Add each feature's ``verdict``, which names its first fault, and whether it is ``accepted``.
 
     The direction of rings, repeated vertices and rings that only touch are not faults.
@@ -53,26 +54,26 @@ def judge(features: DataFrame) -> DataFrame:
 
 
 def screen(updates: DataFrame, output_dir: str) -> DataFrame:
-    """The judged features of ``updates``. What is unreadable or not accepted is quarantined."""
+    """The assessed features of ``updates``. What is unreadable or not accepted is quarantined."""
     scan = scan_documents(updates)
 
-    def judge_and_set_aside() -> DataFrame:
-        judged = materialize(judge(scan.features))
-        quarantine(judged.where("NOT accepted"), output_dir, "boundary_features")
-        return judged
+    def assess_and_set_aside() -> DataFrame:
+        assessed = materialize(assess(scan.features))
+        quarantine(assessed.where("NOT accepted"), output_dir, "boundary_features")
+        return assessed
 
-    judged, _ = run_together(
+    assessed, _ = run_together(
         updates.sparkSession,
-        judge_and_set_aside,
+        assess_and_set_aside,
         lambda: quarantine(scan.unreadable, output_dir, "boundary_documents"),
     )
-    return judged
+    return assessed
 
 
-def last_changes(judged: DataFrame) -> DataFrame:
+def last_changes(assessed: DataFrame) -> DataFrame:
     """The accepted feature that decides each code: the one that takes effect last."""
     return materialize(
-        last_per_key(judged.where("accepted"), ["boro_cd"], ["effective_at", *FEATURE])
+        last_per_key(assessed.where("accepted"), ["boro_cd"], ["effective_at", *FEATURE])
     )
 
 
@@ -94,7 +95,11 @@ def geojson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
     return features.selectExpr(
         *FEATURE,
-        *("feature_id", "boro_cd", "shape_leng", "shape_area", "geometry_type"),
+        "feature_id",
+        "boro_cd",
+        "shape_leng",
+        "shape_area",
+        "geometry_type",
         "coalesce(array_size(geom), 0) AS polygons",
         f"{geometry.ring_count('geom')} AS rings",
         _VERTICES,
@@ -106,24 +111,26 @@ def boundary_validation(
 ) -> DataFrame:
     """Give every incoming boundary feature a verdict, and quarantine the broken ones."""
     output_dir = output_dir or new_folder(spark, "boundary_validation")
-    judged = screen(_updates(spark, data_dir), output_dir)
-    return judged.select(*FEATURE, "boro_cd", "verdict", "accepted")
+    assessed = screen(_updates(spark, data_dir), output_dir)
+    return assessed.select(*FEATURE, "boro_cd", "verdict", "accepted")
 
 
 def boundary_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Mend the incoming features with open or crossing rings, into ``repaired_boundaries``.
 
-    One row per such feature, with its ``fault`` and the valid ``geom`` for what it enclosed.
-    The publisher's ``stated_area`` is there to check the mended area against before it is used.
+    One row per such feature, with its ``fault`` and a ``geom`` for what it enclosed. It counts as
+    ``repaired`` if that geom passes the checks that the feature failed. The publisher's
+    ``stated_area`` is there to compare the mended area with before it is used.
     """
     features = scan_documents(_updates(spark, data_dir)).features
-    broken = materialize(judge(features).where("verdict IN ('open_ring', 'crossing')"))
-    mended = broken.drop("geom").join(repair(broken, FEATURE), FEATURE, "left")
+    broken = materialize(assess(features).where("verdict IN ('open_ring', 'crossing')"))
+    faults = broken.drop("geom", "accepted").withColumnRenamed("verdict", "fault")
+    mended = assess(materialize(faults.join(shuffled(repair(broken, FEATURE)), FEATURE, "left")))
     result = mended.selectExpr(
         *FEATURE,
         "boro_cd",
-        "verdict AS fault",
-        "coalesce(array_size(geom), 0) > 0 AS repaired",
+        "fault",
+        "accepted AS repaired",
         "coalesce(array_size(geom), 0) AS polygons",
         _AREA,
         "shape_area AS stated_area",
@@ -155,13 +162,13 @@ def boundary_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
     return layer.read().selectExpr("boro_cd", "fid", "update_id", _AREA, _VERTICES)
 
 
-def versions_of(districts: DataFrame, judged: DataFrame) -> DataFrame:
+def versions_of(districts: DataFrame, assessed: DataFrame) -> DataFrame:
     """Every feature that a code has had, with the period ``valid_from`` to ``valid_to``.
 
     The features of ``districts`` make up the first version, which has no start. Of several changes
     at one moment the last counts. A withdrawal ends a version and starts none.
     """
-    accepted = judged.where("accepted").select(*FEATURE, "boro_cd", "effective_at", "geom")
+    accepted = assessed.where("accepted").select(*FEATURE, "boro_cd", "effective_at", "geom")
     changes = materialize(last_per_key(accepted, ["boro_cd", "effective_at"], FEATURE))
     first_change = aggregate(changes, ["boro_cd"], "min(effective_at) AS valid_to")
     first = lookup(districts, first_change, "boro_cd", "left").selectExpr(
@@ -197,8 +204,8 @@ def crosswalk_as_of(
 
     ``update_id`` names the document that drew a district, and is null for an original shape.
     """
-    judged = judge(scan_documents(_updates(spark, data_dir)).features)
-    versions = versions_of(read_table(spark, data_dir, "community_districts"), judged)
+    assessed = assess(scan_documents(_updates(spark, data_dir)).features)
+    versions = versions_of(read_table(spark, data_dir, "community_districts"), assessed)
     then = metrics.local_time(moment)
     layer = versions.where(f"NOT coalesce(valid_from > {then} OR valid_to <= {then}, false)")
     districts = materialize(layer.select("fid", "boro_cd", "update_id", "geom"))
@@ -212,11 +219,14 @@ def boundary_ground_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per redrawn code and feature of the stored layer under its last shape. A high ``share``
     of another code's ground means that homes counted there will be counted here.
     """
-    changes = last_changes(judge(scan_documents(_updates(spark, data_dir)).features))
+    changes = last_changes(assess(scan_documents(_updates(spark, data_dir)).features))
     redrawn = changes.where("verdict = 'ok'").select("boro_cd", "update_id", "geom")
     stored = read_table(spark, data_dir, "community_districts").select("fid", "boro_cd", "geom")
     return overlay(redrawn, stored).selectExpr(
-        *("a.boro_cd", "a.update_id", "b.fid AS old_fid", "b.boro_cd AS old_boro_cd"),
+        "a.boro_cd",
+        "a.update_id",
+        "b.fid AS old_fid",
+        "b.boro_cd AS old_boro_cd",
         "overlap AS overlap_sqft",
         "overlap / b.area AS share",
     )
@@ -225,9 +235,14 @@ def boundary_ground_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_crosswalk(
     stored: StoredTable, changes: DataFrame, layers: crosswalk.BaseLayers
 ) -> None:
-    """Place the districts in ``changes`` again and replace all stored rows of their codes."""
+    """Place the districts in ``changes`` again and replace all stored rows of their codes.
+
+    Districts that are already stored with the shape of their last change are left alone.
+    """
+    changes = materialize(changes.join(stored.read(), ["boro_cd", "update_id"], "left_anti"))
     redrawn = changes.where("verdict = 'ok'").selectExpr("*", "boro_cd AS fid")
-    stored.replace(changes.select("boro_cd"), crosswalk.build_crosswalk(redrawn, layers))
+    placed = crosswalk.build_crosswalk(redrawn, layers, few_districts=True)
+    stored.replace(changes.select("boro_cd"), placed)
     stored.vacuum()
 
 

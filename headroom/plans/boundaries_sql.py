@@ -31,8 +31,8 @@ _FEATURES = f"""features AS MATERIALIZED (
                         THEN json_extract(geojson, '$.features[*]') END listed
                 FROM boundary_updates)))"""
 
-# Common table expressions that end in ``judged``: the features with their verdicts.
-JUDGED = f"""{_FEATURES},
+# Common table expressions that end in ``assessed``: the features with their verdicts.
+ASSESSED = f"""{_FEATURES},
     sides AS MATERIALIZED {edges('features')},
     verdicts AS MATERIALIZED (
         SELECT *, CASE
@@ -48,14 +48,14 @@ JUDGED = f"""{_FEATURES},
             WHEN fid NOT IN (SELECT id FROM {shapes('features')}) THEN 'zero_area'
             ELSE 'ok' END AS verdict
         FROM features),
-    judged AS (SELECT *, verdict IN ('ok', 'withdrawn') AS accepted FROM verdicts)"""
+    assessed AS (SELECT *, verdict IN ('ok', 'withdrawn') AS accepted FROM verdicts)"""
 
 
 def _merged_until(moment: str) -> str:
     """Common table expressions that end in ``merged``: the layer with the changes so far."""
-    return f"""{JUDGED},
+    return f"""{ASSESSED},
     deciding AS (
-        FROM judged WHERE accepted AND effective_at <= TIMESTAMP '{moment}'
+        FROM assessed WHERE accepted AND effective_at <= TIMESTAMP '{moment}'
         QUALIFY row_number() OVER (
             PARTITION BY boro_cd ORDER BY effective_at DESC, update_id DESC, feature_no DESC) = 1),
     redrawn AS (SELECT fid, boro_cd, update_id, geom FROM deciding WHERE verdict = 'ok'),
@@ -75,7 +75,7 @@ GEOJSON_SCAN = f"""
     FROM features"""
 
 BOUNDARY_VALIDATION = f"""
-    WITH {JUDGED} SELECT update_id, feature_no, boro_cd, verdict, accepted FROM judged"""
+    WITH {ASSESSED} SELECT update_id, feature_no, boro_cd, verdict, accepted FROM assessed"""
 
 BOUNDARY_MERGE = f"""
     WITH {_MERGED}
@@ -84,9 +84,9 @@ BOUNDARY_MERGE = f"""
     FROM merged LEFT JOIN {shapes('merged')} ON id = merged.fid"""
 
 BOUNDARY_HISTORY = f"""
-    WITH {JUDGED},
+    WITH {ASSESSED},
     changes AS (
-        FROM judged WHERE accepted QUALIFY row_number() OVER (
+        FROM assessed WHERE accepted QUALIFY row_number() OVER (
             PARTITION BY boro_cd, effective_at ORDER BY update_id DESC, feature_no DESC) = 1),
     versions AS (
         SELECT boro_cd, effective_at AS valid_from, update_id, area

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from headroom import rules
 from headroom.functions import codes
+from headroom.operators.grid import shuffled
 from headroom.operators.outlines import centroids
 from headroom.operators.spatial_join import locate
 from headroom.sources.geojson import read_properties, write_geojson
@@ -62,20 +63,24 @@ def reattach(placements: DataFrame, districts: DataFrame) -> DataFrame:
     owner = "struct(boro_cd, IF(boro_cd IS NULL, fid, NULL) AS fid)"
     matches = placements.withColumn("owner", F.expr(owner)).drop("fid", "boro_cd")
     features = districts.withColumn("owner", F.expr(owner))
-    return features.hint("merge").join(matches, "owner").drop("owner")
+    return shuffled(features).join(matches, "owner").drop("owner")
 
 
 def build_crosswalk(
-    districts: DataFrame, layers: BaseLayers, excluded: Iterable[int] = rules.EXCLUDED_DISTRICTS
+    districts: DataFrame,
+    layers: BaseLayers,
+    excluded: Iterable[int] = rules.EXCLUDED_DISTRICTS,
+    few_districts: bool = False,
 ) -> DataFrame:
     """Add the crosswalk's columns to ``districts``, which has ``fid``, ``boro_cd`` and ``geom``.
 
     A layer without a match gives null. Overlapping features give one row per combination, and
     nothing is deduplicated: ``layer_overlaps`` and ``join_key_audit`` show where that happens.
+    With ``few_districts``, the parts of the layers that are far from all of them are skipped early.
     """
     districts = inhabited(districts, excluded)
     points = centroids(districts.select("fid", "boro_cd", "geom")).drop("area")
-    placements = locate(points, *layers.outlines()).drop("x", "y")
+    placements = locate(points, *layers.outlines(), few_points=few_districts).drop("x", "y")
     return reattach(placements, districts).selectExpr(
         "*",
         f"{codes.census_tract('geoid')} AS census_tract",

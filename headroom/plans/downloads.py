@@ -18,7 +18,7 @@ from headroom.sources.landing import (
     folder_states,
 )
 from headroom.sources.metric_files import MetricScan, scan_metric_files
-from headroom.sources.reports import quarantine, report, write_table
+from headroom.sources.outputs import quarantine, report, write_table
 from headroom.sources.shapefiles import (
     BUNDLE,
     COMPONENTS,
@@ -165,11 +165,16 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = scan_metric_files(current_files(downloads, METRIC_SOURCES))
     states = folder_states(downloads)
     names = ", ".join(f"'{source}'" for source in SOURCES)
+    areas = states.select("area_id").distinct()
     evidence = [
-        states.select("area_id").distinct().selectExpr("*", f"explode(array({names})) source_name"),
+        areas.selectExpr("*", f"explode(array({names})) AS source_name"),
         states.select(*FOLDER, "download_id"),
         bundles.selectExpr(
-            *FOLDER, "true AS found", "problem IS NOT NULL AS unreadable", "in_feet", "records good"
+            *FOLDER,
+            "true AS found",
+            "problem IS NOT NULL AS unreadable",
+            "in_feet",
+            "records AS good",
         ),
         tables.files.selectExpr(*FOLDER, "true AS found", "size(lacks) > 0 AS wrong_header"),
         tables.records.selectExpr(*FOLDER, "nvl2(problem, 0L, 1L) AS good", "problem"),
@@ -188,7 +193,7 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         "count(problem) AS rejected",
     )
     return verdicts.selectExpr(
-        "*", "bool_and(status = 'ok') OVER (PARTITION BY area_id) area_ready"
+        "*", "bool_and(status = 'ok') OVER (PARTITION BY area_id) AS area_ready"
     )
 
 

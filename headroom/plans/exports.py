@@ -23,7 +23,11 @@ def block_geojson_export(
     blocks = read_table(spark, data_dir, "census_blocks")
     write_geojson(blocks.selectExpr("geoid AS id", "*"), path)
     return read_features(spark, path, blocks.drop("geom").schema.toDDL()).selectExpr(
-        *("geoid", "ct2020", "boro_name", "shape_area", "geometry_type"),
+        "geoid",
+        "ct2020",
+        "boro_name",
+        "shape_area",
+        "geometry_type",
         f"{geometry.vertex_count('geom')} AS vertices",
         _EXTENT,
     )

@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from headroom.sources.landing import (
     read_download_folder,
 )
 from headroom.sources.metric_files import MetricScan, scan_metric_files
-from headroom.sources.reports import report
+from headroom.sources.outputs import report
 from headroom.sources.shapefiles import ShapefileScan, scan_shapefiles
 from headroom.sources.tables import DISTRICT_CODES, read_table
 from headroom.workspace import new_folder, run_together
@@ -56,14 +57,6 @@ def metric_tables(scan: MetricScan) -> scorecard.MetricTables:
     )
 
 
-def _publish_crosswalk(scan: ShapefileScan, output_dir: str) -> None:
-    run_together(
-        scan.bundles.sparkSession,
-        lambda: report(scan.unusable(), output_dir, "unusable_shapefiles"),
-        lambda: crosswalk.publish_crosswalk(crosswalk_of_scan(scan), f"{output_dir}/crosswalk"),
-    )
-
-
 def crosswalk_from_shapefiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -74,8 +67,13 @@ def crosswalk_from_shapefiles(
     output_dir = output_dir or new_folder(spark, "crosswalk_from_shapefiles")
     store = LandingStore(spark, f"{output_dir}/landing")
     store.land(read_table(spark, data_dir, "source_downloads"), LAYER_SOURCES)
-    _publish_crosswalk(scan_shapefiles(store.files(LAYER_SOURCES)), output_dir)
-    return crosswalk.read_crosswalk(spark, f"{output_dir}/crosswalk").selectExpr(
+    scan, path = scan_shapefiles(store.files(LAYER_SOURCES)), f"{output_dir}/crosswalk"
+    run_together(
+        spark,
+        lambda: report(scan.unusable(), output_dir, "unusable_shapefiles"),
+        lambda: crosswalk.publish_crosswalk(crosswalk_of_scan(scan), path),
+    )
+    return crosswalk.read_crosswalk(spark, path).selectExpr(
         "CAST(substring_index(id, '/', 1) AS bigint) AS area_id", *crosswalk.COLUMNS
     )
 
@@ -125,26 +123,37 @@ class ReadinessRun:
     def run(self, retry_seconds: float = RETRY_SECONDS) -> list[str]:
         """Run what remains to be done, and return the names of the stages that ran."""
         stages = {
-            "land": (self.land, self.store.exists),
-            "crosswalk": (self.build_crosswalk, self.crosswalk.is_finished),
-            "scorecard": (self.build_scorecard, self.scorecard.is_finished),
+            "land": self.land,
+            "crosswalk": self.build_crosswalk,
+            "scorecard": self.build_scorecard,
+        }
+        is_whole = {
+            "land": self.store.exists,
+            "crosswalk": self.crosswalk.is_finished,
+            "scorecard": self.scorecard.is_finished,
         }
         inputs = self._fingerprint()
-        _, progress = self.journal.latest()
-        on_record = progress["finished"] if progress.get("inputs") == inputs else []
-        finished, ran = [], []
-        for name, (action, is_whole) in stages.items():
-            if ran or name not in on_record or not is_whole():
-                if not ran:
-                    self._record(inputs, finished)
-                _twice_at_most(name, action, retry_seconds)
-                ran.append(name)
-                self._record(inputs, [*finished, name])
+        on_record = self._on_record(inputs)
+        finished = list(takewhile(lambda name: name in on_record and is_whole[name](), stages))
+        remaining = list(stages)[len(finished) :]
+        log.info("Stages already finished: %s; to run: %s", finished, remaining)
+        if remaining:
+            self._record(inputs, finished)
+        for name in remaining:
+            _twice_at_most(name, stages[name], retry_seconds)
             finished.append(name)
-        return ran
+            self._record(inputs, finished)
+        return remaining
+
+    def _on_record(self, inputs: str) -> list[str]:
+        """The finished stages, unless the log or the landing store has changed since."""
+        _, entry = self.journal.latest()
+        unchanged = (entry.get("inputs"), entry.get("landing")) == (inputs, self.store.version())
+        return entry["finished"] if unchanged else []
 
     def _record(self, inputs: str, finished: list[str]) -> None:
-        self.journal.append(self.journal.latest()[0], {"inputs": inputs, "finished": finished})
+        entry = {"inputs": inputs, "landing": self.store.version(), "finished": finished}
+        self.journal.append(self.journal.latest()[0], entry)
 
     def _fingerprint(self) -> str:
         """Identifies the log and the mode. A download never changes, so payloads are not read."""

@@ -15,7 +15,7 @@ from headroom.operators.keyed import aggregate
 from headroom.plans.housing import yearly_units
 from headroom.plans.schools import complete_reports, newest_of_year
 from headroom.plans.scorecard import METRICS, district_metrics, metric_positions
-from headroom.sources.reports import report, write_table
+from headroom.sources.outputs import next_run, report, write_table
 from headroom.sources.tables import read_table
 from headroom.workspace import materialize, new_folder, run_together
 
@@ -83,7 +83,9 @@ def housing_completion_forecast(
         LinearRegression(labelCol="actual", weightCol="weight", regParam=1e-3, solver="normal"),
     ]
     model = Pipeline(stages=stages).fit(examples)
-    forecast = model.transform(cases).selectExpr(*shown, f"round(prediction, {DECIMALS}) predicted")
+    forecast = model.transform(cases).selectExpr(
+        *shown, f"round(prediction, {DECIMALS}) AS predicted"
+    )
     errors = forecast.selectExpr(
         "count(*) AS districts",
         "avg(abs(predicted - actual)) AS model_mae",
@@ -91,7 +93,7 @@ def housing_completion_forecast(
     )
     run_together(
         spark,
-        lambda: model.write().overwrite().save(f"{output_dir}/model"),
+        lambda: model.save(next_run(spark, f"{output_dir}/model")),
         lambda: report(errors, output_dir, "forecast_error"),
     )
     return forecast
@@ -142,7 +144,7 @@ def overcrowding_risk(
         model = Pipeline(stages=stages).fit(
             examples.selectExpr("*", "double(crowded_next) AS label")
         )
-        model.write().overwrite().save(f"{output_dir}/model")
+        model.save(next_run(spark, f"{output_dir}/model"))
         risk = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
         rated = model.transform(cases).withColumn("risk", risk)
     errors = rated.selectExpr(

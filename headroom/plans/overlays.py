@@ -24,7 +24,10 @@ def _features(spark: SparkSession, data_dir: str, layer: str) -> DataFrame:
 
 def _school_shares(districts: DataFrame, schools: DataFrame) -> DataFrame:
     return overlay(districts, schools).selectExpr(
-        *("a.fid AS community_fid", "b.fid AS school_fid", "a.boro_cd", "b.school_dist"),
+        "a.fid AS community_fid",
+        "b.fid AS school_fid",
+        "a.boro_cd",
+        "b.school_dist",
         "overlap AS overlap_sqft",
         "overlap / a.area AS community_share",
         "overlap / b.area AS school_share",
@@ -59,7 +62,11 @@ def largest_overlap_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
         districts.join(chosen, "fid", "left")
         .join(held.selectExpr("fid", "school_fid", "true AS held"), ["fid", "school_fid"], "left")
         .selectExpr(
-            *("fid", "boro_cd", "school_fid", "school_dist", "community_share"),
+            "fid",
+            "boro_cd",
+            "school_fid",
+            "school_dist",
+            "community_share",
             "coalesce(candidates, 0) AS candidates",
             "nvl2(school_fid, held <=> true, NULL) AS agrees",
         )
@@ -70,12 +77,16 @@ def layer_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find features of one district layer that overlap, which makes the crosswalk multiply rows."""
     layers = (
         read_table(spark, data_dir, name).selectExpr(
-            f"'{name}' layer", "fid", f"{code} code", "geom"
+            f"'{name}' AS layer", "fid", f"{code} AS code", "geom"
         )
         for name, code in DISTRICT_CODES.items()
     )
     return self_overlay(reduce(DataFrame.union, layers), "fid", within=("layer",)).selectExpr(
-        *("layer", "a.fid AS fid_a", "b.fid AS fid_b", "a.code AS code_a", "b.code AS code_b"),
+        "layer",
+        "a.fid AS fid_a",
+        "b.fid AS fid_b",
+        "a.code AS code_a",
+        "b.code AS code_b",
         "overlap AS overlap_sqft",
         "overlap / least(a.area, b.area) AS share_of_smaller",
     )
@@ -85,7 +96,9 @@ def council_housing_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the homes built per community district on council districts, by shared ground."""
     districts = _features(spark, data_dir, "community_districts").where("boro_cd IS NOT NULL")
     councils = _features(spark, data_dir, "council_districts").where("coun_dist IS NOT NULL")
-    ground = aggregate(districts, ["boro_cd"], f"sum(greatest({geometry.area('geom')}, 0D)) ground")
+    ground = aggregate(
+        districts, ["boro_cd"], f"sum(greatest({geometry.area('geom')}, 0D)) AS ground"
+    )
     pieces = overlay(districts, councils).selectExpr(
         "a.boro_cd", "b.fid AS council_fid", "b.coun_dist", "overlap"
     )

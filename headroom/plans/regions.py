@@ -15,7 +15,7 @@ from headroom.plans.schools import spare_seats
 from headroom.plans.scorecard import district_metrics, verdicts
 from headroom.plans.shapes import blocks_by_tract
 from headroom.plans.transit import tract_jobs
-from headroom.sources.reports import write_table
+from headroom.sources.outputs import write_table
 from headroom.sources.tables import read_table
 from headroom.workspace import materialize, new_folder
 
@@ -52,7 +52,7 @@ def ready_district_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def transit_desert_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the contiguous regions of blocks whose tracts are in the lowest third for job access."""
     tracts = tract_jobs(spark, data_dir).selectExpr(
-        "census_id", f"{metrics.job_access('jobs')} jobs"
+        "census_id", f"{metrics.job_access('jobs')} AS jobs"
     )
     low = with_standings(tracts, ["jobs"]).where(f"{scores.quantile_bin('jobs_standing', 3)} = 1")
     blocks = lookup(blocks_by_tract(spark, data_dir), low.select("census_id"), "census_id", "semi")
@@ -106,7 +106,9 @@ def seat_transfer_plan(
     Writes a best plan to ``transfer_plan`` and returns its totals per group of linked districts.
     """
     seats = materialize(spare_seats(spark, data_dir))
-    senders = seats.selectExpr("school_dist sender", "-school_capacity supply").where("supply > 0")
+    senders = seats.selectExpr("school_dist AS sender", "-school_capacity AS supply").where(
+        "supply > 0"
+    )
     receivers = seats.toDF("receiver", "room").where("room > 0")
     pairs = both_ways(borders(read_table(spark, data_dir, "school_districts"), "school_dist"))
     links = materialize(

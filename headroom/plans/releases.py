@@ -32,7 +32,9 @@ def housing_release_diff(
     """
     log = read_table(spark, data_dir, "source_downloads")
     downloads = log.where("source_name = 'housing_units'")
-    old = folder_states(fetched_before(downloads, cutoff)).selectExpr("area_id", "download_id old")
+    old = folder_states(fetched_before(downloads, cutoff)).selectExpr(
+        "area_id", "download_id AS old"
+    )
     new = folder_states(downloads).selectExpr("area_id", "download_id AS new")
     releases = (
         old.join(new, "area_id")
@@ -85,7 +87,11 @@ def scorecard_release_changes(
         lambda: _district_verdicts(downloads, "new"),
     )
     return old.join(new, "boro_cd", "full").selectExpr(
-        *("boro_cd", "old_ready", "new_ready", "old_rank", "new_rank"),
+        "boro_cd",
+        "old_ready",
+        "new_ready",
+        "old_rank",
+        "new_rank",
         """CASE WHEN old_ready IS NULL THEN 'added' WHEN new_ready IS NULL THEN 'removed'
             WHEN old_ready = new_ready THEN 'same' WHEN new_ready = 'Yes' THEN 'became_ready'
             ELSE 'lost_ready' END AS change_kind""",

@@ -4,16 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.adjacency import borders
 from headroom.operators.keyed import aggregate
+from headroom.operators.outlines import centroids
 from headroom.operators.zoning import even_out
-from headroom.plans.blocks import block_points, coded_outlines, home_school_districts
+from headroom.plans.blocks import coded_outlines, home_school_districts
 from headroom.plans.schools import capacity_by_district
-from headroom.sources.reports import write_table
+from headroom.sources.outputs import write_table
 from headroom.sources.tables import read_table
 from headroom.workspace import materialize, new_folder, run_together
 
 _NODE = "CAST(geoid AS bigint) AS node"
 
 
+def _zones(blocks: DataFrame, reports: DataFrame) -> DataFrame:
+    """The districts with pupils and seats. ``load``, the pupils per block, adds up exactly."""
+    reported = capacity_by_district(reports).dropna().withColumnRenamed("geo_dist", "zone")
+    sizes = aggregate(blocks, ["zone"], "count(*) AS blocks_before")
+    return sizes.join(reported, "zone").selectExpr(
+        "zone",
+        "blocks_before",
+        "org_target_cap AS capacity",
+        "school_capacity AS spare_seats_before",
+        "CAST(org_enroll / blocks_before AS decimal(24, 9)) AS load",
+    )
+
+
+def _before_and_after(plan: DataFrame, zones: DataFrame) -> DataFrame:
+    after = aggregate(plan, ["school_dist"], "count(*) AS blocks_after", "sum(load) AS pupils")
+    return after.join(zones.withColumnRenamed("zone", "school_dist"), "school_dist").selectExpr(
+        "school_dist",
+        "blocks_before",
+        "blocks_after",
+        "spare_seats_before",
+        "double(capacity - pupils) AS spare_seats_after",
+    )
+
+
 def school_rezoning(
     spark: SparkSession,
     data_dir: str,
@@ -27,57 +52,42 @@ def school_rezoning(
     spare seats. Reports do not say where pupils live, so a district's pupils are spread evenly over
     its blocks and move with them; seats stay. Districts without both figures are left as they are.
 
-    One row per block in a school district, with its old and new district and their spare seats
-    before and after. The figures per district are written to ``rezoned_districts``.
+    One row per block, with its old and new district and their spare seats before and after; all
+    null for a block that no district covers. ``rezoned_districts`` gets the figures per district.
     """
+    census = read_table(spark, data_dir, "census_blocks").selectExpr("geoid", _NODE, "geom")
     schools = coded_outlines(spark, data_dir, "school_districts")
-    outlines = read_table(spark, data_dir, "census_blocks").selectExpr(_NODE, "geom")
-    homes = home_school_districts(block_points(spark, data_dir), schools)
+    homes = home_school_districts(centroids(census.drop("geoid")), schools)
     blocks, links = run_together(
         spark,
-        lambda: materialize(
-            homes.selectExpr("geoid", _NODE, "school_dist AS zone", "x", "y", "area")
-        ),
-        lambda: materialize(borders(outlines, "node").select("a", "b")),
-    )
-    reported = capacity_by_district(read_table(spark, data_dir, "enrollment_reports")).dropna()
-    zones = materialize(
-        aggregate(blocks, ["zone"], "count(*) AS blocks_before")
-        .join(reported.withColumnRenamed("geo_dist", "zone"), "zone")
-        .selectExpr(
-            *("zone", "blocks_before", "org_target_cap AS capacity", "school_capacity"),
-            "CAST(org_enroll / blocks_before AS decimal(24, 9)) AS load",
-        )
+        lambda: materialize(homes.withColumnRenamed("school_dist", "zone")),
+        lambda: materialize(borders(census, "node").select("a", "b")),
     )
+    zones = materialize(_zones(blocks, read_table(spark, data_dir, "enrollment_reports")))
     units = blocks.join(zones.select("zone", "load"), "zone")
     redrawn = even_out(units, links, zones.select("zone", "capacity"), passes, stretch)
     plan = materialize(
         blocks.join(zones, "zone", "left")
         .join(redrawn.toDF("node", "new_zone"), "node", "left")
         .selectExpr(
-            *("geoid", "zone AS old_school_dist", "coalesce(new_zone, zone) AS school_dist"),
-            *("load", "school_capacity AS spare_seats_before"),
+            "node",
+            "zone AS old_school_dist",
+            "coalesce(new_zone, zone) AS school_dist",
+            "load",
+            "spare_seats_before",
         )
     )
-    after = aggregate(plan, ["school_dist"], "count(*) AS blocks_after", "sum(load) AS pupils")
-    districts = write_table(
-        after.join(zones.withColumnRenamed("zone", "school_dist"), "school_dist").selectExpr(
-            *(
-                "school_dist",
-                "blocks_before",
-                "blocks_after",
-                "school_capacity AS spare_seats_before",
-            ),
-            "double(capacity - pupils) AS spare_seats_after",
-        ),
-        f"{output_dir or new_folder(spark, 'school_rezoning')}/rezoned_districts",
-    )
-    outcome = districts.select("school_dist", "spare_seats_after")
-    return plan.join(outcome, "school_dist", "left").selectExpr(
-        *("geoid", "old_school_dist", "school_dist AS new_school_dist"),
-        "school_dist != old_school_dist AS moved",
+    output_dir = output_dir or new_folder(spark, "school_rezoning")
+    districts = write_table(_before_and_after(plan, zones), f"{output_dir}/rezoned_districts")
+    outcome = plan.join(districts.select("school_dist", "spare_seats_after"), "school_dist", "left")
+    return census.join(outcome, "node", "left").selectExpr(
+        "geoid",
+        "old_school_dist",
+        "school_dist AS new_school_dist",
+        "NOT school_dist <=> old_school_dist AS moved",
         "double(load) AS pupils",
-        *("spare_seats_before", "spare_seats_after"),
+        "spare_seats_before",
+        "spare_seats_after",
     )
 
 

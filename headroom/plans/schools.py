@@ -15,7 +15,7 @@ from headroom.operators.keyed import aggregate, last_per_key
 from headroom.operators.ranking import with_standings
 from headroom.sources.csv_files import read_csv, write_csv
 from headroom.sources.metric_files import HEADERS
-from headroom.sources.reports import quarantine
+from headroom.sources.outputs import quarantine
 from headroom.sources.stored_table import StoredTable
 from headroom.sources.tables import read_table
 from headroom.workspace import materialize, new_folder, run_together
@@ -86,11 +86,9 @@ def latest_report_capacity(
     reports = recent(read_table(spark, data_dir, "enrollment_reports"), cutoff)
     named = reports.where("org_id IS NOT NULL").select("org_id", "geo_dist", *FIGURES, *NEWEST)
     schools = last_per_key(named, ["org_id"], NEWEST)
-    return (
-        aggregate(schools, ["geo_dist"], "count(*) AS schools", *SUMS)
-        .selectExpr("*", SPARE_SEATS)
-        .selectExpr("*", f"{metrics.enrollment_status('school_capacity')} school_enrollment_status")
-    )
+    districts = aggregate(schools, ["geo_dist"], "count(*) AS schools", *SUMS)
+    status = F.expr(metrics.enrollment_status("school_capacity"))
+    return districts.selectExpr("*", SPARE_SEATS).withColumn("school_enrollment_status", status)
 
 
 def building_capacity(

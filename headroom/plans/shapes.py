@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from headroom.functions import codes, geometry, metrics
 from headroom.operators.adjacency import borders
 from headroom.operators.dissolve import dissolve
+from headroom.operators.grid import shuffled
 from headroom.operators.keyed import aggregate
 from headroom.operators.outlines import solids, with_centroid
 from headroom.operators.simplify import simplified
-from headroom.sources.reports import write_table
+from headroom.sources.outputs import write_table
 from headroom.sources.tables import DISTRICT_CODES, read_table
 from headroom.workspace import new_folder
 
@@ -43,7 +44,11 @@ def district_interior_points(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("*", f"NOT {_HOLDS_CENTROID} AS moved")
         .selectExpr("*", f"explode(array(IF(moved, {anchor}, NULL))) AS anchor")
         .selectExpr(
-            *("fid", "boro_cd", "x AS centroid_x", "y AS centroid_y", "moved"),
+            "fid",
+            "boro_cd",
+            "x AS centroid_x",
+            "y AS centroid_y",
+            "moved",
             "IF(moved, anchor.x, x) AS point_x",
             "IF(moved, anchor.y, y) AS point_y",
         )
@@ -118,7 +123,7 @@ def tract_dissolve(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     blocks = blocks_by_tract(spark, data_dir)
     counts = aggregate(solids(blocks), ["census_id"], "count(*) AS blocks")
-    tracts = counts.join(dissolve(blocks, ["census_id"]).hint("merge"), "census_id", "left")
+    tracts = counts.join(shuffled(dissolve(blocks, ["census_id"])), "census_id", "left")
     measured = tracts.selectExpr(
         "census_id",
         "blocks",

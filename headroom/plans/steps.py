@@ -211,7 +211,7 @@ def district_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable name of each community district."""
     label = codes.district_label("boro_cd")
     return _districts(spark, data_dir).selectExpr(
-        "fid", "boro_cd", f"{label} interpretable_district"
+        "fid", "boro_cd", f"{label} AS interpretable_district"
     )
 
 
@@ -219,7 +219,7 @@ def district_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each community district's number within its borough."""
     number = codes.district_number("boro_cd")
     return _districts(spark, data_dir).selectExpr(
-        "fid", "boro_cd", f"{number} boro_district_number"
+        "fid", "boro_cd", f"{number} AS boro_district_number"
     )
 
 

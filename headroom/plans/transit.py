@@ -97,9 +97,10 @@ def transit_access_curves(spark: SparkSession, data_dir: str) -> DataFrame:
         ["census_id", "threshold"],
         "max(jobs) AS figure",
         "min(jobs) < max(jobs) AS conflict",
-    ).selectExpr("*", "figure < lag(figure) OVER (PARTITION BY census_id ORDER BY threshold) fall")
+    )
+    before = "lag(figure) OVER (PARTITION BY census_id ORDER BY threshold)"
     return aggregate(
-        steps,
+        steps.selectExpr("*", f"figure < {before} AS fall"),
         ["census_id"],
         "count(*) AS thresholds",
         "count_if(conflict) AS conflicts",

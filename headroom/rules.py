@@ -18,7 +18,7 @@ TRAVEL_MINUTES = 45
 # School reports count if their figures date from after this local time.
 REPORT_CUTOFF = datetime(2023, 1, 2, 13, 15, 57)
 
-# A school district has room above the margin of spare seats. Below the floor it is not judged.
+# A school district has room above the margin of spare seats. Below the floor it has no status.
 SEAT_MARGIN = 1000
 SEAT_FLOOR = -1_000_000
 

@@ -26,11 +26,12 @@ def expand_payloads(downloads: DataFrame) -> DataFrame:
     members = decode_rows(
         downloads, ["payload"], payload_files, "member_no int, member_path string, content binary"
     )
+    name = f"coalesce(substring_index(member_path, '/', -1), file_name, '{UNNAMED_FILE}')"
     return members.selectExpr(
         *other_columns(downloads, "payload", "file_name"),
         "member_no",
         "member_path",
-        f"coalesce(substring_index(member_path, '/', -1), file_name, '{UNNAMED_FILE}') landed_name",
+        f"{name} AS landed_name",
         "CAST(length(content) AS bigint) AS size_bytes",
         "sha2(content, 256) AS sha256",
         "content",

@@ -75,7 +75,7 @@ def scan_metric_files(files: DataFrame) -> MetricScan:
         split_records,
         "record_no int, lacks array<string>, width int, positions array<int>, fields array<string>",
     )
-    judged = (
+    assessed = (
         split.selectExpr("*", "transform(positions, k -> get(fields, k)) AS needed")
         .selectExpr("*", f"{_problem()} AS problem")
         .selectExpr(
@@ -87,7 +87,7 @@ def scan_metric_files(files: DataFrame) -> MetricScan:
             "nvl2(problem, fields, NULL) AS fields",
         )
     )
-    rows = stage(judged)
+    rows = stage(assessed)
     return MetricScan(
         rows.where("record_no = 0").select(*FILE, "lacks"),
         rows.where("record_no > 0").drop("lacks"),

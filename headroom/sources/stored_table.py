@@ -48,9 +48,12 @@ class StoredTable:
         self._journal = Journal(Location(spark, f"{path}/journal"))
         self._written: dict[str, tuple[OwnFolder, str]] = {}
 
+    def version(self) -> int:
+        """How many changes have been committed."""
+        return self._journal.latest()[0]
+
     def exists(self) -> bool:
-        """Whether any change has been committed."""
-        return self._journal.latest()[0] > 0
+        return self.version() > 0
 
     def folders(self) -> dict[str, str]:
         """The path of each partition that has rows."""

@@ -20,7 +20,12 @@ _HOUSING_COLUMNS = [
     "commntydst",
     "comp2020ap",
     *(f"comp{year}" for year in rules.RECORDED_YEARS),
-    *("cenunits20", "filed", "approved", "permitted", "withdrawn", "inactive"),
+    "cenunits20",
+    "filed",
+    "approved",
+    "permitted",
+    "withdrawn",
+    "inactive",
 ]
 
 SCHEMAS = {

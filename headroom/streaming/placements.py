@@ -37,7 +37,7 @@ def stream_boundary_placement(
         valid = screen(documents, f"{output_dir}/batches/{batch_id}").where("verdict = 'ok'")
         points = centroids(valid.select(*FEATURE, "boro_cd", "effective_at", "geom"))
         tag = f"{batch_id}L AS batch_id"
-        placements = locate(points, *layers, grid=grid).selectExpr("*", tag)
+        placements = locate(points, *layers, grid=grid, few_points=True).selectExpr("*", tag)
         table.replace(spark.range(1).selectExpr(tag), placements)
 
     updates = stream_table(spark, data_dir, "boundary_updates", files_per_batch)

@@ -1,9 +1,9 @@
 """What the stream of boundary documents must end in, in DuckDB SQL."""
 
-from headroom.plans.boundaries_sql import JUDGED
+from headroom.plans.boundaries_sql import ASSESSED
 from headroom.plans.crosswalk_sql import placements_of
 
 STREAM_BOUNDARY_PLACEMENT = f"""
-    WITH {JUDGED}, valid AS MATERIALIZED (FROM judged WHERE verdict = 'ok')
+    WITH {ASSESSED}, valid AS MATERIALIZED (FROM assessed WHERE verdict = 'ok')
     SELECT update_id, feature_no, valid.boro_cd, effective_at, school_dist, coun_dist, geoid
     FROM valid JOIN ({placements_of('valid')}) USING (fid)"""

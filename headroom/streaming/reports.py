@@ -104,7 +104,9 @@ def crowding_events(readings: DataFrame) -> DataFrame:
         with_neighbour_in_time(readings, ["org_id"], "data_as_of", crowded)
         .where(f"neighbour.value != ({crowded})")
         .selectExpr(
-            "*", "neighbour.time AS previous_as_of", f"IF({crowded}, 'crowded', 'relieved') event"
+            "*",
+            "neighbour.time AS previous_as_of",
+            f"IF({crowded}, 'crowded', 'relieved') AS event",
         )
     )
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from headroom.session import start_session
+from headroom.sources.outputs import latest_run
 from tests.support import town
 
 
@@ -53,6 +54,12 @@ def tables(spark, tmp_path_factory):
     return lambda **rows: town.write_tables(tmp_path_factory.mktemp("tables"), **rows)
 
 
+@pytest.fixture
+def written(spark, tmp_path):
+    """Reads the newest table of a name that a job has written under ``tmp_path``."""
+    return lambda name: spark.read.parquet(latest_run(spark, f"{tmp_path}/{name}"))
+
+
 @pytest.fixture(scope="session")
 def sweeps():
     with ThreadPoolExecutor(max_workers=4) as pool:

@@ -49,7 +49,7 @@ def test_a_faulty_bundle_gives_only_its_problem(ending, damage, problem):
     assert problem in summary[2]
 
 
-def test_bundles_and_features(spark, tables, tmp_path):
+def test_bundles_and_features(spark, tables, tmp_path, written):
     outer, lake, island, pond = (box(k, k, 100 - k, 100 - k) for k in (0, 10, 20, 30))
     records = [("007", [pond, outer[::-1], lake, island[::-1]]), (8, CELL), (None, None)]
     members = {"old/v1.2.dbf": b"superseded"}
@@ -67,16 +67,14 @@ def test_bundles_and_features(spark, tables, tmp_path):
         "area_id", "source_name", "stem"
     )
     assert_same_rows(features, [(1, "007", 1.5, 2, 2, 20, 5600.0), (3, None, 4.5, 0, 0, 0, 0.0)])
-    stored = spark.read.parquet(f"{tmp_path}/layers/source_name=council_districts").where(
-        "code = '007'"
-    )
+    stored = written("layers").where("source_name = 'council_districts' AND code = '007'")
     assert stored.first().geom == [[outer[::-1], lake], [island[::-1], pond]]
     assert "Foot_US" in stored.first().prj
-    problems = spark.read.parquet(f"{tmp_path}/reports/unusable_shapefiles")
+    problems = written("reports/unusable_shapefiles")
     assert rows_of(problems.select("stem", "problem")) == [("b", "incomplete: no .shp, no .shx")]
 
 
-def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path):
+def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path, written):
     schools = (
         '\ufeff"Org Target Cap",Note,Geo Dist,Org Enroll\r\n\r\n'
         '30,"two\nlines, ""quoted""",1,12.0\r\n'
@@ -99,7 +97,7 @@ def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path):
         loaded.drop("area_id", "source_name"),
         [(1, 1, None, 18.0), (4, -4, None, None), (1, 1, 45, 2.75), (2, 1, 45, 2.75)],
     )
-    rejected = spark.read.parquet(f"{tmp_path}/quarantine/metric_records")
+    rejected = written("quarantine/metric_records")
     assert_same_rows(
         rejected.select("landed_name", "record_no", "problem"),
         [
@@ -110,7 +108,7 @@ def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path):
             ("t.csv", 3, "bad number in Weighted_average_total_jobs"),
         ],
     )
-    unusable = spark.read.parquet(f"{tmp_path}/reports/unusable_metric_files")
+    unusable = written("reports/unusable_metric_files")
     assert_same_rows(
         unusable.selectExpr("landed_name", "size(lacks)"), [("h.csv", 9), ("empty.csv", 3)]
     )

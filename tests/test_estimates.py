@@ -103,34 +103,38 @@ def test_comparing_small_groups(spark, ready, other, expected):
     assert_same_rows(statistics.compare_groups(table), [expected])
 
 
-def test_district_types(spark, tables_dir, tmp_path):
+def test_district_types(spark, tables_dir, tmp_path, written):
     found = models.district_typology(spark, tables_dir, tmp_path)
     positions = rows_of(query(tables_dir, METRIC_POSITIONS))
     shares = [(code, *(place / len(positions) for place in rest)) for code, *rest in positions]
     assert_same_rows(found.drop("district_type"), shares)
     result = found.toPandas()
     assert_good_grouping(result.filter(like="_score"), result["district_type"])
-    saved = spark.read.parquet(f"{tmp_path}/district_types").select("district_type", "districts")
+    saved = written("district_types").select("district_type", "districts")
     assert dict(saved.collect()) == result["district_type"].value_counts().to_dict()
 
 
-def test_the_housing_forecast_beats_last_year_without_peeking(spark, tables_dir, tables, tmp_path):
+def test_the_housing_forecast_beats_last_year_without_peeking(
+    spark, tables_dir, tables, tmp_path, written
+):
     found = models.housing_completion_forecast(spark, tables_dir, tmp_path)
     figures = """SELECT commntydst, coalesce(max(comp2022), 0), coalesce(max(comp2023), 0)
         FROM housing_units WHERE commntydst IS NOT NULL GROUP BY commntydst"""
     assert_same_rows(found.drop("predicted"), query(tables_dir, figures))
     _, last_year, actual, predicted = np.array(rows_of(found)).T
     errors = abs(predicted - actual).mean(), abs(last_year - actual).mean()
-    reported = spark.read.parquet(f"{tmp_path}/reports/forecast_error").first()
+    reported = written("reports/forecast_error").first()
     assert errors[0] < errors[1] and reported[1:] == pytest.approx(errors)
-    assert PipelineModel.load(f"{tmp_path}/model").stages[1].numFeatures == 3
+    assert PipelineModel.load(f"{tmp_path}/model/run=1").stages[1].numFeatures == 3
 
     blind = query(tables_dir, "SELECT * REPLACE (0 AS comp2023, 1 AS comp2024) FROM housing_units")
     again = models.housing_completion_forecast(spark, tables(housing_units=blind.to_pylist()[::-1]))
     assert_same_rows(again.drop("actual"), found.drop("actual"))
 
 
-def test_the_risk_beats_assuming_no_change_without_peeking(spark, tables_dir, tables, tmp_path):
+def test_the_risk_beats_assuming_no_change_without_peeking(
+    spark, tables_dir, tables, tmp_path, written
+):
     found = models.overcrowding_risk(spark, tables_dir, tmp_path)
     states = """
         SELECT org_id, max(crowded) FILTER (y = 2023) AS now, max(crowded) FILTER (y = 2024)
@@ -142,7 +146,7 @@ def test_the_risk_beats_assuming_no_change_without_peeking(spark, tables_dir, ta
     assert_same_rows(found.drop("risk"), query(tables_dir, states))
     _, before, after, risk = np.array(rows_of(found.dropna()), float).T
     errors = ((risk - after) ** 2).mean(), ((before - after) ** 2).mean()
-    reported = spark.read.parquet(f"{tmp_path}/reports/risk_error").first()
+    reported = written("reports/risk_error").first()
     assert errors[0] <= 0.9 * errors[1] and reported[1:] == pytest.approx(errors)
     assert 0 <= risk.min() and risk.max() <= 1 and (tmp_path / "model").is_dir()
 

@@ -7,7 +7,7 @@ import pytest
 
 from headroom.__main__ import main
 from headroom.errors import MissingInputError
-from headroom.plans import full_run, releases, scorecard
+from headroom.plans import downloads, full_run, releases, scorecard
 from headroom.plans.crosswalk_sql import DISTRICT_CROSSWALK
 from headroom.plans.full_run import ReadinessRun
 from headroom.plans.scorecard_sql import SCORED_DISTRICTS
@@ -39,8 +39,8 @@ def _scores(run: ReadinessRun):
 def new_run(spark, tables, tmp_path):
     def make(log: list[dict], **failures: int) -> ReadinessRun:
         """A run over ``log`` in which the named stages fail that many times first."""
-        downloads = read_table(spark, tables(source_downloads=log), "source_downloads")
-        run = ReadinessRun(downloads, str(tmp_path))
+        table = read_table(spark, tables(source_downloads=log), "source_downloads")
+        run = ReadinessRun(table, str(tmp_path))
         for name, times in failures.items():
             outcomes = iter([_fail] * times + [getattr(run, name)])
             setattr(run, name, lambda outcomes=outcomes: next(outcomes)())
@@ -53,7 +53,7 @@ def _fail():
     raise OSError("storage is unreachable")
 
 
-def test_a_run_retries_once_resumes_and_notices_new_downloads(new_run, tmp_path):
+def test_a_run_retries_once_resumes_and_notices_changes(spark, tables, new_run, tmp_path):
     log = five_districts()
     with pytest.raises(OSError):
         new_run(log, land=1, build_crosswalk=2).run(retry_seconds=0)
@@ -67,6 +67,10 @@ def test_a_run_retries_once_resumes_and_notices_new_downloads(new_run, tmp_path)
         new_run(log, build_scorecard=2).run(retry_seconds=0)
     assert new_run(log).run() == ["scorecard"]
 
+    downloads.land_source_downloads(spark, tables(source_downloads=log[:1]), tmp_path)
+    with pytest.raises(OSError):
+        new_run(log, land=2).run(retry_seconds=0)
+
     log.append(download(20, "housing_units", housing_csv({414: 1}), "2025-02-01", name="h.csv"))
     assert new_run(log).run() == ["land", "crosswalk", "scorecard"]
     assert [row.boro_cd for row in _scores(new_run(log)).collect()] == [414]

@@ -85,7 +85,7 @@ def test_transport_plans_are_feasible_and_best(spark, groups, task_links):
     _assert_best_plan(rows_of(plan.drop("component")), links, amounts, amounts)
 
 
-def test_seat_transfers(spark, tables_dir, tmp_path):
+def test_seat_transfers(spark, tables_dir, tmp_path, written):
     seats = {row[0]: row[3] or 0 for row in rows_of(query(tables_dir, SCHOOL_CAPACITY_EXTRACT))}
     pairs = graphs.adjoining(
         rows_of(query(tables_dir, "SELECT school_dist, geom FROM school_districts"))
@@ -102,7 +102,7 @@ def test_seat_transfers(spark, tables_dir, tmp_path):
             (group, *map(len, sides), *totals, graphs.max_transport(own, amounts, amounts))
         )
     assert_same_rows(regions.seat_transfer_plan(spark, tables_dir, str(tmp_path)), expected)
-    plan = spark.read.parquet(f"{tmp_path}/transfer_plan").select("sender", "receiver", "pupils")
+    plan = written("transfer_plan").select("sender", "receiver", "pupils")
     _assert_best_plan(rows_of(plan), links, amounts, amounts)
 
 
@@ -125,10 +125,11 @@ def _pieces_per_district(links: set, district_of: dict) -> Counter:
 
 def test_rezoning_evens_out_seats_and_keeps_districts_whole(spark, tables_dir):
     rows = rezoning.school_rezoning(spark, tables_dir).collect()
-    links = graphs.adjoining(rows_of(query(tables_dir, "SELECT geoid, geom FROM census_blocks")))
+    blocks = rows_of(query(tables_dir, "SELECT geoid, geom FROM census_blocks"))
+    links = graphs.adjoining(blocks)
     old = {row.geoid: row.old_school_dist for row in rows}
     new = {row.geoid: row.new_school_dist for row in rows}
-    assert len(old) == len(rows) and set(new.values()) == set(old.values())
+    assert len(old) == len(rows) == len(blocks) and set(new.values()) == set(old.values())
     assert _pieces_per_district(links, new) <= _pieces_per_district(links, old)
     borders_before, borders_after = (
         sum(z.get(a) != z.get(b) for a, b in links) for z in (old, new)

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from headroom import catalog
-from headroom.__main__ import build_parser
+from headroom.__main__ import build_parser, main
 from headroom.errors import MissingInputError
 from headroom.plans import full_run, steps
 from tests.support import town
@@ -32,6 +32,11 @@ def test_a_full_run_needs_its_sources(spark, empty_dir):
         full_run.housing_readiness_run(spark, empty_dir)
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="census_blocks"):
+        main(["block_centroids", str(tmp_path)])
+
+
 @pytest.mark.parametrize(
     "line, expected",
     [

@@ -52,7 +52,7 @@ LOG = [
 ]
 
 
-def test_landing_replaces_folders_and_reports_the_missing(spark, tables, tmp_path):
+def test_landing_replaces_folders_and_reports_the_missing(spark, tables, tmp_path, written):
     first = downloads.land_source_downloads(
         spark, tables(source_downloads=LOG[:1] + LOG[5:6]), tmp_path
     )
@@ -63,7 +63,7 @@ def test_landing_replaces_folders_and_reports_the_missing(spark, tables, tmp_pat
         downloads.land_source_downloads(spark, tables(source_downloads=LOG), tmp_path)
         stored = LandingStore(spark, f"{tmp_path}/landing").files()
         assert rows_of(stored.select("landed_name", "content")) == [("2025.csv", b"newest")]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/never_fetched")) == [
+    assert rows_of(written("reports/never_fetched")) == [
         (1, "census_blocks", 1)
     ]
 

@@ -198,12 +198,12 @@ def test_a_strict_run_publishes_no_doubtful_scorecard(spark, town_dir, tmp_path)
 
 
 def test_broken_boundaries_are_quarantined_and_a_second_merge_changes_nothing(
-    spark, town_dir, tmp_path
+    spark, town_dir, tmp_path, written
 ):
     merged = rows_of(boundaries.boundary_merge(spark, town_dir, tmp_path))
     assert_same_rows(boundaries.boundary_merge(spark, town_dir, tmp_path), merged)
-    documents = spark.read.parquet(f"{tmp_path}/quarantine/boundary_documents")
+    documents = written("quarantine/boundary_documents")
     assert sorted(row.update_id for row in documents.collect()) == [9, 10, 11, 13]
-    features = spark.read.parquet(f"{tmp_path}/quarantine/boundary_features")
+    features = written("quarantine/boundary_features")
     faults = ["crossing", *["no_code"] * 3, "open_ring", "short_ring", "wrong_type", "zero_area"]
     assert sorted(row.verdict for row in features.collect()) == faults

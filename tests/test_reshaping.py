@@ -39,7 +39,7 @@ def test_dissolving_random_patterns_of_cells(spark):
         assert {(x, y) for x, y in board if shapes.holds(merged[key], (x + 0.5, y + 0.5))} == cells
 
 
-def test_tracts_cover_what_their_blocks_cover(spark, tables_dir, tmp_path):
+def test_tracts_cover_what_their_blocks_cover(spark, tables_dir, tmp_path, written):
     blocks = defaultdict(list)
     for tract, geom in rows_of(
         query(tables_dir, "SELECT geoid[1:11]::bigint, geom FROM census_blocks")
@@ -55,7 +55,7 @@ def test_tracts_cover_what_their_blocks_cover(spark, tables_dir, tmp_path):
         length = sum(shapes.perimeter([[list(edge)]]) for edge in outline)
         expected.append((tract, len(geoms), pieces, sum(map(shapes.area, parts.values())), length))
     assert_same_rows(shape_jobs.tract_dissolve(spark, tables_dir, str(tmp_path)), expected)
-    for (geom,) in rows_of(spark.read.parquet(f"{tmp_path}/census_tracts").select("geom")):
+    for (geom,) in rows_of(written("census_tracts").select("geom")):
         shapes.assert_valid(geom)
 
 

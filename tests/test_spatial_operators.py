@@ -65,6 +65,16 @@ def test_locate_is_exact_at_any_cell_size(layer, points, geoms, spots, cell):
     assert_same_rows(locate(points, layer, grid=grid).select("id", "fid"), expected)
 
 
+def test_few_points_find_the_same_polygons(spark):
+    rng = random.Random(15)
+    centres = [(1000.0 * k - 20_000, 937.0 * k - 9_000) for k in range(40)]
+    geoms = [[[star(rng, *centre, 400, 7)]] + square(9e5, 0, 9) for centre in centres] + BLANKS
+    spots = [(k, x + rng.uniform(-99, 99), y) for k, (x, y) in enumerate(centres) if k % 7 == 0]
+    layer = spark.createDataFrame(list(enumerate(geoms)), LAYER)
+    found = locate(spark.createDataFrame(spots, POINTS), layer, few_points=True)
+    assert_same_rows(found.select("id", "fid"), [(k, k) for k, _, _ in spots])
+
+
 def test_points_without_coordinates_stay_unmatched(spark, layer):
     nowhere = spark.createDataFrame([(1, None, None)], POINTS)
     assert_same_rows(locate(nowhere, layer), [(1, None, None, None)])

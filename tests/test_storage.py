@@ -7,6 +7,7 @@ import pytest
 from headroom import workspace
 from headroom.plans import schools, schools_sql
 from headroom.sources.files import Journal, Location
+from headroom.sources.outputs import write_table
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -80,12 +81,20 @@ def test_report_batches_may_come_twice_and_in_any_order(spark, town_dir, tmp_pat
     assert_matches_sql(store.read(), town_dir, schools_sql.ENROLLMENT_UPSERT)
 
 
-def test_reports_without_a_key_are_quarantined(spark, town_dir, tmp_path):
+def test_reports_without_a_key_are_quarantined(spark, town_dir, tmp_path, written):
     schools.enrollment_upsert(spark, town_dir, tmp_path)
-    set_aside = spark.read.parquet(f"{tmp_path}/quarantine/keyless_reports")
+    set_aside = written("quarantine/keyless_reports")
     assert_same_rows(set_aside.select("report_id"), [(12,), (13,)])
 
 
+def test_earlier_runs_are_kept_and_unfinished_ones_ignored(spark, tmp_path, written):
+    for count in (1, 2):
+        write_table(spark.range(count), f"{tmp_path}/table")
+    (tmp_path / "table" / "run=10").mkdir()
+    assert written("table").count() == 2
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), [(0, 1), (0, 2), (1, 2)])
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     files = workspace.stage(spark.range(3)).inputFiles()
     assert all(spark.conf.get(workspace.CHECKPOINT_SETTING) in path for path in files)
