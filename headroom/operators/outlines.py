@@ -57,33 +57,35 @@ def cut_into_bands(solid: DataFrame) -> DataFrame:
     """The ``bands`` of a layer that is known to have no blank geoms."""
     carried = other_columns(solid, "geom")
     parts = f"transform(geom, _part -> {geometry.edges_of('_part')})"
-    cut = f"inline({_cut_band()})"
-    return (
-        solid.selectExpr(*carried, f"explode({parts}) AS edges")
-        .selectExpr("*", "array_min(edges.y0) AS min_y", "array_max(edges.y0) AS max_y")
-        .selectExpr(*carried, cut)
-        .selectExpr(*carried, cut)
+    whole = solid.selectExpr(*carried, f"explode({parts}) AS edges").selectExpr(
+        "*", "array_min(edges.y0) AS min_y", "array_max(edges.y0) AS max_y"
     )
+    sides = """struct(least(array_min(edges.x0), array_min(edges.x1)) AS min_x,
+                      greatest(array_max(edges.x0), array_max(edges.x1)) AS max_x)"""
+    return _cut(_cut(whole, carried), carried).selectExpr("*", f"inline(array({sides}))")
 
 
-def _cut_band() -> str:
-    """The array of bands that a band falls into: itself, or thinner ones if it has many edges."""
-
-    def band(edges: str, low: str, high: str) -> str:
-        return f"""struct({edges} AS edges,
-            least(array_min({edges}.x0), array_min({edges}.x1)) AS min_x, {low} AS min_y,
-            greatest(array_max({edges}.x0), array_max({edges}.x1)) AS max_x, {high} AS max_y)"""
+def _cut(pieces: DataFrame, carried: list[str]) -> DataFrame:
+    """Cut each band that has too many edges into thinner ones of equal height.
 
-    cuts = f"least(ceil(size(edges) / {BAND_EDGES}), {CUTS_AT_ONCE})"
-    height = f"IF(_k = {cuts}, max_y, min_y + (max_y - min_y) * _k / {cuts})"
-    lows = f"transform(sequence(0, {cuts} - 1), _k -> {height})"
-    highs = f"transform(sequence(1, {cuts}), _k -> {height})"
+    They are no thinner than the mean edge is tall, or each would get most of the edges.
+    """
+    height = "(max_y - min_y)"
+    climb = f"aggregate(edges, 0D, (_sum, _e) -> _sum + least(abs(_e.y1 - _e.y0), {height}))"
+    cuts = f"""IF(size(edges) <= {BAND_EDGES}, 1, ceil(least(
+        {CUTS_AT_ONCE}, size(edges) * least(1 / {BAND_EDGES}, try_divide({height}, {climb})))))"""
+    levels = f"""transform(sequence(1, _cuts), _k -> struct(
+        min_y + {height} * (_k - 1) / _cuts AS _low,
+        IF(_k = _cuts, max_y, min_y + {height} * _k / _cuts) AS _high))"""
+    slices = geometry.let("_cuts", cuts, levels)
     reaching = """filter(edges, _e ->
         (_e.y0 >= _low OR _e.y1 >= _low) AND (_e.y0 <= _high OR _e.y1 <= _high))"""
-    thinner = geometry.let("_kept", reaching, band("_kept", "_low", "_high"))
-    return f"""IF(size(edges) > {BAND_EDGES},
-        zip_with({lows}, {highs}, (_low, _high) -> {thinner}),
-        array({band('edges', 'min_y', 'max_y')}))"""
+    return pieces.selectExpr(*carried, "edges", f"inline({slices})").selectExpr(
+        *carried,
+        f"explode(array(IF(size(edges) > {BAND_EDGES}, {reaching}, edges))) AS edges",
+        "_low AS min_y",
+        "_high AS max_y",
+    )
 
 
 def band_edges(rows: DataFrame, column: str = "edges", edge: geometry.Edge = EDGE) -> DataFrame:

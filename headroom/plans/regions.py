@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom import rules
-from headroom.functions import geometry, metrics, scores
+from headroom.functions import metrics, scores
 from headroom.operators.adjacency import borders, both_ways
 from headroom.operators.components import connected_components
 from headroom.operators.gap_fill import fill_gaps
 from headroom.operators.hops import nearest_sources
 from headroom.operators.keyed import aggregate, lookup
+from headroom.operators.outlines import solids
 from headroom.operators.ranking import with_standings
 from headroom.operators.transport import best_plan
 from headroom.plans.schools import spare_seats
@@ -56,9 +57,7 @@ def transit_desert_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     low = with_standings(tracts, ["jobs"]).where(f"{scores.quantile_bin('jobs_standing', 3)} = 1")
     blocks = lookup(blocks_by_tract(spark, data_dir), low.select("census_id"), "census_id", "semi")
-    blocks = materialize(
-        blocks.where(geometry.has_area("geom")).selectExpr("*", "CAST(geoid AS bigint) AS node")
-    )
+    blocks = materialize(solids(blocks).selectExpr("*", "CAST(geoid AS bigint) AS node"))
     members = materialize(_with_region(blocks.drop("geom"), borders(blocks, "node")))
     regions = aggregate(
         members,
@@ -86,7 +85,7 @@ def hops_to_spare_seats(
 def job_access_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the jobs of unmeasured tracts, so that each is the mean of the tracts around it."""
     blocks = blocks_by_tract(spark, data_dir)
-    tracts = blocks.where(geometry.has_area("geom")).select("census_id").distinct()
+    tracts = solids(blocks).select("census_id").distinct()
     measured = materialize(tract_jobs(spark, data_dir))
     filled = fill_gaps(borders(blocks, "census_id"), measured).toDF("census_id", "estimate")
     origin = """CASE WHEN jobs IS NOT NULL THEN 'measured'

@@ -93,7 +93,7 @@ def simplify_boundaries(
     spark: SparkSession, data_dir: str, tolerance_ft: float = 25.0
 ) -> DataFrame:
     """Thin out the community districts' outlines for light maps, to within ``tolerance_ft``."""
-    districts = read_table(spark, data_dir, "community_districts").where(geometry.has_area("geom"))
+    districts = solids(read_table(spark, data_dir, "community_districts"))
     return districts.withColumn("simple_geom", simplified("geom", tolerance_ft)).selectExpr(
         "fid",
         "boro_cd",

@@ -65,10 +65,12 @@ class MetricScan(NamedTuple):
 
 
 def scan_metric_files(files: DataFrame) -> MetricScan:
-    """Read the ``.csv`` files of the metric sources among landed ``files``."""
-    tables = files.where(
-        F.col("source_name").isin(*HEADERS) & F.col("landed_name").endswith(".csv")
-    )
+    """Read the ``.csv`` files of the metric sources among landed ``files``.
+
+    They are dealt out by file first, since the store keeps each source's files together.
+    """
+    is_table = F.col("source_name").isin(*HEADERS) & F.col("landed_name").endswith(".csv")
+    tables = files.where(is_table).repartition("download_id", "member_no")
     split = decode_rows(
         tables.selectExpr(*FILE, "source_name AS source", "content"),
         ["source", "content"],
@@ -87,7 +89,7 @@ def scan_metric_files(files: DataFrame) -> MetricScan:
             "nvl2(problem, fields, NULL) AS fields",
         )
     )
-    rows = stage(assessed)
+    rows = stage(assessed, partition_by="source_name")
     return MetricScan(
         rows.where("record_no = 0").select(*FILE, "lacks"),
         rows.where("record_no > 0").drop("lacks"),

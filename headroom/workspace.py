@@ -40,14 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a Parquet table in the shared folder and read it back.
 
     This suits wide rows, because readers prune its columns, and loops, because it has a true size:
-    a checkpoint inherits its plan's size estimate, which every further join multiplies.
+    a checkpoint inherits its plan's size estimate, which every further join multiplies. The column
+    ``partition_by`` comes back last.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -55,12 +56,12 @@ def fan_out(rows: DataFrame) -> DataFrame:
     """Deal a small input out to more tasks before costly work on each row.
 
     One scan task's share of outlines or documents takes seconds to work through, so a city's layer
-    would keep one core busy and the rest idle. An input with a share for every core is left alone.
+    would keep one core busy and the rest idle. Input that occupies half the cores is left alone.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // LEAST_TASK_BYTES, cores)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * SCAN_TASK_BYTES else rows
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(k).stats().sizeInBytes()) for k in range(inputs.size()))
+    tasks = min(size // LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 2 * (size // SCAN_TASK_BYTES + 1) else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -87,6 +87,12 @@ def test_a_long_outline_is_cut_into_small_bands(spark):
     assert max(sizes) < 1.1 * BAND_EDGES and sum(sizes) < 11_000
 
 
+def test_a_comb_of_tall_edges_is_not_copied_many_times(spark):
+    teeth = [(k, 1 + 999 * (k % 2)) for k in range(5_001)]
+    comb = spark.createDataFrame([(1, [[ring(*teeth, (5_000, 0), (0, 0))]])], LAYER)
+    assert bands(comb).selectExpr("sum(size(edges))").first()[0] <= 4 * len(teeth) + 12
+
+
 def test_boxes_of_very_different_sizes_pair_up_once(spark):
     rng = random.Random(4)
 
