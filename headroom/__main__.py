@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from types import UnionType
 
@@ -28,13 +28,13 @@ def _option(parameter: inspect.Parameter) -> dict:
     return settings | {"type": _PARSERS.get(kind, kind)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: dict[str, Callable] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(
         prog="headroom", description="Housing readiness jobs on Spark."
     )
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in catalog.jobs().items():
+    for name, job in (jobs or catalog.jobs()).items():
         command = commands.add_parser(
             name, help=catalog.summary(job), description=inspect.getdoc(job)
         )
@@ -47,8 +47,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("headroom").setLevel(logging.INFO)

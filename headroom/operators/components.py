@@ -1,65 +1,77 @@
 """Connected components of a graph given as links ``a``, ``b`` between bigint nodes."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.keyed import aggregate, lookup
-from headroom.workspace import materialize, stage
+from headroom.workspace import materialize, scratch, stage
 
+# How many Arrow batches of links, by default of 10,000 rows each, a task holds at a time.
+BATCHES_AT_ONCE = 50
 # The most links that one task is given to solve: 16 MB of node ids.
 TASK_LINKS = 1_000_000
 # Most components are tiny, so they go to Python in packs of about this many rows.
 PACK_ROWS = 5_000
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For each linked ``node``, its ``component``, named after the smallest node in it.
 
-    While more than ``task_links`` links are left, every node merges into the neighbour with the
-    least hash, which shrinks any graph, a long chain too, by a constant factor per pass (Bögeholz,
-    Brand and Todor, ICDE 2020). One task labels the counted remainder, and the labels are handed
-    back up through the merges.
+    In each pass the links are dealt out by node, and every node merges into the least hash that
+    the links of its batch lead to. A batch holds at least the node's neighbours, which shrinks any
+    graph, a long chain too, by a constant factor per pass (Bögeholz, Brand and Todor, ICDE 2020).
+    When no link is left, the labels are handed back up through the merges.
     """
-    links = materialize(links.select("a", "b"))
-    merges = []
-    while links.count() > task_links:
-        around = both_ways(links).selectExpr("node", "explode(array(node, neighbour)) AS choice")
-        pick = f"min_by(choice, xxhash64(choice, {len(merges)})) AS merged"
-        merges.append(stage(aggregate(around, ["node"], pick)))
-        relabelled = links.join(merges[-1].toDF("a", "p"), "a").join(merges[-1].toDF("b", "q"), "b")
-        remaining = relabelled.where("p != q").selectExpr("least(p, q) AS a", "greatest(p, q) AS b")
-        links = stage(remaining.distinct())
-    labels = links.coalesce(1).mapInPandas(_label_remainder, "node bigint, component bigint")
-    if not merges:
-        return materialize(labels)
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("merged", "component"), "merged", "left").selectExpr(
-            "node", "coalesce(component, merged) AS component"
-        )
-    labels = stage(labels)
-    names = aggregate(labels, ["component"], "min(node) AS smallest")
-    return stage(lookup(labels, names, "component").selectExpr("node", "smallest AS component"))
-
-
-def _label_remainder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Hook the greater root of each link to the lesser and shorten paths, until none is left."""
-    ends = [batch.to_numpy() for batch in batches]
-    if not ends:
-        return
-    nodes, numbered = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
-    a, b = numbered.reshape(-1, 2).T
-    root = np.arange(len(nodes))
+    with scratch(links.sparkSession) as keep:
+        links, merges = keep(links.select("a", "b")), []
+        while not merges or not links.isEmpty():
+            merges.append(keep(_merge_nodes(links, seed=len(merges))))
+            ends = links.join(merges[-1].toDF("a", "p"), "a").join(merges[-1].toDF("b", "q"), "b")
+            remaining = ends.where("p != q").selectExpr("least(p, q) AS a", "greatest(p, q) AS b")
+            links = keep(remaining.distinct())
+        labels = merges.pop()
+        for merge in reversed(merges):
+            further = merge.join(labels.toDF("merged", "further"), "merged", "left")
+            labels = keep(further.selectExpr("node", "coalesce(further, merged) AS merged"))
+        names = aggregate(labels, ["merged"], "min(node) AS component")
+        return stage(lookup(labels, names, "merged").select("node", "component"))
+
+
+def _merge_nodes(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, the node of its component that it is ``merged`` into."""
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(batches, BATCHES_AT_ONCE):
+            node, neighbour, *hashes = (c.to_numpy() for c in pa.Table.from_batches(group).columns)
+            _, first, numbered = np.unique(np.concatenate(hashes), True, True)
+            own, other = numbered.reshape(2, -1)
+            root = unite(np.arange(len(first)), own, other)
+            names, owned = np.concatenate([node, neighbour])[first], np.unique(own)
+            yield pa.record_batch({"node": names[owned], "choice": names[root[owned]]})
+
+    # Rebalancing splits the links of a hub over several tasks, each of which makes a proposal.
+    arcs = both_ways(links).hint("rebalance", "node")
+    hashed = arcs.selectExpr("*", f"xxhash64(node, {seed}) h", f"xxhash64(neighbour, {seed}) k")
+    proposals = hashed.mapInArrow(propose, "node bigint, choice bigint")
+    return aggregate(proposals, ["node"], f"min_by(choice, xxhash64(choice, {seed})) AS merged")
+
+
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Join the sets of each ``a`` and ``b``. ``root`` names each index's set by its least."""
+    a, b = root[a], root[b]
     while (a != b).any():
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while (root[root] != root).any():
             root = root[root]
         a, b = root[a], root[b]
-    yield pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return root
 
 
 def solve_by_component(

@@ -29,7 +29,7 @@ def fill_gaps(links: DataFrame, known: DataFrame, task_links: int = TASK_LINKS)
     )
     # A known neighbour does not tie two gaps together, so it stands in as a link to the gap itself.
     ties = arcs.selectExpr("node AS a", "nvl2(known, node, neighbour) AS b")
-    gaps = arcs.join(connected_components(ties, task_links), "node")
+    gaps = arcs.join(connected_components(ties), "node")
     return solve_by_component(
         gaps, _solve_in_task, _solve_with_joins, "node bigint, value double", task_links
     )

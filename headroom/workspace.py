@@ -1,14 +1,19 @@
 """Running the steps of a job: where intermediate results are kept, and how work is spread."""
 
-import tempfile
+import os
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from headroom.sources.files import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_DIR_VARIABLE = "HEADROOM_WORK_DIR"
 
 # The least that Spark gives one task of a scan, and the least that is worth a task of its own.
 SCAN_TASK_BYTES = 4 << 20
@@ -18,14 +23,16 @@ LEAST_TASK_BYTES = 128 << 10
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It works in the folder that the
+    environment names in ``HEADROOM_WORK_DIR``, or else in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="headroom-"))
+        warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/headroom-work"
+        context.setCheckpointDir(folder or os.environ.get(WORK_DIR_VARIABLE) or warehouse)
     return context.getCheckpointDir()
 
 
@@ -47,7 +54,20 @@ def stage(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     a checkpoint inherits its plan's size estimate, which every further join multiplies. The column
     ``partition_by`` comes back last.
     """
-    path = new_folder(rows.sparkSession, "stage")
+    return _written(rows, new_folder(rows.sparkSession, "stage"), partition_by)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``stage`` whose tables are removed at the end of the block."""
+    folder, numbers = OwnFolder(spark, shared_folder(spark), "scratch"), count()
+    try:
+        yield lambda rows: _written(rows, f"{folder.path}/{next(numbers)}")
+    finally:
+        folder.discard()
+
+
+def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

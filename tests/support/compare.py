@@ -2,19 +2,18 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from headroom.sources.tables import SCHEMAS
-
 
 def query(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over the tables in ``data_dir``."""
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 
