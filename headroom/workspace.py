@@ -14,6 +14,7 @@ from headroom.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORK_DIR_VARIABLE = "HEADROOM_WORK_DIR"
+ROWS_PER_TASK = 1_000_000
 
 # The least that Spark gives one task of a scan, and the least that is worth a task of its own.
 SCAN_TASK_BYTES = 4 << 20
@@ -72,6 +73,15 @@ def _written(rows: DataFrame, path: str, partition_by: str | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks are worth starting for that many narrow rows; at least one per core.
+
+    The passes of a loop shrink fast, and a small one should not pay for a task and a file per
+    shuffle partition.
+    """
+    return max(spark.sparkContext.defaultParallelism, int(rows) // ROWS_PER_TASK)
+
+
 def fan_out(rows: DataFrame) -> DataFrame:
     """Deal a small input out to more tasks before costly work on each row.
 
