@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate
-from headroom.workspace import scratch, stage
+from headroom.workspace import scratch, stage, tasks_for
 
 MIN_SITES = 10
 # A sketch has at most 2 ** SKETCH_BITS registers, for a standard error of 1.6 %.
@@ -49,7 +49,8 @@ def remove_boilerplate(
         occurrences = keep(occurrences.where("line_hash IS NOT NULL"))
         boilerplate = spread_lines(occurrences, min_sites, sketch_bits)
         found = occurrences.join(boilerplate, "line_hash", "left_semi")
-        removals = stage(aggregate(found, ["doc_key"], "collect_set(line_hash) AS hashes"))
+        removals = aggregate(found, ["doc_key"], "collect_set(line_hash) AS hashes")
+        removals = stage(removals.coalesce(tasks_for(docs.sparkSession, occurrences.count())))
 
     def is_kept(line: Column) -> Column:
         return ~F.array_contains(removals["hashes"], _line_hash(line)).eqNullSafe(True)
@@ -72,14 +73,15 @@ def spread_lines(
     doubt = 1 + min_sites * DOUBT_ERRORS * 1.04 / 2 ** (sketch_bits / 2)
     sketch = F.hll_sketch_agg("site", sketch_bits)
     estimates = occurrences.groupBy("line_hash").agg(F.hll_sketch_estimate(sketch).alias("sites"))
+    tasks = tasks_for(occurrences.sparkSession, occurrences.count())
     with scratch(occurrences.sparkSession) as keep:
-        estimates = keep(estimates.where(F.col("sites") >= min_sites - doubt))
+        estimates = keep(estimates.where(F.col("sites") >= min_sites - doubt).coalesce(tasks))
         is_clear = F.col("sites") > min_sites + doubt
         near = occurrences.join(estimates.where(~is_clear), "line_hash", "left_semi")
         figures = "count(DISTINCT site) AS sites", "true AS is_exact"
         counted = aggregate(near, ["line_hash"], *figures)
         clear = estimates.where(is_clear).withColumn("is_exact", F.lit(False))
-        return stage(counted.where(F.col("sites") >= min_sites).unionByName(clear))
+        return stage(counted.where(F.col("sites") >= min_sites).unionByName(clear).coalesce(tasks))
 
 
 def _line_hash(line: Column) -> Column:
