@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.keyed import aggregate, lookup
-from headroom.workspace import materialize, scratch, stage
+from headroom.workspace import materialize, scratch, stage, tasks_for
 
 # How many Arrow batches of links, by default of 10,000 rows each, a task holds at a time.
 BATCHES_AT_ONCE = 50
@@ -29,22 +29,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     graph, a long chain too, by a constant factor per pass (Bögeholz, Brand and Todor, ICDE 2020).
     When no link is left, the labels are handed back up through the merges.
     """
-    with scratch(links.sparkSession) as keep:
-        links, merges = keep(links.select("a", "b")), []
-        while not merges or not links.isEmpty():
-            merges.append(keep(_merge_nodes(links, seed=len(merges))))
-            ends = links.join(merges[-1].toDF("a", "p"), "a").join(merges[-1].toDF("b", "q"), "b")
+    spark = links.sparkSession
+    with scratch(spark) as keep:
+        links, passes = keep(links.select("a", "b")), []
+        while (left := links.count()) or not passes:
+            tasks = tasks_for(spark, 2 * left)
+            merge = keep(_merge_nodes(links, len(passes), tasks).coalesce(tasks))
+            passes.append((merge, tasks))
+            ends = links.join(merge.toDF("a", "p"), "a").join(merge.toDF("b", "q"), "b")
             remaining = ends.where("p != q").selectExpr("least(p, q) AS a", "greatest(p, q) AS b")
-            links = keep(remaining.distinct())
-        labels = merges.pop()
-        for merge in reversed(merges):
-            further = merge.join(labels.toDF("merged", "further"), "merged", "left")
+            links = keep(remaining.distinct().coalesce(tasks))
+        labels, tasks = passes.pop()
+        for merge, tasks in reversed(passes):
+            further = merge.join(labels.toDF("merged", "further"), "merged", "left").coalesce(tasks)
             labels = keep(further.selectExpr("node", "coalesce(further, merged) AS merged"))
         names = aggregate(labels, ["merged"], "min(node) AS component")
-        return stage(lookup(labels, names, "merged").select("node", "component"))
+        return stage(lookup(labels, names, "merged").select("node", "component").coalesce(tasks))
 
 
-def _merge_nodes(links: DataFrame, seed: int) -> DataFrame:
+def _merge_nodes(links: DataFrame, seed: int, tasks: int) -> DataFrame:
     """For each ``node``, the node of its component that it is ``merged`` into."""
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,7 +60,7 @@ def _merge_nodes(links: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch({"node": names[owned], "choice": names[root[owned]]})
 
     # Rebalancing splits the links of a hub over several tasks, each of which makes a proposal.
-    arcs = both_ways(links).hint("rebalance", "node")
+    arcs = both_ways(links).hint("rebalance", "node").coalesce(tasks)
     hashed = arcs.selectExpr("*", f"xxhash64(node, {seed}) h", f"xxhash64(neighbour, {seed}) k")
     proposals = hashed.mapInArrow(propose, "node bigint, choice bigint")
     return aggregate(proposals, ["node"], f"min_by(choice, xxhash64(choice, {seed})) AS merged")
