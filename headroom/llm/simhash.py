@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from headroom.llm.texts import map_texts, numbers, offsets_of, shingle_hashes
 from headroom.operators.components import connected_components, unite
 from headroom.operators.keyed import aggregate, lookup
-from headroom.workspace import scratch, stage
+from headroom.workspace import scratch, stage, tasks_for
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -127,18 +127,20 @@ def fingerprint_groups(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Each distinct ``fingerprint`` with the least ``doc_id`` it reaches, as ``component_id``."""
+    ring, tasks = Ring(max_distance), tasks_for(prints.sparkSession, prints.count())
     with scratch(prints.sparkSession) as keep:
-        distinct = keep(aggregate(prints, ["fingerprint"], "min(doc_id) AS doc_id"))
-        ring = Ring(max_distance)
-        links = _forest(_meetings(keep(_tiles(distinct, ring, tile_size))), ring)
-        linked = connected_components(links).toDF("fingerprint", "component")
+        distinct = keep(aggregate(prints, ["fingerprint"], "min(doc_id) AS doc_id").coalesce(tasks))
+        search_tasks = tasks_for(prints.sparkSession, len(ring.probes()) * distinct.count())
+        tiles = _tiles(distinct, ring, tile_size)
+        linked = connected_components(_forest(_meetings(tiles).coalesce(search_tasks), ring))
         members = keep(
-            distinct.join(linked, "fingerprint", "left").selectExpr(
-                "fingerprint", "doc_id", "coalesce(component, fingerprint) AS component"
-            )
+            distinct.join(linked.toDF("fingerprint", "component"), "fingerprint", "left")
+            .selectExpr("fingerprint", "doc_id", "coalesce(component, fingerprint) AS component")
+            .coalesce(tasks)
         )
         names = aggregate(members, ["component"], "min(doc_id) AS component_id")
-        return stage(lookup(members, names, "component").select("fingerprint", "component_id"))
+        named = lookup(members, names, "component").select("fingerprint", "component_id")
+        return stage(named.coalesce(tasks))
 
 
 def _tiles(distinct: DataFrame, ring: Ring, tile_size: int) -> DataFrame:
@@ -161,15 +163,15 @@ def _tiles(distinct: DataFrame, ring: Ring, tile_size: int) -> DataFrame:
 
 def _meetings(tiles: DataFrame) -> DataFrame:
     """Each tile beside itself and beside the later tiles of its bucket, spread over the tasks."""
-    later = "explode(sequence(tile, tiles - 1)) AS other"
-    plan = tiles.selectExpr("start", "bucket", "tile", later)
-    others = tiles.selectExpr("start", "bucket", "tile AS other", "members AS others")
-    return (
-        plan.join(tiles, ["start", "bucket", "tile"])
-        .join(others, ["start", "bucket", "other"])
-        .selectExpr("start", "members", "others", "tile = other AS is_same")
-        .hint("rebalance")
+    copies = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other").selectExpr(
+        "*", "least(tile, other) AS earlier", "greatest(tile, other) AS later"
     )
+    return aggregate(
+        copies,
+        ["start", "bucket", "earlier", "later"],
+        "any_value(IF(tile = earlier, members, NULL), true) AS members",
+        "any_value(IF(tile = later, members, NULL), true) AS others",
+    ).selectExpr("start", "members", "others", "earlier = later AS is_same")
 
 
 def _forest(meetings: DataFrame, ring: Ring) -> DataFrame:
