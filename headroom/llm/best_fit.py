@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate
-from headroom.workspace import scratch, stage
+from headroom.workspace import scratch, stage, tasks_for
 
 # Gaps are pushed about this many times at most per row of a pass, which bounds its shuffle.
 PUSHES_PER_ROW = 4
@@ -46,22 +46,24 @@ def best_fit(items: DataFrame, capacity: int, length: str = "length") -> DataFra
         size, nowhere = items[length].cast("bigint").alias("size"), F.lit(None).cast("bigint")
         given = keep(items.select(size, nowhere.alias("sequence_id"), F.struct("*").alias("item")))
         # A row is a waiting item, with no sequence, or a gap, with no item.
-        rows, sequences, placed = given.where(fits), 0, [given.limit(0)]
+        rows, sequences, placed = given.where(fits), 0, []
+        tasks = tasks_for(spark, given.count())
         while True:
-            ordered = keep(_range_sorted(rows))
-            census = _census(ordered)
+            ordered = keep(_range_sorted(rows).coalesce(tasks))
+            census = _census(ordered, tasks)
             leading = census if sequences else census[2 * census["size"] > census["size"].max()]
             opened = _sure_to_need(leading, capacity)
             fresh = _empty_sequences(spark, sequences, opened, capacity)
             ordered = ordered.unionByName(fresh, allowMissingColumns=True)
-            swept = keep(_sweep(ordered, _stack_heights(census, opened, capacity)))
+            heights, unmatched = _stack_heights(census, opened, capacity)
+            swept = keep(_sweep(ordered, heights).coalesce(tasks))
             placed.append(swept.where("sequence_id IS NOT NULL"))
-            waiting, sequences = swept.where("sequence_id IS NULL"), sequences + opened
-            if waiting.isEmpty():
+            if not unmatched:
                 break
+            sequences, tasks = sequences + opened, tasks_for(spark, census["rows"].sum())
             shortest = int(census["size"][~census["is_gap"]].min())
-            gaps = _gaps_left(ordered, placed[-1]).where(F.col("size") >= shortest)
-            rows = waiting.unionByName(gaps, allowMissingColumns=True)
+            gaps = _gaps_left(ordered, placed[-1]).where(F.col("size") >= shortest).coalesce(tasks)
+            rows = swept.where("sequence_id IS NULL").unionByName(gaps, allowMissingColumns=True)
         so_far = "PARTITION BY sequence_id ORDER BY size DESC, item ROWS UNBOUNDED PRECEDING"
         offset = F.expr(f"sum(size) OVER ({so_far}) - size")
         packed = reduce(DataFrame.unionByName, placed).withColumn("offset", offset)
@@ -79,11 +81,11 @@ def _range_sorted(rows: DataFrame) -> DataFrame:
     )
 
 
-def _census(ordered: DataFrame) -> pd.DataFrame:
+def _census(ordered: DataFrame, tasks: int) -> pd.DataFrame:
     """The runs of alike rows, in order: each one's ``first`` place and its number of ``rows``."""
     marked = ordered.selectExpr("part", "size", "place", "sequence_id IS NOT NULL AS is_gap")
     runs = aggregate(marked, ["part", "size", "is_gap"], "min(place) AS first", "count(*) AS rows")
-    return runs.toArrow().to_pandas().sort_values("first")
+    return runs.coalesce(tasks).toArrow().to_pandas().sort_values("first")
 
 
 def _sure_to_need(census: pd.DataFrame, capacity: int) -> int:
@@ -113,10 +115,11 @@ def _empty_sequences(spark: SparkSession, first_id: int, count: int, capacity: i
     )
 
 
-def _stack_heights(census: pd.DataFrame, opened: int, capacity: int) -> pa.Table:
+def _stack_heights(census: pd.DataFrame, opened: int, capacity: int) -> tuple[pa.Table, int]:
     """For each run, the ``height`` of the stack before it and the ``step`` that each row adds.
 
-    The sequences just opened come first, as a run of no part.
+    The sequences just opened come first, as a run of no part. The second result is the number of
+    items that will find the stack empty.
     """
     fresh = {"part": -1, "size": capacity, "is_gap": True, "first": -opened, "rows": opened}
     part, size, is_gap, first, rows = (np.append(fresh[name], census[name]) for name in fresh)
@@ -125,9 +128,10 @@ def _stack_heights(census: pd.DataFrame, opened: int, capacity: int) -> pa.Table
     most = PUSHES_PER_ROW * rows.sum() // max(rows[is_gap].sum(), 1)
     pushes = np.minimum(size // np.maximum(longest_fitting, 1), most) * (longest_fitting > 0)
     step = np.where(is_gap, pushes, -1)
-    height = np.cumsum(step * rows) - step * rows
+    after = np.cumsum(step * rows)
     names = ["part", "size", "is_gap", "first", "step", "height"]
-    return pa.table([part, size, is_gap, first, step, height], names)
+    heights = pa.table([part, size, is_gap, first, step, after - step * rows], names)
+    return heights, max(-after.min(), 0)
 
 
 def _sweep(ordered: DataFrame, heights: pa.Table) -> DataFrame:
