@@ -12,7 +12,6 @@ trees of many matches take their steps together, as arrays.
 from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -96,17 +95,41 @@ class RankForest:
             self._nodes[node] = value
 
 
+class PairRanks:
+    """The rank of each pair of ids. Most are read from a slot that their hash has to itself."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, ranks: np.ndarray):
+        pairs = left << 32 | right
+        order = np.argsort(pairs)
+        # The last entry matches nothing; empty slots lead there.
+        self._pairs = np.append(pairs[order], np.iinfo(np.int64).max)
+        self._ranks = np.append(ranks[order], _NO_MERGE)
+        self._bits = len(pairs).bit_length() + 3
+        slots, first, claims = np.unique(self._slots(pairs[order]), True, return_counts=True)
+        self._entries = np.full(1 << self._bits, len(pairs), np.int32)
+        self._entries[slots] = np.where(claims == 1, first, -1)
+
+    def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left << 32 | right
+        entries = self._entries.take(self._slots(pairs)).astype(np.int64)
+        contested = np.flatnonzero(entries < 0)
+        entries[contested] = self._pairs.searchsorted(pairs[contested])
+        return np.maximum(self._ranks[entries], (self._pairs[entries] != pairs) * _NO_MERGE)
+
+    def _slots(self, pairs: np.ndarray) -> np.ndarray:
+        return (pairs.view(np.uint64) * 0x9E3779B97F4A7C15 >> (64 - self._bits)).view(np.int64)
+
+
 class Encoder:
     """Turns an Arrow array of texts into their lists of token ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         left, right, rank, merged = vocabulary.merges.astype(np.int64).T
-        self._pairs = pd.Index(left << 32 | right)
-        # A pair that is not found has index -1, which picks the last entry.
-        self._pair_ranks = np.append(rank, _NO_MERGE)
+        self._ranks = PairRanks(left, right, rank)
         self._merged = np.zeros(rank.max(initial=0) + 1, np.int64)
         self._merged[rank] = merged
         self._byte_ids = np.array([vocabulary.tokens.index(bytes([b])) for b in range(256)])
+        self._first_ranks = self._ranks(self._byte_ids.repeat(256), np.tile(self._byte_ids, 256))
         self._pattern = regex.compile(SPLIT_PATTERN)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -131,18 +154,21 @@ class Encoder:
             for chosen in np.split(alike, range(trees, len(alike), trees)):
                 padded = data.take(bounds[chosen, None] + np.arange(width), mode="clip")
                 inside = np.arange(width) < lengths[chosen, None]
-                encoded.append(self._merge(np.where(inside, self._byte_ids[padded], _NO_TOKEN)))
+                encoded.append(self._merge(padded.astype(np.int64), inside))
                 order.append(chosen)
         return pa.concat_arrays(encoded).take(_inverse(np.concatenate(order)))
 
-    def _merge(self, rows: np.ndarray) -> pa.ListArray:
-        """Merge within each padded row of ids until none of its pairs has a rank."""
+    def _merge(self, rows: np.ndarray, inside: np.ndarray) -> pa.ListArray:
+        """Merge the bytes ``inside`` each padded row until none of its pairs has a rank."""
         # A blank row at the end is the neighbour of every row's first and last token.
         edge, width = rows.size, rows.shape[1]
-        token = np.append(rows, np.full(width, _NO_TOKEN))
+        token, ranks = np.full(edge + width, _NO_TOKEN), np.full((len(rows) + 1, width), _NO_MERGE)
+        np.copyto(token[:edge], self._byte_ids[rows.ravel()], where=inside.ravel())
+        first_ranks = self._first_ranks[rows[:, :-1] << 8 | rows[:, 1:]]
+        np.copyto(ranks[:-1, :-1], first_ranks, where=inside[:, 1:])
         before, after = np.arange(len(token)) - 1, np.arange(len(token)) + 1
         before[::width] = after[width - 1 :: width] = edge
-        forest = RankForest(self._ranks(token, token[after]).reshape(-1, width))
+        forest = RankForest(ranks)
         rank, at = forest.least()
         while len(at):
             swallowed = after[at]
@@ -160,16 +186,18 @@ class Encoder:
         bounds = offsets_of(kept.reshape(-1, width).sum(axis=1))
         return pa.ListArray.from_arrays(bounds, token[:edge][kept].astype(np.int32))
 
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pair_ranks[self._pairs.get_indexer(left << 32 | right)]
-
 
 def _words(texts: pa.Array) -> pa.ListArray:
-    """Cut texts before each space that does not follow white space. No match spans such a cut."""
+    """Cut texts at places that no match spans.
+
+    These are before a space that does not follow white space, and between an ASCII letter and an
+    ASCII character of another kind.
+    """
     data, bounds = raw_bytes(texts)
-    spaces = np.flatnonzero(data == ord(" "))
+    is_cut, is_letter = np.zeros(len(data) + 1, bool), (data | 0x20) - ord("a") < 26
+    is_cut[1 : len(data)] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    spaces = np.flatnonzero((data == ord(" ")) & ~is_cut[:-1])
     last, second_last = (data.take(spaces - back, mode="clip").astype(np.int64) for back in (1, 2))
-    is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces] = (last > ord(" ")) & ~np.isin(second_last << 8 | last, _WIDE_SPACE_ENDS)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
