@@ -1,24 +1,21 @@
 """Connected components of a graph given as links ``a``, ``b`` between bigint nodes."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.keyed import aggregate, lookup
-from headroom.workspace import materialize, scratch, stage, tasks_for
+from headroom.workspace import scratch, stage, tasks_for
 
 # How many Arrow batches of links, by default of 10,000 rows each, a task holds at a time.
 BATCHES_AT_ONCE = 50
-# The most links that one task is given to solve: 16 MB of node ids.
-TASK_LINKS = 1_000_000
-# Most components are tiny, so they go to Python in packs of about this many rows.
-PACK_ROWS = 5_000
+BLOCK_NODES = 20_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -77,35 +74,33 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def solve_by_component(
-    rows: DataFrame,
-    in_task: Callable[[np.ndarray], Iterable[tuple]],
-    with_joins: Callable[[DataFrame], DataFrame],
-    schema: str,
-    task_rows: int,
-) -> DataFrame:
-    """Solve a problem that falls apart by the column ``component``.
+def with_blocks(nodes: DataFrame, size: int = BLOCK_NODES, order: str = "node") -> DataFrame:
+    """Add to each ``node`` a ``block`` of about ``size`` nodes, such that few links leave a block.
 
-    Components are counted first. Each one of at most ``task_rows`` rows is solved ``in_task``, from
-    a sorted structured array; all larger ones are solved together ``with_joins``.
+    Every ``component`` is cut along ``order`` into pieces of at most that size, and the pieces are
+    dealt to the blocks. A loop can then do in one pass all that needs no link between blocks.
     """
-    rows = materialize(rows)
-    sizes = aggregate(rows, ["component"], "count(*) AS size")
-    total, largest = sizes.selectExpr("coalesce(sum(size), 0)", "coalesce(max(size), 0)").first()
-
-    def solve_pack(pack: pd.DataFrame) -> pd.DataFrame:
-        ordered = pack.sort_values(["component", *pack.columns.drop("component")])
-        records = np.asarray(ordered.to_records(index=False))
-        starts = np.flatnonzero(np.diff(records["component"])) + 1
-        return pd.DataFrame([row for part in np.split(records, starts) for row in in_task(part)])
-
-    def in_tasks(small: DataFrame) -> DataFrame:
-        pack = F.pmod(F.xxhash64("component"), F.lit(total // PACK_ROWS + 1))
-        return small.groupBy(pack).applyInPandas(solve_pack, schema)
-
-    if largest <= task_rows:
-        return in_tasks(rows)
-    large = stage(sizes.where(f"size > {int(task_rows)}"))
-    return in_tasks(rows.join(large, "component", "left_anti")).unionByName(
-        with_joins(rows.join(large, "component", "left_semi"))
-    )
+    keys = ["component", order, "node"]
+    ordered = nodes.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    with scratch(nodes.sparkSession) as keep:
+        placed = keep(ordered.withColumn("place", F.monotonically_increasing_id()))
+        starts = aggregate(placed, ["component"], "min(place) AS start")
+        piece = f"xxhash64(component, (place - start) div {int(size)})"
+        block = f"pmod({piece}, {placed.count() // size + 1}) AS block"
+        return stage(lookup(placed, starts, "component").selectExpr(*nodes.columns, block))
+
+
+def with_inner_neighbours(blocked: DataFrame, arcs: DataFrame) -> DataFrame:
+    """Add ``inner``: those of each ``node``'s neighbours that are in its own ``block``."""
+    blocks = blocked.select("node", "block")
+    others = blocks.toDF("neighbour", "block")
+    inside = arcs.join(blocks, "node").join(others, ["neighbour", "block"])
+    lists = aggregate(inside, ["node"], "collect_list(neighbour) AS inner")
+    return blocked.join(lists, "node", "left")
+
+
+def inner_arcs(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The arcs within one block of ``with_inner_neighbours``, as the row numbers of their ends."""
+    lists = block["inner"].combine_chunks()
+    ends = pc.index_in(lists.flatten(), block["node"].combine_chunks())
+    return lists.value_parent_indices().to_numpy(), ends.to_numpy()

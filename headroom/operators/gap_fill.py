@@ -2,94 +2,87 @@
 
 For the gaps this is a linear system, ``degree * value - sum of unknown neighbours = sum of known
 neighbours``. It is symmetric and positive definite wherever a known value can be reached, so it is
-solved by conjugate gradients.
-"""
+solved by conjugate gradients, with one row per node and a join for the product with the matrix.
 
-from collections.abc import Iterable
+The iteration is preconditioned by solving each block of nodes as if the others stood still, so the
+number of passes follows the number of blocks that a gap spans, not its width. It is arranged to
+need one pair of sums per pass (Chronopoulos and Gear, 1989).
+"""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from headroom.operators.adjacency import both_ways
-from headroom.operators.components import TASK_LINKS, connected_components, solve_by_component
+from headroom.operators.components import (
+    BLOCK_NODES,
+    connected_components,
+    inner_arcs,
+    with_blocks,
+    with_inner_neighbours,
+)
 from headroom.operators.keyed import aggregate, lookup
-from headroom.workspace import materialize, stage
+from headroom.workspace import scratch, stage
 
 # Solving ends when the residual has shrunk to this share of its first size.
 TOLERANCE = 1e-13
 
+_NODE = ["node", "block", "inner", "degree"]
+
 
-def fill_gaps(links: DataFrame, known: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def fill_gaps(links: DataFrame, known: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
     """The ``value`` of each ``node`` that is not in ``known`` but is linked to one by some path."""
     known = known.toDF("node", "known")
-    arcs = materialize(
-        both_ways(links)
-        .join(known, "node", "left_anti")
-        .join(known.toDF("neighbour", "known"), "neighbour", "left")
-    )
+    with scratch(links.sparkSession) as keep:
+        unknown = both_ways(links).join(known, "node", "left_anti")
+        arcs = keep(unknown.join(known.toDF("neighbour", "known"), "neighbour", "left"))
+        gaps = with_inner_neighbours(with_blocks(_anchored_gaps(arcs), block_nodes), arcs)
+        zeros = (f"0D AS {name}" for name in ("direction", "pull", "value", "guess"))
+        state = gaps.select(*_NODE, "residual").selectExpr("*", *zeros)
+        goal, size, step = None, float("inf"), 1.0
+        while True:
+            state = keep(state.groupBy("block").applyInArrow(_guess, state.schema))
+            offers = arcs.join(state.selectExpr("node AS neighbour", "guess"), "neighbour")
+            around = aggregate(offers, ["node"], "sum(guess) AS around")
+            effect = "degree * guess - coalesce(around, 0D) AS effect"
+            state, previous = keep(state.join(around, "node", "left").selectExpr("*", effect)), size
+            size, bend = state.selectExpr("sum(residual * guess)", "sum(effect * guess)").first()
+            if not size or size <= (goal := goal or size * TOLERANCE**2):
+                return stage(state.select("node", "value"))
+            kept = size / previous
+            step = size / (bend - kept * size / step)
+            direction, pull = f"(guess + {kept!r}D * direction)", f"(effect + {kept!r}D * pull)"
+            state = state.selectExpr(
+                *(f"`{name}`" for name in _NODE),
+                f"residual - {step!r}D * {pull} AS residual",
+                f"{direction} AS direction",
+                f"{pull} AS pull",
+                f"value + {step!r}D * {direction} AS value",
+                "guess",
+            )
+
+
+def _anchored_gaps(arcs: DataFrame) -> DataFrame:
+    """The gaps from which a known value can be reached, with ``degree`` and first ``residual``."""
     # A known neighbour does not tie two gaps together, so it stands in as a link to the gap itself.
     ties = arcs.selectExpr("node AS a", "nvl2(known, node, neighbour) AS b")
-    gaps = arcs.join(connected_components(ties), "node")
-    return solve_by_component(
-        gaps, _solve_in_task, _solve_with_joins, "node bigint, value double", task_links
-    )
+    nodes = aggregate(arcs, ["node"], "count(*) AS degree", "double(sum(known)) AS residual")
+    nodes = nodes.join(connected_components(ties), "node")
+    anchored = nodes.where("residual IS NOT NULL").select("component").distinct()
+    return lookup(nodes, anchored, "component", "left_semi").fillna({"residual": 0.0})
 
 
-def _solve_in_task(arcs: np.ndarray) -> Iterable[tuple]:
-    known = arcs["known"]
-    inner = np.isnan(known)
-    if inner.all():
-        return []
-    nodes, row = np.unique(arcs["node"], return_inverse=True)
-    column = np.searchsorted(nodes, arcs["neighbour"][inner])
-    degree = np.bincount(row)
-    value = np.zeros(len(nodes))
-    residual = direction = np.bincount(row, np.nan_to_num(known))
+def _guess(block: pa.Table) -> pa.Table:
+    """Set ``guess`` to the change that would clear the block's residual, were it on its own."""
+    (row, column), degree = inner_arcs(block), block["degree"].to_numpy()
+    guess = np.zeros(len(block))
+    residual = direction = block["residual"].to_numpy()
     size = residual @ residual
-    goal = size * TOLERANCE**2
+    goal = size * (TOLERANCE / 100) ** 2
     while size > goal:
-        pull = degree * direction - np.bincount(row[inner], direction[column], len(nodes))
+        pull = degree * direction - np.bincount(row, direction[column], len(block))
         step = size / (direction @ pull)
-        value, residual = value + step * direction, residual - step * pull
+        guess, residual = guess + step * direction, residual - step * pull
         size, previous = residual @ residual, size
         direction = residual + size / previous * direction
-    return zip(nodes, value)
-
-
-def _solve_with_joins(arcs: DataFrame) -> DataFrame:
-    """The same iteration with one row per node, where multiplying by the matrix is a join."""
-    anchored = arcs.where("known IS NOT NULL").select("component").distinct()
-    arcs = stage(lookup(arcs, anchored, "component", "left_semi"))
-    nodes = aggregate(arcs, ["node"], "count(*) AS degree", "coalesce(sum(known), 0D) AS residual")
-    state = stage(nodes.selectExpr("*", "residual AS direction", "0D AS value"))
-    size = _total(state, "residual * residual")
-    goal = size * TOLERANCE**2
-    while size > goal:
-        offers = arcs.join(state.selectExpr("node AS neighbour", "direction"), "neighbour")
-        around = aggregate(offers, ["node"], "sum(direction) AS around")
-        pulled = stage(
-            state.join(around, "node", "left").selectExpr(
-                *state.columns, "degree * direction - coalesce(around, 0D) AS pull"
-            )
-        )
-        step = size / _total(pulled, "direction * pull")
-        moved = pulled.selectExpr(
-            "node",
-            "degree",
-            "direction",
-            f"value + {step!r}D * direction AS value",
-            f"residual - {step!r}D * pull AS residual",
-        )
-        size, previous = _total(moved, "residual * residual"), size
-        state = moved.selectExpr(
-            "node",
-            "degree",
-            "value",
-            "residual",
-            f"residual + {size / previous!r}D * direction AS direction",
-        )
-    return state.select("node", "value")
-
-
-def _total(rows: DataFrame, term: str) -> float:
-    return rows.selectExpr(f"sum({term})").first()[0] or 0.0
+    return block.drop_columns("guess").append_column("guess", pa.array(guess))

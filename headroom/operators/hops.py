@@ -1,31 +1,58 @@
 """Breadth-first search from many sources at once."""
 
-from itertools import count
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from headroom.operators.adjacency import both_ways
+from headroom.operators.components import (
+    BLOCK_NODES,
+    connected_components,
+    inner_arcs,
+    with_blocks,
+    with_inner_neighbours,
+)
 from headroom.operators.keyed import aggregate
-from headroom.workspace import materialize, new_folder
+from headroom.workspace import scratch, stage
+
+_UNREACHED = 1 << 30
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(
+    links: DataFrame, sources: DataFrame, block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """For each ``node`` that can reach one of ``sources``: which ``source``, in how many ``hops``.
 
-    Of equally near sources it is the smallest. Each pass joins only the newest wave to the links,
-    until a wave is empty. Links go both ways, so a wave can touch no earlier nodes than those of
-    the last two. The waves are written as the partitions of one table.
+    Of equally near sources it is the smallest. In each pass the search runs to its end within every
+    block of nodes, and a join then carries it over the links between blocks.
     """
-    spark = links.sparkSession
-    arcs, waves = materialize(both_ways(links)), new_folder(spark, "waves")
-    fresh, recent = sources.toDF("node").selectExpr("node", "node AS source"), []
-    reader = spark.read.schema(fresh.schema)
-    for hops in count():
-        recent = [*recent[-1:], f"{waves}/hops={hops}"]
-        fresh.write.parquet(recent[-1])
-        wave = reader.parquet(recent[-1])
-        if wave.isEmpty():
-            return reader.parquet(waves)
-        offers = arcs.join(wave, "node").selectExpr("neighbour AS node", "source")
-        best = aggregate(offers, ["node"], "min(source) AS source")
-        fresh = best.join(reader.parquet(*recent), "node", "left_anti")
+    with scratch(links.sparkSession) as keep:
+        sources = keep(sources.toDF("node").distinct().selectExpr("node", "0L AS hops"))
+        links = keep(links.select("a", "b").union(sources.select("node", "node")))
+        arcs = both_ways(links)
+        nodes = with_inner_neighbours(with_blocks(connected_components(links), block_nodes), arcs)
+        state = nodes.join(sources, "node", "left").fillna({"hops": _UNREACHED})
+        state = state.selectExpr("node", "block", "`inner`", "hops", "node AS source")
+        while True:
+            state = keep(state.groupBy("block").applyInArrow(_spread, state.schema))
+            reached = state.where(f"hops < {_UNREACHED}")
+            offer = "min(struct(hops + 1 AS hops, source)) AS offer"
+            offers = aggregate(arcs.join(reached, "node"), ["neighbour"], offer)
+            state = state.join(offers.toDF("node", "offer"), "node", "left")
+            if state.where("offer < struct(hops, source)").isEmpty():
+                return stage(reached.selectExpr("node", "source", "int(hops) AS hops"))
+            best = "inline(array(least(offer, struct(hops, source))))"
+            state = state.selectExpr("node", "block", "`inner`", best)
+
+
+def _spread(block: pa.Table) -> pa.Table:
+    """Pass each node's hops and source on to its neighbours in the block until none improves."""
+    origin, target = inner_arcs(block)
+    names, source = np.unique(block["source"].to_numpy(), return_inverse=True)
+    route, changed = block["hops"].to_numpy() << 32 | source, np.ones(len(block), bool)
+    while changed.any():
+        before, active = route.copy(), changed[origin]
+        np.minimum.at(route, target[active], before[origin[active]] + (1 << 32))
+        changed = route < before
+    block = block.drop_columns(["hops", "source"]).append_column("hops", pa.array(route >> 32))
+    return block.append_column("source", pa.array(names[route & 0xFFFFFFFF]))

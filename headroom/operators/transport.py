@@ -5,126 +5,63 @@ full receiver, whose other sender moves as much on to the next receiver, and so
 room. A plan without such a chain is the best there is.
 """
 
-from collections import defaultdict, deque
+from collections.abc import Callable
+from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from headroom.operators.components import solve_by_component
 from headroom.operators.keyed import aggregate, last_per_key
-from headroom.workspace import stage
+from headroom.workspace import scratch, stage
 
-# The most links that one task is given to solve.
-TASK_LINKS = 100_000
 
-
-def best_plan(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
+def best_plan(links: DataFrame) -> DataFrame:
     """The positive ``amount`` to move along each link so that the total is as great as can be.
 
     ``links`` has a ``sender`` with its ``supply``, a ``receiver`` with its ``room``, and the
-    connected ``component`` that they belong to. No node is both sender and receiver.
-    """
-    schema = "component bigint, sender bigint, receiver bigint, amount bigint"
-    return solve_by_component(links, _plan_in_task, _plan_with_joins, schema, task_links)
-
-
-def _plan_in_task(links: np.ndarray) -> list[tuple]:
-    supply, room, choices = {}, {}, defaultdict(list)
-    for sender, receiver, offered, free in links[["sender", "receiver", "supply", "room"]].tolist():
-        supply[sender], room[receiver] = offered, free
-        choices[sender].append(receiver)
-    intake = {receiver: defaultdict(int) for receiver in room}
-    dead_ends = set()
-    for sender, left in supply.items():
-        while left and (chain := _shortest_chain(sender, choices, intake, room, dead_ends)):
-            senders, receivers = chain[::2], chain[1::2]
-            undone = list(zip(senders[1:], receivers))
-            amount = min(left, room[chain[-1]], *(intake[r][s] for s, r in undone))
-            for s, r in zip(senders, receivers):
-                intake[r][s] += amount
-            for s, r in undone:
-                intake[r][s] -= amount
-            left -= amount
-            room[chain[-1]] -= amount
-    component = links["component"][0]
-    return [(component, s, r, n) for r, sent in intake.items() for s, n in sent.items() if n]
-
-
-def _shortest_chain(start: int, choices: dict, intake: dict, room: dict, dead_ends: set) -> list:
-    """Senders and receivers in turn, from ``start`` to a receiver with room; empty if none is.
-
-    What a failed search has visited can never lead to room later, so it joins ``dead_ends``.
+    connected ``component`` that they belong to. No node is both sender and receiver. The plan is
+    improved along many chains at a time, until a search finds none.
     """
-    came_from, queue = {start: None}, deque([start])
-    while queue:
-        node = queue.popleft()
-        if room.get(node):
-            chain = [node]
-            while came_from[chain[-1]] is not None:
-                chain.append(came_from[chain[-1]])
-            return chain[::-1]
-        onward = [s for s, n in intake[node].items() if n] if node in room else choices[node]
-        for following in onward:
-            if following not in came_from and following not in dead_ends:
-                came_from[following] = node
-                queue.append(following)
-    dead_ends.update(came_from)
-    return []
-
-
-def _plan_with_joins(links: DataFrame) -> DataFrame:
-    """Improve the plan along many chains at a time, until a search finds none."""
-    plan = stage(links.selectExpr("*", "0L AS amount"))
-    while not (chains := _disjoint_chains(plan)).isEmpty():
-        steps = chains.selectExpr("gain", "chain", "explode(sequence(1, size(chain) - 1)) AS k")
-        changes = steps.selectExpr(
-            "chain[k - k % 2] AS sender",
-            "chain[k - 1 + k % 2] AS receiver",
-            "IF(k % 2 = 1, gain, -gain) AS change",
-        )
-        changed = plan.join(changes, ["sender", "receiver"], "left")
-        plan = stage(changed.selectExpr(*links.columns, "amount + coalesce(change, 0) AS amount"))
-    return plan.where("amount > 0").select("component", "sender", "receiver", "amount")
+    with scratch(links.sparkSession) as keep:
+        plan = keep(links.selectExpr("*", "0L AS amount"))
+        while not (chains := _disjoint_chains(plan, keep)).isEmpty():
+            steps = chains.selectExpr("gain", "chain", "explode(sequence(1, size(chain) - 1)) AS k")
+            changes = steps.selectExpr(
+                "chain[k - k % 2] AS sender",
+                "chain[k - 1 + k % 2] AS receiver",
+                "IF(k % 2 = 1, gain, -gain) AS change",
+            )
+            changed = plan.join(changes, ["sender", "receiver"], "left")
+            plan = keep(changed.selectExpr(*links.columns, "amount + nvl(change, 0) AS amount"))
+        return stage(plan.where("amount > 0").select("component", "sender", "receiver", "amount"))
 
 
-def _disjoint_chains(plan: DataFrame) -> DataFrame:
+def _disjoint_chains(plan: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """At most one ``chain``, with its ``gain``, from each sender that has something left.
 
-    All such senders search breadth-first at once. A node belongs to the first search that reaches
-    it, and a search stops when it finds room, so the chains have no node in common.
+    All such senders search breadth-first at once, from receiver to receiver by way of a sender. A
+    node belongs to the first search that reaches it, and a search stops when it finds room, so the
+    chains have no node in common. Each step writes only its own wave.
     """
     left = aggregate(plan, ["sender"], "max(supply) - sum(amount) AS gain").where("gain > 0")
     free = aggregate(plan, ["receiver"], "max(room) - sum(amount) AS free")
-    moves = stage(
-        plan.join(free, "receiver")
-        .selectExpr(
-            """stack(2, sender, receiver, supply, free, receiver, sender, amount, 0L)
-                AS (node, following, most, free)"""
-        )
-        .where("most > 0")
-    )
-    reached = stage(
-        left.selectExpr("sender AS node", "array(sender) AS chain", "gain", "0L AS free")
-    )
-    length = 1
+    senders, waves = left.selectExpr("sender", "array(sender) AS chain", "gain"), []
     while True:
-        arrived = reached.where("free > 0").selectExpr(
-            "chain[0] AS origin", "chain", "least(gain, free) AS gain"
+        offers = senders.join(plan, "sender").selectExpr(
+            "receiver", "array_append(chain, receiver) AS chain", "gain"
         )
-        front = reached.where(f"size(chain) = {length}").selectExpr("*", "chain[0] AS origin")
-        offers = (
-            front.drop("free")
-            .join(arrived.select("origin"), "origin", "left_anti")
-            .join(moves, "node")
-            .selectExpr(
-                "following AS node",
-                "array_append(chain, following) AS chain",
-                "least(gain, most) AS gain",
-                "free",
-            )
+        if waves:
+            offers = offers.join(reduce(DataFrame.union, waves), "receiver", "left_anti")
+        wave = last_per_key(offers, ["receiver"], ["gain", "chain"]).join(free, "receiver")
+        waves.append(keep(wave.selectExpr("*", "chain[0] AS origin")))
+        reached = reduce(DataFrame.union, waves)
+        searching = waves[-1].join(waves[-1].where("free > 0").select("origin"), "origin", "anti")
+        backwards = searching.join(plan.where("amount > 0"), "receiver").selectExpr(
+            "sender", "array_append(chain, sender) AS chain", "least(gain, amount) AS gain"
         )
-        order = ["-size(chain)", "gain", "chain"]
-        reached = stage(last_per_key(reached.union(offers), ["node"], order))
-        length += 1
-        if reached.where(f"size(chain) = {length}").isEmpty():
-            return stage(last_per_key(arrived, ["origin"], ["gain", "chain"]))
+        used = reached.selectExpr("element_at(chain, -2) AS sender")
+        unused = backwards.join(used, "sender", "anti")
+        senders = last_per_key(unused, ["sender"], ["gain", "chain"])
+        if senders.isEmpty():
+            arrived = reached.where("free > 0")
+            gains = arrived.selectExpr("origin", "chain", "least(gain, free) AS gain")
+            return keep(last_per_key(gains, ["origin"], ["gain", "chain"]))

@@ -16,20 +16,20 @@ from pyspark.sql import DataFrame
 from headroom.operators.adjacency import both_ways
 from headroom.operators.components import connected_components
 from headroom.operators.keyed import aggregate, last_per_key, lookup
-from headroom.workspace import materialize, stage
+from headroom.workspace import materialize, scratch, stage
 
 _UNIT = ["node", "x", "y", "load", "fixed"]
 
 
 def even_out(
-    units: DataFrame, links: DataFrame, capacities: DataFrame, passes: int, stretch: float
+    units: DataFrame, links: DataFrame, capacities: DataFrame, stretch: float
 ) -> DataFrame:
-    """The new ``zone`` of each ``node`` after at most ``passes`` passes.
+    """The new ``zone`` of each ``node``, once a further pass would move nothing.
 
     ``units`` has a ``node``, its ``zone``, centre ``x``, ``y``, ``area`` and exact ``load``;
     ``links`` tells which nodes border on each other; ``capacities`` has ``zone`` and ``capacity``.
     """
-    zones = materialize(
+    zones = stage(
         aggregate(
             units,
             ["zone"],
@@ -38,20 +38,18 @@ def even_out(
             "ceil(sqrt(sum(area) / pi())) AS radius",
         ).join(capacities, "zone")
     )
-    arcs = materialize(both_ways(links))
-    state = stage(_grow_trees(units, arcs, zones))
-    for _ in range(passes):
-        moves = materialize(_moves(state, arcs, zones, stretch))
-        if moves.isEmpty():
-            break
-        # A unit cannot hang on one that is leaving. The move into the roomiest zone always stands.
-        firm = moves.join(moves.selectExpr("node AS anchor"), "anchor", "left_anti")
-        state = stage(
-            state.join(firm, "node", "left").selectExpr(
-                *_UNIT, "coalesce(target, zone) AS zone", "coalesce(anchor, parent) AS parent"
+    with scratch(units.sparkSession) as keep:
+        arcs = keep(both_ways(links))
+        state = keep(_grow_trees(units, arcs, zones))
+        while not (moves := keep(_moves(state, arcs, zones, stretch))).isEmpty():
+            # No unit can hang on one that is leaving. The move into the roomiest zone stands.
+            firm = moves.join(moves.selectExpr("node AS anchor"), "anchor", "left_anti")
+            state = keep(
+                state.join(firm, "node", "left").selectExpr(
+                    *_UNIT, "coalesce(target, zone) AS zone", "coalesce(anchor, parent) AS parent"
+                )
             )
-        )
-    return state.select("node", "zone")
+        return stage(state.select("node", "zone"))
 
 
 def _remoteness(zone: str) -> str:
@@ -87,7 +85,7 @@ def _moves(state: DataFrame, arcs: DataFrame, zones: DataFrame, stretch: float)
     spare = zones.join(loads, "zone").selectExpr(
         "zone", "struct(*, capacity - used AS spare) AS own"
     )
-    placed = materialize(lookup(state, spare, "zone"))
+    placed = lookup(state, spare, "zone")
     leaves = placed.where("NOT fixed").join(state.selectExpr("parent AS node"), "node", "left_anti")
     offers = (
         leaves.join(arcs.toDF("node", "anchor"), "node")

@@ -43,14 +43,14 @@ def school_rezoning(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    passes: int = 6,
     stretch: float = 1.5,
 ) -> DataFrame:
     """Move border blocks from crowded school districts to roomier neighbours.
 
     No district is split, emptied or drawn far out of shape, and each pass lowers the variance of
-    spare seats. Reports do not say where pupils live, so a district's pupils are spread evenly over
-    its blocks and move with them; seats stay. Districts without both figures are left as they are.
+    spare seats, until no move is left. Reports do not say where pupils live, so a district's pupils
+    are spread evenly over its blocks and move with them; seats stay. Districts without both figures
+    are left as they are.
 
     One row per block, with its old and new district and their spare seats before and after; all
     null for a block that no district covers. ``rezoned_districts`` gets the figures per district.
@@ -65,7 +65,7 @@ def school_rezoning(
     )
     zones = materialize(_zones(blocks, read_table(spark, data_dir, "enrollment_reports")))
     units = blocks.join(zones.select("zone", "load"), "zone")
-    redrawn = even_out(units, links, zones.select("zone", "capacity"), passes, stretch)
+    redrawn = even_out(units, links, zones.select("zone", "capacity"), stretch)
     plan = materialize(
         blocks.join(zones, "zone", "left")
         .join(redrawn.toDF("node", "new_zone"), "node", "left")

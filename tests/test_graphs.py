@@ -1,4 +1,4 @@
-"""Graph operators, inside tasks and with joins, against textbook algorithms."""
+"""Graph operators, on one block and on many, against textbook algorithms."""
 
 import random
 from collections import Counter, defaultdict
@@ -15,39 +15,48 @@ from headroom.plans.schools_sql import SCHOOL_CAPACITY_EXTRACT
 from headroom.plans.transit_sql import TRACT_JOBS
 from tests.support import graphs, shapes, town
 from tests.support.compare import assert_same_rows, query, rows_of
+from tests.support.plans import settings
 
 LINKS = "a bigint, b bigint"
 
 
-@pytest.mark.parametrize("task_links", [10**6, 40, 0])
-def test_components_of_chains_hubs_and_loops(spark, task_links):
+@pytest.mark.parametrize("few_tasks", ["true", "false"])
+def test_components_of_chains_hubs_and_loops(spark, few_tasks):
     rng = random.Random(13)
-    chain = rng.sample(range(1000, 2000), 120)
+    chain = rng.sample(range(10_000, 20_000), 3000)
     links = [
         *zip(chain, chain[1:]), *((5000, 4000 + k) for k in range(60)), (-7, -7), (8, 9), (9, 8)
     ]
     links += [(rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(50)]
-    found = connected_components(spark.createDataFrame(links, LINKS), task_links)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": few_tasks}):
+        found = connected_components(spark.createDataFrame(links, LINKS))
     assert_same_rows(found, graphs.components(links).items())
 
 
-def test_hops_go_to_the_smallest_of_the_nearest_sources(spark):
+def test_hops_along_a_long_chain(spark):
+    links = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
+    found = nearest_sources(links, spark.range(1)).select("node", "hops", "source")
+    assert_same_rows(found, [(k, k, 0) for k in range(2001)])
+
+
+@pytest.mark.parametrize("block_nodes", [1000, 4])
+def test_hops_go_to_the_smallest_of_the_nearest_sources(spark, block_nodes):
     links = [(k, k + 1) for k in range(1, 9)] + [(5, 20), (20, 21), (21, 4), (30, 31)]
     sources, around = [9, 1, 77], graphs.neighbours_of(links)
     routes = [(n, hops, s) for s in sources for n, hops in graphs.hops_from(around, s).items()]
     expected = [min(r for r in routes if r[0] == node) for node in {route[0] for route in routes}]
     starts = spark.createDataFrame([(source,) for source in sources], "node bigint")
-    found = nearest_sources(spark.createDataFrame(links, LINKS), starts)
+    found = nearest_sources(spark.createDataFrame(links, LINKS), starts, block_nodes)
     assert_same_rows(found.select("node", "hops", "source"), expected)
 
 
-@pytest.mark.parametrize("task_links", [10**6, 6])
-def test_gaps_become_the_mean_of_their_neighbours(spark, task_links):
+@pytest.mark.parametrize("block_nodes", [1000, 2])
+def test_gaps_become_the_mean_of_their_neighbours(spark, block_nodes):
     links = [(1, 2), (2, 3), (3, 4), (4, 5), (2, 6), (6, 4), (5, 7), (10, 11), (12, 13), (13, 14)]
     links += [(k, k + 1) for k in range(20, 26)]
     known = {1: 10.0, 5: 9e8, 12: 0.0, 99: 1.0}
     table = spark.createDataFrame(list(known.items()), "node bigint, value double")
-    found = fill_gaps(spark.createDataFrame(links, LINKS), table, task_links)
+    found = fill_gaps(spark.createDataFrame(links, LINKS), table, block_nodes)
     assert_same_rows(found, graphs.harmonic(links, known).items())
 
 
@@ -67,9 +76,8 @@ def _assert_best_plan(moves: list[tuple], links: set, supply: dict, room: dict)
     assert sent.total() == graphs.max_transport(links, supply, room)
 
 
-@pytest.mark.parametrize("groups, task_links", [(60, 10**5), (4, 5)])
-def test_transport_plans_are_feasible_and_best(spark, groups, task_links):
-    rng = random.Random(14)
+def test_transport_plans_are_feasible_and_best(spark):
+    rng, groups = random.Random(14), 60
     amounts = {node: rng.randrange(1, 12) for node in range(100 * groups)}
     links = {
         (100 * g + rng.randrange(4), 100 * g + 50 + rng.randrange(4))
@@ -81,7 +89,7 @@ def test_transport_plans_are_feasible_and_best(spark, groups, task_links):
     links |= {(0, 50), (0, 51), (1, 50), (2, 53), (3, 52), (3, 53)}
     rows = [(s // 100, s, amounts[s], r, amounts[r]) for s, r in links]
     schema = "component bigint, sender bigint, supply bigint, receiver bigint, room bigint"
-    plan = best_plan(spark.createDataFrame(rows, schema), task_links)
+    plan = best_plan(spark.createDataFrame(rows, schema))
     _assert_best_plan(rows_of(plan.drop("component")), links, amounts, amounts)
 
 
