@@ -10,6 +10,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
+from headroom.errors import DataQualityError
 from headroom.operators.keyed import aggregate
 
 # The histogram has at most this many cells, whatever the number of rows.
@@ -37,10 +38,10 @@ def with_clusters(rows: DataFrame, axes: Sequence[str], extent: int, k: int) ->
     for _ in range(MAX_PASSES):
         clusters, sizes, means, moved = _summarise(rows, axes, current, previous)
         if moved <= UNSETTLED_SHARE * sizes.sum():
-            break
+            return rows.selectExpr("*", f"{previous} AS cluster")
         centres[clusters - 1] = means
         current, previous = _nearest(axes, centres), current
-    return rows.selectExpr("*", f"{previous} AS cluster")
+    raise DataQualityError(f"The clusters have not settled after {MAX_PASSES} passes")
 
 
 def _summarise(rows: DataFrame, axes: Sequence[str], group: str, former: str) -> tuple:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from headroom.functions import geometry
 from headroom.operators.keyed import other_columns
-from headroom.workspace import fan_out
 
 BOX = ("min_x", "min_y", "max_x", "max_y")
 EDGE = geometry.Edge()
@@ -24,7 +23,7 @@ def with_centroid(layer: DataFrame) -> DataFrame:
     The generator makes Spark evaluate the formula once; it would copy a projected formula into
     every filter and field that uses it.
     """
-    return fan_out(layer).selectExpr("*", f"inline(array({geometry.centroid('geom')}))")
+    return layer.selectExpr("*", f"inline(array({geometry.centroid('geom')}))")
 
 
 def centroids(layer: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def solids(layer: DataFrame, ground_on_left: bool = False) -> DataFrame:
 
     Rings stay as drawn, or are turned so that the ground is on the left of every edge.
     """
-    measured = fan_out(layer).selectExpr("*", f"explode(array({geometry.area('geom')})) AS area")
+    measured = layer.selectExpr("*", f"explode(array({geometry.area('geom')})) AS area")
     solid = measured.where("area > 0")
     return solid.withColumn("geom", F.expr(geometry.oriented("geom"))) if ground_on_left else solid
 

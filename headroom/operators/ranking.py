@@ -17,9 +17,6 @@ from headroom.workspace import materialize
 
 BUCKETS_PER_E_FOLD = 1024
 
-# The most rows of one group that an ordinary window is left to sort in one task.
-WINDOW_ROWS = 1_000_000
-
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
@@ -69,19 +66,15 @@ def with_neighbour_in_time(
     time: str,
     value: str = "true",
     later: bool = False,
-    window_rows: int = WINDOW_ROWS,
 ) -> DataFrame:
     """Add ``neighbour``: the ``time`` and ``value`` of the group's row before, or ``later`` one.
 
     It is null at the end of a group. ``time`` is a non-null local time that occurs once per group.
-    This is ``lag``, unless some group is too long for one task; then groups are split by the hour.
+    This is ``lag`` with every group split by the hour, so that none is too long for a task.
     """
     micros = f"(({time} - TIMESTAMP_NTZ '2000-01-01') div INTERVAL '0.000001' SECOND)"
     order = f"(-{micros})" if later else micros
     entry = f"struct({order} AS place, {time} AS time, {value} AS value)"
-    if rows.groupBy(*by).count().where(f"count > {int(window_rows)}").isEmpty():
-        window = f"PARTITION BY {', '.join(by)} ORDER BY {order}"
-        return rows.selectExpr("*", f"lag({entry}) OVER ({window}) AS neighbour")
     spread = running(rows, by, order, entry, "max", bucket=f"{order} / 3.6e9")
     return spread.selectExpr(*rows.columns, "earlier AS neighbour")
 

@@ -12,7 +12,8 @@ from headroom.operators.overlay import overlay
 from headroom.operators.ranking import with_neighbour_in_time
 from headroom.operators.validity import repair, self_crossing
 from headroom.plans import crosswalk
-from headroom.sources.boundary_documents import FEATURE, scan_documents
+from headroom.sources.boundary_documents import FEATURE, scan_documents, split_documents
+from headroom.sources.feature_members import as_columns, with_members
 from headroom.sources.outputs import quarantine, write_table
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table
@@ -35,14 +36,15 @@ def assess(features: DataFrame) -> DataFrame:
 
     The direction of rings, repeated vertices and rings that only touch are not faults.
     """
-    no_position = "NOT coalesce(abs(get(v, 0)) + abs(get(v, 1)) < double('inf'), false)"
+    finite = "abs(get(v, 0)) < double('inf') AND abs(get(v, 1)) < double('inf')"
+    no_position = f"NOT coalesce(size(v) = 2 AND {finite}, false)"
     formal = f"""CASE
         WHEN boro_cd IS NULL THEN 'no_code'
         WHEN NOT has_geometry THEN 'withdrawn'
         WHEN geom IS NULL THEN 'wrong_type'
         WHEN exists(flatten(geom), ring -> size(ring) < 4) THEN 'short_ring'
-        WHEN exists(flatten(flatten(geom)), v -> {no_position}) THEN 'wrong_type'
-        WHEN exists(flatten(geom), ring -> ring[0] != ring[size(ring) - 1]) THEN 'open_ring' END"""
+        WHEN exists(flatten(geom), ring -> NOT ring[0] <=> ring[size(ring) - 1]) THEN 'open_ring'
+        WHEN exists(flatten(flatten(geom)), v -> {no_position}) THEN 'wrong_type' END"""
     checked = features.selectExpr("*", f"explode(array({formal})) AS formal")
     crossing = self_crossing(checked.where("formal IS NULL"), FEATURE)
     by_area = f"IF({geometry.has_area('geom')}, 'ok', 'zero_area')"
@@ -106,6 +108,25 @@ def geojson_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
     )
 
 
+def geojson_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the boundary features whole into the table ``flat_features``, and list their members.
+
+    Every nested member, known or not, becomes a dotted column. Unreadable documents are
+    quarantined.
+    """
+    output_dir = output_dir or new_folder(spark, "geojson_feature_table")
+    scan = split_documents(_updates(spark, data_dir))
+    features = with_members(scan.features)
+    run_together(
+        spark,
+        lambda: write_table(as_columns(features), f"{output_dir}/flat_features"),
+        lambda: quarantine(scan.unreadable, output_dir, "boundary_documents"),
+    )
+    return features.selectExpr(*FEATURE, "inline(members)").drop("json")
+
+
 def boundary_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -270,6 +291,7 @@ def crosswalk_incremental_refresh(
 
 JOBS = (
     geojson_scan,
+    geojson_feature_table,
     boundary_validation,
     boundary_repair,
     boundary_merge,

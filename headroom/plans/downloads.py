@@ -6,8 +6,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.functions import metrics
+from headroom.functions.numbers import typed_value
 from headroom.operators.keyed import aggregate
 from headroom.sources.archives import expand_payloads
+from headroom.sources.landed_csv import (
+    TOO_MANY_FIELDS,
+    describe_columns,
+    fitting,
+    records_of,
+    with_lines,
+)
 from headroom.sources.landing import (
     FOLDER,
     LAYER_SOURCES,
@@ -25,9 +33,10 @@ from headroom.sources.shapefiles import (
     bundle_files,
     check_bundles,
     scan_shapefiles,
+    typed_layer,
 )
 from headroom.sources.tables import read_table
-from headroom.workspace import new_folder, run_together
+from headroom.workspace import new_folder, run_together, stage
 
 # The moment that separates the previous releases from the newest ones.
 RELEASE_CUTOFF = datetime(2025, 1, 1)
@@ -128,6 +137,60 @@ def shapefile_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def shapefile_attribute_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the current shapefiles with a typed column per declared field, and list every value.
+
+    The tables lie under ``typed_layers``. Incomplete and unreadable bundles are reported by name.
+    """
+    output_dir = output_dir or new_folder(spark, "shapefile_attribute_tables")
+    files = current_files(read_table(spark, data_dir, "source_downloads"), LAYER_SOURCES)
+    scan = scan_shapefiles(files)
+
+    def write_layer(name: str) -> None:
+        layer = typed_layer(scan.features.where(f"source_name = '{name}'"))
+        write_table(layer, f"{output_dir}/typed_layers/{name}")
+
+    run_together(
+        spark,
+        *(partial(write_layer, name) for name in LAYER_SOURCES),
+        lambda: report(scan.unusable(), output_dir, "unusable_shapefiles"),
+    )
+    columns = {"bigint": "long_value", "double": "double_value", "string": "text_value"}
+    fields = scan.features.selectExpr(*BUNDLE, "record_no", "posexplode(attributes) AS (k, field)")
+    return fields.selectExpr(
+        *BUNDLE,
+        "record_no",
+        "k + 1 AS field_no",
+        "field.name AS field_name",
+        "field.type AS field_type",
+        *(
+            f"IF(field.type = '{kind}', {typed_value('field.text', kind)}, NULL) AS {column}"
+            for kind, column in columns.items()
+        ),
+    )
+
+
+def landed_csv_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load the current metric CSVs whole into ``csv_records``, and describe each of their columns.
+
+    Short records are filled with nulls; those with too many fields are quarantined.
+    ``downloaded_table`` gives any one file as a table with the types found here.
+    """
+    output_dir = output_dir or new_folder(spark, "landed_csv_tables")
+    files = current_files(read_table(spark, data_dir, "source_downloads"), METRIC_SOURCES)
+    records = stage(records_of(with_lines(files)))
+    stored, _ = run_together(
+        spark,
+        lambda: write_table(fitting(records), f"{output_dir}/csv_records", "source_name"),
+        lambda: quarantine(records.where(TOO_MANY_FIELDS), output_dir, "long_csv_records"),
+    )
+    return describe_columns(stored).drop("download_id", "member_no")
+
+
 def metric_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the current metric CSVs into one typed table per source, and list each record's figure.
 
@@ -203,6 +266,8 @@ JOBS = (
     archive_expand,
     shapefile_bundles,
     shapefile_scan,
+    shapefile_attribute_tables,
+    landed_csv_tables,
     metric_csv_load,
     source_validation,
 )

@@ -209,15 +209,33 @@ def district_scorecard(
     that it writes to ``scorecard``. With ``strict``, gaps that would become nulls fail the job.
     """
     output_dir = output_dir or new_folder(spark, "district_scorecard")
-    tables = MetricTables.read(spark, data_dir)
-    _, extract = run_together(
+    return score_published_crosswalk(spark, data_dir, output_dir, strict=strict)
+
+
+def score_published_crosswalk(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    crosswalk_path: str | None = None,
+    extract_path: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Score a published crosswalk and school extract, without placing any district again.
+
+    Scoring reads just these two, which it leaves as they are, and the housing and transit tables.
+    One whose path is not given is published first. Returns the CSV written to ``scorecard``.
+    """
+    output_dir = output_dir or new_folder(spark, "score_published_crosswalk")
+    housing, access = (read_table(spark, data_dir, t) for t in ("housing_units", "transit_access"))
+    run_together(
         spark,
-        lambda: crosswalk.district_crosswalk(spark, data_dir, output_dir),
-        lambda: schools.school_capacity_extract(spark, data_dir, output_dir),
+        lambda: crosswalk_path or crosswalk.district_crosswalk(spark, data_dir, output_dir),
+        lambda: extract_path or schools.school_capacity_extract(spark, data_dir, output_dir),
     )
-    path = f"{output_dir}/scorecard"
-    publish_scorecard(f"{output_dir}/crosswalk", tables._replace(capacity=extract), path, strict)
+    extract = schools.read_extract(spark, extract_path or f"{output_dir}/school_extract")
+    path, tables = f"{output_dir}/scorecard", MetricTables(housing, extract, access)
+    publish_scorecard(crosswalk_path or f"{output_dir}/crosswalk", tables, path, strict)
     return read_scorecard(spark, path)
 
 
-JOBS = (district_metrics, district_scorecard)
+JOBS = (district_metrics, district_scorecard, score_published_crosswalk)

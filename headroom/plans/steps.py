@@ -12,8 +12,10 @@ from headroom.operators.outlines import centroids
 from headroom.operators.spatial_join import locate
 from headroom.plans import crosswalk, schools, scorecard, transit
 from headroom.sources import geojson
-from headroom.sources.boundary_documents import FEATURE, scan_documents
+from headroom.sources.boundary_documents import split_documents
 from headroom.sources.csv_files import read_back_csv, write_csv
+from headroom.sources.feature_members import as_columns, with_members
+from headroom.sources.landed_csv import read_landed_csv
 from headroom.sources.landing import current_files
 from headroom.sources.metric_files import scan_metric_files
 from headroom.sources.tables import SCHEMAS, read_table
@@ -97,16 +99,21 @@ def crosswalk_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incoming_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the boundary documents, with nested members flattened into columns."""
-    features = scan_documents(read_table(spark, data_dir, "boundary_updates")).features
-    return features.selectExpr(
-        *FEATURE, "feature_id", "boro_cd", "shape_leng", "shape_area", "geometry_type", _VERTICES
-    )
+    """The features of the boundary documents, with every nested member as a dotted column."""
+    features = split_documents(read_table(spark, data_dir, "boundary_updates")).features
+    return as_columns(with_members(features))
+
+
+def incoming_named_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat features, with the properties that a crosswalk has under their bare names."""
+    names = {f"properties.{name}": name for name, _ in crosswalk.PROPERTIES.values()}
+    return incoming_features(spark, data_dir).withColumnsRenamed(names)
 
 
 def incoming_properties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of the boundary documents without anything about their geometry."""
-    return incoming_features(spark, data_dir).drop("geometry_type", "vertices")
+    """The flat, renamed features without their type and anything about their geometry."""
+    unwanted = "type", "geometry", "geometry.type", "geometry.coordinates"
+    return incoming_named_features(spark, data_dir).drop(*unwanted)
 
 
 def district_geojson_export(
@@ -129,6 +136,18 @@ def housing_csv_export(
     return read_back_csv(spark, path, SCHEMAS["housing_units"])
 
 
+def downloaded_table(
+    spark: SparkSession,
+    data_dir: str,
+    source: str = "housing_units",
+    area_id: int | None = None,
+    name: str | None = None,
+) -> DataFrame:
+    """One source's current CSVs, or those of one area or name, whole and with inferred types."""
+    files = current_files(read_table(spark, data_dir, "source_downloads"), [source])
+    return read_landed_csv(files, source, area_id, name)
+
+
 def downloaded_housing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current housing CSVs, read by header into a typed table."""
     files = current_files(read_table(spark, data_dir, "source_downloads"), ["housing_units"])
@@ -288,9 +307,11 @@ JOBS = (
     crosswalk_feature_texts,
     crosswalk_properties,
     incoming_features,
+    incoming_named_features,
     incoming_properties,
     district_geojson_export,
     housing_csv_export,
+    downloaded_table,
     downloaded_housing,
     housing_totals,
     recent_reports,

@@ -1,7 +1,6 @@
 """The single steps in DuckDB SQL."""
 
 from headroom.plans.audits_sql import quantile_edges_of
-from headroom.plans.boundaries_sql import GEOJSON_SCAN
 from headroom.plans.crosswalk_sql import (
     DISTRICT_CROSSWALK,
     IS_EXCLUDED,
@@ -45,10 +44,6 @@ CROSSWALK_COLUMNS = f"SELECT * EXCLUDE (fid) FROM ({DISTRICT_CROSSWALK})"
 CROSSWALK_PROPERTIES = f"""
     FROM ({DISTRICT_CROSSWALK}) t(id, BoroCD, SchoolDist, CounDist, GEOID, CensusTract, CensusID)"""
 
-INCOMING_FEATURES = f"SELECT * EXCLUDE (polygons, rings) FROM ({GEOJSON_SCAN})"
-
-INCOMING_PROPERTIES = f"SELECT * EXCLUDE (geometry_type, vertices) FROM ({INCOMING_FEATURES})"
-
 DISTRICT_GEOJSON_EXPORT = f"""
     SELECT fid::varchar AS id, boro_cd, {_VERTICES}, coalesce(area, 0) AS area_sqft
     FROM community_districts LEFT JOIN {_SHAPES} s ON s.id = fid"""

@@ -17,7 +17,10 @@ START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The ids that a stream has seen do not fit on the heap for long.
+}
+
+# The ids that a stream has seen do not fit on the heap for long.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,9 +36,9 @@ def start_session(master: str | None = None, settings: dict | None = None) -> Sp
     return prepare(builder.config(map=START_SETTINGS | (settings or {})).getOrCreate())
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Apply those of ``JOB_SETTINGS`` that the session's owner has not set."""
-    for name, value in JOB_SETTINGS.items():
+def prepare(spark: SparkSession, settings: dict = JOB_SETTINGS) -> SparkSession:
+    """Apply those of ``settings`` that the session's owner has not set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -11,9 +11,6 @@ from headroom.sources.decoding import decode_rows
 
 UNNAMED_FILE = "unknown_file"
 
-# A larger archive is unpacked twice, to test it and to land it, rather than held in memory.
-HELD_BYTES = 64 << 20
-
 _MEMBER_SIGNATURE = b"PK\x03\x04"
 
 
@@ -38,7 +35,7 @@ def expand_payloads(downloads: DataFrame) -> DataFrame:
     )
 
 
-def payload_files(payload: bytes | None, held_bytes: int = HELD_BYTES) -> Iterable[tuple]:
+def payload_files(payload: bytes | None) -> Iterable[tuple]:
     """``(member_no, member_path, content)`` for each file. No payload is an empty file."""
     payload = payload or b""
     try:
@@ -47,8 +44,7 @@ def payload_files(payload: bytes | None, held_bytes: int = HELD_BYTES) -> Iterab
         # Where an archive is cut off, the directory that is found may be that of an inner one.
         if payload.startswith(_MEMBER_SIGNATURE) and all(e.header_offset for e in entries):
             raise zipfile.BadZipFile("the directory belongs to another archive")
-        if sum(entry.file_size for entry in entries) <= held_bytes:
-            return list(_members(archive))
+        # Members are read once to test them and once to land them, and so never held together.
         for _ in _members(archive):
             pass
         return _members(archive)

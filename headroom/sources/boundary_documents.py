@@ -5,11 +5,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from headroom.functions.geometry import GEOM_TYPE
-from headroom.workspace import fan_out, materialize
+from headroom.workspace import stage
 
 FEATURE = ["update_id", "feature_no"]
 
-_POLYGON_TYPE = "array<array<array<double>>>"
+_DOCUMENT = ["update_id", "effective_at", "received_at"]
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 class DocumentScan(NamedTuple):
@@ -19,57 +20,81 @@ class DocumentScan(NamedTuple):
     unreadable: DataFrame
 
 
+def split_documents(updates: DataFrame) -> DocumentScan:
+    """Cut each distinct document of ``updates`` into the JSON texts of its features.
+
+    A document is readable if it is well-formed JSON with a ``features`` array, whatever its size.
+    """
+    return _stored(_split(updates))
+
+
 def scan_documents(updates: DataFrame) -> DocumentScan:
-    """Parse each distinct document of ``updates`` once.
+    """As ``split_documents``, with each feature's id, code, stated measures and geometry.
 
-    A document is readable if it is well-formed JSON with a ``features`` array. Polygons and
-    MultiPolygons become the layers' ``geom``, valid or not. Documents are parsed as variants, so
-    a value of the wrong type costs only that value, and a number can be told from text.
+    Polygons and MultiPolygons become the layers' ``geom``, valid or not. A value of the wrong type
+    costs only that value: a coordinate or property that is not written as a number is null.
     """
-    # The parser stops after the first value. The wrapping exposes whatever trails it.
-    wrapped = """try_parse_json(concat('[', geojson, ',"end"]'))"""
-    features = """IF(try_variant_get(parsed, '$[1]', 'string') = 'end',
-        try_variant_get(parsed, '$[0].features', 'array<variant>'), NULL)"""
-    shape = f"""CASE try_variant_get(geometry, '$.type', 'string')
-        WHEN 'Polygon' THEN array(try_variant_get(geometry, '$.coordinates', '{_POLYGON_TYPE}'))
-        WHEN 'MultiPolygon'
-            THEN coalesce(try_variant_get(geometry, '$.coordinates', '{GEOM_TYPE}'), array()) END"""
-    # A position may carry an altitude, which a plane has no use for.
-    geom = f"""transform({shape}, polygon -> transform(coalesce(polygon, array()), ring ->
-        transform(coalesce(ring, array()), v -> IF(size(v) > 2, slice(v, 1, 2), v))))"""
-    code = _number("BoroCD", "decimal(38, 18)")
-    document = ["update_id", "effective_at", "received_at"]
-    rows = materialize(
-        fan_out(updates.dropDuplicates(["update_id"]))
-        .selectExpr("*", f"explode(array({wrapped})) AS parsed")
-        .selectExpr(*document, "geojson", f"{features} AS features")
-        .selectExpr(
-            *document,
-            "IF(features IS NULL, struct(geojson), NULL) AS unreadable",
-            "posexplode_outer(features) AS (position, feature)",
-        )
-        .selectExpr("*", "try_variant_get(feature, '$.geometry') AS geometry")
-        .selectExpr(
-            *document,
+    members = "id string, properties variant, geometry struct<type: string, coordinates: string>"
+    polygons = """IF(parsed.geometry.type = 'Polygon',
+        concat('[', parsed.geometry.coordinates, ']'), parsed.geometry.coordinates)"""
+    # Only a geometry that is not all numbers has to be read vertex by vertex.
+    by_vertex = f"""transform(from_json({polygons}, 'array<array<array<variant>>>', {_STRICT}),
+        polygon -> transform(polygon, ring -> transform(ring, vertex ->
+            transform(try_cast(vertex AS array<variant>), x -> {_number('x', 'double')}))))"""
+    shape = f"""coalesce(from_json({polygons}, '{GEOM_TYPE}', {_STRICT}), {by_vertex},
+        IF(parsed.geometry.type = 'Polygon', array(array()), array()))"""
+    geom = f"""IF(parsed.geometry.type IN ('Polygon', 'MultiPolygon'), transform({shape},
+        polygon -> transform(coalesce(polygon, array()), ring -> coalesce(ring, array()))), NULL)"""
+    code = _property("BoroCD", "decimal(38, 18)")
+    parsed = f"explode(array(from_json(feature, '{members}', {_STRICT}))) AS parsed"
+    rows = _split(updates).selectExpr("*", parsed)
+    return _stored(
+        rows.selectExpr(
+            *_DOCUMENT,
             "unreadable",
-            "position + 1 AS feature_no",
-            "try_variant_get(feature, '$.id', 'string') AS feature_id",
+            "feature_no",
+            "parsed.id AS feature_id",
             f"IF({code} % 1 = 0, try_cast({code} AS bigint), NULL) AS boro_cd",
-            f"{_number('Shape_Leng', 'double')} AS shape_leng",
-            f"{_number('Shape_Area', 'double')} AS shape_area",
-            "geometry IS NOT NULL AND NOT is_variant_null(geometry) AS has_geometry",
-            "try_variant_get(geometry, '$.type', 'string') AS geometry_type",
+            f"{_property('Shape_Leng', 'double')} AS shape_leng",
+            f"{_property('Shape_Area', 'double')} AS shape_area",
+            """parsed.geometry IS NOT NULL OR get_json_object(feature, '$.geometry') IS NOT NULL
+                AS has_geometry""",
+            "parsed.geometry.type AS geometry_type",
             f"{geom} AS geom",
         )
     )
+
+
+def _split(updates: DataFrame) -> DataFrame:
+    # The parser stops after the first value. To expose whatever trails it, a second one is put
+    # behind the document: its digest, which it cannot contain itself.
+    wrapped = """concat('[', geojson, ',{"seal":"', seal, '"}]')"""
+    schema = "array<struct<features: array<string>, seal: string>>"
+    features = "IF(size(parts) = 2 AND get(parts, 1).seal = seal, parts[0].features, NULL)"
+    return (
+        updates.dropDuplicates(["update_id"])
+        .selectExpr("*", "md5(geojson) AS seal")
+        .selectExpr("*", f"explode(array(from_json({wrapped}, '{schema}', {_STRICT}))) AS parts")
+        .selectExpr(*_DOCUMENT, "geojson", f"{features} AS features")
+        .selectExpr(*_DOCUMENT, "features", "nvl2(features, NULL, struct(geojson)) AS unreadable")
+        .selectExpr(*_DOCUMENT, "unreadable", "posexplode_outer(features) AS (position, feature)")
+        .selectExpr(*_DOCUMENT, "unreadable", "position + 1 AS feature_no", "feature")
+    )
+
+
+def _stored(rows: DataFrame) -> DocumentScan:
+    rows = stage(rows)
     return DocumentScan(
         rows.where("feature_no IS NOT NULL").drop("unreadable"),
-        rows.where("unreadable IS NOT NULL").select(*document, "unreadable.geojson"),
+        rows.where("unreadable IS NOT NULL").select(*_DOCUMENT, "unreadable.geojson"),
     )
 
 
-def _number(name: str, kind: str) -> str:
-    """A feature's property as ``kind``, if it is written as a number."""
-    value = f"try_variant_get(feature, '$.properties.{name}')"
+def _property(name: str, kind: str) -> str:
+    return _number(f"try_variant_get(parsed.properties, '$.{name}')", kind)
+
+
+def _number(value: str, kind: str) -> str:
+    """A variant as ``kind``, if it is written as a number."""
     is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     return f"IF({is_number}, try_cast({value} AS {kind}), NULL)"

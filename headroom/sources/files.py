@@ -46,6 +46,13 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Rename the files of this folder that end in ``old`` so that they end in ``new``."""
+        for name in (name for name in self.names() if name.endswith(old)):
+            target = self / (name.removesuffix(old) + new)
+            if not self._fs.rename((self / name)._path, target._path):
+                raise OSError(f"Could not rename {name} to {target.path}")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

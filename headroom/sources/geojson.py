@@ -35,7 +35,7 @@ def encode_features(layer: DataFrame) -> DataFrame:
 
 
 def write_geojson(layer: DataFrame, path: str, collection_bytes: int = COLLECTION_BYTES) -> None:
-    """Replace the folder ``path`` with UTF-8 files that each hold one FeatureCollection.
+    """Replace the folder ``path`` with UTF-8 ``.geojson`` files of one FeatureCollection each.
 
     Every task packs its own features, so nothing is shuffled or gathered.
     """
@@ -62,6 +62,7 @@ def write_geojson(layer: DataFrame, path: str, collection_bytes: int = COLLECTIO
     if Location(spark, path).size() == 0:
         # A plan known to be empty has no partitions, so nothing was packed.
         save(spark.sql("SELECT CAST(NULL AS string) AS feature"))
+    Location(spark, path).change_endings(".txt", ".geojson")
 
 
 def _collection(features: list[str]) -> pa.RecordBatch:

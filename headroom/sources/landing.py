@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from headroom.operators.keyed import aggregate
 from headroom.sources.archives import expand_payloads
 from headroom.sources.stored_table import StoredTable, key_range
+from headroom.workspace import scratch
 
 LAYER_SOURCES = ("census_blocks", "community_districts", "council_districts", "school_districts")
 METRIC_SOURCES = ("housing_units", "school_capacity", "transit_access")
@@ -84,13 +85,30 @@ class LandingStore(StoredTable):
         super().__init__(spark, path, _SCHEMA, partition)
 
     def land(self, downloads: DataFrame, sources: Sequence[str] = SOURCES) -> None:
-        """Replace all that is stored for ``sources`` by their current files; leave the rest be."""
+        """Replace all that is stored for ``sources`` by their current files; leave the rest be.
+
+        Only downloads that the store does not hold yet are unpacked, and only the partitions of
+        changed folders are written. If nothing has changed, the store is not touched.
+        """
         unknown = sorted(set(sources) - set(SOURCES))
         if unknown:
             raise ValueError(f"Unknown sources {unknown}; expected some of {SOURCES}")
-        self.overwrite(current_files(downloads, sources), self._partitions_of(sources))
+        if self._partitions_of(sources):
+            self._renew(downloads.where(F.col("source_name").isin(*sources)), self.files(sources))
+        else:
+            self.overwrite(current_files(downloads, sources), partitions=())
         self.vacuum()
 
+    def _renew(self, downloads: DataFrame, stored: DataFrame) -> None:
+        release = [*FOLDER, "download_id"]
+        with scratch(self.spark) as keep:
+            held, wanted = keep(stored.select(release).distinct()), keep(folder_states(downloads))
+            files = keep(unpack(downloads, keep(wanted.join(held, release, "left_anti"))))
+            outdated = held.join(wanted, release, "left_anti")
+            changed = keep(outdated.select(FOLDER).union(files.select(FOLDER)).distinct())
+            if not changed.isEmpty():
+                self.replace(changed, files)
+
     def files(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The stored files of ``sources``."""
         return self.read(self._partitions_of(sources))

@@ -1,12 +1,5 @@
-"""Reading the publishers' metric CSVs from a table of landed files.
+"""Reading the columns that the scorecard needs from the publishers' metric CSVs."""
 
-Every file has its own column order and its records are numbered, which Spark's CSV reader cannot
-provide. So files are split into fields in Python, and Spark checks and types the fields.
-"""
-
-import csv
-import io
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headroom import rules
 from headroom.functions.numbers import decimal_number, whole_number
-from headroom.sources.decoding import decode_rows
+from headroom.sources.landed_csv import FILE, records_of, with_lines
 from headroom.sources.landing import FOLDER
 from headroom.workspace import stage
 
@@ -37,8 +30,6 @@ HEADERS = {
 }
 FRACTIONAL_COLUMNS = {"weighted_average_total_jobs"}
 
-FILE = [*FOLDER, "download_id", "member_no", "landed_name"]
-
 
 class MetricScan(NamedTuple):
     """``files`` has a row per CSV file, with the needed headers that it ``lacks``; ``records`` has
@@ -65,18 +56,19 @@ class MetricScan(NamedTuple):
 
 
 def scan_metric_files(files: DataFrame) -> MetricScan:
-    """Read the ``.csv`` files of the metric sources among landed ``files``.
-
-    They are dealt out by file first, since the store keeps each source's files together.
-    """
-    is_table = F.col("source_name").isin(*HEADERS) & F.col("landed_name").endswith(".csv")
-    tables = files.where(is_table).repartition("download_id", "member_no")
-    split = decode_rows(
-        tables.selectExpr(*FILE, "source_name AS source", "content"),
-        ["source", "content"],
-        split_records,
-        "record_no int, lacks array<string>, width int, positions array<int>, fields array<string>",
+    """Read the ``.csv`` files of the metric sources among landed ``files``."""
+    needed = " ".join(
+        f"WHEN '{source}' THEN array{tuple(headers)}" for source, headers in HEADERS.items()
+    )
+    tables = with_lines(files.where(F.col("source_name").isin(*HEADERS))).selectExpr(
+        *FILE,
+        "lines",
+        "size(header) AS width",
+        f"array_except(CASE source_name {needed} END, header) AS lacks",
+        f"""transform(CASE source_name {needed} END,
+            name -> int(array_position(header, name)) - 1) AS positions""",
     )
+    split = records_of(tables).where("record_no = 0 OR size(lacks) = 0")
     assessed = (
         split.selectExpr("*", "transform(positions, k -> get(fields, k)) AS needed")
         .selectExpr("*", f"{_problem()} AS problem")
@@ -96,20 +88,6 @@ def scan_metric_files(files: DataFrame) -> MetricScan:
     )
 
 
-def split_records(source: str, content: bytes) -> Iterator[tuple]:
-    """A summary with ``record_no`` 0, then each record's fields and where the needed ones are."""
-    csv.field_size_limit(2**31 - 1)
-    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", errors="replace", newline="")
-    records = filter(None, csv.reader(text))
-    header = next(records, [])
-    lacks = [name for name in HEADERS[source] if name not in header]
-    yield 0, lacks, None, None, None
-    if not lacks:
-        positions = [header.index(name) for name in HEADERS[source]]
-        for number, fields in enumerate(records, start=1):
-            yield number, None, len(header), positions, fields
-
-
 def _number(column: str, text: str) -> str:
     return decimal_number(text) if column in FRACTIONAL_COLUMNS else whole_number(text)
 

@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.errors import MissingInputError
+from headroom.sources.columns import quoted
 from headroom.sources.files import Location
 
 log = logging.getLogger(__name__)
@@ -36,7 +37,8 @@ def latest_run(spark: SparkSession, path: str) -> str:
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write this run's Parquet table under ``path``, and return it as read back."""
     folder = _write(rows, path, partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*map(quoted, rows.columns))
 
 
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> None:

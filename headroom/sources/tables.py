@@ -1,4 +1,4 @@
-"""The nine input tables and their schemas."""
+"""The eleven input tables and their schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,8 @@ SCHEMAS = {
         geojson string""",
     "source_downloads": """download_id bigint, area_id bigint, source_name string,
         fetched_at timestamp_ntz, http_status int, file_name string, payload binary""",
+    "school_sites": "bldg_id bigint, block_id bigint, x double, y double, seats bigint",
+    "block_pupils": "block_id bigint, age_band string, pupils bigint",
 }
 
 

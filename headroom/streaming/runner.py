@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from headroom.session import STREAM_SETTINGS, prepare
 from headroom.sources.files import OwnFolder
 from headroom.workspace import shared_folder
 
@@ -37,7 +38,7 @@ def catch_up(
     The handler gets each batch as a table in the caller's session: it may read it many times
     without running stateful steps again, and its joins are planned adaptively.
     """
-    spark = stream.sparkSession
+    spark = prepare(stream.sparkSession, STREAM_SETTINGS)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         copy = OwnFolder(spark, shared_folder(spark), "batch")

@@ -16,10 +16,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 WORK_DIR_VARIABLE = "HEADROOM_WORK_DIR"
 ROWS_PER_TASK = 1_000_000
 
-# The least that Spark gives one task of a scan, and the least that is worth a task of its own.
-SCAN_TASK_BYTES = 4 << 20
-LEAST_TASK_BYTES = 128 << 10
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``.
@@ -82,18 +78,6 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, int(rows) // ROWS_PER_TASK)
 
 
-def fan_out(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to more tasks before costly work on each row.
-
-    One scan task's share of outlines or documents takes seconds to work through, so a city's layer
-    would keep one core busy and the rest idle. Input that occupies half the cores is left alone.
-    """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(k).stats().sizeInBytes()) for k in range(inputs.size()))
-    tasks = min(size // LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks >= 2 * (size // SCAN_TASK_BYTES + 1) else rows
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:

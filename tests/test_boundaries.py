@@ -2,8 +2,9 @@
 
 import json
 
-from headroom.plans import boundaries
+from headroom.plans import boundaries, steps
 from headroom.plans.boundaries_sql import CROSSWALK_INCREMENTAL_REFRESH
+from headroom.sources.boundary_documents import scan_documents
 from tests.support import town
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.payloads import collection, feature
@@ -24,6 +25,7 @@ def test_values_of_the_wrong_type_cost_only_themselves(spark, tables):
         json.dumps({"features": {"id": "1"}}),
         json.dumps([json.loads(collection(feature(101, None)))]),
         "{'features': [{}]}",
+        *('{"features": [{}]}' + rest for rest in (',"end"] junk', ',{"seal":""}]', "]", " x")),
     ]
     updates = [town.update(number, 1, text) for number, text in enumerate(documents, start=1)]
     assert_same_rows(
@@ -39,9 +41,48 @@ def test_values_of_the_wrong_type_cost_only_themselves(spark, tables):
     )
 
 
+def test_a_document_of_any_size_gives_every_feature(spark):
+    small = json.dumps(feature(101, square(0, 0, 1)))
+    large = f"""concat('{{"padding":"', repeat('x', 120000 + int(id)), '",{small[1:]},')"""
+    document = f"""concat('{{"features":[', repeat({large}, 1199), '{small}]}}') AS geojson"""
+    updates = spark.range(0, 1, 1, 1).selectExpr(
+        "id AS update_id", "0 AS effective_at", "0 AS received_at", document
+    )
+    assert scan_documents(updates).features.where("size(geom[0][0]) = 5").count() == 1200
+
+
+def test_features_are_flattened_whole(spark, tables, tmp_path, written):
+    nested = {"deep": {"on": True}, "none": {}}
+    rich = feature(101, square(0, 0, 1), Né=nested, né="x", list=[[], 1])
+    plain = {"a.b": 1, "a": {"b": "last"}, "ID": 2, "geometry": None}
+    folder = tables(boundary_updates=[town.update(1, 1, collection(rich, plain, {}))] * 2)
+    assert_same_rows(
+        boundaries.geojson_feature_table(spark, folder, tmp_path).drop("update_id"),
+        [
+            (1, "id", "string", "101", None, None),
+            (1, "type", "string", "Feature", None, None),
+            (1, "properties.BoroCD", "number", None, 101.0, None),
+            (1, "properties.Né.deep.on", "boolean", "true", None, None),
+            (1, "properties.né", "string", "x", None, None),
+            (1, "properties.list", "array", None, None, 1),
+            (1, "geometry.type", "string", "Polygon", None, None),
+            (1, "geometry.coordinates", "array", None, None, 10),
+            (2, "a.b", "string", "last", None, None),
+            (2, "ID", "number", None, 2.0, None),
+            (2, "geometry", "null", None, None, None),
+        ],
+    )
+    first, second, _ = written("flat_features").orderBy("feature_no").collect()
+    assert json.loads(first["geometry.coordinates"]) == square(0, 0, 1)[0]
+    assert (first["properties.Né.deep.on"], first["id~2"], second["ID"]) == (True, "101", 2)
+    trimmed = steps.incoming_properties(spark, folder)
+    assert not {"type", "geometry.coordinates", "properties.BoroCD"} & set(trimmed.columns)
+    assert_same_rows(trimmed.select("BoroCD"), [(101.0,), (None,), (None,)])
+
+
 def test_verdicts_on_unusual_geometry(spark, tables):
     cases = [
-        ([[[[x, y, 30.0] for x, y in box(0, 0, 9, 9)]]], "ok"),
+        ([[[[x, y, 30.0] for x, y in box(0, 0, 9, 9)]]], "wrong_type"),
         ([[ring((0, 0), (0, 0), (9, 0), (9, 9), (9, 9))]], "ok"),
         ([[box(0, 0, 8, 8), ring((0, 4), (4, 2), (4, 6))]], "ok"),
         (square(0, 0, 4) + square(2, 2, 4), "crossing"),
@@ -51,6 +92,9 @@ def test_verdicts_on_unusual_geometry(spark, tables):
         ([], "zero_area"),
         ([[box(0, 0, 9, 9), []]], "short_ring"),
         ([[[[0, 0], [9], [9, None], [0, 0]]]], "wrong_type"),
+        ([[[[0, 0], [9], [9, 9], [0, 9]]]], "open_ring"),
+        ([[[[bool(x), bool(y)] for x, y in box(0, 0, 1, 1)]]], "wrong_type"),
+        ([[[[0, 0], ["9", 0], [9, 9], [0, 0]]]], "wrong_type"),
     ]
     document = collection(*(feature(101, geom) for geom, _ in cases))
     folder = tables(boundary_updates=[town.update(1, 1, document)])

@@ -2,6 +2,7 @@
 
 import pytest
 
+from headroom.errors import MissingInputError
 from headroom.plans import downloads, steps
 from headroom.sources.shapefiles import bundle_records, decode_shape
 from tests.support import downloads as plain
@@ -24,7 +25,7 @@ def test_a_shapefile_written_out_byte_by_byte():
     dbf = bytes.fromhex("03180101" + "01000000" + "4100" + "0600" + "00" * 20)
     dbf += b"BoroCD\0\0\0\0\0N\0\0\0\0\x05" + bytes(15) + b"\r" + b"   101" + b"\x1a"
     summary, (number, _, _, attributes, shape) = bundle_records(shp, shx, dbf)
-    assert (summary[:3], number, attributes) == ((0, 1, None), 1, [("borocd", "101")])
+    assert (summary[:3], number, attributes) == ((0, 1, None), 1, [("BoroCD", "bigint", "101")])
     assert list(decode_shape(shape)) == [(1, 0, 4, 2.0, [[[[0, 0], [0, 2], [2, 0], [0, 0]]]])]
 
 
@@ -114,6 +115,47 @@ def test_csv_records_are_typed_or_set_aside(spark, tables, tmp_path, written):
     )
 
 
+def test_csv_files_are_read_whole_with_inferred_types(spark, tables, tmp_path, written):
+    text = '\ufeffn,"x.y",word,none\n\n01,1e1,"1,234",""\n1,10,5" wide\n-4\n1,2,3,4,5\n'
+    payload = zipped({"a.csv": text, "head.csv": "only", "empty.csv": ""})
+    folder = tables(source_downloads=[download(1, "housing_units", payload)])
+    assert_same_rows(
+        downloads.landed_csv_tables(spark, folder, tmp_path).drop("area_id", "source_name"),
+        [
+            ("a.csv", 1, "n", "bigint", 3, 0, 2, -4.0, 1.0, -2.0),
+            ("a.csv", 2, "x.y", "double", 3, 1, 1, 10.0, 10.0, 20.0),
+            ("a.csv", 3, "word", "string", 3, 1, 2, None, None, None),
+            ("a.csv", 4, "none", "double", 3, 3, 0, None, None, None),
+            ("head.csv", 1, "only", "double", 0, 0, 0, None, None, None),
+        ],
+    )
+    assert rows_of(written("quarantine/long_csv_records").select("record_no")) == [(4,)]
+    table = steps.downloaded_table(spark, folder, area_id=1, name="a.csv")
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "string", "double"]
+    expected = [(1, 10.0, "1,234", None), (1, 10.0, '5" wide', None), (-4, None, None, None)]
+    assert_same_rows(table, expected)
+    with pytest.raises(MissingInputError, match="b.csv"):
+        steps.downloaded_table(spark, folder, name="b.csv")
+
+
+def test_attributes_keep_their_declared_names_and_types(spark, tables, tmp_path, written):
+    members = shapefile("a", "GEOID", [("007", CELL), (8, CELL)], deleted=[2])
+    members |= shapefile("b", "GeoId", [(None, None)])
+    folder = tables(source_downloads=[download(1, "census_blocks", zipped(members))])
+    values = downloads.shapefile_attribute_tables(spark, folder, tmp_path)
+    assert_same_rows(
+        values.drop("area_id", "source_name", "record_no"),
+        [
+            ("a", 1, "GEOID", "string", None, None, "007"),
+            ("b", 1, "GeoId", "string", None, None, None),
+            *((stem, 2, "Shape_Area", "double", None, 1.5, None) for stem in "ab"),
+        ],
+    )
+    layer = written("typed_layers/census_blocks")
+    assert layer.dtypes[-2:] == [("GeoId", "string"), ("Shape_Area", "double")]
+    assert_same_rows(layer.select("GeoId", "geom"), [("007", [CELL]), (None, None)])
+
+
 def test_validation_names_the_first_thing_wrong(spark, tables):
     good = shapefile("a", "GEOID", [(1, CELL)])
     log = [

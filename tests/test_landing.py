@@ -15,29 +15,27 @@ from tests.support.downloads import current, download, files_of
 from tests.support.payloads import zipped
 
 
-@pytest.mark.parametrize("held_bytes", [0, 1000])
-def test_members_keep_their_place_in_the_directory(held_bytes):
+def test_members_keep_their_place_in_the_directory():
     inner = zipped({"old.txt": "old"})
     payload = zipped(
         [("a/", ""), ("a/É.txt", "1"), ("b/É.txt", "2"), ("b/É.txt", "3"), ("in.zip", inner)]
     )
-    assert list(payload_files(payload, held_bytes)) == [
+    assert list(payload_files(payload)) == [
         (2, "a/É.txt", b"1"),
         (3, "b/É.txt", b"2"),
         (4, "b/É.txt", b"3"),
         (5, "in.zip", inner),
     ]
-    assert list(payload_files(zipped({}), held_bytes)) == []
+    assert list(payload_files(zipped({}))) == []
 
 
-@pytest.mark.parametrize("held_bytes", [0, 1000])
-def test_anything_but_a_fully_readable_zip_is_one_file(held_bytes):
+def test_anything_but_a_fully_readable_zip_is_one_file():
     whole = zipped({"a": "first", "in.zip": zipped({"b": "x"}), "c": "last"}, zipfile.ZIP_STORED)
     cut_after_the_inner_archive = whole[: whole.index(b"last")]
     for payload in [
         b"", b"a,b", whole[:40], cut_after_the_inner_archive, whole.replace(b"last", b"lost")
     ]:
-        assert list(payload_files(payload, held_bytes)) == [(0, None, payload)]
+        assert list(payload_files(payload)) == [(0, None, payload)]
 
 
 LOG = [
@@ -68,6 +66,17 @@ def test_landing_replaces_folders_and_reports_the_missing(spark, tables, tmp_pat
     ]
 
 
+def test_landing_again_writes_only_what_has_changed(spark, tables, tmp_path):
+    def land(log: list[dict]) -> set:
+        downloads.land_source_downloads(spark, tables(source_downloads=log), tmp_path)
+        return set((tmp_path / "landing").rglob("*.parquet"))
+
+    first = land(LOG)
+    assert land(LOG) == first
+    [added] = land([*LOG, download(10, "school_capacity", b"new")]) - first
+    assert "school_capacity" in str(added)
+
+
 def test_a_refresh_empties_its_source_and_leaves_the_others(spark, tables, tmp_path):
     folder, seen = tables(source_downloads=LOG), []
     for _ in "12":

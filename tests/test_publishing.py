@@ -157,6 +157,19 @@ def test_the_scorecard_has_its_columns_and_one_time(spark, town_dir, tmp_path):
     assert steps.run_times(spark, town_dir).select("data_process_dt").distinct().count() == 1
 
 
+def test_a_published_crosswalk_is_scored_without_layers_or_reports(
+    spark, tables, town_dir, tmp_path
+):
+    whole = scorecard.district_scorecard(spark, town_dir, tmp_path).drop("data_process_dt")
+    assert {path.suffix for path in (tmp_path / "crosswalk").glob("part-*")} == {".geojson"}
+    folder = tables(**{name: town.TABLES[name] for name in ("housing_units", "transit_access")})
+    published = f"{tmp_path}/crosswalk", f"{tmp_path}/school_extract"
+    again = scorecard.score_published_crosswalk(spark, folder, None, *published)
+    assert_same_rows(again.drop("data_process_dt"), whole)
+    with pytest.raises(MissingInputError, match="The crosswalk"):
+        scorecard.score_published_crosswalk(spark, folder, None, f"{tmp_path}/no", published[1])
+
+
 def test_the_second_flag_can_go_by_five_levels(spark):
     joined = spark.range(16).selectExpr("id units_15_24", "600 school_capacity", "id job_access")
     scored = scorecard.score(joined, 500, rules.FIVE_LEVELS, processed_at=datetime(2025, 2, 23))

@@ -77,13 +77,12 @@ def test_quantile_edges_equal_those_of_numpy(spark, values):
 
 
 @pytest.mark.parametrize("later", [False, True])
-@pytest.mark.parametrize("window_rows", [1000, 5])
-def test_neighbours_in_time(spark, later, window_rows):
+def test_neighbours_in_time(spark, later):
     seconds = [-1e9, -1e-6, 0, 1e-6, 59, 3600, 3601, 1e6, 8e8]
     times = sorted((datetime(2000, 1, 1) + timedelta(seconds=s) for s in seconds), reverse=later)
     rows = [(None, time, k) for k, time in enumerate(times)] + [(1, times[3], 7)]
     table = spark.createDataFrame(rows, "team int, at timestamp_ntz, v int")
-    found = with_neighbour_in_time(table, ["team"], "at", "v", later, window_rows)
+    found = with_neighbour_in_time(table, ["team"], "at", "v", later)
     neighbours = [(None, None), *(row[1:] for row in rows[:-2]), (None, None)]
     expected = [row + neighbour for row, neighbour in zip(rows, neighbours)]
     assert_same_rows(found.select("team", "at", "v", "neighbour.time", "neighbour.value"), expected)

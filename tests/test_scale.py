@@ -9,7 +9,6 @@ from headroom.functions.geometry import GEOM_TYPE
 from headroom.operators.keyed import aggregate, lookup
 from headroom.operators.spatial_join import locate
 from headroom.plans import blocks, overlays, schools, scorecard, transit
-from headroom.workspace import fan_out
 from tests.support.plans import final_plan, settings
 from tests.support.shapes import square
 
@@ -48,13 +47,6 @@ def test_points_are_shuffled_once_and_outlines_are_never_broadcast(spark, town_d
     assert plan.count("hashpartitioning(cell_x") == 1 and "Broadcast" not in plan
 
 
-@pytest.mark.parametrize("rows, dealt_out", [(100, False), (100_000, True), (10**12, False)])
-def test_only_small_but_not_tiny_inputs_are_dealt_out(spark, rows, dealt_out):
-    table = spark.range(rows)
-    several_cores = spark.sparkContext.defaultParallelism > 1
-    assert (fan_out(table) is not table) == (dealt_out and several_cores)
-
-
 def test_a_hot_key_is_split_in_a_lookup(spark):
     rows = spark.range(0, 150_000, 1, 8).selectExpr("xxhash64(id)", "IF(id % 3 = 0, 0, id) AS key")
     with settings(spark, MINIATURE):
