@@ -59,7 +59,8 @@ def remove_boilerplate(
     changes = {"text": F.when(touched, F.array_join(kept, "\n")).otherwise(docs["text"])}
     if count_as:
         changes[count_as] = F.when(touched, F.size(lines) - F.size(kept)).otherwise(0).cast("long")
-    joined = docs.join(removals, key == removals["doc_key"], "left")
+    # The removals grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    joined = docs.join(removals.hint("shuffle_hash"), key == removals["doc_key"], "left")
     return joined.withColumns(changes).drop(removals["doc_key"], removals["hashes"])
 
 
