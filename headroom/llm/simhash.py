@@ -114,7 +114,8 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     ids = aggregate(groups, ["doc_id"], "any(doc_id = component_id) AS leads", "count(*) AS n")
-    leaders = stage(ids.where("leads"))
+    # The leaders grow with the corpus, so they are never broadcast. Hashing spares sorting texts.
+    leaders = stage(ids.where("leads")).hint("shuffle_hash")
     single, repeated = (
         docs.join(leaders.where(test), docs["doc_id"] == leaders["doc_id"], "left_semi")
         for test in ("n = 1", "n > 1")
