@@ -18,11 +18,13 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headroom.llm.texts import map_texts, numbers, offsets_of, raw_bytes
+from headroom.llm.texts import map_texts, numbers, offsets_of, raw_bytes, runs_of
 from headroom.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 
 # Larger batches repeat more of their words.
 BATCH_BYTES = 8 << 20
+# How many ids are decoded at a time.
+DECODED_IDS = 1 << 19
 # The leaves of the trees that step together: few enough to stay in a core's cache.
 FOREST_LEAVES = 1 << 16
 
@@ -51,13 +53,17 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """
     tokens = pa.array([*vocabulary.tokens, None], pa.binary())
 
-    @F.arrow_udf("binary")
-    def decode_ids(lists: pa.Array) -> pa.Array:
+    def spell(lists: pa.Array) -> pa.Array:
         flat = numbers(lists.flatten().fill_null(_NO_TOKEN))
         parts = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
         bounds = offsets_of(numbers(lists.value_lengths().fill_null(0)))
         return pc.binary_join(pa.ListArray.from_arrays(bounds, parts, mask=lists.is_null()), b"")
 
+    @F.arrow_udf("binary")
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        sizes = numbers(lists.value_lengths().fill_null(0))
+        return pa.concat_arrays([spell(lists[run]) for run in runs_of(sizes, DECODED_IDS)])
+
     return decode_ids(ids)
 
 

@@ -39,10 +39,14 @@ def map_texts(
 
 def portions(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts, each of at most ``size`` bytes plus its last text."""
-    lengths = pc.binary_length(texts).to_numpy()
+    for run in runs_of(pc.binary_length(texts).to_numpy(), size):
+        yield texts[run].cast(pa.string())
+
+
+def runs_of(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Consecutive runs whose ``lengths``, but for the last, add up to less than ``size``."""
     firsts = np.flatnonzero(np.diff(offsets_of(lengths)[:-1] // size, prepend=-1))
-    for start, stop in pairwise([*firsts, len(texts)]):
-        yield texts[start:stop].cast(pa.string())
+    return (slice(start, stop) for start, stop in pairwise([*firsts, len(lengths)]))
 
 
 def offsets_of(counts: np.ndarray) -> np.ndarray:
