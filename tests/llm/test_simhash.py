@@ -13,6 +13,7 @@ from headroom.llm.simhash import (
     near_duplicate_groups,
 )
 from tests.llm.support import AWKWARD_TEXTS, prose, shingles, values
+from tests.support.plans import final_plan
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -78,6 +79,7 @@ def test_one_row_of_each_group_stays(documents):
     copies = [(5, text), (3, text.upper()), (3, text.upper()), (9, f"{text} more"), (None, text)]
     docs = documents([*copies, (7, other), (11, None), (12, ""), (13, " \n")])
     kept = drop_near_duplicates(docs)
+    assert "ShuffledHashJoin" in final_plan(kept) and "Broadcast" not in final_plan(kept)
     assert kept.schema.simpleString() == docs.schema.simpleString()
     found = sorted((row.doc_id, row.text, row.fingerprint) for row in kept.collect())
     assert found == [(3, text.upper(), "mine"), (7, other, "mine"), (11, None, "mine")]
