@@ -1,10 +1,12 @@
 """Reading landed shapefiles and CSVs. The damaged files here are made up for the tests."""
 
+import pyarrow as pa
 import pytest
 
 from headroom.errors import MissingInputError
 from headroom.plans import downloads, steps
-from headroom.sources.shapefiles import bundle_records, decode_shape
+from headroom.sources.shapefiles import bundle_records
+from headroom.sources.shapes import decode_shapes
 from tests.support import downloads as plain
 from tests.support import shapes
 from tests.support.compare import assert_same_rows, query, rows_of
@@ -15,6 +17,30 @@ from tests.support.shapes import box
 CELL = [box(0, 0, 10, 10)[::-1]]
 
 
+def decoded(raw_shapes: pa.Array) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in decode_shapes(raw_shapes).values())))
+
+
+def test_shapes_decode_alike_in_any_batch():
+    shell, lake, stray = box(0, 0, 10, 10)[::-1], box(2, 2, 4, 4), box(50, 50, 51, 51)
+    islet = box(20, 0, 23, 3)[::-1]
+    cases = [
+        ([lake, islet, shell], (2, 1, 15, 105.0, [[islet], [shell, lake]])),
+        (None, (0, 0, 0, 0.0, None)),
+        ([], (0, 0, 0, 0.0, [])),
+        ([shell, [], stray], (1, 2, 10, 99.0, [[shell]])),
+        ([lake], (0, 1, 5, -4.0, [])),
+        ([islet, []], (1, 1, 5, 9.0, [[islet]])),
+    ]
+    files = shapefile("a", "BoroCD", [(1, rings) for rings, _ in cases])
+    records = bundle_records(files["a.shp"], files["a.shx"], files["a.dbf"])
+    raw = pa.array([record[-1] for record in records])
+    expected = [(0, 0, 0, 0.0, None), *(row for _, row in cases)]
+    for start in range(len(raw)):
+        for stop in range(start, len(raw) + 1):
+            assert decoded(raw[start:stop]) == expected[start:stop]
+
+
 def test_a_shapefile_written_out_byte_by_byte():
     header = "0000270a" + "00" * 20 + "{length:08x}" + "e8030000" + "05000000" + "00" * 64
     zero, two = "00" * 8, "0000000000000040"
@@ -26,7 +52,7 @@ def test_a_shapefile_written_out_byte_by_byte():
     dbf += b"BoroCD\0\0\0\0\0N\0\0\0\0\x05" + bytes(15) + b"\r" + b"   101" + b"\x1a"
     summary, (number, _, _, attributes, shape) = bundle_records(shp, shx, dbf)
     assert (summary[:3], number, attributes) == ((0, 1, None), 1, [("BoroCD", "bigint", "101")])
-    assert list(decode_shape(shape)) == [(1, 0, 4, 2.0, [[[[0, 0], [0, 2], [2, 0], [0, 0]]]])]
+    assert decoded(pa.array([shape])) == [(1, 0, 4, 2.0, [[[[0, 0], [0, 2], [2, 0], [0, 0]]]])]
 
 
 @pytest.mark.parametrize(
