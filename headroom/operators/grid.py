@@ -19,16 +19,22 @@ CELL = ("cell_x", "cell_y")
 FEATURES_PER_CELL = 8
 # No box is copied to more cells across than this. Wider ones go to a grid this much coarser.
 MAX_SPAN = 16
+# A polygon is a speck if this many of its size fit along the side of a cell.
+SPECKS_PER_CELL = 32
 
 _BOX_WIDTH = "greatest(max_x - min_x, max_y - min_y)"
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Cells with sides of ``cell``, for boxes whose sides are at most ``widest``."""
+    """Cells with sides of ``cell``, for boxes whose sides are at most ``widest``.
+
+    ``specks`` counts the polygons that are small enough to crowd a cell.
+    """
 
     cell: float
     widest: float
+    specks: int = 0
 
     @classmethod
     def fit(cls, *layers: DataFrame) -> "Grid":
@@ -37,22 +43,26 @@ class Grid:
         Sizes are taken from how far each shell's vertices lie from its first one and counted by
         powers of two. That is at most 200 rows, and costs no more than reading the layers.
         """
-        geoms = reduce(DataFrame.union, (layer.select("geom") for layer in layers))
         away = "greatest(abs(vertex[0] - shell[0][0]), abs(vertex[1] - shell[0][1]))"
-        is_opposite = "part = 0 AND k = size(shell) div 2"
         octaves = sorted(
-            geoms.selectExpr("posexplode(geom) AS (part, rings)")
-            .selectExpr("part", "get(rings, 0) AS shell")
+            shells(*layers)
             .selectExpr("*", "posexplode(shell) AS (k, vertex)")
-            .selectExpr(f"{away} AS away", f"int({is_opposite}) AS features")
+            .selectExpr(f"{away} AS away", "part", "k = size(shell) div 2 AS is_opposite")
             .where("away BETWEEN 1e-30 AND 1e30")
             .groupBy(F.expr("ceil(log2(away))"))
-            .sum("features")
+            .agg(F.expr("count_if(is_opposite AND part = 0)"), F.count_if("is_opposite"))
             .collect()
-        ) or [(0, 0)]
-        counted = list(accumulate(features for _, features in octaves))
-        lower_quartile = octaves[bisect_left(counted, counted[-1] / 4)][0]
-        return cls(FEATURES_PER_CELL * 2.0**lower_quartile, 2 * 2.0 ** octaves[-1][0])
+        ) or [(0, 0, 0)]
+        powers, features, polygons = zip(*octaves)
+        counted = list(accumulate(features))
+        cell = FEATURES_PER_CELL * 2.0 ** powers[bisect_left(counted, counted[-1] / 4)]
+        specks = sum(n for k, n in zip(powers, polygons) if 2.0**k <= cell / SPECKS_PER_CELL)
+        return cls(cell, 2 * 2.0 ** powers[-1], specks)
+
+    @property
+    def speck(self) -> float:
+        """The greatest width of a speck."""
+        return self.cell / SPECKS_PER_CELL
 
     @property
     def reach(self) -> float:
@@ -135,6 +145,13 @@ class Grid:
         return cover(slotted, "_size")
 
 
+def shells(*layers: DataFrame) -> DataFrame:
+    """The ``shell`` of every polygon of the layers, and which ``part`` of its feature that is."""
+    geoms = reduce(DataFrame.union, (layer.select("geom") for layer in layers))
+    polygons = geoms.selectExpr("posexplode(geom) AS (part, rings)")
+    return polygons.selectExpr("part", "get(rings, 0) AS shell")
+
+
 def _in_cells(size: str, margin: float) -> list[str]:
     """The cells in which the four sides of a box lie, once it has grown by ``margin``."""
     grown = (f"({side} {sign} {float(margin)!r}D)" for side, sign in zip(BOX, "--++"))
@@ -149,6 +166,21 @@ def cover(boxes: DataFrame, size: str, margin: float = 0.0) -> DataFrame:
     )
 
 
+def cover_wrapped(
+    rows: DataFrame, name: str, low: str, high: str, pitch: str, lanes: str
+) -> DataFrame:
+    """One row per lane, in column ``name``, that the stretch from ``low`` to ``high`` touches.
+
+    Lanes are ``pitch`` wide and their numbers start again after ``lanes``, so that no stretch is
+    copied more often than that. Stretches that overlap share a lane, and so do some that do not.
+    """
+    first, last = (f"floor({end} / {pitch})" for end in (low, high))
+    further = f"least(try_subtract({last}, {first}), {lanes} - 1)"
+    return rows.selectExpr("*", f"explode(sequence(0, {further})) AS {name}").withColumn(
+        name, F.expr(f"(pmod({first}, {lanes}) + {name}) % {lanes}")
+    )
+
+
 def shuffled(outlines: DataFrame) -> DataFrame:
     """Keep geometry out of broadcasts.
 

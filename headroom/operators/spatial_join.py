@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headroom.functions import geometry
+from headroom.operators.crowding import CROWD, crowded_cells, subdivide
 from headroom.operators.grid import CELL, Grid, shuffled
 from headroom.operators.keyed import other_columns
 from headroom.operators.outlines import BOX, EDGE, band_edges
@@ -34,7 +35,7 @@ def locate(
     A feature holds a point in its interior only. Several matches give several rows. ``how`` is the
     join type: with ``left`` a point without a match, or without coordinates, gets nulls; ``inner``
     drops it; ``left_anti`` keeps only such points. All layers share one grid, so the points are
-    shuffled once.
+    shuffled once. Cells that hold a crowd of small polygons are divided first.
 
     ``few_points`` suits points that touch a small part of the map, such as a batch of changes. The
     result is the same, but polygons far from all of them are only read, not cut up and shuffled.
@@ -43,12 +44,17 @@ def locate(
     if few_points:
         layers = _polygons_around(points, layers, grid.widest)
     placed = located = grid.place(points)
-    band_cell = ("band_x", "band_y")
-    match = F.expr(f"cell_x = band_x AND cell_y = band_y AND {_HELD}")
-    for layer in layers:
-        index = grid.index(layer, placed).withColumnsRenamed(dict(zip(CELL, band_cell)))
-        located = located.join(shuffled(index), match, how).drop(*band_cell, *BOX, "edges")
-    return located.drop(*CELL)
+    indexes, cell = [grid.index(layer, placed) for layer in layers], CELL
+    if grid.specks > CROWD:
+        crowded, cell = crowded_cells(layers, grid), (*CELL, "subcell")
+        located = subdivide(placed, ("x", "y", "x", "y"), crowded)
+        indexes = [subdivide(index, BOX, crowded) for index in indexes]
+    band_cell = {name: f"band_{name}" for name in cell}
+    match = F.expr(" AND ".join([*map(" = ".join, band_cell.items()), _HELD]))
+    for index in indexes:
+        located = located.join(shuffled(index.withColumnsRenamed(band_cell)), match, how)
+        located = located.drop(*band_cell.values(), *BOX, "edges")
+    return located.drop(*cell)
 
 
 def _polygons_around(points: DataFrame, layers: Sequence[DataFrame], widest: float) -> list:

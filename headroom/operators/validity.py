@@ -1,7 +1,9 @@
 """Finding and mending outlines that cross themselves.
 
 The edges of a feature become rows and meet in a join on a grid of that feature's own, so a long
-shore is neither compared edge by edge with itself nor handled by one task.
+shore is neither compared edge by edge with itself nor handled by one task. The cells suit the
+length of the edges, and the grid wraps round, so a stray vertex far away neither coarsens it nor
+adds cells to it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from headroom.functions import geometry
 from headroom.operators.dissolve import assemble
-from headroom.operators.grid import CELL, cover, shuffled
+from headroom.operators.grid import CELL, cover_wrapped, shuffled
 from headroom.operators.keyed import aggregate
 from headroom.operators.outlines import EDGE, line_edges, turned_unless, undirected
 from headroom.workspace import materialize
@@ -23,6 +25,10 @@ _CROSS = f"""{EDGE.side(OTHER.x0, OTHER.y0)} * {EDGE.side(OTHER.x1, OTHER.y1)} <
 
 # New vertices are rounded to 1/2^20 of a foot, so that several edges through one point share it.
 _SNAP = 2.0**20
+# So many of a feature's longest edges, but no more than a quarter, have no say in its cell size.
+_STRAY_EDGES = 16
+
+_GRID = ("pitch", "lanes")
 
 
 def self_crossing(features: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,29 +51,50 @@ def repair(features: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _drawn_edges(features: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All edges, lesser end first, with their ``part``, ``ring``, ``sense`` and grid ``pitch``."""
-    widest_ring = f"array_max(transform(flatten(geom), ring -> {geometry.width('ring')}))"
-    cells_across = f"ceil(sqrt({geometry.vertex_count('geom')} + 1) / 3)"
+    """All edges, lesser end first, with their ``part``, ``ring``, ``sense`` and feature's grid."""
     rings = (
-        features.selectExpr(*key, f"{widest_ring} / {cells_across} AS pitch", "geom")
-        .selectExpr(*key, "pitch", "posexplode(geom) AS (part, rings)")
-        .selectExpr(*key, "pitch", "part", "posexplode(rings) AS (ring, line)")
+        features.selectExpr(*key, "geom", f"inline(array({_grid_of('geom')}))")
+        .selectExpr(*key, *_GRID, "posexplode(geom) AS (part, rings)")
+        .selectExpr(*key, *_GRID, "part", "posexplode(rings) AS (ring, line)")
     )
     return undirected(line_edges(rings))
 
 
-def _boxed(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr(
-        "*", "x0 AS min_x", "least(y0, y1) AS min_y", "x1 AS max_x", "greatest(y0, y1) AS max_y"
-    )
+def _grid_of(geom: str) -> str:
+    """``struct(pitch, lanes)``: a grid with about as many cells as the geom has edges.
+
+    The pitch is twice the quadratic mean of the edges' extents, so that they lie in about two cells
+    each on average, whatever the mix of lengths.
+    """
+    edges = geometry.edges_of(f"array_compact(flatten(array_compact({geom})))")
+    extents = f"transform({edges}, _e -> greatest(abs(_e.x1 - _e.x0), abs(_e.y1 - _e.y0)))"
+    usual = f"size(_all) - int(least({_STRAY_EDGES}, size(_all) div 4))"
+    squares = f"aggregate(slice(_all, 1, {usual}), 0D, (_sum, _x) -> _sum + _x * _x)"
+    pitch = f"greatest(2 * sqrt(try_divide({squares}, {usual})), 1 / {_SNAP}D)"
+    grid = f"struct({pitch} AS pitch, ceil(sqrt(size(_all) + 1)) AS lanes)"
+    ordered = f"coalesce(sort_array(filter({extents}, _x -> _x > 0)), array())"
+    return geometry.let("_all", ordered, grid)
+
+
+def _in_strips(edges: DataFrame, name: str) -> DataFrame:
+    """Each edge once for every level strip of its feature's grid that it reaches."""
+    return cover_wrapped(edges, name, "least(y0, y1)", "greatest(y0, y1)", *_GRID)
+
+
+def _in_cells(edges: DataFrame) -> DataFrame:
+    """Each edge once for every cell of its feature's grid that its box reaches."""
+    return _in_strips(cover_wrapped(edges, "cell_x", "x0", "x1", *_GRID), "cell_y")
 
 
 def _close_pairs(edges: DataFrame, key: Sequence[str]) -> DataFrame:
     """Pairs of one feature's edges that lie in the same cell, once for each such cell."""
-    cells = cover(_boxed(edges), "pitch").select(*key, *CELL, *EDGE)
+    cells = _in_cells(edges).select(*key, *CELL, *EDGE)
     others = cells.toDF(*key, *CELL, *OTHER)
     return cells.join(shuffled(others), [*key, *CELL]).where(
-        f"other_x0 BETWEEN x0 AND x1 AND array({', '.join(EDGE)}) < array({', '.join(OTHER)})"
+        f"""other_x0 BETWEEN x0 AND x1
+        AND least(other_y0, other_y1) <= greatest(y0, y1)
+        AND least(y0, y1) <= greatest(other_y0, other_y1)
+        AND array({', '.join(EDGE)}) < array({', '.join(OTHER)})"""
     )
 
 
@@ -95,7 +122,7 @@ def _split_where_they_meet(drawn: DataFrame, key: Sequence[str]) -> DataFrame:
     inner = "transform(coalesce(stops, array()), stop -> slice(stop, 2, 2))"
     routes = drawn.join(stops, [*key, *EDGE], "left").selectExpr(
         *key,
-        "pitch",
+        *_GRID,
         "part",
         "ring",
         "sense AS drawn_sense",
@@ -112,19 +139,14 @@ def _outline(pieces: DataFrame, key: Sequence[str]) -> DataFrame:
     above it if it is level. On the far side it differs by how often the ring runs along the piece.
     """
     middles = (
-        pieces.select(*key, "pitch", *EDGE)
+        pieces.select(*key, *_GRID, *EDGE)
         .distinct()
-        .selectExpr(
-            *key, *EDGE, "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y", "floor(y / pitch) AS strip"
-        )
+        .selectExpr("*", "(x0 + x1) / 2 AS x", "(y0 + y1) / 2 AS y")
+        .selectExpr(*key, *EDGE, "x", "y", "pmod(floor(y / pitch), lanes) AS strip")
     )
-    strips = _boxed(pieces).selectExpr(
-        *key,
-        "part",
-        "ring",
-        "sense",
-        *(f"{own} AS {other}" for own, other in zip(EDGE, OTHER)),
-        "explode(sequence(floor(min_y / pitch), floor(max_y / pitch))) AS strip",
+    renamed = (f"{own} AS {other}" for own, other in zip(EDGE, OTHER))
+    strips = _in_strips(pieces, "strip").selectExpr(
+        *key, "strip", "part", "ring", "sense", *renamed
     )
     itself = " AND ".join(f"{own} = {other}" for own, other in zip(EDGE, OTHER))
     passed = f"NOT ({itself}) AND {OTHER.passes_east_of('x', 'y')}"
