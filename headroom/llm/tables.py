@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headroom.session import prepare
+from headroom.llm.texts import TEXT_SETTINGS
+from headroom.session import JOB_SETTINGS, prepare
 from headroom.sources.tables import table_location
 
 
@@ -22,4 +23,5 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return prepare(spark).read.parquet(table_location(spark, data_dir, name).path)
+    prepare(spark, JOB_SETTINGS | TEXT_SETTINGS)
+    return spark.read.parquet(table_location(spark, data_dir, name).path)

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 # How much text a kernel gets at a time. Its arrays are some tens of times as large.
 BATCH_BYTES = 2 << 20
 
+# A batch on its way to Python is held several times over outside the heap, on both sides. Spark's
+# own bound suits short rows; with documents it costs an executor hundreds of megabytes.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
+
 SHINGLE_SEED = 42
 
 
@@ -33,6 +37,8 @@ def map_texts(
     def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(kernel, portions(batch, batch_bytes))
+            # Workers outlive their tasks, and NumPy cannot reuse what Arrow's pool holds back.
+            pa.default_memory_pool().release_unused()
 
     return on_texts(text_or_empty(text))
 
