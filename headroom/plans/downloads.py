@@ -97,7 +97,7 @@ def source_refresh(
     store = LandingStore(spark, f"{output_dir or new_folder(spark, 'source_refresh')}/landing")
     if not store.exists():
         store.land(fetched_before(downloads, first_landing))
-    store.land(downloads, [source])
+    store.refresh(downloads, source)
     return store.files().select(*_LISTING)
 
 

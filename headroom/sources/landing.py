@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate
 from headroom.sources.archives import expand_payloads
-from headroom.sources.stored_table import StoredTable, key_range
+from headroom.sources.patched_table import PatchedTable
+from headroom.sources.stored_table import key_range
 from headroom.workspace import scratch
 
 LAYER_SOURCES = ("census_blocks", "community_districts", "council_districts", "school_districts")
@@ -73,7 +74,7 @@ def current_files(downloads: DataFrame, sources: Sequence[str] = SOURCES) -> Dat
     return unpack(downloads, folder_states(downloads))
 
 
-class LandingStore(StoredTable):
+class LandingStore(PatchedTable):
     """Landed files with their bytes, divided by source and by range of areas.
 
     Files are rows: millions of small files would swamp a file system, and two members of one
@@ -82,13 +83,13 @@ class LandingStore(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str):
         partition = f"concat(source_name, '.', {key_range('area_id', AREAS_PER_PARTITION)})"
-        super().__init__(spark, path, _SCHEMA, partition)
+        super().__init__(spark, path, _SCHEMA, partition, FOLDER)
 
     def land(self, downloads: DataFrame, sources: Sequence[str] = SOURCES) -> None:
         """Replace all that is stored for ``sources`` by their current files; leave the rest be.
 
-        Only downloads that the store does not hold yet are unpacked, and only the partitions of
-        changed folders are written. If nothing has changed, the store is not touched.
+        Only downloads that the store does not hold yet are unpacked, and only their files are
+        written. If nothing has changed, the store is not touched.
         """
         unknown = sorted(set(sources) - set(SOURCES))
         if unknown:
@@ -99,6 +100,12 @@ class LandingStore(StoredTable):
             self.overwrite(current_files(downloads, sources), partitions=())
         self.vacuum()
 
+    def refresh(self, downloads: DataFrame, source: str) -> None:
+        """Land one source, and rewrite its partitions so that they keep no replaced files."""
+        self.land(downloads, [source])
+        self.compact(self._partitions_of([source]))
+        self.vacuum()
+
     def _renew(self, downloads: DataFrame, stored: DataFrame) -> None:
         release = [*FOLDER, "download_id"]
         with scratch(self.spark) as keep:
@@ -114,4 +121,4 @@ class LandingStore(StoredTable):
         return self.read(self._partitions_of(sources))
 
     def _partitions_of(self, sources: Sequence[str]) -> set[str]:
-        return {name for name in self.folders() if name.rpartition(".")[0] in sources}
+        return {name for name in self._partitions() if name.rpartition(".")[0] in sources}

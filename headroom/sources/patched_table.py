@@ -1,0 +1,96 @@
+"""Stored tables in which a change writes only the keys that it is about.
+
+A change is appended as a *patch* beside each partition that it touches. It holds the new rows and a
+marker for every replaced key, so that a key can also be emptied. Readers take each key from the
+newest patch that names it. A partition is rewritten only once it has gathered too many patches.
+"""
+
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from headroom.operators.keyed import aggregate, last_per_key
+from headroom.sources.stored_table import Partitions, StoredTable, match_keys
+from headroom.workspace import stage
+
+MAX_PATCHES = 16
+
+# A patch is stored under its partition's name, this sign and the number of its change.
+_PATCH_SIGN = "~"
+
+
+class PatchedTable(StoredTable):
+    """The table at ``path``, whose rows are replaced by the columns ``key``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition: str,
+        key: Sequence[str],
+        max_patches: int = MAX_PATCHES,
+    ):
+        name = f"concat_ws('{_PATCH_SIGN}', string({partition}), string(patch))"
+        super().__init__(spark, path, f"{schema}, patch bigint, is_marker boolean", name)
+        self._columns, self._key, self._max_patches = self.schema.names[:-2], key, max_patches
+
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """The rows of ``partitions`` with their patches applied."""
+        names = self._with_patches(partitions)
+        patches = {name for name in names if _PATCH_SIGN in name}
+        rows = super().read(names - patches)
+        if patches:
+            later = super().read(patches)
+            # As a table the keys have a known size; while they are few, no stored row is shuffled.
+            newest = stage(aggregate(later, self._key, "max(patch) AS patch"))
+            standing = match_keys(later.where("NOT is_marker"), newest, "left_semi")
+            rows = match_keys(rows, newest.drop("patch"), "left_anti").union(standing)
+        return rows.select(*self._columns)
+
+    def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
+        """Put ``rows`` in the place of ``partitions`` and their patches."""
+        super().overwrite(_in_patch(rows, None), self._with_patches(partitions))
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Hide all rows that agree with one of ``keys``, and append ``rows``, which have them."""
+        if not self._touched_by(keys):
+            self.overwrite(rows, partitions=())
+            return
+        number = self.version() + 1
+        markers = _in_patch(keys.select(*self._key), number, is_marker=True)
+        added = _in_patch(rows.select(*self._columns), number)
+        super().overwrite(added.unionByName(markers, allowMissingColumns=True), partitions=())
+        self.compact(tolerated=self._max_patches)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Merge ``rows`` in. Per key, the stored or new row that sorts last by ``order`` wins."""
+        keys = rows.select(*self._key).distinct()
+        both = self.read_keys(keys).union(rows.select(*self._columns))
+        self.replace(keys, last_per_key(both, key, order))
+
+    def compact(self, partitions: Partitions = None, tolerated: int = 0) -> None:
+        """Rewrite, without the hidden rows, those ``partitions`` that have over so many patches."""
+        patches = (name for name in self._with_patches(partitions) if _PATCH_SIGN in name)
+        due = {name for name, count in Counter(map(_owner, patches)).items() if count > tolerated}
+        if due:
+            self.overwrite(self.read(due), due)
+
+    def _with_patches(self, partitions: Partitions) -> set[str]:
+        return {name for name in self.folders() if partitions is None or _owner(name) in partitions}
+
+    def _partitions(self) -> set[str]:
+        return set(map(_owner, self.folders()))
+
+    def _touched_by(self, rows: DataFrame) -> set[str]:
+        return super()._touched_by(_in_patch(rows, None))
+
+
+def _owner(name: str) -> str:
+    return name.partition(_PATCH_SIGN)[0]
+
+
+def _in_patch(rows: DataFrame, number: int | None, is_marker: bool = False) -> DataFrame:
+    return rows.withColumns({"patch": F.lit(number).cast("bigint"), "is_marker": F.lit(is_marker)})

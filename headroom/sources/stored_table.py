@@ -68,7 +68,7 @@ class StoredTable:
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of ``keys``, read from their partitions only."""
-        return _match(self.read(self._touched_by(keys)), keys, "left_semi")
+        return match_keys(self.read(self._touched_by(keys)), keys, "left_semi")
 
     def overwrite(self, rows: DataFrame, partitions: Partitions = None) -> None:
         """Put ``rows`` in the place of ``partitions``, also of those that they leave empty."""
@@ -83,7 +83,7 @@ class StoredTable:
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Delete all rows that agree with one of ``keys``, and insert ``rows``, which have them."""
         touched = self._touched_by(keys)
-        others = _match(self.read(touched), keys, "left_anti")
+        others = match_keys(self.read(touched), keys, "left_anti")
         self.overwrite(others.union(rows.select(*self.schema.names)) if touched else rows, touched)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
@@ -119,13 +119,17 @@ class StoredTable:
         self._written |= {f"{change.name}/{name}": (change, name) for name in names}
         return {name.removeprefix("part="): f"{change.name}/{name}" for name in names}
 
+    def _partitions(self) -> set[str]:
+        return set(self.folders())
+
     def _touched_by(self, rows: DataFrame) -> set[str]:
         """The existing partitions that ``rows`` fall into."""
-        existing = self.folders().keys()
+        existing = self._partitions()
         found = rows.selectExpr(self._partition).distinct().collect() if existing else []
         return existing & {row.part for row in found}
 
 
-def _match(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+def match_keys(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on all columns of ``keys``, in which null equals null."""
     same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in keys.columns)
     return stored.alias("stored").join(keys.alias("wanted"), F.expr(same), how)

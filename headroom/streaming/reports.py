@@ -13,6 +13,7 @@ from headroom.operators.keyed import aggregate
 from headroom.operators.ranking import with_neighbour_in_time
 from headroom.plans import schools, scorecard
 from headroom.plans.crosswalk import crosswalk_of_tables
+from headroom.sources.patched_table import PatchedTable
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table, stream_table
 from headroom.streaming.runner import catch_up, first_deliveries
@@ -121,13 +122,15 @@ def stream_overcrowding_changes(
 
     A late or corrected report can add, move or undo events anywhere in a school's past. So the
     standing readings are stored too, and a batch redraws the events of just the schools in it.
+    Both changes are appended, so other schools' rows are not written again.
     """
     output_dir = output_dir or new_folder(spark, "stream_overcrowding_changes")
-    readings = StoredTable(spark, f"{output_dir}/readings", _READINGS, _BY_SCHOOLS)
-    events = StoredTable(spark, f"{output_dir}/crowding_events", _EVENTS, _BY_SCHOOLS)
+    reading = ["org_id", "data_as_of"]
+    readings = PatchedTable(spark, f"{output_dir}/readings", _READINGS, _BY_SCHOOLS, reading)
+    events = PatchedTable(spark, f"{output_dir}/crowding_events", _EVENTS, _BY_SCHOOLS, ["org_id"])
 
     def apply(batch: DataFrame, _: int) -> None:
-        readings.upsert(batch, ["org_id", "data_as_of"], schools.NEWEST[1:])
+        readings.upsert(batch, reading, schools.NEWEST[1:])
         touched = materialize(batch.select("org_id").distinct())
         events.replace(touched, crowding_events(readings.read_keys(touched)))
 

@@ -77,6 +77,17 @@ def test_landing_again_writes_only_what_has_changed(spark, tables, tmp_path):
     assert "school_capacity" in str(added)
 
 
+def test_a_changed_folder_writes_no_files_of_its_neighbours(spark, tables, tmp_path):
+    log = [download(k, "housing_units", b"old") | {"area_id": k} for k in (1, 2, 3)]
+    downloads.land_source_downloads(spark, tables(source_downloads=log), tmp_path)
+    before = set((tmp_path / "landing").rglob("*.parquet"))
+    log.append(download(4, "housing_units", b"new") | {"area_id": 2})
+    landed = downloads.land_source_downloads(spark, tables(source_downloads=log), tmp_path)
+    assert_same_rows(landed.select("area_id", "download_id"), [(1, 1), (2, 4), (3, 3)])
+    added = spark.read.parquet(*map(str, set((tmp_path / "landing").rglob("*.parquet")) - before))
+    assert rows_of(added.select("content").dropna()) == [(b"new",)]
+
+
 def test_a_refresh_empties_its_source_and_leaves_the_others(spark, tables, tmp_path):
     folder, seen = tables(source_downloads=LOG), []
     for _ in "12":

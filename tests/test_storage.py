@@ -8,6 +8,7 @@ from headroom import workspace
 from headroom.plans import schools, schools_sql
 from headroom.sources.files import Journal, Location
 from headroom.sources.outputs import write_table
+from headroom.sources.patched_table import PatchedTable
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -65,6 +66,26 @@ def test_only_what_the_same_run_wrote_is_removed(spark, table, open_table):
     assert_same_rows(later.read(), [(1, 3)])
 
 
+def test_changes_are_appended_until_a_partition_has_too_many(spark, tmp_path):
+    def opened() -> PatchedTable:
+        return PatchedTable(spark, str(tmp_path), SCHEMA, key_range("key", 10), ["key"], 2)
+
+    def upsert(*rows: tuple) -> None:
+        opened().upsert(spark.createDataFrame(rows, SCHEMA), ["key"], ["version"])
+
+    upsert(*FIRST)
+    before = opened().folders()
+    keys = spark.createDataFrame([(1,), (11,), (None,), (31,)], "key bigint")
+    opened().replace(keys, spark.createDataFrame([(1, 2), (31, 2)], SCHEMA))
+    upsert((1, 3), (2, 0), (31, 1))
+    assert before.items() < opened().folders().items()
+    assert_same_rows(opened().read(), [(1, 3), (2, 1), (25, 1), (31, 2)])
+    upsert((None, 4))
+    assert [name for name in opened().folders() if name.startswith("0")] == ["0"]
+    assert opened().folders()["1"] == before["1"]
+    assert_same_rows(opened().read(), [(1, 3), (2, 1), (25, 1), (31, 2), (None, 4)])
+
+
 def test_two_writers_cannot_both_follow_one_entry(spark, tmp_path):
     journal = Journal(Location(spark, tmp_path))
     journal.append(0, {"writer": "first"})

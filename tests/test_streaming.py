@@ -87,6 +87,21 @@ def test_a_correction_withdraws_an_event(spark, tmp_path):
     assert events() == []
 
 
+def test_a_late_report_writes_nothing_of_other_schools(spark, tmp_path):
+    source, out = Arrivals(tmp_path / "in", "enrollment_reports"), tmp_path / "out"
+
+    def run() -> set[Path]:
+        reports.stream_overcrowding_changes(spark, source.folder, out)
+        return set(out.rglob("*.parquet"))
+
+    crowded = [town.report(1, 1, 7, 10, 9), town.report(2, 1, 8, 10, 9)]
+    source.deliver([*crowded, town.report(3, 1, 8, 5, 9, "2023-01-01")])
+    before = run()
+    source.deliver([town.report(4, 1, 7, 5, 9, "2023-01-01")])
+    added = spark.read.schema("org_id bigint").parquet(*map(str, run() - before))
+    assert rows_of(added.distinct()) == [(7,)]
+
+
 def test_an_older_release_never_replaces_a_newer_one(spark, tmp_path, monkeypatch):
     source = Arrivals(tmp_path / "in", "source_downloads")
 
