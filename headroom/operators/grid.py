@@ -22,7 +22,7 @@ MAX_SPAN = 16
 # A polygon is a speck if this many of its size fit along the side of a cell.
 SPECKS_PER_CELL = 32
 
-_BOX_WIDTH = "greatest(max_x - min_x, max_y - min_y)"
+BOX_WIDTH = "greatest(max_x - min_x, max_y - min_y)"
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,7 @@ class Grid:
         size = f"{self.cell!r}D"
         if self.top_level == 0:
             return cover(bands(layer), size, margin)
-        is_wide = f"{_BOX_WIDTH} > {self.reach!r}D"
+        is_wide = f"{BOX_WIDTH} > {self.reach!r}D"
         has_wide_part = f"exists(geom, part -> {geometry.width('get(part, 0)')} > {self.reach!r}D)"
         wide = bands(layer.where(has_wide_part)).where(is_wide)
         # Measured in cells, an occupied cell is a point and the comparison is exact.
@@ -135,7 +135,7 @@ class Grid:
         )
 
     def _slots(self, boxes: DataFrame, slots: str) -> DataFrame:
-        excess = f"{_BOX_WIDTH} / {self.reach!r}D"
+        excess = f"{BOX_WIDTH} / {self.reach!r}D"
         level = f"least(ceil(log({MAX_SPAN}, greatest({excess}, 1D))), {self.top_level})"
         slotted = (
             boxes.selectExpr("*", f"{level} AS _own")

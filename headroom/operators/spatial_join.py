@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from headroom.functions import geometry
 from headroom.operators.crowding import CROWD, crowded_cells, subdivide
-from headroom.operators.grid import CELL, Grid, shuffled
+from headroom.operators.grid import BOX_WIDTH, CELL, Grid, cover, shells, shuffled
 from headroom.operators.keyed import other_columns
 from headroom.operators.outlines import BOX, EDGE, band_edges
 from headroom.workspace import stage
 
-_HELD = f"""(x > min_x AND x < max_x AND y >= min_y AND y < max_y
-    AND {geometry.encloses('edges', 'x', 'y')})"""
+_IN_BOX = "x > min_x AND x < max_x AND y >= min_y AND y < max_y"
+_HELD = f"({_IN_BOX} AND {geometry.encloses('edges', 'x', 'y')})"
 
 # How far a point is from a box; 0 inside it.
 BOX_DISTANCE = geometry.norm(*(f"greatest(min_{v} - {v}, {v} - max_{v}, 0D)" for v in "xy"))
@@ -57,6 +57,35 @@ def locate(
     return located.drop(*cell)
 
 
+def candidate_polygons(points: DataFrame, layer: DataFrame, grid: Grid) -> DataFrame:
+    """The layer cut down to the polygons that may hold a point; ``locate`` finds the same in it.
+
+    It suits a layer of many more polygons than there are points. Only a box and a hash per polygon
+    meet the points, and only the outlines whose box holds one are cut into bands afterwards.
+    Polygons too wide for the grid are all kept.
+    """
+    box = f"inline(array({geometry.bounds('shell')}))"
+    boxes = shells(layer).selectExpr("xxhash64(shell) AS shell_hash", box)
+    is_wide, cell = f"{BOX_WIDTH} > {grid.reach!r}D", CELL
+    placed, index = grid.place(points), cover(boxes.where(f"NOT ({is_wide})"), f"{grid.cell!r}D")
+    if grid.specks > CROWD:
+        crowded, cell = crowded_cells([layer], grid), (*CELL, "subcell")
+        placed = subdivide(placed, ("x", "y", "x", "y"), crowded)
+        index = subdivide(index, BOX, crowded)
+    match = F.expr(" AND ".join([*(f"box.{name} = point.{name}" for name in cell), _IN_BOX]))
+    spots = placed.select(*cell, "x", "y").alias("point")
+    hashes = index.alias("box").join(spots, match, "left_semi").select("shell_hash")
+    if grid.top_level:
+        hashes = hashes.union(boxes.where(is_wide).select("shell_hash"))
+    # As a table the hashes have a known size, so Spark broadcasts them only if they are few.
+    is_wanted = F.expr("xxhash64(get(geom[0], 0)) = shell_hash")
+    return _single_polygons(layer).join(stage(hashes.distinct()), is_wanted, "left_semi")
+
+
+def _single_polygons(layer: DataFrame) -> DataFrame:
+    return layer.withColumn("geom", F.explode("geom")).withColumn("geom", F.array("geom"))
+
+
 def _polygons_around(points: DataFrame, layers: Sequence[DataFrame], widest: float) -> list:
     """Each layer's polygons that start in a point's tile or the next, with tiles that wide."""
     size = f"{widest!r}D"
@@ -67,12 +96,7 @@ def _polygons_around(points: DataFrame, layers: Sequence[DataFrame], widest: flo
     tiles = stage(points.select("tile_x", "tile_y").distinct())
     start = "get(get(geom[0], 0), 0)"
     near = F.expr(f"floor({start}[0] / {size}) = tile_x AND floor({start}[1] / {size}) = tile_y")
-    return [
-        layer.withColumn("geom", F.explode("geom"))
-        .withColumn("geom", F.array("geom"))
-        .join(tiles, near, "left_semi")
-        for layer in layers
-    ]
+    return [_single_polygons(layer).join(tiles, near, "left_semi") for layer in layers]
 
 
 def nearby_bands(points: DataFrame, layer: DataFrame, radius: float, grid: Grid) -> DataFrame:

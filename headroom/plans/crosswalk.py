@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from headroom import rules
 from headroom.functions import codes
-from headroom.operators.grid import shuffled
+from headroom.operators.grid import Grid, shuffled
 from headroom.operators.outlines import centroids
-from headroom.operators.spatial_join import locate
+from headroom.operators.spatial_join import candidate_polygons, locate
 from headroom.sources.geojson import read_properties, write_geojson
 from headroom.sources.tables import read_table
-from headroom.workspace import new_folder
+from headroom.workspace import new_folder, run_together, stage
 
 # The crosswalk's columns, with their names and types as published GeoJSON properties.
 PROPERTIES = {
@@ -76,12 +76,18 @@ def build_crosswalk(
 
     A layer without a match gives null. Overlapping features give one row per combination, and
     nothing is deduplicated: ``layer_overlaps`` and ``join_key_audit`` show where that happens.
+    Blocks far outnumber districts, so their boxes are compared before any outline is cut up.
     With ``few_districts``, the parts of the layers that are far from all of them are skipped early.
     """
     districts = inhabited(districts, excluded)
     points = centroids(districts.select("fid", "boro_cd", "geom")).drop("area")
-    placements = locate(points, *layers.outlines(), few_points=few_districts).drop("x", "y")
-    return reattach(placements, districts).selectExpr(
+    *coarse, blocks = layers.outlines()
+    grid, centres = run_together(
+        points.sparkSession, lambda: Grid.fit(*coarse, blocks), lambda: stage(points)
+    )
+    nearby = blocks if few_districts else candidate_polygons(centres, blocks, grid)
+    placements = locate(centres, *coarse, nearby, grid=grid, few_points=few_districts)
+    return reattach(placements.drop("x", "y"), districts).selectExpr(
         "*",
         f"{codes.census_tract('geoid')} AS census_tract",
         f"{codes.census_id('geoid')} AS census_id",

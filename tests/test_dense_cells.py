@@ -9,7 +9,7 @@ from headroom.operators import validity
 from headroom.operators.crowding import crowded_cells, subdivide
 from headroom.operators.grid import CELL, Grid
 from headroom.operators.outlines import BOX
-from headroom.operators.spatial_join import locate
+from headroom.operators.spatial_join import candidate_polygons, locate
 from tests.support.compare import assert_same_rows
 from tests.support.shapes import ring, square
 
@@ -51,6 +51,15 @@ def test_points_in_a_dense_quarter_find_each_holder_once(spark, countryside):
     assert_same_rows(locate(points, countryside, how="left_anti").select("id"), [(-1,), (-3,)])
 
 
+def test_only_polygons_whose_box_holds_a_point_are_candidates(spark, countryside):
+    spots = [(-89.5, 10.5), (-89.5, 10.5), (None, None), (-9e6, 0.0)]
+    points = spark.createDataFrame(spots, "x double, y double")
+    odd = [(-1, square(-1e6, -1e6, 3e6)), (-2, None), (-3, []), (-4, [[]])]
+    layer = countryside.union(spark.createDataFrame(odd, LAYER))
+    candidates = candidate_polygons(points, layer, Grid.fit(layer))
+    assert_same_rows(candidates.select("fid"), [(-1,), (0,), (UNDER_THE_LOTS,)])
+
+
 def test_a_far_vertex_does_not_put_a_shore_in_one_cell(spark):
     turns = [2 * math.pi * k / 4000 for k in range(1, 4000)]
     shore = [(5000 * math.cos(turn), 5000 * math.sin(turn)) for turn in turns]
