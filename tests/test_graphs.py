@@ -167,3 +167,17 @@ def test_rezoning_moves_a_straight_border_until_seats_are_even(spark, tables):
     assert rows_of(plan.select("new_school_dist", "spare_seats_after")) == [
         (1, 0), (1, 0), (2, 0), (2, 0)
     ]
+
+
+def test_rezoning_goes_on_until_no_move_is_left(spark, tables):
+    # In a single row of blocks a pass moves one block, and nine have to move.
+    folder = tables(
+        census_blocks=[town.block(1, k, shapes.square(100 * k, 0, 100)) for k in range(20)],
+        school_districts=town.layer(
+            "school_dist", (1, [[shapes.box(0, 0, 1900, 100)]]), (2, shapes.square(1900, 0, 100))
+        ),
+        enrollment_reports=[town.report(1, 1, 10, 1900, 1000), town.report(2, 2, 20, 100, 1000)],
+    )
+    plan = rezoning.school_rezoning(spark, folder, stretch=100.0).orderBy("geoid")
+    outcome = rows_of(plan.select("new_school_dist", "spare_seats_after"))
+    assert outcome == [(1, 0)] * 10 + [(2, 0)] * 10
