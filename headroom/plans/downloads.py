@@ -23,6 +23,7 @@ from headroom.sources.landing import (
     SOURCES,
     LandingStore,
     current_files,
+    current_payloads,
     folder_states,
 )
 from headroom.sources.metric_files import MetricScan, scan_metric_files
@@ -32,7 +33,7 @@ from headroom.sources.shapefiles import (
     COMPONENTS,
     bundle_files,
     check_bundles,
-    scan_shapefiles,
+    scan_payloads,
     typed_layer,
 )
 from headroom.sources.tables import read_table
@@ -125,8 +126,8 @@ def shapefile_scan(spark: SparkSession, data_dir: str, output_dir: str | None =
     The tables lie under ``layers``. Incomplete and unreadable bundles are reported by name.
     """
     output_dir = output_dir or new_folder(spark, "shapefile_scan")
-    files = current_files(read_table(spark, data_dir, "source_downloads"), LAYER_SOURCES)
-    scan = scan_shapefiles(files)
+    downloads = read_table(spark, data_dir, "source_downloads")
+    scan = scan_payloads(current_payloads(downloads, LAYER_SOURCES))
     layers, _ = run_together(
         spark,
         lambda: write_table(scan.features, f"{output_dir}/layers", partition_by="source_name"),
@@ -145,8 +146,8 @@ def shapefile_attribute_tables(
     The tables lie under ``typed_layers``. Incomplete and unreadable bundles are reported by name.
     """
     output_dir = output_dir or new_folder(spark, "shapefile_attribute_tables")
-    files = current_files(read_table(spark, data_dir, "source_downloads"), LAYER_SOURCES)
-    scan = scan_shapefiles(files)
+    downloads = read_table(spark, data_dir, "source_downloads")
+    scan = scan_payloads(current_payloads(downloads, LAYER_SOURCES))
 
     def write_layer(name: str) -> None:
         layer = typed_layer(scan.features.where(f"source_name = '{name}'"))
@@ -224,7 +225,7 @@ def metric_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell, before a run, what is wrong with each of every area's seven inputs."""
     downloads = read_table(spark, data_dir, "source_downloads")
-    bundles = check_bundles(current_files(downloads, LAYER_SOURCES))
+    bundles = check_bundles(current_payloads(downloads, LAYER_SOURCES))
     tables = scan_metric_files(current_files(downloads, METRIC_SOURCES))
     states = folder_states(downloads)
     names = ", ".join(f"'{source}'" for source in SOURCES)

@@ -14,11 +14,12 @@ from headroom.sources.landing import (
     LAYER_SOURCES,
     METRIC_SOURCES,
     current_files,
+    current_payloads,
     folder_states,
     unpack,
 )
 from headroom.sources.metric_files import scan_metric_files
-from headroom.sources.shapefiles import scan_shapefiles
+from headroom.sources.shapefiles import scan_payloads
 from headroom.sources.tables import read_table
 from headroom.workspace import run_together
 
@@ -64,7 +65,7 @@ def _district_verdicts(downloads: DataFrame, release: str) -> DataFrame:
     """Per ``boro_cd`` on the scorecard of a download log: its verdict and best job access rank."""
     districts, tables = run_together(
         downloads.sparkSession,
-        lambda: crosswalk_of_scan(scan_shapefiles(current_files(downloads, LAYER_SOURCES))),
+        lambda: crosswalk_of_scan(scan_payloads(current_payloads(downloads, LAYER_SOURCES))),
         lambda: metric_tables(scan_metric_files(current_files(downloads, METRIC_SOURCES))),
     )
     joined = scorecard.join_metrics(districts, tables).select("boro_cd", *scorecard.METRICS)

@@ -57,21 +57,28 @@ def folder_states(downloads: DataFrame) -> DataFrame:
 
 
 def unpack(downloads: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The files of those downloads whose ``download_id`` is in ``chosen``.
+    """The files of those downloads whose ``download_id`` is in ``chosen``."""
+    return expand_payloads(_payloads_of(downloads, chosen))
 
-    Payloads are dealt out by download, so one large source or area does not end up in one task.
-    """
+
+def _payloads_of(downloads: DataFrame, chosen: DataFrame) -> DataFrame:
+    """They are dealt out by download, so one large source or area does not end up in one task."""
     payloads = downloads.where("http_status = 200").select(
         *FOLDER, "download_id", "file_name", "payload"
     )
     wanted = payloads.join(chosen.select("download_id"), "download_id", "left_semi")
-    return expand_payloads(wanted.repartition("download_id"))
+    return wanted.repartition("download_id")
+
+
+def current_payloads(downloads: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
+    """The newest successful download of each folder of ``sources``."""
+    downloads = downloads.where(F.col("source_name").isin(*sources))
+    return _payloads_of(downloads, folder_states(downloads))
 
 
 def current_files(downloads: DataFrame, sources: Sequence[str] = SOURCES) -> DataFrame:
     """The files that landing ``sources`` would store."""
-    downloads = downloads.where(F.col("source_name").isin(*sources))
-    return unpack(downloads, folder_states(downloads))
+    return expand_payloads(current_payloads(downloads, sources))
 
 
 class LandingStore(PatchedTable):

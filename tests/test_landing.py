@@ -8,7 +8,9 @@ import pytest
 
 from headroom.plans import downloads
 from headroom.sources.archives import payload_files
-from headroom.sources.landing import LandingStore
+from headroom.sources.landing import LandingStore, current_files
+from headroom.sources.shapefiles import COMPONENTS, bundle_files, payload_bundles
+from headroom.sources.tables import read_table
 from headroom.streaming.arrivals import stream_landing
 from tests.support.compare import assert_same_rows, query, rows_of
 from tests.support.downloads import current, download, files_of
@@ -38,6 +40,19 @@ def test_anything_but_a_fully_readable_zip_is_one_file():
         assert list(payload_files(payload)) == [(0, None, payload)]
 
 
+def test_a_download_and_its_files_make_the_same_bundles(spark, tables):
+    names = ["a/x.shp", "b/x.shp", "x.shp.xml", "x.SHP", "x.dbf\n", "y.shp.dbf", "z.xml", ".prj"]
+    payload = zipped([(name, name) for name in names])
+    folder = tables(source_downloads=[download(1, "census_blocks", payload)])
+    bundles = bundle_files(current_files(read_table(spark, folder, "source_downloads")))
+    assert payload_bundles(payload, None) == {
+        row.stem: {ending: row[ending] for ending in COMPONENTS if row[ending]}
+        for row in bundles.collect()
+    }
+    assert payload_bundles(b"bare", "x.shp") == {"x": {"shp": b"bare"}}
+    assert payload_bundles(None, None) == {}
+
+
 LOG = [
     download(9, "housing_units", zipped({"old.csv": "1", "extra.txt": "2"}), "2024-05-01"),
     download(2, "housing_units", b"tied", "2024-07-01", name="loser.csv"),
