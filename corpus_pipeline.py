@@ -29,9 +29,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sites share, then the documents that are null or left blank.
 
+    Of a mirrored text that would be left blank, the copy with the smallest id stays whole.
     Repeated rows fare alike.
     """
-    return _recounted(remove_boilerplate(docs)).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
+    cleaned = remove_boilerplate(docs, spare_originals=True)
+    return _recounted(cleaned).where(F.btrim("text", F.lit(WHITE_SPACE)) != "")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ def remove_boilerplate(
     site: str = "source",
     sketch_bits: int = SKETCH_BITS,
     count_as: str | None = None,
+    spare_originals: bool = False,
 ) -> DataFrame:
     """Every row of ``docs``, its ``text`` without the lines found on ``min_sites`` sites or more.
 
@@ -36,6 +37,9 @@ def remove_boilerplate(
     went. Blank lines always stay. A null text stays null, and a text of nothing but boilerplate
     becomes empty. A null site counts as no site, but its documents are cleaned too. Rows with a
     repeated or null ``doc_id`` are cleaned like any other.
+
+    A text that is mirrored on enough sites is all boilerplate, so every copy of it becomes blank.
+    With ``spare_originals``, the copy with the smallest ``doc_id`` stays as it is instead.
     """
     # The key spreads copies of one text over all tasks. Rows that share it are cleaned alike.
     key = F.xxhash64(docs["doc_id"], docs["text"])
@@ -50,7 +54,12 @@ def remove_boilerplate(
         boilerplate = spread_lines(occurrences, min_sites, sketch_bits)
         found = occurrences.join(boilerplate, "line_hash", "left_semi")
         removals = aggregate(found, ["doc_key"], "collect_set(line_hash) AS hashes")
-        removals = stage(removals.coalesce(tasks_for(docs.sparkSession, occurrences.count())))
+        tasks = tasks_for(docs.sparkSession, occurrences.count())
+        if spare_originals:
+            removals = keep(removals.coalesce(tasks))
+            originals = _originals(keep(_outcomes(docs, key, site, removals).coalesce(tasks)))
+            removals = removals.join(originals.hint("shuffle_hash"), "doc_key", "left_anti")
+        removals = stage(removals.coalesce(tasks))
 
     def is_kept(line: Column) -> Column:
         return ~F.array_contains(removals["hashes"], _line_hash(line)).eqNullSafe(True)
@@ -85,6 +94,31 @@ def spread_lines(
         return stage(counted.where(F.col("sites") >= min_sites).unionByName(clear).coalesce(tasks))
 
 
+def _outcomes(docs: DataFrame, key: Column, site: str, removals: DataFrame) -> DataFrame:
+    """The ``removals`` of each document, with a hash of its ``body`` and if it ``is_emptied``."""
+    lines = F.array_compact(F.transform(F.split(docs["text"], "\n"), _line_hash))
+    hashed = docs.select(key, "doc_id", docs[site], lines).toDF("doc_key", "id", "site", "lines")
+    bodies = hashed.selectExpr(
+        "doc_key", "id", "site", "xxhash64(lines) AS body", "size(array_distinct(lines)) AS n"
+    )
+    joined = bodies.join(removals.hint("shuffle_hash"), "doc_key")
+    return joined.selectExpr("*", "n = size(hashes) AS is_emptied")
+
+
+def _originals(outcomes: DataFrame) -> DataFrame:
+    """The ``doc_key`` of the first copy of each mirrored text that would be left blank.
+
+    Mirrors show in two ways: the same lines make up documents on several sites, or, where copies
+    are framed by different boilerplate, a line occurs in emptied documents only. A lone page made
+    of the boilerplate of other pages is neither. Copies without an id come last.
+    """
+    first = "min_by(doc_key, struct(id IS NULL, id, doc_key)) AS doc_key"
+    texts = aggregate(outcomes.where("is_emptied"), ["body"], first, "min(site) < max(site) stays")
+    holders = outcomes.selectExpr("doc_key", "id", "is_emptied", "explode(hashes) AS line_hash")
+    lines = aggregate(holders, ["line_hash"], first, "every(is_emptied) stays")
+    return texts.union(lines).where("stays").select("doc_key").distinct()
+
+
 def _line_hash(line: Column) -> Column:
     """Null for a blank line."""
     bare = F.btrim(line, F.lit(WHITE_SPACE))

@@ -26,6 +26,31 @@ def test_lines_go_by_their_number_of_sites_not_of_copies(documents):
     assert found == Counter((row[0], text, gone, "mine") for row, text, gone in cases)
 
 
+def test_the_first_copy_of_a_mirrored_text_can_be_spared(documents):
+    cases = [((n, f"own {n}\nMenu\nLogin", site), f"own {n}") for n, site in enumerate("abc")]
+    cases += [
+        ((3, "Login\nMenu", "a"), ""),
+        # Copies but for white space.
+        ((None, "one\ntwo", "a"), ""),
+        ((11, "one\n\ntwo", "b"), "one\n\ntwo"),
+        ((12, " one\r\ntwo", "c"), ""),
+        # Copies in different frames.
+        ((20, "three", "a"), "three"),
+        ((21, "Menu\nthree", "b"), ""),
+        ((22, "three\nLogin", "c"), ""),
+        # Copies that reach the threshold only together with edited ones.
+        ((30, "four\nfive", "a"), "four\nfive"),
+        ((31, "four\nfive", "b"), ""),
+        ((32, "four\nsix", "c"), "six"),
+        ((33, "seven\nfive", "c"), "seven"),
+    ]
+    docs = documents([row for row, _ in cases])
+    cleaned = remove_boilerplate(docs, min_sites=3, spare_originals=True)
+    assert cleaned.columns == docs.columns
+    found = Counter(map(tuple, cleaned.select("doc_id", "text").collect()))
+    assert found == Counter((row[0], text) for row, text in cases)
+
+
 def test_exact_counts_settle_what_coarse_sketches_cannot(spark):
     # Line n is on n sites, twice each. Sketches of 128 registers are off by about 9 %.
     sites = "transform(sequence(2, 2 * id + 1), n -> id * 1000 + n div 2)"

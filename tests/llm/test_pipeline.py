@@ -43,6 +43,16 @@ def test_every_stage_takes_effect(spark, tables_dir, documents, vocabulary):
     assert unpacked(pieces, vocabulary) == expected
 
 
+def test_a_good_text_on_twelve_sites_comes_out_once(spark, tables_dir, documents, vocabulary):
+    corpus = read_documents(spark, tables_dir).where("n_chars > 500")
+    good = values(corpus.where(quality_model(spark, tables_dir).score("text") > 0.99), "text")
+    text = next(text for text in good if "\n" in text and not plain_spans(text))
+    docs = documents([(20 - n, text, f"site {n}") for n in range(12)])
+    for _, step in corpus_pipeline.STAGES:
+        docs = stage(step(spark, docs, tables_dir))
+    assert unpacked(docs.collect(), vocabulary) == {9: text}
+
+
 def test_no_documents(spark, tables_dir, documents):
     for _, step in corpus_pipeline.STAGES:
         assert step(spark, documents([]), tables_dir).collect() == []
