@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from headroom.operators.keyed import aggregate
 from headroom.sources.archives import expand_payloads
-from headroom.sources.patched_table import PatchedTable
-from headroom.sources.stored_table import key_range
-from headroom.workspace import scratch
+from headroom.sources.stored_table import StoredTable, key_range, match_keys
+from headroom.workspace import scratch, stage
 
 LAYER_SOURCES = ("census_blocks", "community_districts", "council_districts", "school_districts")
 METRIC_SOURCES = ("housing_units", "school_capacity", "transit_access")
@@ -21,7 +20,8 @@ FOLDER = ["area_id", "source_name"]
 AREAS_PER_PARTITION = 10_000
 
 _SCHEMA = """area_id bigint, source_name string, download_id bigint, member_no int,
-    landed_name string, size_bytes bigint, sha256 string, content binary"""
+    landed_name string, size_bytes bigint, sha256 string, content binary, batch_id bigint"""
+_SHELF = f"concat(source_name, '.', {key_range('area_id', AREAS_PER_PARTITION)})"
 
 
 def read_download_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -81,16 +81,23 @@ def current_files(downloads: DataFrame, sources: Sequence[str] = SOURCES) -> Dat
     return expand_payloads(current_payloads(downloads, sources))
 
 
-class LandingStore(PatchedTable):
-    """Landed files with their bytes, divided by source and by range of areas.
+class LandingStore:
+    """Landed files with their bytes, divided by source, range of areas and batch.
 
     Files are rows: millions of small files would swamp a file system, and two members of one
-    archive may have the same name.
+    archive may have the same name. A folder holds the files of the last batch that names it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        partition = f"concat(source_name, '.', {key_range('area_id', AREAS_PER_PARTITION)})"
-        super().__init__(spark, path, _SCHEMA, partition, FOLDER)
+        self.spark = spark
+        self._table = StoredTable(spark, path, _SCHEMA, f"concat({_SHELF}, '.', batch_id)")
+
+    def version(self) -> int:
+        """How many batches have been committed."""
+        return self._table.version()
+
+    def exists(self) -> bool:
+        return self._table.exists()
 
     def land(self, downloads: DataFrame, sources: Sequence[str] = SOURCES) -> None:
         """Replace all that is stored for ``sources`` by their current files; leave the rest be.
@@ -104,14 +111,21 @@ class LandingStore(PatchedTable):
         if self._partitions_of(sources):
             self._renew(downloads.where(F.col("source_name").isin(*sources)), self.files(sources))
         else:
-            self.overwrite(current_files(downloads, sources), partitions=())
-        self.vacuum()
+            self._write(current_files(downloads, sources))
 
     def refresh(self, downloads: DataFrame, source: str) -> None:
         """Land one source, and rewrite its partitions so that they keep no replaced files."""
         self.land(downloads, [source])
-        self.compact(self._partitions_of([source]))
-        self.vacuum()
+        if _share_a_shelf(partitions := self._partitions_of([source])):
+            self._write(self._current(partitions), partitions)
+            self._table.vacuum()
+
+    def append(self, folders: DataFrame, files: DataFrame) -> None:
+        """Add a batch in which ``folders`` hold just ``files``.
+
+        Each folder is also named by a row without a file, since its download may be an empty ZIP.
+        """
+        self._write(files.unionByName(folders.select(FOLDER), allowMissingColumns=True))
 
     def _renew(self, downloads: DataFrame, stored: DataFrame) -> None:
         release = [*FOLDER, "download_id"]
@@ -121,11 +135,39 @@ class LandingStore(PatchedTable):
             outdated = held.join(wanted, release, "left_anti")
             changed = keep(outdated.select(FOLDER).union(files.select(FOLDER)).distinct())
             if not changed.isEmpty():
-                self.replace(changed, files)
+                self.append(changed, files)
 
     def files(self, sources: Sequence[str] = SOURCES) -> DataFrame:
         """The stored files of ``sources``."""
-        return self.read(self._partitions_of(sources))
+        return self._current(self._partitions_of(sources))
+
+    def files_in(self, folders: DataFrame) -> DataFrame:
+        """The stored files of ``folders``, read from their partitions only."""
+        shelves = {row[0] for row in folders.selectExpr(_SHELF).distinct().collect()}
+        partitions = [name for name in self._table.folders() if _shelf(name) in shelves]
+        return match_keys(self._current(partitions), folders.select(FOLDER), "left_semi")
+
+    def _write(self, rows: DataFrame, in_place_of: Sequence[str] = ()) -> None:
+        self._table.overwrite(rows.withColumn("batch_id", F.lit(self.version() + 1)), in_place_of)
+
+    def _current(self, partitions: Sequence[str]) -> DataFrame:
+        rows = self._table.read(partitions)
+        if _share_a_shelf(partitions):
+            earlier = "array_remove(collect_set(batch_id), max(batch_id)) AS earlier"
+            batches = aggregate(rows, FOLDER, earlier)
+            # As a table they have a known size; while they are few, no stored file is shuffled.
+            outdated = stage(batches.selectExpr(*FOLDER, "explode(earlier) AS batch_id"))
+            rows = match_keys(rows, outdated, "left_anti")
+        return rows.where("member_no IS NOT NULL").drop("batch_id")
+
+    def _partitions_of(self, sources: Sequence[str]) -> list[str]:
+        return [name for name in self._table.folders() if name.rsplit(".", 2)[0] in sources]
+
+
+def _shelf(partition: str) -> str:
+    """A partition's source and range of areas, without its batch."""
+    return partition.rpartition(".")[0]
+
 
-    def _partitions_of(self, sources: Sequence[str]) -> set[str]:
-        return {name for name in self._partitions() if name.rpartition(".")[0] in sources}
+def _share_a_shelf(partitions: Sequence[str]) -> bool:
+    return len(set(map(_shelf, partitions))) < len(partitions)

@@ -35,8 +35,8 @@ def land_batch(batch: DataFrame, batch_id: int, store: LandingStore, status: Sto
         .selectExpr("*", f"{is_newer} AS is_newer")
     )
     replaced = folders.where("is_newer")
-    store.replace(replaced.select(*FOLDER), unpack(batch, replaced))
-    landed = store.read_keys(replaced.select(*FOLDER))
+    store.append(replaced, unpack(batch, replaced))
+    landed = store.files_in(replaced)
     sizes = aggregate(landed, FOLDER, "count(*) AS files", "sum(size_bytes) AS total_bytes")
     updated = folders.join(sizes, FOLDER, "left").selectExpr(
         *FOLDER,
@@ -67,7 +67,6 @@ def stream_landing(
         lambda batch, batch_id: land_batch(batch, batch_id, store, status),
         output_dir,
     )
-    store.vacuum()
     return status.vacuum().read().drop("batch_id")
 
 

@@ -7,13 +7,15 @@ is dropped, and the result does not depend on the order of arrival or on the cut
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headroom import rules
-from headroom.operators.keyed import aggregate
+from headroom.operators.keyed import aggregate, last_per_key
 from headroom.operators.ranking import with_neighbour_in_time
 from headroom.plans import schools, scorecard
 from headroom.plans.crosswalk import crosswalk_of_tables
-from headroom.sources.patched_table import PatchedTable
+from headroom.sources.files import Location
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table, stream_table
 from headroom.streaming.runner import catch_up, first_deliveries
@@ -32,8 +34,8 @@ _MONTHS = """report_month date, geo_dist bigint, deliveries bigint, late_deliver
     max_delay_days bigint"""
 _READINGS = """org_id bigint, data_as_of timestamp_ntz, received_at timestamp_ntz, report_id bigint,
     org_enroll bigint, org_target_cap bigint"""
-_EVENTS = """org_id bigint, data_as_of timestamp_ntz, previous_as_of timestamp_ntz, event string,
-    org_enroll bigint, org_target_cap bigint"""
+_HISTORIES = """org_id bigint, batch_id bigint, events array<struct<data_as_of timestamp_ntz,
+    previous_as_of timestamp_ntz, event string, org_enroll bigint, org_target_cap bigint>>"""
 _READY = """boro_cd bigint, school_dist bigint, census_id bigint, school_capacity bigint,
     job_access int, rank_school_capacity bigint, tertile_school_capacity int,
     job_access_rating string, school_enrollment_status string, housing_ready_district string"""
@@ -120,24 +122,45 @@ def stream_overcrowding_changes(
 ) -> DataFrame:
     """Keep in ``crowding_events`` when each school went over or back under its capacity.
 
-    A late or corrected report can add, move or undo events anywhere in a school's past. So the
-    standing readings are stored too, and a batch redraws the events of just the schools in it.
-    Both changes are appended, so other schools' rows are not written again.
+    A late or corrected report can add, move or undo events anywhere in a school's past. So each
+    batch appends its reports to ``readings``, and then one row with all the events, perhaps none,
+    of each school in it. A batch that comes again adds equal rows, of which readers take one.
     """
     output_dir = output_dir or new_folder(spark, "stream_overcrowding_changes")
-    reading = ["org_id", "data_as_of"]
-    readings = PatchedTable(spark, f"{output_dir}/readings", _READINGS, _BY_SCHOOLS, reading)
-    events = PatchedTable(spark, f"{output_dir}/crowding_events", _EVENTS, _BY_SCHOOLS, ["org_id"])
+    readings, histories = f"{output_dir}/readings", f"{output_dir}/crowding_events"
 
-    def apply(batch: DataFrame, _: int) -> None:
-        readings.upsert(batch, reading, schools.NEWEST[1:])
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        _append(batch, readings, _READINGS)
         touched = materialize(batch.select("org_id").distinct())
-        events.replace(touched, crowding_events(readings.read_keys(touched)))
+        parts = [row[0] for row in touched.selectExpr(_BY_SCHOOLS).distinct().collect()]
+        nearby = _appended(spark, readings, _READINGS).where(F.col("part").isin(parts))
+        own = nearby.join(touched, "org_id", "left_semi").drop("part")
+        standing = last_per_key(own, ["org_id", "data_as_of"], schools.NEWEST[1:])
+        event = "struct(data_as_of, previous_as_of, event, org_enroll, org_target_cap)"
+        events = aggregate(crowding_events(standing), ["org_id"], f"collect_list({event}) events")
+        redrawn = touched.join(events, "org_id", "left").withColumn("batch_id", F.lit(batch_id))
+        _append(redrawn, histories, _HISTORIES)
 
     deliveries = stream_table(spark, data_dir, "enrollment_reports", files_per_batch)
     catch_up(schools.complete_reports(deliveries), apply, output_dir)
-    readings.vacuum()
-    return events.vacuum().read()
+    return read_crowding_events(spark, histories)
+
+
+def read_crowding_events(spark: SparkSession, path: str) -> DataFrame:
+    """The events at ``path`` that stand: for each school, those of its last batch."""
+    newest = last_per_key(_appended(spark, path, _HISTORIES), ["org_id"], ["batch_id"])
+    return newest.selectExpr("org_id", "inline(events)")
+
+
+def _append(rows: DataFrame, path: str, schema: str) -> None:
+    typed = rows.select(*(rows[f.name].cast(f.dataType) for f in StructType.fromDDL(schema)))
+    divided = typed.selectExpr("*", f"{_BY_SCHOOLS} AS part").hint("rebalance", "part")
+    divided.write.parquet(path, mode="append", partitionBy="part")
+
+
+def _appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    paths = [path] if Location(spark, path).exists() else []
+    return spark.read.schema(f"{schema}, part bigint").parquet(*paths)
 
 
 def stream_housing_ready(

@@ -7,8 +7,8 @@ import pytest
 from headroom import workspace
 from headroom.plans import schools, schools_sql
 from headroom.sources.files import Journal, Location
+from headroom.sources.landing import LandingStore
 from headroom.sources.outputs import write_table
-from headroom.sources.patched_table import PatchedTable
 from headroom.sources.stored_table import StoredTable, key_range
 from headroom.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -66,24 +66,26 @@ def test_only_what_the_same_run_wrote_is_removed(spark, table, open_table):
     assert_same_rows(later.read(), [(1, 3)])
 
 
-def test_changes_are_appended_until_a_partition_has_too_many(spark, tmp_path):
-    def opened() -> PatchedTable:
-        return PatchedTable(spark, str(tmp_path), SCHEMA, key_range("key", 10), ["key"], 2)
-
-    def upsert(*rows: tuple) -> None:
-        opened().upsert(spark.createDataFrame(rows, SCHEMA), ["key"], ["version"])
-
-    upsert(*FIRST)
-    before = opened().folders()
-    keys = spark.createDataFrame([(1,), (11,), (None,), (31,)], "key bigint")
-    opened().replace(keys, spark.createDataFrame([(1, 2), (31, 2)], SCHEMA))
-    upsert((1, 3), (2, 0), (31, 1))
-    assert before.items() < opened().folders().items()
-    assert_same_rows(opened().read(), [(1, 3), (2, 1), (25, 1), (31, 2)])
-    upsert((None, 4))
-    assert [name for name in opened().folders() if name.startswith("0")] == ["0"]
-    assert opened().folders()["1"] == before["1"]
-    assert_same_rows(opened().read(), [(1, 3), (2, 1), (25, 1), (31, 2), (None, 4)])
+def test_landed_batches_are_appended_and_never_rewritten(spark, tmp_path):
+    def append(areas: str, filled: str, download_id: int) -> set:
+        folders = spark.sql(f"SELECT explode(array({areas})) area_id, 'housing_units' source_name")
+        file = "0 member_no", "'a' landed_name", "1 size_bytes", "'' sha256", "X'61' content"
+        files = folders.where(filled).selectExpr("*", f"{download_id} download_id", *file)
+        LandingStore(spark, str(tmp_path)).append(folders, files)
+        return set(tmp_path.rglob("*.parquet"))
+
+    def held():
+        return LandingStore(spark, str(tmp_path)).files().select("area_id", "download_id")
+
+    append("1, 2, 10001, 20005, NULL", "true", 1)
+    before = append("1, 10001, NULL, 30001", "area_id IN (1, 30001)", 2)
+    assert_same_rows(held(), [(1, 2), (2, 1), (20005, 1), (30001, 2)])
+    for download_id in range(3, 20):
+        after = append("1, NULL", "true", download_id)
+    assert before < after
+    added = spark.read.parquet(*map(str, after - before))
+    assert_same_rows(added.select("area_id").distinct(), [(1,), (None,)])
+    assert_same_rows(held(), [(1, 19), (2, 1), (20005, 1), (30001, 2), (None, 19)])
 
 
 def test_two_writers_cannot_both_follow_one_entry(spark, tmp_path):

@@ -85,6 +85,8 @@ def test_a_correction_withdraws_an_event(spark, tmp_path):
     assert events() == [("crowded",)]
     source.deliver([town.report(3, 1, 7, 9, 9, days_late=200)])
     assert events() == []
+    stored = spark.read.parquet(f"{tmp_path}/out/crowding_events")
+    assert_same_rows(stored.selectExpr("batch_id", "events[0].event"), [(0, "crowded"), (1, None)])
 
 
 def test_a_late_report_writes_nothing_of_other_schools(spark, tmp_path):
