@@ -1,13 +1,15 @@
 """Connected components of a graph given as links ``a``, ``b`` between bigint nodes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.keyed import aggregate, lookup
@@ -16,6 +18,8 @@ from headroom.workspace import scratch, stage, tasks_for
 # How many Arrow batches of links, by default of 10,000 rows each, a task holds at a time.
 BATCHES_AT_ONCE = 50
 BLOCK_NODES = 20_000
+# A node with more links than this takes up the room of several in its block.
+LINKS_PER_NODE = 10
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -74,20 +78,50 @@ def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def with_blocks(nodes: DataFrame, size: int = BLOCK_NODES, order: str = "node") -> DataFrame:
-    """Add to each ``node`` a ``block`` of about ``size`` nodes, such that few links leave a block.
+def with_blocks(
+    nodes: DataFrame, arcs: DataFrame, size: int = BLOCK_NODES, order: str = "node"
+) -> tuple[DataFrame, int]:
+    """Add to each ``node`` a ``block``, such that few links leave it, and tell how many there are.
 
-    Every ``component`` is cut along ``order`` into pieces of at most that size, and the pieces are
-    dealt to the blocks. A loop can then do in one pass all that needs no link between blocks.
+    Every ``component`` is cut along ``order`` into pieces of at most ``size`` nodes, which have,
+    but for the last node, at most ``size * LINKS_PER_NODE`` of the ``arcs``. The pieces are laid
+    end to end over at least one block per core, and each goes to the block in which it starts. A
+    loop can then do in one pass all that needs no link between blocks.
     """
-    keys = ["component", order, "node"]
-    ordered = nodes.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    with scratch(nodes.sparkSession) as keep:
-        placed = keep(ordered.withColumn("place", F.monotonically_increasing_id()))
-        starts = aggregate(placed, ["component"], "min(place) AS start")
-        piece = f"xxhash64(component, (place - start) div {int(size)})"
-        block = f"pmod({piece}, {placed.count() // size + 1}) AS block"
-        return stage(lookup(placed, starts, "component").selectExpr(*nodes.columns, block))
+    spark, keys, room = nodes.sparkSession, ["component", order, "node"], size * LINKS_PER_NODE
+    degrees = aggregate(arcs, ["node"], "count(*) AS arcs")
+    weighed = nodes.join(degrees, "node", "left").selectExpr(
+        *nodes.columns, f"greatest(arcs, {LINKS_PER_NODE}) AS weight"
+    )
+    ordered = weighed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    marks = {"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    with scratch(spark) as keep:
+        placed = keep(ordered.withColumns(marks))
+        total = placed.selectExpr("sum(weight)").first()[0] or 1
+        count = max(spark.sparkContext.defaultParallelism, ceil(total / room))
+        placed = keep(_with_weight_before(placed).coalesce(count))
+        starts = aggregate(placed, ["component"], "min(before) AS start")
+        block = f"int((before - (before - start) % {room}) div {ceil(total / count)}) AS block"
+        blocked = lookup(placed, starts, "component").selectExpr(*nodes.columns, block)
+        return stage(blocked), count
+
+
+def _with_weight_before(placed: DataFrame) -> DataFrame:
+    """Add the ``weight`` of all rows ``before`` each ``place``, summed within each ``run``."""
+    runs = aggregate(placed, ["run"], "sum(weight) AS weight")
+    runs = runs.selectExpr("run", "sum(weight) OVER (ORDER BY run) - weight AS earlier")
+    within = "sum(weight) OVER (PARTITION BY run ORDER BY place) - weight"
+    return placed.join(runs, "run").selectExpr("*", f"earlier + {within} AS before")
+
+
+def solve_blocks(
+    rows: DataFrame, count: int, solve: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
+    """Apply ``solve`` to the rows of each ``block``, of which there are ``count``.
+
+    Each gets its own task. Adaptive execution goes by bytes, and would put small blocks together.
+    """
+    return rows.repartitionById(count, "block").groupBy("block").applyInArrow(solve, schema)
 
 
 def with_inner_neighbours(blocked: DataFrame, arcs: DataFrame) -> DataFrame:

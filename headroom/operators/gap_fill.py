@@ -18,6 +18,7 @@ from headroom.operators.components import (
     BLOCK_NODES,
     connected_components,
     inner_arcs,
+    solve_blocks,
     with_blocks,
     with_inner_neighbours,
 )
@@ -36,12 +37,13 @@ def fill_gaps(links: DataFrame, known: DataFrame, block_nodes: int = BLOCK_NODES
     with scratch(links.sparkSession) as keep:
         unknown = both_ways(links).join(known, "node", "left_anti")
         arcs = keep(unknown.join(known.toDF("neighbour", "known"), "neighbour", "left"))
-        gaps = with_inner_neighbours(with_blocks(_anchored_gaps(arcs), block_nodes), arcs)
+        gaps, blocks = with_blocks(_anchored_gaps(arcs), arcs, block_nodes)
+        gaps = with_inner_neighbours(gaps, arcs)
         zeros = (f"0D AS {name}" for name in ("direction", "pull", "value", "guess"))
         state = gaps.select(*_NODE, "residual").selectExpr("*", *zeros)
         goal, size, step = None, float("inf"), 1.0
         while True:
-            state = keep(state.groupBy("block").applyInArrow(_guess, state.schema))
+            state = keep(solve_blocks(state, blocks, _guess, state.schema))
             offers = arcs.join(state.selectExpr("node AS neighbour", "guess"), "neighbour")
             around = aggregate(offers, ["node"], "sum(guess) AS around")
             effect = "degree * guess - coalesce(around, 0D) AS effect"

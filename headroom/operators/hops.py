@@ -9,6 +9,7 @@ from headroom.operators.components import (
     BLOCK_NODES,
     connected_components,
     inner_arcs,
+    solve_blocks,
     with_blocks,
     with_inner_neighbours,
 )
@@ -30,11 +31,12 @@ def nearest_sources(
         sources = keep(sources.toDF("node").distinct().selectExpr("node", "0L AS hops"))
         links = keep(links.select("a", "b").union(sources.select("node", "node")))
         arcs = both_ways(links)
-        nodes = with_inner_neighbours(with_blocks(connected_components(links), block_nodes), arcs)
+        nodes, blocks = with_blocks(connected_components(links), arcs, block_nodes)
+        nodes = with_inner_neighbours(nodes, arcs)
         state = nodes.join(sources, "node", "left").fillna({"hops": _UNREACHED})
         state = state.selectExpr("node", "block", "`inner`", "hops", "node AS source")
         while True:
-            state = keep(state.groupBy("block").applyInArrow(_spread, state.schema))
+            state = keep(solve_blocks(state, blocks, _spread, state.schema))
             reached = state.where(f"hops < {_UNREACHED}")
             offer = "min(struct(hops + 1 AS hops, source)) AS offer"
             offers = aggregate(arcs.join(reached, "node"), ["neighbour"], offer)

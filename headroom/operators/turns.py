@@ -10,7 +10,13 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from headroom.operators.components import BLOCK_NODES, connected_components, with_blocks
+from headroom.operators.adjacency import both_ways
+from headroom.operators.components import (
+    BLOCK_NODES,
+    connected_components,
+    solve_blocks,
+    with_blocks,
+)
 from headroom.operators.keyed import aggregate
 from headroom.workspace import scratch, stage
 
@@ -26,10 +32,11 @@ def share_in_turns(links: DataFrame, nodes: DataFrame, block_nodes: int = BLOCK_
     with scratch(links.sparkSession) as keep:
         links = keep(links.select("cost", "a", "b"))
         linked, settled = nodes.join(connected_components(links), "node"), []
-        nodes = with_blocks(linked, block_nodes, "position").select("node", "block", "stock")
+        nodes, blocks = with_blocks(linked, both_ways(links), block_nodes, "position")
+        nodes = nodes.select("node", "block", "stock")
         while not settled or not links.isEmpty():
             ends = links.selectExpr("*", "explode(array(a, b)) AS node").join(nodes, "node")
-            offers = ends.groupBy("block").applyInArrow(_offers, _OFFER)
+            offers = solve_blocks(ends, blocks, _offers, _OFFER)
             both = aggregate(offers, links.columns, "min(stock) AS amount", "count(*) AS ends")
             settled.append(keep(both.where("ends = 2").drop("ends")))
             spent = settled[-1].selectExpr("explode(array(a, b)) AS node", "NULL", "-amount")

@@ -4,9 +4,17 @@ import random
 from collections import Counter, defaultdict
 from statistics import pvariance
 
+import pyarrow as pa
 import pytest
-
-from headroom.operators.components import connected_components
+from pyspark import TaskContext
+
+from headroom.operators.adjacency import both_ways
+from headroom.operators.components import (
+    LINKS_PER_NODE,
+    connected_components,
+    solve_blocks,
+    with_blocks,
+)
 from headroom.operators.gap_fill import fill_gaps
 from headroom.operators.hops import nearest_sources
 from headroom.operators.transport import best_plan
@@ -33,6 +41,27 @@ def test_components_of_chains_hubs_and_loops(spark, few_tasks):
     assert_same_rows(found, graphs.components(links).items())
 
 
+def test_small_components_stay_whole_and_go_to_a_task_per_core(spark):
+    def note_task(block: pa.Table) -> pa.Table:
+        task = pa.array([TaskContext.get().partitionId()] * len(block))
+        return block.select(["component"]).append_column("task", task)
+
+    cores = spark.sparkContext.defaultParallelism
+    nodes = spark.range(15 * cores).selectExpr("id AS node", "id - id % 5 AS component")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        blocked, count = with_blocks(nodes, both_ways(nodes.toDF("a", "b")))
+    found = solve_blocks(blocked, count, note_task, "component bigint, task bigint").collect()
+    assert Counter(row.task for row in set(found)) == dict.fromkeys(range(cores), 3)
+
+
+def test_a_dense_component_is_cut_by_its_links(spark):
+    nodes = spark.range(200).selectExpr("id AS node", "0L AS component")
+    arcs = both_ways(spark.range(10_000).selectExpr("id div 100 AS a", "100 + id % 100 AS b"))
+    blocked, _ = with_blocks(nodes, arcs, size=250)
+    loads = Counter(row.block for row in arcs.join(blocked, "node").collect())
+    assert loads.total() == 20_000 and max(loads.values()) <= 250 * LINKS_PER_NODE
+
+
 def test_hops_along_a_long_chain(spark):
     links = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
     found = nearest_sources(links, spark.range(1)).select("node", "hops", "source")
