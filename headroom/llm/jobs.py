@@ -137,7 +137,10 @@ def top_k_search(spark: SparkSession, data_dir: str, k: int = 5, query_step: int
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spans of each document's secrets, with counts and a digest of the three base kinds."""
+    """The spans of each document's secrets, with counts and a digest of the three base kinds.
+
+    A span is a whole match, so that of an assignment starts at its name.
+    """
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:
@@ -147,7 +150,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    scanned = read_documents(spark, data_dir).select("doc_id", find_secrets("text").alias("found"))
+    found = find_secrets("text", whole_matches=True)
+    scanned = read_documents(spark, data_dir).select("doc_id", found.alias("found"))
     return scanned.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),

@@ -22,16 +22,21 @@ _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int6
 _FOLDING = re.sub(b"[0-9a-f]", b"0", bytes(range(256)).lower())
 
 
-def find_secrets(text: Column | str, rules: Sequence[Rule] = RULES) -> Column:
+def find_secrets(
+    text: Column | str, rules: Sequence[Rule] = RULES, whole_matches: bool = False
+) -> Column:
     """The secrets in the whole text: an array of ``kind``, ``start`` and exclusive ``end``.
 
     Positions count code points. Spans are ordered by start, then as the rules are. Those of one
     rule are leftmost and never overlap; those of different rules may. A null text has none.
+    A span is the secret alone, or with ``whole_matches`` all that its rule matched, such as an
+    assignment from its name on.
     """
     scanner = Scanner(rules)
 
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([scanner.spans(each) for each in texts.to_pylist()], pa.list_(_SPAN))
+        spans = [scanner.spans(each, whole_matches) for each in texts.to_pylist()]
+        return pa.array(spans, pa.list_(_SPAN))
 
     return map_texts(text, find, "array<struct<kind: string, start: bigint, end: bigint>>")
 
@@ -64,7 +69,7 @@ class Scanner:
                 self._automaton.add_word(keyword, (len(keyword), others | {number}))
         self._automaton.make_automaton()
 
-    def spans(self, text: str) -> list[tuple[str, int, int]]:
+    def spans(self, text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
         hits = sorted(
             (last + 1 - length, number)
             for last, (length, numbers) in self._automaton.iter(_fold(text))
@@ -76,7 +81,8 @@ class Scanner:
             if start >= resume[number] and (match := self._patterns[number].match(text, start)):
                 rule, resume[number] = self._rules[number], match.end()
                 if len(match[rule.group]) >= rule.min_length and rule.is_valid(match[rule.group]):
-                    found.append((match.start(rule.group), number, match.end(rule.group)))
+                    group = 0 if whole_matches else rule.group
+                    found.append((match.start(group), number, match.end(group)))
         return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redact(self, text: str, placeholder: str) -> str:

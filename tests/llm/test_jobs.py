@@ -69,12 +69,25 @@ def test_secret_scan(spark, tables_dir, texts):
     rows = jobs.secret_scan(spark, tables_dir).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = plain_spans(texts[row.doc_id])
+        spans = plain_spans(texts[row.doc_id], whole_matches=True)
         kinds = [kind for kind, _, _ in spans]
         assert row[1:4] == tuple(map(kinds.count, ["assign", "access", "hex"]))
         assert row.base_sha256 == digest(",".join("{}:{}:{}".format(*span) for span in spans))
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    texts = [f"😀 Token = '{'0a' * 12}' secret:short", f"api_key:AKIA{'X' * 16}", None]
+    docs = spark.createDataFrame(enumerate(texts, 1), "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = "assign:2:35,hex:11:35", "assign:0:28,access:8:28"
+    assert sorted(jobs.secret_scan(spark, str(tmp_path)).collect()) == [
+        (1, 1, 0, 1, digest(first), first),
+        (2, 1, 1, 0, digest(second), second),
+        (3, 0, 0, 0, digest(""), ""),
+    ]
+
+
 def test_equal_texts_have_equal_fingerprints(spark, tables_dir, texts):
     rows = jobs.document_fingerprints(spark, tables_dir).collect()
     pairs = {(texts[row.doc_id], tuple(row.fingerprint)) for row in rows}

@@ -22,7 +22,7 @@ _BITS = [
 ]
 
 
-def plain_spans(text: str) -> list[tuple]:
+def plain_spans(text: str, whole_matches: bool = False) -> list[tuple]:
     """The base kinds, by running each expression over the whole text."""
     kinds = [
         ("assign", _ASSIGN, 2, 6),
@@ -30,7 +30,7 @@ def plain_spans(text: str) -> list[tuple]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -58,6 +58,7 @@ def wallet_key() -> str:
 @given(st.lists(st.sampled_from(_BITS), min_size=5, max_size=60).map("".join))
 def test_the_prefilter_loses_nothing(text):
     assert Scanner(BASE_RULES).spans(text) == plain_spans(text)
+    assert Scanner(BASE_RULES).spans(text, True) == plain_spans(text, whole_matches=True)
 
 
 def test_a_match_that_is_too_short_still_uses_up_its_text():
