@@ -9,16 +9,30 @@ with the zone's area. It joins a zone only within ``stretch``, or if it is less
 
 *Every pass is an improvement.* A move must narrow the gap between its two zones even if all moves
 ahead of it are made too, so the sum of squared spare capacity falls and nothing swings back.
+
+*A pass shuffles and writes only around the moves.* Units and zones are written once, to two tables
+bucketed by zone, and each pass appends what changed. Grouping their rows gives the present state:
+
+- A unit is in a zone if ``present`` adds up to 1 there, and free to leave if ``holds`` adds up to
+  0. ``around`` tells since which ``turn`` each neighbour, or ``anchor``, is in the zone ``target``.
+- A zone's rows add up to its ``spare`` capacity and name each zone that it has had on its
+  ``border``. Only zones with a row of the last ``turn`` are looked at; no other can have an offer.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from headroom.operators.adjacency import both_ways
 from headroom.operators.components import connected_components
-from headroom.operators.keyed import aggregate, last_per_key, lookup
-from headroom.workspace import materialize, scratch, stage
+from headroom.operators.keyed import aggregate, by_hash, by_merge, last_per_key
+from headroom.workspace import bucketed, run_together, scratch, stage, tasks_for
 
-_UNIT = ["node", "x", "y", "load", "fixed"]
+# With its neighbours, a unit takes the room of about this many narrow rows.
+ROWS_PER_UNIT = 4
+
+_SHAPE = ["centre_x", "centre_y", "radius"]
 
 
 def even_out(
@@ -29,79 +43,159 @@ def even_out(
     ``units`` has a ``node``, its ``zone``, centre ``x``, ``y``, ``area`` and exact ``load``;
     ``links`` tells which nodes border on each other; ``capacities`` has ``zone`` and ``capacity``.
     """
-    zones = stage(
-        aggregate(
-            units,
-            ["zone"],
-            "rint(sum(x * area) / sum(area)) AS centre_x",
-            "rint(sum(y * area) / sum(area)) AS centre_y",
-            "ceil(sqrt(sum(area) / pi())) AS radius",
-        ).join(capacities, "zone")
+    spark = units.sparkSession
+    zones = aggregate(
+        units,
+        ["zone"],
+        "rint(sum(x * area) / sum(area)) AS centre_x",
+        "rint(sum(y * area) / sum(area)) AS centre_y",
+        "ceil(sqrt(sum(area) / pi())) AS radius",
+        "sum(load) AS used",
+    ).join(by_hash(capacities), "zone")
+    with scratch(spark) as keep:
+        zones = keep(zones.selectExpr("zone", *_SHAPE, "capacity - used AS spare", "0 AS turn"))
+        hung = _grow_trees(units, both_ways(links), zones, keep)
+        held = hung.selectExpr("zone", "unit.parent AS node").dropna().union(_seams(hung, keep))
+        movable = hung.where("unit.parent IS NOT NULL AND unit.load > 0")
+        start = _stack(movable.selectExpr("*", "1 AS present"), held.selectExpr("*", "1 AS holds"))
+        zones = _stack(zones, _borders(hung).distinct())
+        buckets, turn = tasks_for(spark, ROWS_PER_UNIT * hung.count()), 0
+        with (
+            bucketed(start, "zone", buckets) as (unit_rows, add_to_units),
+            bucketed(zones, "zone", buckets) as (zone_rows, add_to_zones),
+        ):
+            while not (offers := keep(_offers(unit_rows(), zone_rows(), turn, stretch))).isEmpty():
+                turn += 1
+                changes = keep(_unit_changes(offers.where("accepted"), turn))
+                stirred = _zone_changes(zone_rows(), changes, offers, turn)
+                run_together(spark, partial(add_to_units, changes), partial(add_to_zones, stirred))
+            arrivals = unit_rows().where("present = 1 AND unit.turn > 0")
+            moved = aggregate(arrivals, ["node"], "max_by(zone, unit.turn) AS target")
+            redrawn = units.join(by_hash(moved), "node", "left")
+            return stage(redrawn.selectExpr("node", "coalesce(target, zone) AS zone"))
+
+
+def _remoteness(zone: str, unit: str = "") -> str:
+    return f"hypot({unit}x - {zone}.centre_x, {unit}y - {zone}.centre_y) / {zone}.radius"
+
+
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
+
+
+def _borders(unit_rows: DataFrame) -> DataFrame:
+    return unit_rows.selectExpr("zone", "explode(around.target) AS border").where("border != zone")
+
+
+def _grow_trees(
+    units: DataFrame, arcs: DataFrame, zones: DataFrame, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Each ``unit`` that has neighbours ``around`` it, with the ``parent`` on which it hangs."""
+    placed = units.join(by_hash(zones.selectExpr("zone", "struct(*) AS own")), "zone")
+    ranked = keep(
+        placed.selectExpr("zone", "node", "x", "y", "load", f"{_remoteness('own')} AS remoteness")
     )
-    with scratch(units.sparkSession) as keep:
-        arcs = keep(both_ways(links))
-        state = keep(_grow_trees(units, arcs, zones))
-        while not (moves := keep(_moves(state, arcs, zones, stretch))).isEmpty():
-            # No unit can hang on one that is leaving. The move into the roomiest zone stands.
-            firm = moves.join(moves.selectExpr("node AS anchor"), "anchor", "left_anti")
-            state = keep(
-                state.join(firm, "node", "left").selectExpr(
-                    *_UNIT, "coalesce(target, zone) AS zone", "coalesce(anchor, parent) AS parent"
-                )
-            )
-        return stage(state.select("node", "zone"))
-
-
-def _remoteness(zone: str) -> str:
-    return f"hypot(x - {zone}.centre_x, y - {zone}.centre_y) / {zone}.radius"
-
-
-def _grow_trees(units: DataFrame, arcs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Give each unit its ``parent``, and mark roots and the seams between trees as ``fixed``."""
-    ranked = lookup(units, zones.selectExpr("zone", "struct(*) AS own"), "zone").selectExpr(
-        "node", "zone", f"struct({_remoteness('own')} AS remoteness, node) AS rank"
+    rank = "struct(remoteness, node, zone)"
+    near = by_hash(ranked.selectExpr("node AS neighbour", f"{rank} AS rank"))
+    around = aggregate(arcs.join(near, "neighbour"), ["node"], "collect_list(rank) AS around")
+    parent = f"array_min(filter(around, n -> n.zone = zone AND n < {rank})).node"
+    return keep(
+        ranked.join(by_merge(around), "node").selectExpr(
+            "zone",
+            "node",
+            f"struct(0 AS turn, x, y, load, {parent} AS parent) AS unit",
+            "transform(around, n -> struct(n.node AS anchor, 0 AS turn, n.zone AS target)) around",
+        )
     )
-    neighbours = ranked.toDF("neighbour", "zone", "near")
-    inner = materialize(arcs.join(ranked, "node").join(neighbours, ["neighbour", "zone"]))
-    parents = aggregate(inner.where("near < rank"), ["node"], "min(near).node AS parent")
-    hung = materialize(units.join(parents, "node", "left"))
-    trees = connected_components(hung.selectExpr("node AS a", "coalesce(parent, node) AS b"))
-    seams = (
-        inner.join(trees, "node")
-        .join(trees.toDF("neighbour", "other"), "neighbour")
+
+
+def _seams(hung: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``zone`` and ``node`` of the units that touch another tree of their own zone."""
+    roots = aggregate(hung.where("unit.parent IS NULL"), ["zone"], "count(*) AS roots")
+    inner = "filter(around, n -> n.target = zone).anchor AS inner"
+    narrow = hung.selectExpr("zone", "node", "coalesce(unit.parent, node) AS parent", inner)
+    forests = keep(narrow.join(by_hash(roots.where("roots > 1").select("zone")), "zone"))
+    trees = by_merge(connected_components(forests.selectExpr("node AS a", "parent AS b")))
+    return (
+        forests.join(trees, "node")
+        .selectExpr("zone", "explode(inner) AS node", "component AS other")
+        .join(trees, "node")
         .where("component != other")
-        .selectExpr("node", "true AS seam")
-        .distinct()
-    )
-    marked = hung.join(seams, "node", "left").selectExpr(
-        "*", "parent IS NULL OR seam <=> true AS fixed"
+        .select("zone", "node")
     )
-    return marked.select(*_UNIT, "zone", "parent")
 
 
-def _moves(state: DataFrame, arcs: DataFrame, zones: DataFrame, stretch: float) -> DataFrame:
-    """The units that should join the zone ``target`` of their neighbour ``anchor``."""
-    loads = aggregate(state, ["zone"], "sum(load) AS used")
-    spare = zones.join(loads, "zone").selectExpr(
-        "zone", "struct(*, capacity - used AS spare) AS own"
+def _offers(unit_rows: DataFrame, zone_rows: DataFrame, turn: int, stretch: float) -> DataFrame:
+    """The best zone ``target`` for each unit that could join one, and if that is ``accepted``."""
+    shape = ", ".join(f"max({name}) AS {name}" for name in _SHAPE)
+    # A sum has a wider type, whose differences Spark would round.
+    spare = f"CAST(sum(spare) AS {dict(zone_rows.dtypes)['spare']}) AS spare"
+    zones = aggregate(zone_rows, ["zone"], "max(turn) AS turn", f"struct({shape}, {spare}) AS own")
+    units = aggregate(
+        unit_rows.join(by_hash(zones.where(f"turn = {turn}")), "zone"),
+        ["zone", "node"],
+        "first(own) AS own",
+        "max(unit) AS unit",
+        "sort_array(flatten(collect_list(around))) AS seen",
+        "sum(present) = 1 AND coalesce(sum(holds), 0) = 0 AS free",
     )
-    placed = lookup(state, spare, "zone")
-    leaves = placed.where("NOT fixed").join(state.selectExpr("parent AS node"), "node", "left_anti")
+    newest = "filter(seen, (n, k) -> NOT n.anchor <=> get(seen, k + 1).anchor)"
     offers = (
-        leaves.join(arcs.toDF("node", "anchor"), "node")
-        .join(placed.selectExpr("node AS anchor", "zone AS target", "own AS other"), "anchor")
-        .selectExpr("*", "other.spare - own.spare AS gap", f"{_remoteness('other')} AS remoteness")
-        .where("load > 0 AND gap > load")
-        .where(f"remoteness <= greatest({float(stretch)!r}D, {_remoteness('own')})")
-        .select("node", "load", "zone", "target", "anchor", "gap", "remoteness")
+        units.where("free")
+        .selectExpr("zone", "node", "own", "unit", f"{newest} AS around")
+        .selectExpr("*", "inline(filter(around, n -> n.target != zone))")
+        .join(by_hash(zones.selectExpr("zone AS target", "own AS other")), "target")
+        .selectExpr("*", "other.spare - own.spare AS gap")
+        .selectExpr("*", f"{_remoteness('other', 'unit.')} AS remoteness")
+        .where("gap > unit.load")
+        .where(f"remoteness <= greatest({float(stretch)!r}D, {_remoteness('own', 'unit.')})")
+        .select("zone", "node", "unit", "around", "target", "anchor", "gap", "remoteness")
     )
 
     def queued(zone: str) -> str:
-        return f"sum(load) OVER (PARTITION BY {zone} ORDER BY gap DESC, remoteness, node)"
+        return f"sum(unit.load) OVER (PARTITION BY {zone} ORDER BY gap DESC, remoteness, node)"
 
     return (
-        last_per_key(offers, ["node"], ["gap", "anchor"])
-        .selectExpr("*", f"{queued('zone')} + {queued('target')} - load AS narrowing")
-        .where("narrowing < gap")
-        .select("node", "target", "anchor")
+        last_per_key(offers.repartition("zone"), ["zone", "node"], ["gap", "anchor"])
+        .selectExpr("*", f"{queued('zone')} + {queued('target')} - unit.load < gap AS accepted")
+        .drop("gap", "remoteness")
+    )
+
+
+def _unit_changes(moves: DataFrame, turn: int) -> DataFrame:
+    """The rows that take each moving unit from its zone to the next and tell its neighbours."""
+    # No unit can hang on one that is leaving. The move into the roomiest zone stands.
+    firm = moves.join(by_hash(moves.selectExpr("node AS anchor")), "anchor", "left_anti")
+    departures = firm.selectExpr("zone", "node", "unit", "-1 AS present")
+    rehung = f"struct({turn} AS turn, unit.x, unit.y, unit.load, anchor AS parent) AS unit"
+    arrivals = firm.selectExpr("target AS zone", "node", rehung, "around", "1 AS present")
+    also_moving = by_hash(firm.selectExpr("node AS neighbour", "target AS goes_to"))
+    notices = (
+        firm.selectExpr("*", "inline(around) AS (neighbour, since, stays_in)")
+        .join(also_moving, "neighbour", "left")
+        .selectExpr(
+            "coalesce(goes_to, stays_in) AS zone",
+            f"array(struct(node AS anchor, {turn} AS turn, target)) AS around",
+            "neighbour AS node",
+            "int(neighbour = anchor) - int(neighbour = unit.parent) AS holds",
+        )
+    )
+    return _stack(arrivals, departures, notices)
+
+
+def _zone_changes(
+    zone_rows: DataFrame, changes: DataFrame, offers: DataFrame, turn: int
+) -> DataFrame:
+    """What ``changes`` do to spare capacity and borders, with a row for each zone to look at next.
+
+    Those are the zones that changed or made an offer, and all that border on one that lost a unit.
+    """
+    loads = changes.where("present != 0").selectExpr(
+        "zone", "IF(present = 1, -unit.load, unit.load) AS spare"
     )
+    notices = changes.where("present IS NULL")
+    met = both_ways(_borders(notices).toDF("a", "b")).toDF("zone", "border")
+    relieved = by_hash(changes.where("present = -1").select("zone"))
+    beside = zone_rows.where("border IS NOT NULL").join(relieved, "zone", "left_semi")
+    rows = _stack(loads, met, offers.select("zone"), beside.selectExpr("border AS zone"))
+    return aggregate(rows, ["zone", "border"], "sum(spare) AS spare", f"{turn} AS turn")

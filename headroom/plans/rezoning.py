@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom.operators.adjacency import borders
-from headroom.operators.keyed import aggregate
+from headroom.operators.keyed import aggregate, by_hash, by_merge
 from headroom.operators.outlines import centroids
 from headroom.operators.zoning import even_out
 from headroom.plans.blocks import coded_outlines, home_school_districts
 from headroom.plans.schools import capacity_by_district
 from headroom.sources.outputs import write_table
 from headroom.sources.tables import read_table
-from headroom.workspace import materialize, new_folder, run_together
+from headroom.workspace import new_folder, run_together, stage
 
 _NODE = "CAST(geoid AS bigint) AS node"
 
@@ -60,15 +60,15 @@ def school_rezoning(
     homes = home_school_districts(centroids(census.drop("geoid")), schools)
     blocks, links = run_together(
         spark,
-        lambda: materialize(homes.withColumnRenamed("school_dist", "zone")),
-        lambda: materialize(borders(census, "node").select("a", "b")),
+        lambda: stage(homes.withColumnRenamed("school_dist", "zone")),
+        lambda: stage(borders(census, "node").select("a", "b")),
     )
-    zones = materialize(_zones(blocks, read_table(spark, data_dir, "enrollment_reports")))
-    units = blocks.join(zones.select("zone", "load"), "zone")
+    zones = stage(_zones(blocks, read_table(spark, data_dir, "enrollment_reports")))
+    units = blocks.join(by_hash(zones.select("zone", "load")), "zone")
     redrawn = even_out(units, links, zones.select("zone", "capacity"), stretch)
-    plan = materialize(
-        blocks.join(zones, "zone", "left")
-        .join(redrawn.toDF("node", "new_zone"), "node", "left")
+    plan = stage(
+        blocks.join(by_merge(redrawn.toDF("node", "new_zone")), "node", "left")
+        .join(by_hash(zones), "zone", "left")
         .selectExpr(
             "node",
             "zone AS old_school_dist",
@@ -79,8 +79,9 @@ def school_rezoning(
     )
     output_dir = output_dir or new_folder(spark, "school_rezoning")
     districts = write_table(_before_and_after(plan, zones), f"{output_dir}/rezoned_districts")
-    outcome = plan.join(districts.select("school_dist", "spare_seats_after"), "school_dist", "left")
-    return census.join(outcome, "node", "left").selectExpr(
+    spare_seats = by_hash(districts.select("school_dist", "spare_seats_after"))
+    outcome = plan.join(spare_seats, "school_dist", "left")
+    return census.join(by_merge(outcome), "node", "left").selectExpr(
         "geoid",
         "old_school_dist",
         "school_dist AS new_school_dist",

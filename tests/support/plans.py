@@ -1,6 +1,9 @@
 """Looking at how Spark ran a query."""
 
+import json
+import uuid
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,3 +25,34 @@ def settings(spark: SparkSession, values: dict):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path):
+    """Gives a list that is filled with Spark's event log of the block when that ends."""
+    context, jvm, name, events = spark.sparkContext._jsc.sc(), spark._jvm, uuid.uuid4().hex, []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events += map(json.loads, (folder / name).read_text().splitlines())
+
+
+def rows_moved(events: list[dict]) -> int:
+    """How many rows the tasks of an event log shuffled or wrote."""
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Records Written"]
+        + task["Output Metrics"]["Records Written"]
+        for event in events
+        if (task := event.get("Task Metrics"))
+    )

@@ -18,12 +18,13 @@ from headroom.operators.components import (
 from headroom.operators.gap_fill import fill_gaps
 from headroom.operators.hops import nearest_sources
 from headroom.operators.transport import best_plan
+from headroom.operators.zoning import even_out
 from headroom.plans import regions, rezoning
 from headroom.plans.schools_sql import SCHOOL_CAPACITY_EXTRACT
 from headroom.plans.transit_sql import TRACT_JOBS
 from tests.support import graphs, shapes, town
 from tests.support.compare import assert_same_rows, query, rows_of
-from tests.support.plans import settings
+from tests.support.plans import logged_events, rows_moved, settings
 
 LINKS = "a bigint, b bigint"
 
@@ -210,3 +211,30 @@ def test_rezoning_goes_on_until_no_move_is_left(spark, tables):
     plan = rezoning.school_rezoning(spark, folder, stretch=100.0).orderBy("geoid")
     outcome = rows_of(plan.select("new_school_dist", "spare_seats_after"))
     assert outcome == [(1, 0)] * 10 + [(2, 0)] * 10
+
+
+def test_further_passes_leave_settled_zones_where_they_are(spark, tmp_path):
+    # Zone 0 hands a row of units to zone 1, one per pass. All other zones are even from the start.
+    count = 10_000
+    units = spark.range(count).selectExpr(
+        "id AS node",
+        "IF(id < 19, 0, id div 10) AS zone",
+        "100D * id AS x",
+        "0D AS y",
+        "1e4 AS area",
+        "1L AS load",
+    )
+    links = spark.range(count - 1).where("id != 19").selectExpr("id AS a", "id + 1 AS b")
+
+    def cost(moves: int) -> int:
+        capacity = f"CASE id WHEN 0 THEN {19 - moves} WHEN 1 THEN {1 + moves} ELSE 10 END"
+        capacities = spark.range(count // 10).selectExpr("id AS zone", f"{capacity} AS capacity")
+        with logged_events(spark, tmp_path) as events:
+            plan = even_out(units, links, capacities, stretch=100.0)
+        moved = plan.exceptAll(units.select("node", "zone"))
+        assert_same_rows(moved, [(18 - k, 1) for k in range(moves)])
+        return rows_moved(events)
+
+    tables_before = spark.catalog.listTables()
+    assert cost(4) - cost(1) < count / 10
+    assert spark.catalog.listTables() == tables_before
