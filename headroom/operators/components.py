@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headroom.operators.adjacency import both_ways
-from headroom.operators.keyed import aggregate, lookup
+from headroom.operators.keyed import aggregate, by_hash, by_merge, lookup
 from headroom.workspace import scratch, stage, tasks_for
 
 # How many Arrow batches of links, by default of 10,000 rows each, a task holds at a time.
@@ -37,14 +37,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             tasks = tasks_for(spark, 2 * left)
             merge = keep(_merge_nodes(links, len(passes), tasks).coalesce(tasks))
             passes.append((merge, tasks))
-            ends = links.join(merge.toDF("a", "p"), "a").join(merge.toDF("b", "q"), "b")
+            ends = links.join(by_merge(merge.toDF("a", "p")), "a")
+            ends = ends.join(by_merge(merge.toDF("b", "q")), "b")
             remaining = ends.where("p != q").selectExpr("least(p, q) AS a", "greatest(p, q) AS b")
             links = keep(remaining.distinct().coalesce(tasks))
         labels, tasks = passes.pop()
         for merge, tasks in reversed(passes):
-            further = merge.join(labels.toDF("merged", "further"), "merged", "left").coalesce(tasks)
+            later = by_merge(labels.toDF("merged", "further"))
+            further = merge.join(later, "merged", "left").coalesce(tasks)
             labels = keep(further.selectExpr("node", "coalesce(further, merged) AS merged"))
-        names = aggregate(labels, ["merged"], "min(node) AS component")
+        names = by_merge(aggregate(labels, ["merged"], "min(node) AS component"))
         return stage(lookup(labels, names, "merged").select("node", "component").coalesce(tasks))
 
 
@@ -67,6 +69,22 @@ def _merge_nodes(links: DataFrame, seed: int, tasks: int) -> DataFrame:
     return aggregate(proposals, ["node"], f"min_by(choice, xxhash64(choice, {seed})) AS merged")
 
 
+def spanning_links(links: DataFrame) -> DataFrame:
+    """Links with the same nodes and components, found without a shuffle: one per node and batch.
+
+    For a dense graph whose links are stored near to their neighbours, those are far fewer.
+    """
+
+    def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in batched(batches, BATCHES_AT_ONCE):
+            ends = np.concatenate([c.to_numpy() for c in pa.Table.from_batches(group).columns])
+            names, numbered = np.unique(ends, return_inverse=True)
+            root = unite(np.arange(len(names)), *numbered.reshape(2, -1))
+            yield pa.record_batch({"a": names, "b": names[root]})
+
+    return links.select("a", "b").mapInArrow(span, "a bigint, b bigint")
+
+
 def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Join the sets of each ``a`` and ``b``. ``root`` names each index's set by its least."""
     a, b = root[a], root[b]
@@ -90,7 +108,7 @@ def with_blocks(
     """
     spark, keys, room = nodes.sparkSession, ["component", order, "node"], size * LINKS_PER_NODE
     degrees = aggregate(arcs, ["node"], "count(*) AS arcs")
-    weighed = nodes.join(degrees, "node", "left").selectExpr(
+    weighed = nodes.join(by_merge(degrees), "node", "left").selectExpr(
         *nodes.columns, f"greatest(arcs, {LINKS_PER_NODE}) AS weight"
     )
     ordered = weighed.repartitionByRange(*keys).sortWithinPartitions(*keys)
@@ -100,7 +118,7 @@ def with_blocks(
         total = placed.selectExpr("sum(weight)").first()[0] or 1
         count = max(spark.sparkContext.defaultParallelism, ceil(total / room))
         placed = keep(_with_weight_before(placed).coalesce(count))
-        starts = aggregate(placed, ["component"], "min(before) AS start")
+        starts = by_merge(aggregate(placed, ["component"], "min(before) AS start"))
         block = f"int((before - (before - start) % {room}) div {ceil(total / count)}) AS block"
         blocked = lookup(placed, starts, "component").selectExpr(*nodes.columns, block)
         return stage(blocked), count
@@ -111,17 +129,25 @@ def _with_weight_before(placed: DataFrame) -> DataFrame:
     runs = aggregate(placed, ["run"], "sum(weight) AS weight")
     runs = runs.selectExpr("run", "sum(weight) OVER (ORDER BY run) - weight AS earlier")
     within = "sum(weight) OVER (PARTITION BY run ORDER BY place) - weight"
-    return placed.join(runs, "run").selectExpr("*", f"earlier + {within} AS before")
+    return placed.join(by_hash(runs), "run").selectExpr("*", f"earlier + {within} AS before")
 
 
 def solve_blocks(
-    rows: DataFrame, count: int, solve: Callable[[pa.Table], pa.Table], schema: StructType | str
+    rows: DataFrame,
+    count: int,
+    solve: Callable[..., pa.Table],
+    schema: StructType | str,
+    others: DataFrame | None = None,
 ) -> DataFrame:
-    """Apply ``solve`` to the rows of each ``block``, of which there are ``count``.
+    """Apply ``solve`` to the rows of each ``block``, with the blocks dealt over ``count`` tasks.
 
-    Each gets its own task. Adaptive execution goes by bytes, and would put small blocks together.
+    Left to itself, adaptive execution goes by bytes, and would put all small blocks together.
+    With ``others``, ``solve`` gets the block's rows of that table as a second argument.
     """
-    return rows.repartitionById(count, "block").groupBy("block").applyInArrow(solve, schema)
+    blocks = rows.repartitionById(count, "block").groupBy("block")
+    if others is not None:
+        blocks = blocks.cogroup(others.repartitionById(count, "block").groupBy("block"))
+    return blocks.applyInArrow(solve, schema)
 
 
 def with_inner_neighbours(blocked: DataFrame, arcs: DataFrame) -> DataFrame:

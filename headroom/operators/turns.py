@@ -2,12 +2,14 @@
 
 A link's amount is settled as soon as all earlier links at both of its ends are. So every block of
 nodes works through its links in order, and each end stops at the first link that must wait for
-another block. A pass settles all links that both of their ends have come to.
+another block. A pass settles all links that both of their ends have come to, and hands on only
+the links and nodes that still wait, to as many tasks as those are worth.
 """
 
 from functools import reduce
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from headroom.operators.adjacency import both_ways
@@ -15,12 +17,15 @@ from headroom.operators.components import (
     BLOCK_NODES,
     connected_components,
     solve_blocks,
+    spanning_links,
     with_blocks,
 )
-from headroom.operators.keyed import aggregate
-from headroom.workspace import scratch, stage
+from headroom.operators.keyed import aggregate, by_hash, by_merge
+from headroom.workspace import scratch, stage, tasks_for
 
-_OFFER = "cost bigint, a bigint, b bigint, stock bigint"
+_LINK = ["cost", "a", "b"]
+_LINK_TYPES = "cost bigint, a bigint, b bigint"
+_OFFER = f"{_LINK_TYPES}, stock bigint"
 
 
 def share_in_turns(links: DataFrame, nodes: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
@@ -29,41 +34,79 @@ def share_in_turns(links: DataFrame, nodes: DataFrame, block_nodes: int = BLOCK_
     ``links`` has the ends ``a`` and ``b`` and a ``cost``; turns go by cost, then ``a``, then ``b``.
     ``nodes`` has each ``node``'s positive ``stock`` and a ``position`` along which links are short.
     """
-    with scratch(links.sparkSession) as keep:
-        links = keep(links.select("cost", "a", "b"))
-        linked, settled = nodes.join(connected_components(links), "node"), []
+    spark, settled = links.sparkSession, []
+    with scratch(spark) as keep:
+        links = keep(links.select(*_LINK))
+        linked = nodes.join(by_merge(connected_components(spanning_links(links))), "node")
         nodes, blocks = with_blocks(linked, both_ways(links), block_nodes, "position")
-        nodes = nodes.select("node", "block", "stock")
-        while not settled or not links.isEmpty():
-            ends = links.selectExpr("*", "explode(array(a, b)) AS node").join(nodes, "node")
-            offers = solve_blocks(ends, blocks, _offers, _OFFER)
-            both = aggregate(offers, links.columns, "min(stock) AS amount", "count(*) AS ends")
-            settled.append(keep(both.where("ends = 2").drop("ends")))
-            spent = settled[-1].selectExpr("explode(array(a, b)) AS node", "NULL", "-amount")
-            left = aggregate(nodes.union(spent), ["node"], "max(block) block", "sum(stock) stock")
-            nodes = keep(left.where("stock > 0"))
-            for end in "ab":
-                links = links.join(nodes.selectExpr(f"node AS {end}"), end, "left_semi")
-            links = keep(links.select("cost", "a", "b"))
+        nodes, left = nodes.select("node", "block", "stock"), links.count()
+        while left or not settled:
+            tasks = min(blocks, tasks_for(spark, left))
+            offers = _offers_of_all_blocks(links, nodes, tasks)
+            amount = "IF(count(stock) = 2, min(stock), NULL) AS amount"
+            both = aggregate(offers, _LINK, amount, "count(*) AS ends")
+            outcome = keep(both.where("ends = 2").drop("ends").coalesce(tasks))
+            settled.append(outcome.where("amount IS NOT NULL"))
+            nodes = keep(_still_waiting(nodes, outcome).coalesce(tasks))
+            links = outcome.where("amount IS NULL")
+            left = links.count()
+            links = links.join(by_hash(nodes.selectExpr("node AS b")), "b", "left_semi")
         return stage(reduce(DataFrame.union, settled))
 
 
-def _offers(ends: pa.Table) -> pa.Table:
-    """The ``stock`` with which each end in a block comes to a link, as far as that is certain."""
-    order = [(name, "ascending") for name in ("cost", "a", "b")]
-    links = ends.group_by(["cost", "a", "b"]).aggregate([]).sort_by(order)
-    stock = dict(zip(ends["node"].to_pylist(), ends["stock"].to_pylist()))
+def _offers_of_all_blocks(links: DataFrame, nodes: DataFrame, tasks: int) -> DataFrame:
+    """Send each link to the block of its end ``a``, and the few that leave it on to that of ``b``.
+
+    Both steps read the same shuffle of the blocks' own nodes and links.
+    """
+
+    def placed(rows: DataFrame, end: str) -> DataFrame:
+        return rows.join(by_hash(nodes.select("node", "block").toDF(end, "block")), end)
+
+    own = placed(links.select(*_LINK), "a").unionByName(nodes, allowMissingColumns=True)
+    leaving = solve_blocks(own, tasks, _leaving, _LINK_TYPES)
+    return solve_blocks(own, tasks, _offers, _OFFER, placed(leaving, "b"))
+
+
+def _still_waiting(nodes: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The nodes that have an unsettled link and some ``stock`` left for it."""
+    ends = outcome.selectExpr("explode(array(a, b)) AS node", "amount")
+    used = aggregate(ends, ["node"], "sum(amount) AS spent", "bool_or(amount IS NULL) AS waits")
+    waiting = nodes.join(by_hash(used.where("waits")), "node")
+    left = waiting.selectExpr("node", "block", "stock - coalesce(spent, 0) AS stock")
+    return left.where("stock > 0")
+
+
+def _nodes_and_links(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return block.select(["node", "stock"]).drop_null(), block.select(_LINK).drop_null()
+
+
+def _leaving(block: pa.Table) -> pa.Table:
+    """The links of a block whose end ``b`` is in another."""
+    nodes, links = _nodes_and_links(block)
+    return links.filter(pc.invert(pc.is_in(links["b"], nodes["node"].combine_chunks())))
+
+
+def _offers(block: pa.Table, arriving: pa.Table) -> pa.Table:
+    """The ``stock`` with which each end in a block comes to a link; null until that is certain.
+
+    A link at which one of these ends is known to have nothing left is dropped.
+    """
+    nodes, links = _nodes_and_links(block)
+    links = pa.concat_tables([links, arriving.select(_LINK)], promote_options="default")
+    links = links.group_by(_LINK).aggregate([]).sort_by([(name, "ascending") for name in _LINK])
+    stock = dict(zip(nodes["node"].to_pylist(), nodes["stock"].to_pylist()))
     ready, rows, offers = set(stock), [], []
-    for row, pair in enumerate(zip(links["a"].to_pylist(), links["b"].to_pylist())):
-        if any(stock.get(node) == 0 for node in pair):
+    for row, (a, b) in enumerate(zip(*(links[end].to_numpy().tolist() for end in "ab"))):
+        if stock.get(a) == 0 or stock.get(b) == 0:
             continue
-        here = ready.intersection(pair)
+        here = [node for node in (a, b) if node in stock]
         rows += [row] * len(here)
-        offers += [stock[node] for node in here]
-        if len(here) < 2:
-            ready -= here
-            continue
-        for node in pair:
-            stock[node] -= min(offers[-2:])
+        offers += [stock[node] if node in ready else None for node in here]
+        if a in ready and b in ready:
+            for node in here:
+                stock[node] -= min(offers[-2:])
+        else:
+            ready.difference_update(here)
     taken = links.take(pa.array(rows, pa.int64()))
     return taken.append_column("stock", pa.array(offers, pa.int64()))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from headroom import rules
-from headroom.operators.keyed import aggregate, lookup
+from headroom.operators.keyed import aggregate, by_merge, lookup
 from headroom.operators.spatial_join import locate
 from headroom.operators.turns import share_in_turns
 from headroom.plans.blocks import HALF_MILE_FT, block_points, coded_outlines
@@ -18,7 +18,7 @@ def _with_pupils(spark: SparkSession, data_dir: str, blocks: DataFrame) -> DataF
     bands = read_table(spark, data_dir, "block_pupils")
     totals = aggregate(bands, ["block_id"], "sum(pupils) AS pupils")
     numbered = blocks.selectExpr("*", "CAST(geoid AS bigint) AS block_id")
-    return numbered.join(totals, "block_id", "left").fillna({"pupils": 0})
+    return numbered.join(by_merge(totals), "block_id", "left").fillna({"pupils": 0})
 
 
 def planned_housing_seat_demand(
@@ -75,7 +75,8 @@ def school_seat_allocation(
         "a div 2 block_id", "(b - 1) div 2 bldg_id", "amount AS pupils", "cost AS distance_ft"
     )
     path = f"{output_dir or new_folder(spark, 'school_seat_allocation')}/seat_allocation"
-    allocation = write_table(shares.join(blocks.select("block_id", "geoid"), "block_id"), path)
+    geoids = by_merge(blocks.select("block_id", "geoid"))
+    allocation = write_table(shares.join(geoids, "block_id"), path)
     totals = aggregate(
         allocation,
         ["geoid"],
@@ -83,7 +84,7 @@ def school_seat_allocation(
         "count(*) AS sites",
         "sum(pupils * distance_ft) / sum(pupils) AS mean_distance_ft",
     )
-    outcome = blocks.join(totals, "geoid", "left").fillna(0, ["seated", "sites"])
+    outcome = blocks.join(by_merge(totals), "geoid", "left").fillna(0, ["seated", "sites"])
     return outcome.selectExpr(
         "geoid", "pupils", "seated", "pupils - seated AS unseated", "sites", "mean_distance_ft"
     )
@@ -98,7 +99,7 @@ def _pairs(homes: DataFrame, schools: DataFrame, radius: float) -> DataFrame:
         schools = schools.selectExpr("*", f"explode(sequence({own} - 1, {own} + 1)) cell_{axis}")
         homes = homes.selectExpr("*", f"floor({axis} / {side}) AS cell_{axis}")
     cost = "floor(hypot(x - school_x, y - school_y) + 0.5D) AS cost"
-    pairs = homes.join(schools, ["cell_x", "cell_y"]).selectExpr("node AS a", "b", cost)
+    pairs = homes.join(by_merge(schools), ["cell_x", "cell_y"]).selectExpr("node AS a", "b", cost)
     return pairs.where(f"cost <= {float(radius)!r}D")
 
 

@@ -9,6 +9,7 @@ from headroom.plans import pupils
 from headroom.plans.blocks import block_points
 from tests.support import shapes, town
 from tests.support.compare import assert_same_rows, query, rows_of
+from tests.support.plans import logged_events
 
 
 def in_a_row(links: list[tuple], stock: dict) -> list[tuple]:
@@ -54,6 +55,31 @@ def test_the_allocation_equals_that_from_all_pairs(spark, tables_dir, tmp_path,
     assert_same_rows(stored, expected)
 
 
+def test_no_table_of_the_allocation_is_broadcast(spark, tables, tmp_path):
+    blocks = [town.block(1, k, shapes.square(100 * k, 0, 100)) for k in range(3)]
+    folder = tables(
+        census_blocks=blocks,
+        block_pupils=[{"block_id": int(block["geoid"]), "pupils": 40} for block in blocks],
+        school_sites=[{"bldg_id": 1, "x": 50.0, "y": 50.0, "seats": 50}],
+    )
+    with logged_events(spark, tmp_path) as events:
+        found = sorted(pupils.school_seat_allocation(spark, folder).collect())
+    assert [row.seated for row in found] == [40, 10, 0]
+    plans = [plan for event in events if (plan := event.get("physicalPlanDescription"))]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_few_links_take_few_tasks_however_many_blocks_there_are(spark, tmp_path):
+    count = 20 * spark.sparkContext.defaultParallelism
+    links = spark.range(count).selectExpr("0L AS cost", "2 * id AS a", "2 * id + 1 AS b")
+    nodes = spark.range(2 * count).selectExpr("id AS node", "3L AS stock", "id AS position")
+    with logged_events(spark, tmp_path) as events:
+        found = share_in_turns(links, nodes, block_nodes=2)
+    assert_same_rows(found, [(0, 2 * k, 2 * k + 1, 3) for k in range(count)])
+    tasks = Counter(event["Stage ID"] for event in events if "Task Metrics" in event)
+    assert max(tasks.values()) < count / 2
+
+
 def test_planned_homes_use_up_spare_seats(spark, tables):
     cells = [shapes.square(100 * k, 0, 100) for k in range(3)]
     blocks = [town.block(1, k, cell) for k, cell in enumerate(cells)]
